@@ -1,5 +1,6 @@
 """UTC calendar arithmetic on instants."""
 
+from collections.abc import Collection
 from datetime import UTC, datetime
 
 from pyspark.sql import Column
@@ -32,6 +33,11 @@ def utc_date(time: Column | str, unit: str = "day") -> Column:
     return day if unit == "day" else F.trunc(day, unit)
 
 
+def is_on_dates(day: Column, dates: Collection[str]) -> Column:
+    """Whether the date `day` is one of `dates`, which are given in ISO form."""
+    return day.cast("string").isin(*dates)
+
+
 def plus_seconds(time: Column | str, seconds: int) -> Column:
     """`time` moved by elapsed seconds. Adding an interval would follow the session's daylight saving."""
     return F.timestamp_micros(F.unix_micros(time) + seconds * MICROS_PER_SECOND)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spyhop.entities import TRADES
-from spyhop.functions.times import as_utc, utc_date
+from spyhop.functions.times import as_utc, is_on_dates, utc_date
 
 TRADE_KEY = TRADES.keys
 POSITION_KEY = ("proxy_wallet", "slug", "side", "outcome")
@@ -57,4 +57,4 @@ def on_days(trades: DataFrame, days: Collection[str]) -> DataFrame:
     """The trades on some UTC dates, given in ISO form. A table laid out by day reads only those days."""
     is_laid_out = TRADES.partition_name in trades.columns
     day = F.col(TRADES.partition_name) if is_laid_out else utc_date("trade_time")
-    return trades.where(day.cast("string").isin(*days))
+    return trades.where(is_on_dates(day, days))

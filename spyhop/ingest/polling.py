@@ -1,8 +1,8 @@
 """Paging through feeds. A poll reads offsets 0, 100, 200 and so on, until its first page that is not full."""
 
 import logging
-import time
 from collections.abc import Mapping
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,7 +58,7 @@ def paged_feed_scan(
     )
 
 
-def find_stops(answers: DataFrame, starts: DataFrame, page_size: int) -> DataFrame:
+def find_stops(answers: DataFrame, starts: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Per poll in `starts`: the `stop_offset` at which paging ends, and whether the poll is then `complete`.
 
     Paging asks for the start and for the offset after each full page, and ends at the first of those that
@@ -85,7 +85,6 @@ def live_feed_poll(
     *,
     urls: Mapping[str, str] | None = None,
     pages_dir: str | None = None,
-    page_size: int = PAGE_SIZE,
     pause_seconds: float = POLL_SECONDS,
     attempts: int = 3,
 ) -> DataFrame:
@@ -101,15 +100,15 @@ def live_feed_poll(
         return with_record_count(spark.read.schema(PAGE_SCHEMA).parquet(landing.location))
 
     answers = materialize(best_pages(landed_pages()))
-    stops = find_stops(answers, _from_the_start(answers), page_size)
+    stops = find_stops(answers, _from_the_start(answers))
     resumed = stops.where("NOT complete").selectExpr(*POLL_KEY, "stop_offset AS page_offset")
     if urls:
         starts = resumed.where(F.col("entity").isin(*urls)).union(_next_polls(stops, list(urls)))
-        poll_feeds(http_service(urls, page_size), starts, landing.location, page_size, pause_seconds, attempts)
+        poll_feeds(http_service(urls), starts, landing.location, pause_seconds, attempts)
     else:
         recording = read_pages(spark, data_dir)
         starts = resumed.union(_from_the_start(recording).join(stops, list(POLL_KEY), "anti"))
-        poll_feeds(recorded_service(recording), starts, landing.location, page_size, widest_wave=_WIDEST_REPLAY_WAVE)
+        poll_feeds(recorded_service(recording), starts, landing.location, widest_wave=_WIDEST_REPLAY_WAVE)
     return landed_pages().selectExpr(*PAGE_COLUMNS, "record_count", "record_count IS NULL AS failed").distinct()
 
 
@@ -117,7 +116,6 @@ def poll_feeds(
     service: FeedService,
     starts: DataFrame,
     landing_dir: str,
-    page_size: int = PAGE_SIZE,
     pause_seconds: float = 0,
     attempts: int = 1,
     widest_wave: int = 1,
@@ -131,11 +129,11 @@ def poll_feeds(
     width = min(_WAVE_GROWTH, widest_wave)
     while remaining:
         logger.info("asking %d polls for up to %d pages each", remaining, width)
-        span = width * page_size
-        offsets = f"explode(sequence(page_offset, page_offset + {span - page_size}, {page_size})) AS page_offset"
+        span = width * PAGE_SIZE
+        offsets = f"explode(sequence(page_offset, page_offset + {span - PAGE_SIZE}, {PAGE_SIZE})) AS page_offset"
         # Written at once, so that no later step fetches a page again and sees different content.
         fetched = materialize(with_record_count(service(polls.selectExpr(*POLL_KEY, offsets))))
-        stops = find_stops(fetched.select(*REQUEST_KEY, "record_count"), polls, page_size)
+        stops = find_stops(fetched.select(*REQUEST_KEY, "record_count"), polls)
         reached = join_lookup(fetched, stops, POLL_KEY).where("page_offset <= stop_offset")
         reached.select(*PAGE_COLUMNS, "body").write.mode("append").parquet(landing_dir)
 
@@ -147,7 +145,7 @@ def poll_feeds(
         )
         width = min(width * _WAVE_GROWTH, widest_wave)
         if remaining:
-            time.sleep(pause_seconds)
+            sleep(pause_seconds)
 
 
 def _from_the_start(pages: DataFrame) -> DataFrame:

@@ -146,16 +146,24 @@ def _is_blank(sent: str) -> str:
     return f"coalesce({variants.spelling(sent)}, '') = ''"
 
 
-def _reason(entity: Entity) -> str:
-    def is_malformed(field: Field) -> str:
-        sent = _sent(entity, field)
-        is_absent = _is_blank(sent) if field.if_blank else f"{sent} IS NULL OR is_variant_null({sent})"
-        return f"{entity.feed}.`{field.name}` IS NULL AND NOT ({is_absent})"
+def _is_malformed(entity: Entity, field: Field) -> str:
+    """Whether a column came out null although the record sent something for it."""
+    sent = _sent(entity, field)
+    if field.if_blank:
+        sent_nothing = _is_blank(sent)
+    elif field.kind == EPOCH:
+        # A trade may leave its timestamp out, but may not send null.
+        sent_nothing = f"{sent} IS NULL"
+    else:
+        sent_nothing = f"{sent} IS NULL OR is_variant_null({sent})"
+    return f"{entity.feed}.`{field.name}` IS NULL AND NOT ({sent_nothing})"
 
-    checked = [field for field in entity.fields if field.feed_key and field.kind != JSON]
+
+def _reason(entity: Entity) -> str:
+    malformed = [_is_malformed(entity, field) for field in entity.fields if field.feed_key and field.kind != JSON]
     return f"""
         CASE WHEN {_sent(entity)} IS NULL THEN 'not_object'
-             WHEN {" OR ".join(map(is_malformed, checked))} THEN 'malformed_value'
+             WHEN {" OR ".join(malformed)} THEN 'malformed_value'
              WHEN {" OR ".join(f"{entity.feed}.{key} IS NULL" for key in entity.keys)} THEN 'null_key' END
     """
 

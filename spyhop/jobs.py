@@ -17,6 +17,7 @@ from spyhop.ingest.loading import (
     ingest_trades,
     refresh_market_volumes,
 )
+from spyhop.ingest.maintenance import compact_store
 from spyhop.ingest.polling import live_feed_poll, ordered_trade_pages, paged_feed_scan
 from spyhop.ingest.publishing import database_roundtrip, trades_by_day_store
 from spyhop.ingest.reports import (
@@ -32,7 +33,7 @@ from spyhop.ingest.reports import (
     write_receipts,
 )
 from spyhop.models.anomalies import trade_anomaly_scores
-from spyhop.models.insiders import insider_classifier
+from spyhop.models.insiders import insider_classifier, score_wallets
 from spyhop.models.pricing import price_calibration_model, price_impact_model
 from spyhop.models.segments import wallet_segments
 from spyhop.plans.arbitrage import arbitrage_gaps, arbitrage_moments, exclusive_group_gaps
@@ -93,6 +94,7 @@ __all__ = [
     "arbitrage_moments",
     "backfill_from_exports",
     "classify_conflicts",
+    "compact_store",
     "daily_prices_filled",
     "database_roundtrip",
     "event_hierarchy",
@@ -139,6 +141,7 @@ __all__ = [
     "quarantine_rejects",
     "realized_profit_fifo",
     "refresh_market_volumes",
+    "score_wallets",
     "similar_markets",
     "slug_network_communities",
     "slug_network_components",

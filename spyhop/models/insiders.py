@@ -138,6 +138,6 @@ def insider_classifier(
     return scored
 
 
-def score_with_saved_model(trades: DataFrame, model_dir: str) -> DataFrame:
-    """Score every wallet in `trades`, new ones included, with a model that `insider_classifier` saved."""
-    return with_scores(wallet_features(trades), LogisticRegressionModel.load(str(model_dir)))
+def score_wallets(spark: SparkSession, data_dir: str, *, model_dir: str) -> DataFrame:
+    """Score every wallet, new ones included, with a model that `insider_classifier` saved."""
+    return with_scores(wallet_features(read_trades(spark, data_dir)), LogisticRegressionModel.load(str(model_dir)))

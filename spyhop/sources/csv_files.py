@@ -20,6 +20,8 @@ UTC_OFFSET_HOURS = 2
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left at its default, this would make NUL an escape character.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": False,

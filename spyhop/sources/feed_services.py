@@ -23,7 +23,7 @@ REQUEST_KEY = (*POLL_KEY, "page_offset")
 FeedService = Callable[[DataFrame], DataFrame]
 
 
-def http_service(urls: Mapping[str, str], page_size: int = PAGE_SIZE, timeout_seconds: float = 30) -> FeedService:
+def http_service(urls: Mapping[str, str], timeout_seconds: float = 30) -> FeedService:
     """The remote service, with one URL template per feed.
 
     `{limit}` and `{offset}` are filled in, and any other parameter stays as written, as in
@@ -33,7 +33,7 @@ def http_service(urls: Mapping[str, str], page_size: int = PAGE_SIZE, timeout_se
     templates = {entity.feed: urls[entity.feed] for entity in entities_of(tuple(urls))}
 
     def fetch(entity: str, poll_id: int, page_offset: int) -> dict:
-        url = templates[entity].format(limit=page_size, offset=page_offset)
+        url = templates[entity].format(limit=PAGE_SIZE, offset=page_offset)
         try:
             with urlopen(Request(url, headers={"User-Agent": "spyhop"}), timeout=timeout_seconds) as response:
                 body = response.read().decode()

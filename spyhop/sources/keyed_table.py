@@ -1,14 +1,7 @@
 """An updatable table on plain Parquet, following the append, reconcile and compact pattern.
 
-Every write goes to a new folder and counts only once a marker file stands in it:
-
-    trades/version=00000001-rows/trade_date=2025-03-30/    whole partitions
-    trades/version=00000001-rows/trade_date=2025-03-31/
-    trades/version=00000002-rows/trade_date=2025-03-31/    supersedes the same day in version 1
-    trades/version=00000003-changes-feed.17/               folded in when read, until the next compaction
-
-So a job may stop at any point without losing or doubling rows, readers are never disturbed, and nothing is
-ever overwritten. A table has one writer at a time.
+A batch job rewrites the partitions that it touches. A stream appends its changes, which are folded in when the
+table is read, until a compaction settles them. A table has one writer at a time.
 """
 
 from collections.abc import Callable, Collection
@@ -18,14 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spyhop.folders import Folder
-from spyhop.functions.times import utc_date
+from spyhop.functions.times import is_on_dates, utc_date
 from spyhop.operators.upsert import Fold, merge_changes
+from spyhop.sources.versions import Versions, partition_value
 
 COMPACT_AFTER = 100
 
-_COMMITTED = "_COMMITTED"
-_ROWS = "rows"
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -47,32 +38,34 @@ class Layout:
 class KeyedTable:
     """A table with one row per key. Partitions are named by their ISO date."""
 
-    def __init__(self, spark: SparkSession, store_dir: str, layout: Layout):
+    def __init__(self, spark: SparkSession, store_dir: str, layout: Layout, compact_after: int = COMPACT_AFTER):
         self.layout = layout
         self._spark = spark
         self._folder = Folder(spark, f"{store_dir}/{layout.name}")
+        self._compact_after = compact_after
 
     def exists(self) -> bool:
-        return bool(self._versions())
+        return bool(Versions(self._folder).committed)
 
     def scan(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows with their partition column, from all partitions or only the given ones."""
-        versions = self._versions()
-        settled, pending = self._settled_folders(versions), _pending(versions)
+        versions = Versions(self._folder)
+        settled = versions.partitions()
         if partitions is not None:
             settled = {name: folder for name, folder in settled.items() if name in partitions}
-        if not pending:
+        if not versions.pending_changes():
             return self._read_folders(settled.values())
 
-        changes = self._read_folders(pending)
-        changed = self.partitions_of(changes) if partitions is None else set(partitions)
-        reconciled = merge_changes(
-            self._read_folders([settled[name] for name in settled if name in changed]),
-            changes.where(F.col(self.layout.partition_name).cast("string").isin(*changed)),
-            self.layout.keys,
-            lambda rows: self._with_partition(self.layout.fold(rows.drop(self.layout.partition_name))),
-        )
-        return self._read_folders([settled[name] for name in settled if name not in changed]).unionByName(reconciled)
+        changes = self._read_folders(versions.pending_changes())
+        if partitions is not None:
+            changes = changes.where(is_on_dates(F.col(self.layout.partition_name), partitions))
+        if not settled:
+            return self._fold(changes)
+
+        changed = self.partitions_of(changes)
+        stale = self._read_folders([folder for name, folder in settled.items() if name in changed])
+        current = self._read_folders([folder for name, folder in settled.items() if name not in changed])
+        return current.unionByName(merge_changes(stale, changes, self.layout.keys, self._fold))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """`scan` without the partition column."""
@@ -80,14 +73,14 @@ class KeyedTable:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` fall into. Their number is bounded by the calendar."""
-        names = rows.select(utc_date(self.layout.time_column, self.layout.partition_unit).cast("string"))
+        names = self._with_partition(rows).select(F.col(self.layout.partition_name).cast("string"))
         return {name for (name,) in names.distinct().collect()}
 
     def create(self, rows: DataFrame) -> None:
         """Write the table's first rows, whose keys must be distinct."""
         if self.exists():
             raise FileExistsError(f"{self._folder.location} already holds a table")
-        self._write_partitions(rows, ())
+        self._write_partitions(rows, set())
 
     def rewrite(self, partitions: Collection[str], update: Callable[[DataFrame], DataFrame]) -> None:
         """Replace some partitions with `update` of their rows, which must stay within them.
@@ -95,9 +88,10 @@ class KeyedTable:
         Partitions with pending changes are rewritten along with them, which settles those changes.
         """
         partitions = set(partitions)
-        if pending := _pending(self._versions()):
+        if pending := Versions(self._folder).pending_changes():
             partitions |= self.partitions_of(self._read_folders(pending))
-        self._write_partitions(update(self.read(partitions)), partitions)
+        if partitions or pending:
+            self._write_partitions(update(self.read(partitions)), partitions)
 
     def merge(self, changes: DataFrame) -> None:
         """Fold `changes` in at once, by rewriting the partitions that they touch."""
@@ -109,71 +103,44 @@ class KeyedTable:
 
     def append(self, changes: DataFrame, label: str) -> None:
         """Add `changes` without reading the table, unless a write with this `label` already succeeded."""
-        if self.has_applied(label):
+        versions = Versions(self._folder)
+        if versions.has_changes(label):
             return
-        target = self._next_version(f"changes-{label}")
+        target = versions.begin(label)
         self._with_partition(changes).write.parquet(target.location)
-        target.mark(_COMMITTED)
-        if len(_pending(self._versions())) >= COMPACT_AFTER:
+        versions.commit(target)
+        if len(versions.pending_changes()) + 1 >= self._compact_after:
             self.compact()
 
-    def has_applied(self, label: str) -> bool:
-        return bool(self._folder.find(f"version=*-changes-{label}/{_COMMITTED}"))
-
     def compact(self) -> None:
         """Settle all appended changes, so that reading is a plain scan again."""
-        if _pending(self._versions()):
-            self.rewrite((), lambda rows: rows)
-
-    def obsolete_folders(self) -> list[str]:
-        """Folders that no new reader needs, for a retention job to remove while no job writes the table."""
-        versions = self._versions()
-        settled = set(self._settled_folders(versions).values())
-        # The newest appended changes stay even when settled: their label tells a restarted stream what is done.
-        appended = [version for version in versions if not version.endswith(_ROWS)]
-        needed = {folder.split("/")[0] for folder in settled} | {*_pending(versions), *appended[-1:]}
-        needed |= {version for version in versions[len(versions) - len(_pending(versions)) - 1 :]}
-        whole = [version for (version,) in self._folder.find("version=*") if version not in needed]
-        parts = [folder for folder in self._partition_folders(needed) if folder not in settled]
-        return [f"{self._folder.location}/{folder}" for folder in whole + parts]
-
-    def _versions(self) -> list[str]:
-        return [version for version, _ in self._folder.find(f"version=*/{_COMMITTED}")]
-
-    def _next_version(self, kind: str) -> Folder:
-        taken = [int(name.removeprefix("version=").split("-")[0]) for (name,) in self._folder.find("version=*")]
-        return self._folder / f"version={max(taken, default=0) + 1:08d}-{kind}"
-
-    def _partition_folders(self, versions: Collection[str]) -> list[str]:
-        found = self._folder.find(f"version=*-{_ROWS}/{self.layout.partition_name}=*")
-        return [f"{version}/{partition}" for version, partition in found if version in versions]
-
-    def _settled_folders(self, versions: list[str]) -> dict[str, str]:
-        """The newest folder of each partition."""
-        return {folder.rpartition("=")[2]: folder for folder in self._partition_folders(set(versions))}
+        self.rewrite((), lambda rows: rows)
 
-    def _read_folders(self, folders: Collection[str]) -> DataFrame:
-        reader = self._spark.read.schema(f"{self.layout.schema}, {self.layout.partition_name} date")
-        if not folders:
-            return reader.parquet().limit(0)
-        paths = [f"{self._folder.location}/{folder}" for folder in folders]
-        return reader.option("basePath", self._folder.location).parquet(*paths).drop("version")
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        return self._with_partition(self.layout.fold(rows.drop(self.layout.partition_name)))
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         partition = utc_date(self.layout.time_column, self.layout.partition_unit)
         return rows.withColumn(self.layout.partition_name, partition)
 
-    def _write_partitions(self, rows: DataFrame, replaced: Collection[str]) -> None:
-        name, target = self.layout.partition_name, self._next_version(_ROWS)
+    def _read_folders(self, folders: Collection[str]) -> DataFrame:
+        schema = f"{self.layout.schema}, {self.layout.partition_name} date"
+        if not folders:
+            return no_rows(self._spark, schema)
+        paths = [f"{self._folder.location}/{folder}" for folder in folders]
+        return self._spark.read.schema(schema).option("basePath", self._folder.location).parquet(*paths).drop("version")
+
+    def _write_partitions(self, rows: DataFrame, replaced: set[str]) -> None:
+        name, target = self.layout.partition_name, Versions(self._folder).begin()
         # Rebalancing gives a quiet day one file and spreads a busy day over as many tasks as it needs.
         self._with_partition(rows).hint("rebalance", name).write.partitionBy(name).parquet(target.location)
-        # A partition that lost all its rows needs an empty folder, or its previous version would show again.
-        for partition in set(replaced) - {folder.rpartition("=")[2] for (folder,) in target.find(f"{name}=*")}:
-            (target / f"{name}={partition}").make()
-        target.mark(_COMMITTED)
+        if replaced:
+            # A partition that lost all its rows needs an empty folder, or its previous version would show again.
+            for emptied in replaced - {partition_value(folder) for (folder,) in target.find(f"{name}=*")}:
+                (target / f"{name}={emptied}").make()
+        Versions.commit(target)
 
 
-def _pending(versions: list[str]) -> list[str]:
-    """The appended changes that no later rewrite has settled."""
-    last_rewrite = max((index for index, version in enumerate(versions) if version.endswith(_ROWS)), default=-1)
-    return versions[last_rewrite + 1 :]
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the planner knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)

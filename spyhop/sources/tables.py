@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spyhop.entities import EVENTS, MARKETS, TAGS, TRADES, Entity
 from spyhop.folders import Folder, output_location
 from spyhop.operators.upsert import ARRIVAL_MARKS, as_settled, fold_arrivals, upsert
-from spyhop.sources.keyed_table import KeyedTable, Layout
+from spyhop.sources.keyed_table import KeyedTable, Layout, no_rows
 
 PAGE_SCHEMA = (
     "page_id bigint, entity string, poll_id bigint, page_offset bigint, fetched_at timestamp, body string"
@@ -115,4 +115,4 @@ class Store:
         is_plain = Folder(self.spark, table_path(self.data_dir, entity.table)).exists()
         if is_plain or KeyedTable(self.spark, self.data_dir, entity_layout(entity)).exists():
             return read_entity(self.spark, self.data_dir, entity).select(*entity.columns)
-        return self.spark.read.schema(entity.schema).parquet().limit(0)
+        return no_rows(self.spark, entity.schema)

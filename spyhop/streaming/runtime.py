@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from spyhop.defaults import POLL_SECONDS
 from spyhop.entities import TRADES
+from spyhop.operators.lineage import materialize
 from spyhop.sources.keyed_table import Layout
 from spyhop.sources.tables import PAGE_SCHEMA, Store, pages_path, table_path
 
@@ -21,6 +22,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+BatchAction = Callable[[DataFrame, int], None]
+
 
 def page_stream(spark: SparkSession, data_dir: str, pages_dir: str | None = None) -> DataFrame:
     return _file_stream(spark, pages_path(data_dir, pages_dir), PAGE_SCHEMA)
@@ -39,9 +42,7 @@ def _file_stream(spark: SparkSession, location: str, schema: str) -> DataFrame:
     return reader.option("maxFileAge", "36500d").parquet(f"{parent}{slash}{{{name}}}")
 
 
-def run_stream(
-    stream: DataFrame, store: Store, name: str, apply_batch: Callable[[DataFrame, int], None], follow: bool
-) -> None:
+def run_stream(stream: DataFrame, store: Store, name: str, apply_batch: BatchAction, follow: bool) -> None:
     """Hand each micro-batch to `apply_batch`, which may see a batch again after a restart."""
     trigger = {"processingTime": f"{POLL_SECONDS:g} seconds"} if follow else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch).trigger(**trigger)
@@ -53,6 +54,15 @@ def run_stream(
         query.stop()
 
 
+def run_aggregate(aggregate: DataFrame, store: Store, name: str, apply_changes: BatchAction, follow: bool) -> None:
+    """`run_stream` for a streaming aggregate, handing on the groups that each micro-batch changed.
+
+    Spark advances the aggregate's state only if every row of the batch is read. Writing the batch out first
+    ensures that, even where `apply_changes` skips a replayed batch or its plan stops early.
+    """
+    run_stream(aggregate, store, name, lambda changed, batch_id: apply_changes(materialize(changed), batch_id), follow)
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """State that no watermark trims would outgrow the heap. A query copies these settings when it starts."""

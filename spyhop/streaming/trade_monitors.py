@@ -11,7 +11,7 @@ from spyhop.operators.joins import rows_with_keys, rows_without_keys
 from spyhop.operators.lineage import materialize_measured
 from spyhop.plans.whale_positions import pair_with_markets, sum_positions
 from spyhop.sources.tables import Store, read_markets
-from spyhop.streaming.runtime import ResultTable, run_stream, trade_stream
+from spyhop.streaming.runtime import ResultTable, run_aggregate, run_stream, trade_stream
 
 _HOLDING_KEY = ("proxy_wallet", "market_id", "market_created_at", "side", "outcome")
 _HOLDING_SCHEMA = (
@@ -52,7 +52,7 @@ def stream_whale_positions(
         whales.update(pair_with_markets(changed, markets), is_whale, batch_id)
 
     positions = sum_positions(trade_stream(spark, data_dir, trades_dir).where("slug IS NOT NULL"))
-    run_stream(positions, store, "whale_positions", update_positions, follow)
+    run_aggregate(positions, store, "whale_positions", update_positions, follow)
     return whales.read()
 
 
@@ -83,7 +83,7 @@ def stream_arbitrage_windows(
         # The lowest prices only ever fall, so a gap that has opened stays open.
         gaps.update(changed.where("gap > 0"), F.lit(True), batch_id)
 
-    run_stream(windows, store, "arbitrage_windows", update_gaps, follow)
+    run_aggregate(windows, store, "arbitrage_windows", update_gaps, follow)
     return gaps.read()
 
 

@@ -7,6 +7,7 @@ They build SQL text because a feed has over a hundred fields, and one `selectExp
 
 # The exponent is bounded because even try_cast raises on one of nine or ten digits.
 _NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,4})?\z"
+_DIGITS = r"^-?\d+\z"
 _DATE = r"^(?!0000)\d{4}-\d\d-\d\d"
 _ISO_INSTANT = _DATE + r"([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?\z"
 _WALL_CLOCK = _DATE + r" \d\d:\d\d:\d\d(\.\d{1,6})?\z"
@@ -31,7 +32,12 @@ def parse_double(text: str) -> str:
 def parse_whole(text: str, sql_type: str) -> str:
     """A number without a fraction, such as `3`, `3.0` or `3e2`, within the range of `sql_type`."""
     number = parse_decimal(text, "decimal(38,18)")
-    return f"IF({number} % 1 = 0, try_cast({number} AS {sql_type}), NULL)"
+    truncated = f"try_cast({number} AS {sql_type})"
+    # Plain digits are by far the most common form, and need no decimal arithmetic.
+    return f"""
+        CASE WHEN {text} RLIKE r'{_DIGITS}' THEN try_cast({text} AS {sql_type})
+             WHEN {number} = {truncated} THEN {truncated} END
+    """
 
 
 def parse_iso_instant(text: str) -> str:

@@ -11,10 +11,11 @@ from spyhop.functions.times import as_utc, is_on_dates, utc_date
 
 TRADE_KEY = TRADES.keys
 POSITION_KEY = ("proxy_wallet", "slug", "side", "outcome")
+HOLDING_KEY = ("proxy_wallet", "asset")
 
 # Trade order is by time and then by the rest of the key, so it has no ties.
-TIE_BREAK = ("transaction_hash", "condition_id", "proxy_wallet")
-TRADE_ORDER = ("trade_time", *TIE_BREAK)
+TRADE_ORDER = ("trade_time", "transaction_hash", "condition_id", "proxy_wallet")
+ORDER_IN_WALLET = TRADE_ORDER[:-1]
 
 PRICED = "size IS NOT NULL AND price IS NOT NULL"
 # A trade that came without a timestamp is stored at the epoch, which says nothing about when it happened.

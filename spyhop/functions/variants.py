@@ -7,7 +7,7 @@ _END_MARK = "end of document"
 
 # VARIANT rounds integers of more than 38 digits to doubles, and token ids have up to 78. In valid JSON,
 # a quote that stands between a word character and a colon can only be the end of a key.
-_LONG_INTEGER_MEMBER = r'"(?<=\w")(\s*:\s*)(-?[1-9]\d{38,}+)(?=\s*[,}])'
+_LONG_INTEGER_MEMBER = r':(?=\s*+-?\d{39})(?<=\w"\s{0,16}:)\s*(-?[1-9]\d++)(?=\s*[,}])'
 
 # The VARIANT types of text and of integer literals. Integers turn decimal only beyond the range of a bigint.
 _TEXT_OR_INTEGER = r"^(STRING|BIGINT|DECIMAL\((19|[23]\d),0\))$"
@@ -16,25 +16,24 @@ _TEXT_OR_INTEGER = r"^(STRING|BIGINT|DECIMAL\((19|[23]\d),0\))$"
 _EMPTY_VALUES = ("null", "{}", "[]", '""', "0", "0.0", "-0.0", "false")
 
 
-def parse_document(text: str) -> str:
-    """The JSON value that `text` consists of, or null if it is invalid.
+def parse_framed(text: str) -> str:
+    """Parse JSON text for `part_of` to read.
 
     Spark stops reading after the first complete value, so it accepts `[1]<html>`. The text is therefore
     parsed as the first element of an array, whose second element arrives only if nothing came between.
     """
-    framed = f"""try_cast(try_parse_json(concat('[', {text}, ',"{_END_MARK}"]')) AS array<variant>)"""
-    document = f"IF(try_cast(get(parts, 1) AS string) = '{_END_MARK}', parts[0], NULL)"
-    return f"transform(array({framed}), parts -> {document})[0]"
+    return f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
 
 
-def quote_long_integers(text: str) -> str:
-    """JSON text in which object members too long for a decimal are quoted, so that they keep every digit."""
-    return f"""regexp_replace({text}, r'{_LONG_INTEGER_MEMBER}', '"$1"$2"')"""
+def part_of(framed: str, sql_type: str, path: str = "") -> str:
+    """The document, or its part at `path`, as `sql_type`. Null if that does not fit or the document is invalid."""
+    is_valid = f"try_variant_get({framed}, '$[1]', 'string') = '{_END_MARK}'"
+    return f"IF({is_valid}, try_variant_get({framed}, '$[0]{path}', '{sql_type}'), NULL)"
 
 
-def elements(value: str) -> str:
-    """The elements of a JSON array, null for any other value."""
-    return f"try_cast({value} AS array<variant>)"
+def quote_long_integers(text: str) -> str:
+    """JSON text in which object members too long for a decimal are quoted, so that they keep every digit."""
+    return f"""regexp_replace({text}, r'{_LONG_INTEGER_MEMBER}', ':"$1"')"""
 
 
 def members(value: str, keys: list[str]) -> str:
@@ -67,5 +66,6 @@ def json_type(value: str) -> str:
 
 def string_list(text: str) -> str:
     """The strings of a JSON array held as text. Anything but an array of only strings is an empty list."""
-    strings = "IF(forall(items, item -> schema_of_variant(item) = 'STRING'), cast(items AS array<string>), NULL)"
-    return f"coalesce(transform(array({elements(parse_document(text))}), items -> {strings})[0], array())"
+    items = part_of(parse_framed(text), "array<variant>")
+    only_strings = f"forall({items}, item -> schema_of_variant(item) = 'STRING')"
+    return f"IF({only_strings}, cast({items} AS array<string>), array())"

@@ -60,7 +60,7 @@ def ingest_progress(spark: SparkSession, data_dir: str, *, pages_dir: str | None
     tallies = page_tallies(screen_pages(read_pages(spark, data_dir, pages_dir), ENTITIES))
     counted = tallies.withColumn("accepted", F.expr("received - rejected"))
     running = {"running_accepted": (F.sum, F.col("accepted"))}
-    return with_running(counted, ["entity"], "fetched_at", running, ["page_id"]).select(
+    return with_running(counted, ["entity"], ["fetched_at", "page_id"], **running).select(
         "page_id", "entity", "poll_id", "page_offset", "status", "received", "accepted", "rejected", *running
     )
 

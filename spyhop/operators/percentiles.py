@@ -1,59 +1,71 @@
-"""Exact interpolated percentiles that never gather a group's values in one place."""
+"""Exact interpolated percentiles that never gather a large group's values in one place."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spyhop.operators.joins import join_lookup
+from spyhop.operators.lineage import materialize
+from spyhop.operators.skew import by_key_size, window_over
+from spyhop.operators.timelines import with_running
 
 # Histogram cells per factor of e. A cell is about 0.1% wide, and all decimal(28,12) values fit in 76,000 cells.
 _CELL_RESOLUTION = 1024
 
+_WHOLE_GROUP = (Window.unboundedPreceding, Window.unboundedFollowing)
 
-def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
-) -> DataFrame:
+
+def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
     """Per group, the percentiles of a decimal column, interpolated linearly at zero-based rank q * (n - 1).
 
     Returns `keys`, `value_count` and one exact decimal column per entry of `quantiles`. Rows with a null key
-    or value take no part.
-
-    Spark's `percentile` holds all values of a group in the memory of one task. Here a first pass counts the
-    values per cell of a logarithmic histogram, which shows the cells that hold the wanted ranks. A second
-    pass sorts the distinct values of those cells only.
+    or value take no part. Spark's own `percentile` works in doubles and holds a whole group in memory.
     """
     ranks = {name: f"({_as_decimal(quantile)} * (value_count - 1))" for name, quantile in quantiles.items()}
-    values = rows.where(F.col(value).isNotNull()).select(
-        *keys, F.col(value).alias("_value"), _cell(value).alias("_cell")
+    values = rows.select(*keys, F.col(value).alias("_value")).dropna()
+    neighbours = by_key_size(
+        values,
+        keys,
+        partial(_pick_by_sorting, keys=keys, ranks=ranks.values()),
+        partial(_pick_by_histogram, keys=keys, ranks=ranks.values()),
+    )
+    return neighbours.groupBy(*keys, "value_count").agg(*(_interpolate(rank).alias(name) for name, rank in ranks.items()))
+
+
+def _pick_by_sorting(values: DataFrame, keys: Sequence[str], ranks: Collection[str]) -> DataFrame:
+    """The values next to the wanted ranks, each with the number of values `_up_to` and including it."""
+    in_order = window_over(*keys).orderBy("_value")
+    numbered = values.withColumns(
+        {"_up_to": F.row_number().over(in_order), "value_count": F.count("*").over(in_order.rowsBetween(*_WHOLE_GROUP))}
     )
+    return numbered.where(_touches_a_rank(ranks, "_up_to - 1", "1"))
+
 
+def _pick_by_histogram(values: DataFrame, keys: Sequence[str], ranks: Collection[str]) -> DataFrame:
+    """The same for huge groups. A histogram shows which cells hold the ranks, and only those cells are sorted."""
+    values = values.withColumn("_cell", F.expr(f"floor(signum(_value) * log1p(abs(_value)) * {_CELL_RESOLUTION})"))
     cell_order = Window.partitionBy(*keys).orderBy("_cell")
-    all_cells = cell_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    wanted_cells = (
+    wanted_cells = materialize(
         values.groupBy(*keys, "_cell")
         .agg(F.count("*").alias("_in_cell"))
         .withColumns(
             {
                 "_before_cell": F.sum("_in_cell").over(cell_order) - F.col("_in_cell"),
-                "value_count": F.sum("_in_cell").over(all_cells),
+                "value_count": F.sum("_in_cell").over(cell_order.rowsBetween(*_WHOLE_GROUP)),
             }
         )
-        .where(" OR ".join(f"{r} > _before_cell - 1 AND {r} < _before_cell + _in_cell" for r in ranks.values()))
-        .drop("_in_cell")
+        .where(_touches_a_rank(ranks, "_before_cell", "_in_cell"))
     )
-
-    value_order = Window.partitionBy(*keys, "_cell").orderBy("_value")
-    ranked = (
+    distinct_values = materialize(
         join_lookup(values, wanted_cells, [*keys, "_cell"])
         .groupBy(*keys, "_cell", "_value", "_before_cell", "value_count")
         .agg(F.count("*").alias("_copies"))
-        .withColumn("_last_rank", F.col("_before_cell") + F.sum("_copies").over(value_order) - 1)
-    )
-    return ranked.groupBy(*keys, "value_count").agg(
-        *(_interpolate(rank).alias(name) for name, rank in ranks.items())
     )
+    counted = with_running(distinct_values, [*keys, "_cell"], ["_value"], _within_cell=(F.sum, F.col("_copies")))
+    return counted.selectExpr(*keys, "_value", "_before_cell + _within_cell AS _up_to", "value_count")
 
 
 def _as_decimal(quantile: float) -> str:
@@ -63,12 +75,12 @@ def _as_decimal(quantile: float) -> str:
     return f"{spelled:.6f}"
 
 
-def _cell(value: str) -> Column:
-    """A whole number that never falls as `value` rises."""
-    return F.expr(f"floor(signum({value}) * log1p(abs(double({value}))) * {_CELL_RESOLUTION})")
+def _touches_a_rank(ranks: Collection[str], first: str, length: str) -> str:
+    """Whether `length` values, starting at rank `first`, include one that a wanted rank is rounded to."""
+    return " OR ".join(f"({rank} > {first} - 1 AND {rank} < {first} + {length})" for rank in ranks)
 
 
 def _interpolate(rank: str) -> Column:
-    lower = f"min(IF(_last_rank >= floor({rank}), _value, NULL))"
-    upper = f"min(IF(_last_rank >= ceil({rank}), _value, NULL))"
+    lower = f"min(IF(_up_to > floor({rank}), _value, NULL))"
+    upper = f"min(IF(_up_to > ceil({rank}), _value, NULL))"
     return F.expr(f"{lower} + ({upper} - {lower}) * cast({rank} % 1 AS decimal(6,6))")

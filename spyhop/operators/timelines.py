@@ -1,63 +1,68 @@
 """Order-dependent operations on each key's history: running aggregates, as-of joins, neighbours and periods.
 
-A window partitioned by wallet or market would sort the whole history of the busiest one in a single task.
-These operators cut every history into hourly slices and work on each slice separately. What one slice must
-know about earlier ones travels in at most two rows per slice, so the only window over a whole key is bounded
-by the calendar and not by the number of rows. Null keys form a group like any other; times must not be null.
+A window partitioned by wallet or market sorts each whole history in a single task. That is the cheapest plan for
+nearly all keys, and these operators use it for them. The rows of hot keys are instead numbered by a distributed
+sort and cut into slices of equal length, however they are spread in time. Each slice is processed on its own,
+together with one extra row that tells it what came before. Null keys form a group like any other.
+
+Pass only the columns that are needed, since the rows of hot keys are written out whole.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spyhop.functions.times import HOUR, time_bucket
-
-SLICE_SECONDS = HOUR
+from spyhop.operators.ranking import with_row_number
+from spyhop.operators.skew import by_key_size, hot_key_rows, window_over
 
 # F.sum, F.min or F.max, with the values that it aggregates.
 Measure = tuple[Callable[[str], Column], Column]
 
 
-def with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    measures: Mapping[str, Measure],
-    tie_break: Sequence[str] = (),
-) -> DataFrame:
-    """Add one column per measure: its aggregate over the key's rows up to and including this one.
-
-    Rows that are equal in `time` and `tie_break` enter together.
-    """
-    sliced = rows.withColumns(
-        {"_slice": time_bucket(time, SLICE_SECONDS), **{name: values for name, (_, values) in measures.items()}}
-    )
+def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
+    """Add one column per measure: its aggregate over the key's rows in `order`, up to and including this one."""
     folds = {name: fold(name) for name, (fold, _) in measures.items()}
 
-    # Each slice gets one extra row that sums up all earlier slices. It has no time, so it sorts first.
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    openings = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(*(fold.alias(name) for name, fold in folds.items()))
-        .withColumns({name: fold.over(earlier_slices) for name, fold in folds.items()})
-    )
-    so_far = Window.partitionBy(*keys, "_slice").orderBy(time, *tie_break)
-    return (
-        sliced.unionByName(openings, allowMissingColumns=True)
-        .withColumns({name: fold.over(so_far) for name, fold in folds.items()})
-        .where(F.col(time).isNotNull())
-        .drop("_slice")
-    )
+    def in_one_window(small: DataFrame) -> DataFrame:
+        return _accumulate(small, folds, window_over(*keys).orderBy(*order))
+
+    def slice_by_slice(hot: DataFrame) -> DataFrame:
+        sliced = _in_slices(hot, keys, order)
+        totals = sliced.groupBy(*keys, "_slice").agg(*(fold.alias(name) for name, fold in folds.items()))
+        openings = _accumulate(totals, folds, Window.partitionBy(*keys).orderBy("_slice"), up_to=-1)
+        # A slice's opening row has no number, so it sorts first.
+        opened = sliced.unionByName(openings, allowMissingColumns=True)
+        running = _accumulate(opened, folds, Window.partitionBy("_slice", *keys).orderBy("_number"))
+        return running.where("_number IS NOT NULL").drop("_number", "_slice")
+
+    measured = rows.withColumns({name: values for name, (_, values) in measures.items()})
+    return by_key_size(measured, keys, in_one_window, slice_by_slice)
+
+
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Add the struct `previous`: `columns` of the key's row just before this one, null for its first row."""
+    before = F.lag(F.struct(*columns))
+
+    def in_one_window(small: DataFrame) -> DataFrame:
+        return small.withColumn("previous", before.over(window_over(*keys).orderBy(*order)))
+
+    def slice_by_slice(hot: DataFrame) -> DataFrame:
+        # The last row of each slice also visits the next one.
+        next_slice = f"(_number + 1) DIV {hot_key_rows(rows)}"
+        return (
+            _in_slices(hot, keys, order)
+            .withColumn("_visited", F.expr(f"explode(sequence(_slice, {next_slice}))"))
+            .withColumn("previous", before.over(Window.partitionBy("_visited", *keys).orderBy("_number")))
+            .where("_visited = _slice")
+            .drop("_number", "_slice", "_visited")
+        )
+
+    return by_key_size(rows, keys, in_one_window, slice_by_slice)
 
 
 def join_as_of(
-    probes: DataFrame,
-    history: DataFrame,
-    keys: Sequence[str],
-    at: Column,
-    state: Sequence[str],
-    name: str,
+    probes: DataFrame, history: DataFrame, keys: Sequence[str], at: Column, state: Sequence[str], name: str
 ) -> DataFrame:
     """Give each probe the newest `history` row of its key at or before the instant `at`, or null.
 
@@ -66,53 +71,43 @@ def join_as_of(
     merged into one timeline, so the work is linear and no pairs of rows are formed.
     """
     changes = history.dropna(subset=[*keys, state[0]]).select(
-        *keys, F.col(state[0]).alias("_at"), F.struct(*state).alias("_state")
+        *keys, F.col(state[0]).alias("_at"), F.struct(*state).alias(name), F.lit(False).alias("_is_probe")
     )
-    timeline = probes.withColumn("_at", at).unionByName(changes, allowMissingColumns=True)
-    carried = with_running(timeline, keys, "_at", {name: (F.max, F.col("_state"))})
-    return carried.where("_state IS NULL").drop("_at", "_state")
+    timeline = probes.withColumns({"_at": at, "_is_probe": F.lit(True)}).unionByName(changes, allowMissingColumns=True)
+    carried = with_running(timeline, keys, ["_at", "_is_probe"], **{name: (F.max, F.col(name))})
+    return carried.where("_is_probe").drop("_at", "_is_probe")
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str], tie_break: Sequence[str] = ()
-) -> DataFrame:
-    """Add the struct `previous`: `columns` of the key's row just before this one, null for its first row."""
-    before = F.lag(F.struct(*columns))
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(time, *tie_break)
-    local = rows.withColumn("_slice", time_bucket(time, SLICE_SECONDS)).withColumns(
-        {"previous": before.over(in_slice), "_next_time": F.lead(time).over(in_slice)}
-    )
-    # The first and last rows of a key's slices move to a slice of their own, where each first row finds
-    # the last row of the slice before it.
-    is_inner = F.col("previous").isNotNull() & F.col("_next_time").isNotNull()
-    return (
-        local.withColumn("_slice", F.when(is_inner, F.col("_slice")))
-        .withColumn("previous", F.coalesce("previous", before.over(in_slice)))
-        .drop("_slice", "_next_time")
-    )
-
-
-def unchanged_periods(
-    rows: DataFrame, keys: Sequence[str], time: str, state: Sequence[str], tie_break: Sequence[str] = ()
-) -> DataFrame:
+def unchanged_periods(rows: DataFrame, keys: Sequence[str], order: Sequence[str], state: Sequence[str]) -> DataFrame:
     """One row per run of consecutive rows with the same `state`, in which null equals null.
 
-    Returns `keys`, `period_no` (from 1), `state`, `valid_from`, `valid_to` (the start of the next period,
-    null for the last) and `length`.
+    `order` starts with a time. Returns `keys`, `period_no` (from 1), `state`, `valid_from`, `valid_to` (the
+    start of the next period, null for the last) and `length`.
     """
-    linked = with_previous(rows.select(*keys, time, *tie_break, *state), keys, time, state, tie_break)
+    linked = with_previous(rows.select(*keys, *order, *state), keys, order, state)
     marked = linked.withColumn("_starts", ~F.col("previous").eqNullSafe(F.struct(*state))).drop("previous")
-    numbered = with_running(marked, keys, time, {"period_no": (F.sum, F.col("_starts").cast("long"))}, tie_break)
+    numbered = with_running(marked, keys, order, period_no=(F.sum, F.col("_starts").cast("long")))
 
     # A row that starts a period is also handed to the period before, which it ends.
-    member = ~F.col("_ends")
+    time, is_member = F.col(order[0]), F.expr("_back = 0")
     return (
-        numbered.withColumn("_ends", F.expr("explode(IF(_starts AND period_no > 1, array(false, true), array(false)))"))
-        .groupBy(*keys, (F.col("period_no") - F.col("_ends").cast("long")).alias("period_no"))
+        numbered.withColumn("_back", F.expr("explode(sequence(0, int(_starts AND period_no > 1)))"))
+        .groupBy(*keys, F.expr("period_no - _back AS period_no"))
         .agg(
-            *(F.max(F.when(member, F.col(column))).alias(column) for column in state),
+            *(F.max(F.when(is_member, F.col(column))).alias(column) for column in state),
             F.min(time).alias("valid_from"),
-            F.max(F.when(~member, F.col(time))).alias("valid_to"),
-            F.count_if(member).alias("length"),
+            F.max(F.when(~is_member, time)).alias("valid_to"),
+            F.count_if(is_member).alias("length"),
         )
     )
+
+
+def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    # The hash lets a multitude of rows that tie in `order` spread over several tasks.
+    numbered = with_row_number(rows, [*keys, *order, F.xxhash64(*rows.columns)], "_number")
+    return numbered.withColumn("_slice", F.expr(f"_number DIV {hot_key_rows(rows)}"))
+
+
+def _accumulate(rows: DataFrame, folds: Mapping[str, Column], window: WindowSpec, up_to: int = 0) -> DataFrame:
+    frame = window.rowsBetween(Window.unboundedPreceding, up_to)
+    return rows.withColumns({name: fold.over(frame) for name, fold in folds.items()})

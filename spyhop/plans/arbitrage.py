@@ -10,7 +10,7 @@ from spyhop.functions.money import as_doubles, exact
 from spyhop.functions.times import MINUTE, plus_seconds
 from spyhop.functions.trades import DATED, TRADE_KEY
 from spyhop.operators.joins import join_lookup
-from spyhop.operators.timelines import with_running
+from spyhop.operators.timelines import join_as_of
 from spyhop.plans.prices import last_prices
 from spyhop.sources.tables import read_markets, read_trades
 
@@ -49,11 +49,11 @@ def past_gaps(trades: DataFrame, min_gap: float = 0.02, within_seconds: int = MI
     quotes = trades.where(f"price IS NOT NULL AND {DATED} AND outcome_index IN (0, 1)").select(
         *TRADE_KEY, "outcome_index", "price"
     )
-    quote = F.struct("trade_time", "transaction_hash", "proxy_wallet", "price")
-    newest = {f"newest_{index}": (F.max, F.when(F.col("outcome_index") == index, quote)) for index in (0, 1)}
+    probes = quotes.withColumn("wanted_index", 1 - F.col("outcome_index"))
+    history = quotes.withColumnRenamed("outcome_index", "wanted_index")
+    state = ["trade_time", "transaction_hash", "proxy_wallet", "price"]
     gaps = (
-        with_running(quotes, ["condition_id"], "trade_time", newest)
-        .withColumn("other", F.expr("IF(outcome_index = 0, newest_1, newest_0)"))
+        join_as_of(probes, history, ["condition_id", "wanted_index"], F.col("trade_time"), state, "other")
         .selectExpr(
             *quotes.columns,
             "other.trade_time AS other_time",

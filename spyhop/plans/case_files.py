@@ -23,12 +23,14 @@ MIN_WELL_TIMED_BUYS = 2
 _ENTRY_COLUMNS = ("section", "occurred_at", "slug", "market_name", "category", "related_wallet", "amount", "detail")
 
 
-def name_suspects(trades: DataFrame, reviews: DataFrame, well_timed: DataFrame, min_buys: int) -> DataFrame:
+def name_suspects(
+    trades: DataFrame, thresholds: DataFrame, well_timed: DataFrame, reviews: DataFrame, min_buys: int
+) -> DataFrame:
     """Per suspect, the `grounds`: an analyst's verdict, or whale purchases that were mostly well timed.
 
     Asking for at least half of them keeps out busy wallets, which are lucky now and then.
     """
-    whale_buys = keep_whales(trades.where(f"side = 'BUY' AND {DATED}"), whale_thresholds(trades))
+    whale_buys = keep_whales(trades.where(f"side = 'BUY' AND {DATED}"), thresholds)
     timing = (
         well_timed.groupBy("proxy_wallet")
         .agg(F.count("*").alias("hits"))
@@ -61,8 +63,9 @@ def assemble_case_files(
     - `linked_wallet`: a counterparty, and the value of the suspect's trades with it;
     - `profit`: the result on one outcome token at its last price.
     """
-    well_timed = materialize(find_well_timed_buys(trades))
-    suspects = materialize(name_suspects(trades, reviews, well_timed, min_well_timed_buys))
+    thresholds = whale_thresholds(trades)
+    well_timed = materialize(find_well_timed_buys(trades, thresholds))
+    suspects = materialize(name_suspects(trades, thresholds, well_timed, reviews, min_well_timed_buys))
     own_trades = join_lookup(trades, suspects, "proxy_wallet", "semi")
 
     sections = {
@@ -128,7 +131,7 @@ def _profits(own_trades: DataFrame, trades: DataFrame) -> DataFrame:
     holdings = own_trades.groupBy("proxy_wallet", "asset").agg(
         F.max("slug").alias("slug"), F.expr(f"max(trade_time) FILTER (WHERE {DATED}) AS occurred_at")
     )
-    return holdings.join(mark_to_market(trades), ["proxy_wallet", "asset"]).selectExpr(
+    return holdings.join(mark_to_market(own_trades, trades), ["proxy_wallet", "asset"]).selectExpr(
         "proxy_wallet",
         "occurred_at",
         "slug",

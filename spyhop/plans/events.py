@@ -58,7 +58,7 @@ def latest_event_snapshots(spark: SparkSession, data_dir: str, *, output_dir: st
 
 def status_periods(events: DataFrame) -> DataFrame:
     """Per id, each run of consecutive snapshots with the same status flags."""
-    return unchanged_periods(events, ["id"], "created_at", STATUS_FLAGS).withColumnRenamed("length", "snapshots")
+    return unchanged_periods(events, ["id"], ["created_at"], STATUS_FLAGS).withColumnRenamed("length", "snapshots")
 
 
 def event_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def reconcile_volume_growth(events: DataFrame, trades: DataFrame) -> DataFrame:
     """
     reported = events.where("volume IS NOT NULL").select("id", "created_at", "slug", "volume")
     intervals = (
-        with_previous(reported, ["id"], "created_at", ["created_at", "volume"])
+        with_previous(reported, ["id"], ["created_at"], ["created_at", "volume"])
         .where("previous IS NOT NULL")
         .selectExpr(
             "id",
@@ -85,12 +85,16 @@ def reconcile_volume_growth(events: DataFrame, trades: DataFrame) -> DataFrame:
         )
     )
     ends = intervals.selectExpr("*", "stack(2, previous_at, false, created_at, true) AS (time, is_end)")
-    collected = trades.where(f"{PRICED} AND event_slug IS NOT NULL").select(
-        F.col("event_slug").alias("slug"), F.col("trade_time").alias("time"), trade_value().alias("value")
+    collected = (
+        trades.where(f"{PRICED} AND event_slug IS NOT NULL")
+        .groupBy(F.col("event_slug").alias("slug"), F.col("trade_time").alias("time"))
+        .agg(F.count("*").alias("trades"), total(trade_value()).alias("value"))
     )
-    measures = {"trades_so_far": (F.sum, F.expr("bigint(value IS NOT NULL)")), "value_so_far": (F.sum, F.col("value"))}
+    timeline = materialize(ends.unionByName(collected, allowMissingColumns=True))
+    measures = {"trades_so_far": (F.sum, F.coalesce("trades", F.lit(0))), "value_so_far": (F.sum, F.col("value"))}
     compared = (
-        with_running(ends.unionByName(collected, allowMissingColumns=True), ["slug"], "time", measures)
+        # Trades have no `is_end`, so they sort before a snapshot taken at the same instant.
+        with_running(timeline, ["slug"], ["time", "is_end"], **measures)
         .where("is_end IS NOT NULL")
         .groupBy(*intervals.columns)
         .agg(
@@ -126,7 +130,7 @@ def event_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_tags(pages: DataFrame) -> DataFrame:
     """The distinct (`event_slug`, `tag_id`) pairs on each slug's last accepted record. No table stores them."""
-    tags = variants.elements("try_variant_get(record, '$.tags', 'variant')")
+    tags = "try_variant_get(record, '$.tags', 'array<variant>')"
     tag_id = variants.text_or_digits("try_variant_get(tag, '$.id', 'variant')")
     tagged = materialize(
         check_records(open_pages(pages_of(pages, EVENTS)), [EVENTS]).select(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spyhop.functions.trades import DATED
+from spyhop.functions.trades import DATED, ORDER_IN_WALLET
 from spyhop.operators.graphs.communities import find_communities
 from spyhop.operators.graphs.components import connected_components
 from spyhop.operators.graphs.pagerank import pagerank
@@ -12,7 +12,6 @@ from spyhop.operators.lineage import materialize
 from spyhop.operators.ranking import with_row_number
 from spyhop.operators.sets import similar_sets
 from spyhop.operators.timelines import with_previous
-from spyhop.plans.wallets import WALLET_TIE_BREAK
 from spyhop.sources.tables import read_trades
 
 _IN_NETWORK = f"slug IS NOT NULL AND {DATED}"
@@ -20,9 +19,9 @@ _IN_NETWORK = f"slug IS NOT NULL AND {DATED}"
 
 def count_moves(trades: DataFrame) -> DataFrame:
     """Per ordered pair of slugs, how often a wallet's trade in the first was followed by one in the second."""
-    visits = trades.where(_IN_NETWORK).select("proxy_wallet", "trade_time", *WALLET_TIE_BREAK, "slug", "event_slug")
+    visits = trades.where(_IN_NETWORK).select("proxy_wallet", *ORDER_IN_WALLET, "slug", "event_slug")
     return (
-        with_previous(visits, ["proxy_wallet"], "trade_time", ["slug", "event_slug"], WALLET_TIE_BREAK)
+        with_previous(visits, ["proxy_wallet"], ORDER_IN_WALLET, ["slug", "event_slug"])
         .where("previous.slug != slug")
         .groupBy(F.col("previous.slug").alias("from_slug"), F.col("slug").alias("to_slug"))
         .agg(

@@ -5,10 +5,18 @@ from pyspark.sql import functions as F
 
 from spyhop.functions.money import TOTAL_TYPE, as_doubles, exact, ratio, total
 from spyhop.functions.times import DAY, HOUR, MINUTE, floor_time, plus_seconds, seconds_between
-from spyhop.functions.trades import DATED, FILL, QUOTE, TRADE_KEY, TRADE_ORDER, last_trade, trade_value
+from spyhop.functions.trades import (
+    DATED,
+    FILL,
+    HOLDING_KEY,
+    ORDER_IN_WALLET,
+    QUOTE,
+    TRADE_KEY,
+    TRADE_ORDER,
+    trade_value,
+)
 from spyhop.operators.joins import join_lookup
 from spyhop.operators.timelines import join_as_of, with_previous
-from spyhop.plans.wallets import HOLDING_KEY, WALLET_TIE_BREAK
 from spyhop.plans.whale_trades import flag_whales, keep_whales, whale_thresholds
 from spyhop.sources.tables import read_trades
 
@@ -17,22 +25,20 @@ SHARP_RISE = 0.2
 
 def with_later_price(probes: DataFrame, trades: DataFrame, within_seconds: int = DAY) -> DataFrame:
     """Add `later_time` and `later_price` of the token's last trade in the time after each probe, or nulls."""
-    quotes = (
-        trades.where(f"{QUOTE} AND {DATED}")
-        .groupBy("asset", F.col("trade_time").alias("later_time"))
-        .agg(last_trade("price")["price"].alias("later_price"))
-    )
+    quotes = trades.where(f"{QUOTE} AND {DATED}")
     horizon = plus_seconds("trade_time", within_seconds)
     return (
-        join_as_of(probes, quotes, ["asset"], horizon, ["later_time", "later_price"], "later")
-        .withColumn("later", F.expr("IF(later.later_time > trade_time, later, NULL)"))
-        .select(*probes.columns, "later.*")
+        join_as_of(probes, quotes, ["asset"], horizon, [*TRADE_ORDER, "price"], "later")
+        .withColumn("later", F.expr("IF(later.trade_time > trade_time, later, NULL)"))
+        .selectExpr(*probes.columns, "later.trade_time AS later_time", "later.price AS later_price")
     )
 
 
-def find_well_timed_buys(trades: DataFrame, min_rise: float = SHARP_RISE, within_seconds: int = DAY) -> DataFrame:
+def find_well_timed_buys(
+    trades: DataFrame, thresholds: DataFrame, min_rise: float = SHARP_RISE, within_seconds: int = DAY
+) -> DataFrame:
     """Whale purchases after which the token's price ended up at least `min_rise` higher."""
-    buys = keep_whales(trades.where(f"side = 'BUY' AND {QUOTE} AND {DATED}"), whale_thresholds(trades))
+    buys = keep_whales(trades.where(f"side = 'BUY' AND {QUOTE} AND {DATED}"), thresholds)
     shown = (*TRADE_KEY, "slug", "asset", "price", "trade_value")
     risen = (
         with_later_price(buys.select(*shown, "size"), trades, within_seconds)
@@ -47,7 +53,8 @@ def whale_buys_before_moves(
     spark: SparkSession, data_dir: str, *, min_rise: float = SHARP_RISE, within_seconds: int = DAY
 ) -> DataFrame:
     """Flag possible insider trades: whale purchases followed within a day by a sharp rise in price."""
-    return find_well_timed_buys(read_trades(spark, data_dir), min_rise, within_seconds)
+    trades = read_trades(spark, data_dir)
+    return find_well_timed_buys(trades, whale_thresholds(trades), min_rise, within_seconds)
 
 
 def find_early_bets(trades: DataFrame, within_seconds: int = DAY) -> DataFrame:
@@ -76,10 +83,10 @@ def fresh_wallet_bets(spark: SparkSession, data_dir: str, *, within_seconds: int
 
 def find_round_trips(trades: DataFrame, within_seconds: int = 10 * MINUTE) -> DataFrame:
     """Purchases whose very next fill by that wallet in that token is a prompt sale of the same size."""
-    terms = (*TRADE_ORDER[:-1], "side", "size", "price")
+    terms = (*ORDER_IN_WALLET, "side", "size", "price")
     fills = trades.where(f"{FILL} AND {DATED}").select(*HOLDING_KEY, *terms)
     return (
-        with_previous(fills, HOLDING_KEY, "trade_time", terms, WALLET_TIE_BREAK)
+        with_previous(fills, HOLDING_KEY, ORDER_IN_WALLET, terms)
         .withColumn("held", seconds_between("previous.trade_time", "trade_time"))
         .where(f"previous.side = 'BUY' AND side = 'SELL' AND size = previous.size AND held <= {within_seconds}")
         .selectExpr(

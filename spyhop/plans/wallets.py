@@ -4,18 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spyhop.functions.money import TOTAL_TYPE, as_doubles, ratio, total
-from spyhop.functions.trades import DATED, FILL, TIE_BREAK, last_trade, signed, trade_value
+from spyhop.functions.trades import DATED, FILL, HOLDING_KEY, ORDER_IN_WALLET, last_trade, signed, trade_value
 from spyhop.operators.joins import join_lookup
 from spyhop.operators.lineage import materialize
 from spyhop.operators.timelines import unchanged_periods, with_running
 from spyhop.plans.prices import TOKEN_KEY, last_prices, settled_tokens
 from spyhop.sources.tables import read_markets, read_trades
 
-HOLDING_KEY = ("proxy_wallet", "asset")
-
-# What orders one wallet's trades within an instant.
-WALLET_TIE_BREAK = TIE_BREAK[:2]
-
 # Wide enough for any sum of sizes, and narrow enough to be multiplied by a price without rounding.
 _SHARE_TOTAL = "decimal(26,6)"
 
@@ -62,8 +57,7 @@ def wallet_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_periods(trades: DataFrame) -> DataFrame:
     """Per wallet, each run of consecutive dated trades under one name and pseudonym."""
-    state = ["name", "pseudonym"]
-    periods = unchanged_periods(trades.where(DATED), ["proxy_wallet"], "trade_time", state, WALLET_TIE_BREAK)
+    periods = unchanged_periods(trades.where(DATED), ["proxy_wallet"], ORDER_IN_WALLET, ["name", "pseudonym"])
     return periods.withColumnRenamed("length", "trades")
 
 
@@ -72,18 +66,18 @@ def wallet_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_periods(read_trades(spark, data_dir))
 
 
-def mark_to_market(trades: DataFrame) -> DataFrame:
-    """Per wallet and token, the cash taken out plus the shares left, valued at the token's last price.
+def mark_to_market(trades: DataFrame, all_trades: DataFrame) -> DataFrame:
+    """Per wallet and token, the cash taken out plus the shares left, valued at the last price in `all_trades`.
 
     `net_shares` is negative where the purchases lie before the stored history.
     """
-    fills = trades.where(FILL)
+    fills, prices = trades.where(FILL), last_prices(all_trades.where(FILL), ["asset"]).drop("last_time")
     holdings = fills.groupBy(*HOLDING_KEY).agg(
         F.count("*").alias("trades"),
         F.sum(signed("size")).cast(_SHARE_TOTAL).alias("net_shares"),
         total(-signed("size * price")).alias("net_cash"),
     )
-    valued = join_lookup(holdings, last_prices(fills, ["asset"]).drop("last_time"), "asset").withColumn(
+    valued = join_lookup(holdings, prices, "asset").withColumn(
         "profit", F.expr(f"net_cash + cast(net_shares * last_price AS {TOTAL_TYPE})")
     )
     return as_doubles(valued, "net_shares", "net_cash", "profit")
@@ -91,7 +85,8 @@ def mark_to_market(trades: DataFrame) -> DataFrame:
 
 def wallet_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net each wallet's purchases and sales per outcome token, and value what is left at the last price."""
-    return mark_to_market(read_trades(spark, data_dir))
+    trades = read_trades(spark, data_dir)
+    return mark_to_market(trades, trades)
 
 
 def match_first_in_first_out(trades: DataFrame) -> DataFrame:
@@ -103,22 +98,20 @@ def match_first_in_first_out(trades: DataFrame) -> DataFrame:
     """
     fills = trades.where(f"{FILL} AND {DATED}").select(
         *HOLDING_KEY,
-        "trade_time",
-        *WALLET_TIE_BREAK,
+        *ORDER_IN_WALLET,
         "price",
         F.expr("IF(side = 'BUY', size, 0) AS bought"),
         F.expr("IF(side = 'SELL', size, 0) AS sold"),
     )
     sums = {"bought_so_far": (F.sum, F.col("bought")), "sold_so_far": (F.sum, F.col("sold"))}
     ledger = materialize(
-        with_running(fills, HOLDING_KEY, "trade_time", sums, WALLET_TIE_BREAK)
+        with_running(fills, HOLDING_KEY, ORDER_IN_WALLET, **sums)
         .withColumns({name: F.col(name).cast(_SHARE_TOTAL) for name in sums})
         .withColumn("balance_before", F.expr(f"cast(bought_so_far - bought - sold_so_far + sold AS {_SHARE_TOTAL})"))
     )
 
-    lowest = {"lowest_balance": (F.min, F.col("balance_before"))}
     sales = materialize(
-        with_running(ledger, HOLDING_KEY, "trade_time", lowest, WALLET_TIE_BREAK)
+        with_running(ledger, HOLDING_KEY, ORDER_IN_WALLET, lowest_balance=(F.min, F.col("balance_before")))
         .where("sold > 0")
         .withColumn("matched", F.expr("least(sold, balance_before - lowest_balance)"))
         .groupBy(*HOLDING_KEY)

@@ -7,13 +7,14 @@ Sides are never netted, and a null side or outcome is a position of its own. A p
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spyhop.defaults import REPORT_END, REPORT_START, WHALE_SHARE_PERCENT
 from spyhop.functions.money import TOTAL_TYPE, as_doubles, exact, exceeds_percent, ratio, total
 from spyhop.functions.trades import DATED, POSITION_KEY, PRICED, in_period, trade_value
 from spyhop.operators.joins import join_lookup
+from spyhop.operators.lineage import materialize
 from spyhop.operators.timelines import with_running
 from spyhop.plans.wallets import latest_profiles
 from spyhop.sources.tables import read_markets, read_trades
@@ -35,7 +36,7 @@ def sum_positions(trades: DataFrame) -> DataFrame:
 
 
 def pair_with_markets(positions: DataFrame, markets: DataFrame) -> DataFrame:
-    """One row per position and market of its slug with a positive `total_market_volume`, with its share."""
+    """One row per position and market of its slug with a positive `total_market_volume`."""
     volumes = markets.where("volume_num > 0").selectExpr(
         "market_slug AS slug",
         "market_slug",
@@ -44,8 +45,17 @@ def pair_with_markets(positions: DataFrame, markets: DataFrame) -> DataFrame:
         "question AS market_name",
         "volume_num AS total_market_volume",
     )
-    share = ratio("user_position_volume", "total_market_volume", 100)
-    return join_lookup(positions, volumes, "slug").withColumn("position_market_share_percent", share)
+    return join_lookup(positions, volumes, "slug")
+
+
+def market_share_percent() -> Column:
+    """A paired position as a percentage of its market's volume, for display."""
+    return ratio("user_position_volume", "total_market_volume", 100).alias("position_market_share_percent")
+
+
+def exceeds_share(percent: Column) -> Column:
+    """Whether a paired position is strictly above `percent` of its market's volume."""
+    return exceeds_percent("user_position_volume", "total_market_volume", percent)
 
 
 def position_volumes(
@@ -66,9 +76,8 @@ def report_whale_positions(
 
     Name and pseudonym come from the wallet's newest trade of all time, not of the period.
     """
-    whales = pair_with_markets(sum_positions(in_period(trades, start, end)), markets).where(
-        exceeds_percent("user_position_volume", "total_market_volume", exact(min_share_percent))
-    )
+    positions = sum_positions(in_period(trades, start, end))
+    whales = pair_with_markets(positions, markets).where(exceeds_share(exact(min_share_percent)))
     named = join_lookup(whales, latest_profiles(trades), "proxy_wallet").select(
         "proxy_wallet",
         "name",
@@ -79,7 +88,7 @@ def report_whale_positions(
         "outcome",
         "user_position_volume",
         "total_market_volume",
-        "position_market_share_percent",
+        market_share_percent(),
     )
     return as_doubles(named, "user_position_volume", "total_market_volume").orderBy(
         F.desc("position_market_share_percent"), F.desc("user_position_volume")
@@ -106,25 +115,28 @@ def find_share_crossings(
 
     Trades at one instant enter together. Negative sizes can bring `final_volume` back under the share.
     """
-    dated = trades.where(f"{PRICED} AND {DATED} AND slug IS NOT NULL")
-    steps = dated.groupBy(*POSITION_KEY, "trade_time").agg(
-        total(trade_value()).alias("step_volume"), F.count("*").alias("step_trades")
+    steps = materialize(
+        trades.where(f"{PRICED} AND {DATED} AND slug IS NOT NULL")
+        .groupBy(*POSITION_KEY, "trade_time")
+        .agg(total(trade_value()).alias("step_volume"), F.count("*").alias("step_trades"))
     )
     measures = {"volume_so_far": (F.sum, F.col("step_volume")), "trades_so_far": (F.sum, F.col("step_trades"))}
-    running = with_running(steps, POSITION_KEY, "trade_time", measures).withColumn(
+    running = with_running(steps, POSITION_KEY, ["trade_time"], **measures).withColumn(
         "volume_so_far", F.col("volume_so_far").cast(TOTAL_TYPE)
     )
     pair = ("proxy_wallet", "market_id", "market_created_at", "side", "outcome", "market_slug")
+    is_above = exceeds_percent("volume_so_far", "total_market_volume", exact(min_share_percent))
+    time_above = F.when(is_above, F.col("trade_time"))
     return (
-        join_lookup(running, pair_with_markets(sum_positions(dated), markets), POSITION_KEY, match_nulls=True)
-        .where(exceeds_percent("volume_so_far", "total_market_volume", exact(min_share_percent)))
+        pair_with_markets(running, markets)
         .groupBy(*pair)
         .agg(
-            F.min("trade_time").alias("crossed_at"),
-            F.min_by("volume_so_far", "trade_time").cast("double").alias("volume_at_crossing"),
-            F.min("trades_so_far").alias("trades_at_crossing"),
-            F.max("user_position_volume").cast("double").alias("final_volume"),
+            F.min(time_above).alias("crossed_at"),
+            F.min_by("volume_so_far", time_above).cast("double").alias("volume_at_crossing"),
+            F.min_by("trades_so_far", time_above).alias("trades_at_crossing"),
+            total("step_volume").cast("double").alias("final_volume"),
         )
+        .where("crossed_at IS NOT NULL")
     )
 
 
@@ -141,7 +153,7 @@ def sweep_share_thresholds(trades: DataFrame, markets: DataFrame, percents: Sequ
     reached = (
         pair_with_markets(sum_positions(trades), markets)
         .select("*", each_percent)
-        .where(exceeds_percent("user_position_volume", "total_market_volume", F.col("min_share_percent")))
+        .where(exceeds_share(F.col("min_share_percent")))
     )
     return (
         reached.unionByName(trades.sparkSession.range(1).select(each_percent), allowMissingColumns=True)

@@ -25,10 +25,13 @@ from spyhop.sources.tables import read_events, read_markets, read_pages, read_tr
 
 
 def whale_thresholds(trades: DataFrame, quantile: float = WHALE_QUANTILE) -> DataFrame:
-    """Per slug, its number of priced `trades` and the exact decimal `market_whale_threshold`."""
+    """Per slug, its number of priced `trades` and the exact decimal `market_whale_threshold`.
+
+    They are written out, so that Spark knows their size when it decides whether to broadcast them.
+    """
     values = trades.where(f"{PRICED} AND slug IS NOT NULL").select("slug", trade_value().alias("trade_value"))
     thresholds = exact_percentiles(values, ["slug"], "trade_value", {"market_whale_threshold": quantile})
-    return thresholds.withColumnRenamed("value_count", "trades")
+    return materialize(thresholds.withColumnRenamed("value_count", "trades"))
 
 
 def flag_whales(trades: DataFrame, thresholds: DataFrame) -> DataFrame:

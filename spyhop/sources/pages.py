@@ -4,6 +4,8 @@ A body is a JSON array of records, or an object with that array under `data`. An
 page of no records. Anything else is a failed page, which has no records and never ends a poll.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,28 +25,26 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 def with_records(pages: DataFrame, *, keep_long_integers: bool = True) -> DataFrame:
     """Add `records`, the page's JSON values as an array of VARIANT, null for a failed page.
 
-    Turn `keep_long_integers` off where only the number or the types of values matter; it saves a pass.
+    Integers too long for VARIANT become text, unless `keep_long_integers` is off because only types matter.
     """
-    # The last of a repeated key counts. Spark has no option for that on the function, only on the session.
-    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    body = variants.quote_long_integers("body") if keep_long_integers else "body"
-    records = f"""
-        CASE WHEN _envelope IS NULL THEN {variants.elements("_document")}
-             WHEN _envelope.data IS NULL THEN array()
-             ELSE {variants.elements("_envelope.data")} END
-    """
-    return (
-        pages.withColumn("_document", F.expr(variants.parse_document(body)))
-        .withColumn("_envelope", F.expr(variants.members("_document", ["data"])))
-        .withColumn("records", F.expr(records))
-        .drop("_document", "_envelope")
-    )
+    return _with_elements(pages, variants.quote_long_integers("body") if keep_long_integers else "body", "variant")
 
 
 def with_record_count(pages: DataFrame) -> DataFrame:
     """Add `record_count`, null for a failed page."""
-    decoded = with_records(pages, keep_long_integers=False)
-    return decoded.withColumn("record_count", F.array_size("records")).drop("records")
+    # Read as booleans, the records all come out null, which counts them without copying them.
+    return _with_elements(pages, "body", "boolean").withColumn("record_count", F.array_size("records")).drop("records")
+
+
+def _with_elements(pages: DataFrame, body: str, element_type: str) -> DataFrame:
+    # The last of a repeated key counts. Spark has no option for that on the function, only on the session.
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    part = partial(variants.part_of, "_document")
+    array_type = f"array<{element_type}>"
+    lacks_data = f"{part('struct<any: boolean>')} IS NOT NULL AND {part('variant', '.data')} IS NULL"
+    records = f"coalesce({part(array_type)}, {part(array_type, '.data')}, IF({lacks_data}, array(), NULL))"
+    parsed = pages.withColumn("_document", F.expr(variants.parse_framed(body)))
+    return parsed.withColumn("records", F.expr(records)).drop("_document")
 
 
 def poll_ends(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:

@@ -43,7 +43,7 @@ def stream_whale_alerts(
     store = Store(spark, data_dir, store_dir)
     alerts = ResultTable(store, "whale_alerts", _ALERT_SCHEMA, _ALERT_KEY, "trade_time", "day")
     stored = read_trades(spark, data_dir)
-    thresholds = materialize(whale_thresholds(stored, quantile))
+    thresholds = whale_thresholds(stored, quantile)
 
     def raise_alerts(pages: DataFrame, batch_id: int) -> None:
         records = accepted_records(screen_feed(pages, TRADES, stop_at_end=False), TRADES)

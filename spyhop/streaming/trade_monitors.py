@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spyhop.defaults import WHALE_SHARE_PERCENT
-from spyhop.functions.money import TOTAL_TYPE, as_doubles, exact, exceeds_percent, total
+from spyhop.functions.money import TOTAL_TYPE, as_doubles, exact, total
 from spyhop.functions.times import MINUTE, plus_seconds, time_bucket, utc_date
 from spyhop.functions.trades import DATED, POSITION_KEY, PRICED, trade_value
 from spyhop.operators.joins import rows_with_keys, rows_without_keys
 from spyhop.operators.lineage import materialize_measured
-from spyhop.plans.whale_positions import pair_with_markets, sum_positions
+from spyhop.plans.whale_positions import exceeds_share, market_share_percent, pair_with_markets, sum_positions
 from spyhop.sources.tables import Store, read_markets
 from spyhop.streaming.runtime import ResultTable, run_aggregate, run_stream, trade_stream
 
-_HOLDING_KEY = ("proxy_wallet", "market_id", "market_created_at", "side", "outcome")
-_HOLDING_SCHEMA = (
+_WHALE_KEY = ("proxy_wallet", "market_id", "market_created_at", "side", "outcome")
+_WHALE_SCHEMA = (
     "proxy_wallet string, market_id string, market_created_at timestamp, side string, outcome string, "
     "market_slug string, user_position_volume double, position_market_share_percent double, trades bigint, "
     "last_trade_time timestamp"
@@ -44,12 +44,12 @@ def stream_whale_positions(
 ) -> DataFrame:
     """Keep a live list of the positions above a share of their market's volume. One that falls back is removed."""
     store = Store(spark, data_dir, store_dir)
-    whales = ResultTable(store, "whale_positions", _HOLDING_SCHEMA, _HOLDING_KEY, "market_created_at", "month")
+    whales = ResultTable(store, "whale_positions", _WHALE_SCHEMA, _WHALE_KEY, "market_created_at", "month")
     markets = read_markets(spark, data_dir)
 
     def update_positions(changed: DataFrame, batch_id: int) -> None:
-        is_whale = exceeds_percent("user_position_volume", "total_market_volume", exact(min_share_percent))
-        whales.update(pair_with_markets(changed, markets), is_whale, batch_id)
+        paired = pair_with_markets(changed, markets).select("*", market_share_percent())
+        whales.update(paired, exceeds_share(exact(min_share_percent)), batch_id)
 
     positions = sum_positions(trade_stream(spark, data_dir, trades_dir).where("slug IS NOT NULL"))
     run_aggregate(positions, store, "whale_positions", update_positions, follow)

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from spyhop.operators.skew import HOT_KEY_SETTING
 from spyhop.session import build_session
 from tests.support.awkward import write_awkward_tables
 
@@ -47,9 +48,10 @@ def awkward_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def data_dir(request) -> str:
-    """Each data folder in turn."""
+def data_dir(request, sql_settings) -> str:
+    """Each data folder in turn. In the made-up one, even modest keys are treated as hot."""
     if request.param == "awkward":
+        sql_settings({HOT_KEY_SETTING: "6"})
         return request.getfixturevalue("awkward_dir")
     return str(request.getfixturevalue("samples") / request.param)
 

@@ -10,7 +10,7 @@ import pytest
 from spyhop import jobs
 from spyhop.defaults import REVIEW_CUTOFF
 from spyhop.functions.trades import TRADE_ORDER
-from tests.support.rows import assert_same_rows, at, load, market, rows_of, trade, values_of, write_tables
+from tests.support.rows import assert_same_rows, load, market, rows_of, trade, values_of, write_tables
 
 
 def test_classifier_ranks_held_out_insiders_high_and_can_be_reloaded(spark, samples, tmp_path):

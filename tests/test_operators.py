@@ -18,6 +18,7 @@ from spyhop.operators.joins import join_lookup
 from spyhop.operators.percentiles import exact_percentiles
 from spyhop.operators.ranking import with_descending_rank, with_group_row_number, with_row_number
 from spyhop.operators.sets import similar_sets
+from spyhop.operators.skew import HOT_KEY_SETTING, find_hot_keys
 from spyhop.operators.timelines import join_as_of, with_previous, with_running
 from spyhop.operators.upsert import arrival, as_changes, fold_arrivals
 from tests.support import naive_feed
@@ -28,7 +29,7 @@ a_few_examples = settings(max_examples=8, deadline=None, derandomize=True, datab
 
 @pytest.fixture(scope="module")
 def history(spark):
-    """Half of the rows belong to one key, some keys are null, and hours hold from no rows to many."""
+    """Half of the rows belong to one key, some keys are null, and many times are tied."""
     rng = random.Random(1)
     rows = [
         (rng.choice(["hot", "hot", None, f"k{rng.randrange(20)}"]), at(rng.randrange(-40, 40) ** 3), serial, value)
@@ -37,6 +38,19 @@ def history(spark):
     return spark.createDataFrame(rows, "key string, time timestamp, serial bigint, value bigint").cache()
 
 
+@pytest.fixture(scope="module", params=[1, 20, 1_000_000], ids=["most keys hot", "some keys hot", "no key hot"])
+def any_heat(spark, request):
+    spark.conf.set(HOT_KEY_SETTING, request.param)
+    yield
+    spark.conf.unset(HOT_KEY_SETTING)
+
+
+def test_only_large_keys_are_hot(history, sql_settings):
+    sql_settings({HOT_KEY_SETTING: "100"})
+    assert set(values_of(history.where(find_hot_keys(history, ["key"])), "key")) == {"hot", None}
+    assert find_hot_keys(history, ["serial"]) is None
+
+
 @a_few_examples
 @given(
     groups=st.lists(
@@ -45,7 +59,7 @@ def history(spark):
     ),
     quantile=st.sampled_from(["0", "0.333333", "0.9", "1"]),
 )
-def test_percentiles_are_exact(spark, groups, quantile):
+def test_percentiles_are_exact(spark, any_heat, groups, quantile):
     rows = [(key, value) for key, values in enumerate(groups) for value in [*values, None]]
     table = spark.createDataFrame(rows, "key int, value decimal(28,12)")
     found = exact_percentiles(table, ["key"], "value", {"chosen": float(quantile), "median": 0.5}).orderBy("key")
@@ -54,7 +68,7 @@ def test_percentiles_are_exact(spark, groups, quantile):
     ]
 
 
-def test_percentile_of_many_values_in_one_histogram_cell(spark):
+def test_percentile_of_many_values_in_one_histogram_cell(spark, any_heat):
     values = spark.range(10_000).selectExpr("1 AS key", "cast(100 + id * 0.000000000001 AS decimal(28,12)) AS value")
     assert values_of(exact_percentiles(values, ["key"], "value", {"p": 0.9}), "p") == [Decimal("100.0000000089991")]
 
@@ -65,22 +79,21 @@ def test_percentile_refuses_a_quantile_that_it_cannot_honour(history, quantile):
         exact_percentiles(history, ["key"], "value", {"p": quantile})
 
 
-@pytest.mark.parametrize("tie_break", [[], ["serial"]])
-def test_running_aggregates(history, tie_break):
+def test_running_aggregates(history, any_heat):
     measures = {name: (fold, F.col("value")) for name, fold in {"total": F.sum, "low": F.min, "high": F.max}.items()}
-    window = Window.partitionBy("key").orderBy("time", *tie_break)
+    window = Window.partitionBy("key").orderBy("time", "serial")
     expected = history.withColumns({name: fold(values).over(window) for name, (fold, values) in measures.items()})
-    assert_same_rows(with_running(history, ["key"], "time", measures, tie_break), rows_of(expected))
+    assert_same_rows(with_running(history, ["key"], ["time", "serial"], **measures), rows_of(expected))
 
 
-def test_previous_row(history):
+def test_previous_row(history, any_heat):
     before = F.lag(F.struct("serial", "value")).over(Window.partitionBy("key").orderBy("time", "serial"))
-    found = with_previous(history, ["key"], "time", ["serial", "value"], ["serial"])
+    found = with_previous(history, ["key"], ["time", "serial"], ["serial", "value"])
     columns = ("serial", "previous.serial AS previous_serial", "previous.value AS previous_value")
     assert_same_rows(found.selectExpr(*columns), rows_of(history.withColumn("previous", before).selectExpr(*columns)))
 
 
-def test_as_of_join(history):
+def test_as_of_join(history, any_heat):
     probes, quotes = history.where("serial % 2 = 0"), history.where("serial % 2 = 1")
     found = join_as_of(probes, quotes, ["key"], F.col("time"), ["time", "serial"], "match")
     known = rows_of(quotes.where("key IS NOT NULL").orderBy("time", "serial"))

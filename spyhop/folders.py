@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 from spyhop.session import is_local
 
+_made_in_scope: ContextVar[list["Folder"]] = ContextVar("scratch folders made in the current scope")
+
 
 class Folder:
     """A location on a Hadoop-compatible file system."""
@@ -38,13 +43,28 @@ class Folder:
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> "Folder":
-        """A new folder that every executor can reach. It is removed when the application ends."""
+        """A new folder that every executor can reach. It lasts until the application or its `scratch_scope` ends."""
         folder = cls(spark, f"{_shared_root(spark)}/spyhop-{purpose}-{uuid.uuid4().hex}")
         folder.make()
         folder._files.deleteOnExit(folder._path)
+        _made_in_scope.get([]).append(folder)
         return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, so that a stream does not pile them up."""
+    made: list[Folder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder._files.delete(folder._path, True)
+            folder._files.cancelDeleteOnExit(folder._path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -57,6 +57,7 @@ from spyhop.plans.network import (
 )
 from spyhop.plans.prices import daily_prices_filled, price_candles
 from spyhop.plans.quality import ingest_lag, market_outcome_tokens, trade_link_audit, volume_reconciliation
+from spyhop.plans.sentiment import social_sentiment
 from spyhop.plans.surveillance import fresh_wallet_bets, volume_spikes, wash_round_trips, whale_buys_before_moves
 from spyhop.plans.wallets import (
     latest_wallet_profiles,
@@ -147,6 +148,7 @@ __all__ = [
     "slug_network_components",
     "slug_network_edges",
     "slug_network_rank",
+    "social_sentiment",
     "stream_arbitrage_windows",
     "stream_hourly_volume",
     "stream_ingest_all_feeds",

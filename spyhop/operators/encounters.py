@@ -91,6 +91,7 @@ def _look_up(candidates: DataFrame, crowds: DataFrame, spot: Sequence[str]) -> D
     for side in _PAIR:
         activity = _side(crowds, side, spot).groupBy(side).agg(F.count("*").alias(f"{side}_visits"))
         candidates = join_lookup(candidates, activity, side)
+    candidates = materialize(candidates)
 
     def starting_from(side: str, other: str, pairs: DataFrame) -> DataFrame:
         possible = join_lookup(pairs, _side(crowds, side, spot), side)

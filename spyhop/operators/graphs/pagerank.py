@@ -16,7 +16,8 @@ def pagerank(nodes: DataFrame, arcs: DataFrame, iterations: int = 20, damping: f
     """
     nodes, node_count = materialize_counted(nodes.select("node", F.lit(0.0).alias("received")))
     outflow = arcs.groupBy("src").agg(F.sum("weight").alias("outflow"))
-    shares = join_lookup(arcs, outflow, "src").select("src", "dst", (F.expr("weight / outflow") * damping).alias("share"))
+    share = F.expr("weight / outflow") * damping
+    shares = join_lookup(arcs, outflow, "src").select("src", "dst", share.alias("share"))
 
     scores = nodes.select("node", F.lit(1 / max(node_count, 1)).alias("score"))
     with Adjacency(*materialize_counted(shares)) as adjacency:

@@ -15,7 +15,8 @@ def join_lookup(
     and cuts oversized partitions into pieces. It can only cut them if both sides come straight from a shuffle
     and no later step relies on the join's partitioning. A plain join with an aggregate on the same key fails
     that test, and the hot key lands in one task. A null-safe comparison is shuffled on derived keys, which
-    nothing before or after the join shares, so the cut is always possible.
+    no aggregate or window shares, so the cut stays possible. Only two such joins in a row on the same keys
+    would defeat it; combine their lookups first.
 
     `how` is `inner`, `left`, `semi` or `anti`. Null keys match each other only with `match_nulls`.
     """

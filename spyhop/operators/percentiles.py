@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spyhop.operators.joins import join_lookup
 from spyhop.operators.lineage import materialize
-from spyhop.operators.skew import by_key_size, window_over
+from spyhop.operators.skew import by_key_size
 from spyhop.operators.timelines import with_running
 
 # Histogram cells per factor of e. A cell is about 0.1% wide, and all decimal(28,12) values fit in 76,000 cells.
@@ -32,12 +32,14 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, quantile
         partial(_pick_by_sorting, keys=keys, ranks=ranks.values()),
         partial(_pick_by_histogram, keys=keys, ranks=ranks.values()),
     )
-    return neighbours.groupBy(*keys, "value_count").agg(*(_interpolate(rank).alias(name) for name, rank in ranks.items()))
+    percentiles = (_interpolate(rank).alias(name) for name, rank in ranks.items())
+    return neighbours.groupBy(*keys, "value_count").agg(*percentiles)
 
 
 def _pick_by_sorting(values: DataFrame, keys: Sequence[str], ranks: Collection[str]) -> DataFrame:
     """The values next to the wanted ranks, each with the number of values `_up_to` and including it."""
-    in_order = window_over(*keys).orderBy("_value")
+    # Sorting is quick while the first eight bytes decide, and many slugs start alike, so a hash goes first.
+    in_order = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy("_value")
     numbered = values.withColumns(
         {"_up_to": F.row_number().over(in_order), "value_count": F.count("*").over(in_order.rowsBetween(*_WHOLE_GROUP))}
     )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spyhop.operators.ranking import with_row_number
-from spyhop.operators.skew import by_key_size, hot_key_rows, window_over
+from spyhop.operators.skew import by_key_size, hot_key_rows
 
 # F.sum, F.min or F.max, with the values that it aggregates.
 Measure = tuple[Callable[[str], Column], Column]
@@ -25,7 +25,7 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **m
     folds = {name: fold(name) for name, (fold, _) in measures.items()}
 
     def in_one_window(small: DataFrame) -> DataFrame:
-        return _accumulate(small, folds, window_over(*keys).orderBy(*order))
+        return _accumulate(small, folds, Window.partitionBy(*keys).orderBy(*order))
 
     def slice_by_slice(hot: DataFrame) -> DataFrame:
         sliced = _in_slices(hot, keys, order)
@@ -45,7 +45,7 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], co
     before = F.lag(F.struct(*columns))
 
     def in_one_window(small: DataFrame) -> DataFrame:
-        return small.withColumn("previous", before.over(window_over(*keys).orderBy(*order)))
+        return small.withColumn("previous", before.over(Window.partitionBy(*keys).orderBy(*order)))
 
     def slice_by_slice(hot: DataFrame) -> DataFrame:
         # The last row of each slice also visits the next one.

@@ -35,7 +35,7 @@ def find_followers(trades: DataFrame, within_seconds: int = MINUTE, min_markets:
     # Whatever follows a whale trade falls into the same time slot or the next.
     leads = whales.where(is_comparable).withColumn("slot", F.explode(F.array(slot, slot + 1)))
     copies = trades.where(is_comparable).select(
-        F.col("proxy_wallet").alias("follower_wallet"), *_BET, slot.alias("slot"), F.col("trade_time").alias("copied_at")
+        F.expr("proxy_wallet AS follower_wallet"), *_BET, slot.alias("slot"), F.expr("trade_time AS copied_at")
     )
 
     spot, pair = (*_BET, "slot"), ("leader_wallet", "follower_wallet")

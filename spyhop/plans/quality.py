@@ -17,7 +17,8 @@ from spyhop.sources.tables import read_events, read_markets, read_trades
 def decode_outcomes(markets: DataFrame) -> DataFrame:
     """One row per market and position in the longer of its outcome and token lists."""
     pairs = f"arrays_zip({string_list('outcomes')}, {string_list('clob_token_ids')})"
-    return markets.selectExpr(*MARKETS.keys, "condition_id", f"posexplode({pairs}) AS (outcome_index, pair)").selectExpr(
+    paired = markets.selectExpr(*MARKETS.keys, "condition_id", f"posexplode({pairs}) AS (outcome_index, pair)")
+    return paired.selectExpr(
         *MARKETS.keys, "outcome_index", "condition_id", "pair.`0` AS outcome", "pair.`1` AS token_id"
     )
 

@@ -5,7 +5,8 @@ WITH RECURSIVE newest AS (
     QUALIFY created_at = max(created_at) OVER (PARTITION BY id)
 ),
 rooted AS (
-    SELECT id, volume, [id] AS path FROM newest WHERE parent_event IS NULL OR parent_event NOT IN (SELECT id FROM newest)
+    SELECT id, volume, [id] AS path
+    FROM newest WHERE parent_event IS NULL OR parent_event NOT IN (SELECT id FROM newest)
     UNION ALL
     SELECT child.id, child.volume, list_append(path, child.id) FROM newest child JOIN rooted ON parent_event = rooted.id
 ),

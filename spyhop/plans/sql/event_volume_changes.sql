@@ -1,7 +1,8 @@
 -- Reported volume growth between snapshots against the trades collected in that time.
 WITH valued AS (SELECT *, size::DECIMAL(20, 6) * price AS value FROM trades),
 intervals AS (
-    SELECT id, created_at, slug, lag(created_at) OVER history AS previous_at, volume - lag(volume) OVER history AS change
+    SELECT id, created_at, slug, lag(created_at) OVER history AS previous_at,
+           volume - lag(volume) OVER history AS change
     FROM market_events
     WHERE volume IS NOT NULL
     WINDOW history AS (PARTITION BY id ORDER BY created_at)

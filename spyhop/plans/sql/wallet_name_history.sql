@@ -7,7 +7,9 @@ WITH marked AS (
     WHERE timestamp IS NOT NULL
     WINDOW history AS (PARTITION BY proxy_wallet ORDER BY trade_time, transaction_hash, condition_id)
 ),
-numbered AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY proxy_wallet ORDER BY place) AS period_no FROM marked)
+numbered AS (
+    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY proxy_wallet ORDER BY place) AS period_no FROM marked
+)
 SELECT proxy_wallet, period_no, name, pseudonym, min(trade_time) AS valid_from,
        lead(min(trade_time)) OVER (PARTITION BY proxy_wallet ORDER BY period_no) AS valid_to, count(*) AS trades
 FROM numbered

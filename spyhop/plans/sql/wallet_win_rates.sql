@@ -1,6 +1,7 @@
 -- Each wallet's wins against those that its prices predicted.
 WITH settled AS (
-    SELECT condition_id, asset, last(price ORDER BY trade_time, transaction_hash, condition_id, proxy_wallet) AS final_price
+    SELECT condition_id, asset,
+           last(price ORDER BY trade_time, transaction_hash, condition_id, proxy_wallet) AS final_price
     FROM trades
     WHERE asset IS NOT NULL AND price IS NOT NULL AND condition_id IN (SELECT condition_id FROM markets WHERE closed)
     GROUP BY ALL

@@ -44,7 +44,7 @@ def flag_whales(trades: DataFrame, thresholds: DataFrame) -> DataFrame:
 
 
 def keep_whales(trades: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """The whale trades among `trades`, with `trade_value` and the columns of `thresholds`."""
+    """The whale trades among `trades`, with their `trade_value` and `market_whale_threshold`."""
     priced = trades.where(PRICED).withColumn("trade_value", trade_value())
     return join_lookup(priced, thresholds.drop("trades"), "slug").where("trade_value > market_whale_threshold")
 
@@ -61,18 +61,12 @@ def report_whale_trades(
 
     A trade appears once per `markets` row with its slug: not at all if there is none, twice if there are two.
     """
-    questions = markets.selectExpr("market_slug AS slug", "question AS market_name")
-    thresholds = join_lookup(questions, whale_thresholds(trades, quantile), "slug").hint("rebalance")
-    whales = keep_whales(in_period(trades, start, end), thresholds).selectExpr(
-        "trade_time",
-        "proxy_wallet",
-        "side",
-        "trade_value",
-        "market_whale_threshold",
-        "market_name",
-        "slug AS market_slug",
+    questions = markets.selectExpr("market_slug", "question AS market_name")
+    whales = keep_whales(in_period(trades, start, end), whale_thresholds(trades, quantile))
+    named = whales.join(questions, F.expr("slug = market_slug")).select(
+        "trade_time", "proxy_wallet", "side", "trade_value", "market_whale_threshold", "market_name", "market_slug"
     )
-    return as_doubles(whales, "trade_value", "market_whale_threshold").orderBy(F.desc("trade_time"))
+    return as_doubles(named, "trade_value", "market_whale_threshold").orderBy(F.desc("trade_time"))
 
 
 def whale_trades(

@@ -15,7 +15,9 @@ from spyhop.functions.times import is_on_dates, utc_date
 from spyhop.operators.upsert import Fold, merge_changes
 from spyhop.sources.versions import Versions, partition_value
 
-COMPACT_AFTER = 100
+# How many appends trigger a compaction. More of them make writing cheaper and reading dearer.
+COMPACTION_SETTING = "spark.spyhop.compactAfter"
+_DEFAULT_COMPACT_AFTER = 100
 
 
 @dataclass(frozen=True)
@@ -38,11 +40,11 @@ class Layout:
 class KeyedTable:
     """A table with one row per key. Partitions are named by their ISO date."""
 
-    def __init__(self, spark: SparkSession, store_dir: str, layout: Layout, compact_after: int = COMPACT_AFTER):
+    def __init__(self, spark: SparkSession, store_dir: str, layout: Layout):
         self.layout = layout
         self._spark = spark
         self._folder = Folder(spark, f"{store_dir}/{layout.name}")
-        self._compact_after = compact_after
+        self._compact_after = int(spark.conf.get(COMPACTION_SETTING, str(_DEFAULT_COMPACT_AFTER)))
 
     def exists(self) -> bool:
         return bool(Versions(self._folder).committed)

@@ -4,6 +4,7 @@ A folder holds each table as `<name>.parquet`. The four entity tables may instea
 jobs maintain, so every report also runs directly on a store.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -13,6 +14,7 @@ from spyhop.entities import EVENTS, MARKETS, TAGS, TRADES, Entity
 from spyhop.folders import Folder, output_location
 from spyhop.operators.upsert import ARRIVAL_MARKS, as_settled, fold_arrivals, upsert
 from spyhop.sources.keyed_table import KeyedTable, Layout, no_rows
+from spyhop.sources.versions import Versions
 
 PAGE_SCHEMA = (
     "page_id bigint, entity string, poll_id bigint, page_offset bigint, fetched_at timestamp, body string"
@@ -111,6 +113,15 @@ class Store:
         else:
             table.create(as_settled(apply(self._starting_rows(entity))))
 
+    def written_once(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """A table that is computed on first use, and stays the same for every later run on this store."""
+        folder = Folder(self.spark, self.location) / name
+        if not Versions(folder).committed:
+            version = Versions(folder).begin()
+            compute().write.parquet(version.location)
+            Versions.commit(version)
+        return self.spark.read.parquet((folder / Versions(folder).committed[0]).location)
+
     def _starting_rows(self, entity: Entity) -> DataFrame:
         is_plain = Folder(self.spark, table_path(self.data_dir, entity.table)).exists()
         if is_plain or KeyedTable(self.spark, self.data_dir, entity_layout(entity)).exists():

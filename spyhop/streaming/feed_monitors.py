@@ -38,12 +38,12 @@ def stream_whale_alerts(
 ) -> DataFrame:
     """Raise one alert as soon as a trade that is not stored beats its market's whale threshold.
 
-    Thresholds come from the trades stored when the job starts. A later correction never withdraws an alert.
+    Thresholds are fixed when the job first starts on a store. A later correction never withdraws an alert.
     """
     store = Store(spark, data_dir, store_dir)
     alerts = ResultTable(store, "whale_alerts", _ALERT_SCHEMA, _ALERT_KEY, "trade_time", "day")
     stored = read_trades(spark, data_dir)
-    thresholds = whale_thresholds(stored, quantile)
+    thresholds = store.written_once(f"alert_thresholds_{quantile}", lambda: whale_thresholds(stored, quantile))
 
     def raise_alerts(pages: DataFrame, batch_id: int) -> None:
         records = accepted_records(screen_feed(pages, TRADES, stop_at_end=False), TRADES)

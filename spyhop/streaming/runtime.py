@@ -1,5 +1,6 @@
 """What the streaming jobs share: file sources, the micro-batch loop, and tables of their latest results."""
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -9,10 +10,13 @@ from pyspark.sql.types import StructType
 
 from spyhop.defaults import POLL_SECONDS
 from spyhop.entities import TRADES
+from spyhop.folders import scratch_scope
 from spyhop.operators.lineage import materialize
 from spyhop.sources.keyed_table import Layout
 from spyhop.sources.tables import PAGE_SCHEMA, Store, pages_path, table_path
 
+logger = logging.getLogger(__name__)
+
 # Keeps the batch after a long outage to a size that one attempt can finish.
 MAX_BATCH_BYTES = 64 * 2**30
 
@@ -44,8 +48,14 @@ def _file_stream(spark: SparkSession, location: str, schema: str) -> DataFrame:
 
 def run_stream(stream: DataFrame, store: Store, name: str, apply_batch: BatchAction, follow: bool) -> None:
     """Hand each micro-batch to `apply_batch`, which may see a batch again after a restart."""
+
+    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            apply_batch(batch, batch_id)
+        logger.info("%s applied batch %d", name, batch_id)
+
     trigger = {"processingTime": f"{POLL_SECONDS:g} seconds"} if follow else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_and_tidy).trigger(**trigger)
     with _state_on_disk(store.spark):
         query = writer.option("checkpointLocation", f"{store.location}/checkpoints/{name}").start()
     try:
@@ -58,9 +68,15 @@ def run_aggregate(aggregate: DataFrame, store: Store, name: str, apply_changes:
     """`run_stream` for a streaming aggregate, handing on the groups that each micro-batch changed.
 
     Spark advances the aggregate's state only if every row of the batch is read. Writing the batch out first
-    ensures that, even where `apply_changes` skips a replayed batch or its plan stops early.
+    ensures that, even where `apply_changes` skips a replayed batch. It is read back in the store's session,
+    because Spark turns adaptive execution off in that of a stateful stream, and with it the splitting of hot keys.
     """
-    run_stream(aggregate, store, name, lambda changed, batch_id: apply_changes(materialize(changed), batch_id), follow)
+
+    def apply_written(changed: DataFrame, batch_id: int) -> None:
+        written = materialize(changed)
+        apply_changes(store.spark.read.schema(written.schema).parquet(*written.inputFiles()), batch_id)
+
+    run_stream(aggregate, store, name, apply_written, follow)
 
 
 @contextmanager

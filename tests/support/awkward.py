@@ -22,12 +22,14 @@ _WALLETS = ("w0", "w0", "w0", "w1", "w2", "w3", "W3", "", "～", "\U0001f40b")
 _SLUGS = ("rain", "rain", "Rain", "rain ", "coin", "vote", "cup", "unlisted", None)
 _EVENT_SLUGS = ("weather", "money", "rain", "games", "unlisted", None)
 _TEXTS = (None, "", "null", " padded ", 'say "hi", twice', "two\nlines", "cr\r\nlf", "back\\slash\\", "確率 🎲", "#x")
-_LISTS = ('["a0", "a1"]', '["a0"]', '["x", "x", " Y"]', "[]", '["a0", 1]', '["a0", null]', '["a0"', '["a0"] x', "{}", None)
+_BROKEN_LISTS = ('["a0", 1]', '["a0", null]', '["a0"', '["a0"] x', "{}", None)
+_LISTS = ('["a0", "a1"]', '["a0"]', '["x", "x", " Y"]', "[]", *_BROKEN_LISTS)
 
 # JSON spellings per kind of field: those that fit it, and those that do not.
 _SPELLINGS = {
     entities.TEXT: (
-        ['"x"', '""', '" é\\n\\u00e9\\"q\\" "', "7", "-7", "9" * 25, "1" * 78, f'"k\\": {"8" * 40},"', '"' + "🐋" * 120 + '"'],
+        ['"x"', '""', '" é\\n\\u00e9\\"q\\" "', "7", "-7", "9" * 25, "1" * 78]
+        + [f'"k\\": {"8" * 40},"', '"' + "🐋" * 120 + '"'],
         ["1.5", "2.0", "1e3", "true", "[]", '{"a": 1}'],
     ),
     entities.BOOLEAN: (["true", "false", '"true"', '"false"'], ['"yes"', '"True"', "1", '""', "[true]"]),
@@ -42,7 +44,10 @@ _SPELLINGS = {
         + ['"2025-03-09T02:30:00"', '"2025-03-01T12:00:00.1234567Z"', '"2025-03-01T06:30:00.5-0530"'],
         ['"2025"', '"junk"', '"2025-02-30"', '"2025-03-01T25:00:00Z"', '"2025-03-01\\n"', "20250301", '"now"', '""'],
     ),
-    entities.JSON: (['{"b": [1, 2.50], "a": null}', '["x"]', '"0"', "true", "7", "{}", "[]", '""', "0", "0.0", "false"], []),
+    entities.JSON: (
+        ['{"b": [1, 2.50], "a": null}', '["x"]', '"0"', "true", "7", "{}", "[]", '""', "0", "0.0", "false"],
+        [],
+    ),
     "decimal": (
         ["12.5", '"12.5"', "0.0000005", "-0.0000005", "0.12345649999", "1.25e1", '"1E-2"', "0", "999.9999994"],
         ['"abc"', '""', '" 1"', '"NaN"', "1e15", '"1e-2000000000x"', "true", "[1]"],
@@ -191,7 +196,8 @@ def _pages(rng: random.Random, stored_trades: list[dict]) -> list[dict]:
             size = rng.choice([100, 100, 101, 99, 30])
             records = "[" + ",".join(_record(rng, entity, stored_trades) for _ in range(size)) + "]"
             body = rng.choice([records, f'{{"count": {size}, "data": {records}}}'])
-            pages.append(page(body, entity=feed, poll_id=poll // 2, page_offset=offset, fetched_at=at(rng.randrange(3))))
+            fetched_at = at(rng.randrange(3))
+            pages.append(page(body, entity=feed, poll_id=poll // 2, page_offset=offset, fetched_at=fetched_at))
     for number, body in enumerate(_FAILED_BODIES):
         pages.append(page(body, entity=rng.choice([TRADES, MARKETS]).feed, poll_id=number, fetched_at=at(9)))
     pages += [page(body, entity="tags", poll_id=100 + number) for number, body in enumerate(_EMPTY_BODIES)]

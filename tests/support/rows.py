@@ -115,8 +115,9 @@ def load(data_dir: str, name: str) -> list[dict]:
 def rows_of(result: DataFrame) -> list[dict]:
     """The rows of a result, with instants in UTC."""
     table = result.toArrow()
-    utc = [field.with_type(_ARROW_TYPES["timestamp"]) if pa.types.is_timestamp(field.type) else field for field in table.schema]
-    return table.cast(pa.schema(utc)).to_pylist()
+    utc = _ARROW_TYPES["timestamp"]
+    fields = [field.with_type(utc) if pa.types.is_timestamp(field.type) else field for field in table.schema]
+    return table.cast(pa.schema(fields)).to_pylist()
 
 
 def values_of(result: DataFrame, *columns: str) -> list:
@@ -135,13 +136,13 @@ def sql_rows(name: str, data_dir: str) -> list[dict]:
         return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
 
 
-def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict], tolerance: float = 1e-9) -> None:
+def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict]) -> None:
     """Equal as multisets. Doubles may differ by rounding, and JSON columns in spacing and key order."""
     actual = rows_of(actual) if isinstance(actual, DataFrame) else actual
     actual, expected = (sorted(map(_comparable, rows), key=_sort_key) for rows in (actual, expected))
     for got, wanted in zip(actual, expected, strict=False):
         assert got.keys() == wanted.keys()
-        differences = {name: (got[name], wanted[name]) for name in got if not _close(got[name], wanted[name], tolerance)}
+        differences = {name: (got[name], wanted[name]) for name in got if not _close(got[name], wanted[name])}
         assert not differences, f"in {str(wanted)[:400]}"
     assert len(actual) == len(expected)
 
@@ -161,7 +162,7 @@ def _sort_key(row: dict) -> list:
     return [[value is None for value in row.values()], exact, rounded]
 
 
-def _close(got, wanted, tolerance: float) -> bool:
+def _close(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=1e-12)
+        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return got == wanted

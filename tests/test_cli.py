@@ -18,7 +18,7 @@ def test_lists_flags_and_pairs_are_parsed():
     parse = build_parser().parse_args
     assert parse(["whale_share_sweep", "data", "--percents", "3", "30"]).percents == [3, 30]
     assert parse(["stream_ingest_trades", "data", "--follow"]).follow
-    assert parse(["live_feed_poll", "data", "--urls", "tags=file:///t?o={offset}"]).urls == {"tags": "file:///t?o={offset}"}
+    assert parse(["live_feed_poll", "data", "--urls", "tags=/t?at={offset}"]).urls == {"tags": "/t?at={offset}"}
     assert parse(["ingest_markets", "data"]).run_time is None
 
 

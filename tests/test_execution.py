@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from spyhop import jobs
-from spyhop.entities import TAGS
+from spyhop.entities import MARKETS, TAGS, TRADES
+from spyhop.folders import Folder, scratch_scope
 from spyhop.operators.joins import join_lookup
 from spyhop.operators.lineage import materialize
 from spyhop.sources import database
 from spyhop.sources.database import Database
-from spyhop.sources.tables import read_tags
+from spyhop.sources.tables import Store, read_tags
 from tests.support.rows import assert_same_rows, load, sql_rows
 
 
@@ -27,23 +28,19 @@ def executed_plan(result):
 @pytest.mark.parametrize("name", ["whale_trades", "whale_positions"])
 def test_reports_on_a_store_prune_days_and_columns(spark, awkward_dir, tmp_path, sql_settings, name):
     sql_settings({"spark.sql.maxMetadataStringLength": "2000"})
-    jobs.trades_by_day_store(spark, awkward_dir, store_dir=tmp_path)
-    jobs.ingest_all_feeds(spark, awkward_dir, feeds=("markets",), pages_dir=_no_pages(tmp_path), store_dir=tmp_path)
+    for entity in (TRADES, MARKETS):
+        Store(spark, awkward_dir, tmp_path).entity_table(entity)
 
     report = getattr(jobs, name)(spark, tmp_path)
     plan = executed_plan(report)
 
     assert re.search(r"PartitionFilters: \[[^]]*trade_date#\d+ >= 2025-02-01", plan)
     assert "GreaterThanOrEqual(trade_time" in plan
-    assert not re.search(r"ReadSchema: .*(bio|description|icon):|Python|CartesianProduct|NestedLoop|SinglePartition", plan)
+    assert not re.search(r"ReadSchema: .*(bio|description|icon):", plan)
+    assert not re.search("Python|CartesianProduct|NestedLoop|SinglePartition", plan)
     assert_same_rows(report, sql_rows(name, awkward_dir))
 
 
-def _no_pages(tmp_path):
-    (tmp_path / "no pages").mkdir()
-    return tmp_path / "no pages"
-
-
 def test_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, sql_settings):
     sql_settings(
         {
@@ -54,7 +51,8 @@ def test_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, sql_s
             "spark.sql.shuffle.partitions": "64",
         }
     )
-    facts = spark.range(0, 90_000, 1, 8).selectExpr("IF(id % 3 = 0, 'hot', string(id % 999)) AS key", "hash(id) AS value")
+    key = "IF(id % 3 = 0, 'hot', string(id % 999)) AS key"
+    facts = spark.range(0, 90_000, 1, 8).selectExpr(key, "hash(id) AS value")
     means = facts.groupBy("key").agg(F.avg("value").alias("mean"))
     above = join_lookup(facts, means, "key").where("value > mean").groupBy("key").count()
     assert "skew=true" in executed_plan(above)
@@ -67,6 +65,14 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark, tmp_path
     assert files and all(path.startswith(tmp_path.as_uri()) for path in files)
 
 
+def test_scratch_scope_removes_only_what_was_made_inside_it(spark):
+    before = Folder.scratch(spark, "test")
+    with scratch_scope():
+        inside = Folder.scratch(spark, "test")
+        assert inside.exists()
+    assert before.exists() and not inside.exists()
+
+
 def test_publishing_twice_leaves_each_row_once(spark, awkward_dir, sql_settings):
     sql_settings({"spark.spyhop.jdbc.url": Database.from_session(spark).url, "spark.spyhop.jdbc.connections": "3"})
     jobs.database_roundtrip(spark, awkward_dir)

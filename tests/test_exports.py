@@ -20,7 +20,9 @@ each_layout = pytest.mark.parametrize("layout", [TRADE_FILES, MARKET_FILES], ids
 
 def exported_records(data_dir, layout):
     exports = sorted(load(data_dir, layout.archive_table), key=lambda row: (row["exported_at"], row["export_id"]))
-    return [{"export_id": row["export_id"]} | record for row in exports for record in csv_records(row["content"], layout)]
+    return [
+        {"export_id": row["export_id"]} | record for row in exports for record in csv_records(row["content"], layout)
+    ]
 
 
 @each_layout
@@ -32,7 +34,8 @@ def test_import_keeps_exactly_the_unbroken_records(spark, data_dir, layout):
 def test_broken_records_are_quarantined_with_their_file(spark, tmp_path):
     # Made-up corruption: a field too many, a word for a flag, and a file cut inside its very last field.
     blanks = "," * 30
-    lines = ["header", f',,,kept,"two\nlines"{blanks[4:]}', f"{blanks},extra", f",,,,,maybe{blanks[5:]}", f'{blanks}"[""1']
+    intact = f',,,kept,"two\nlines"{blanks[4:]}'
+    lines = ["header", intact, f"{blanks},extra", f",,,,,maybe{blanks[5:]}", f'{blanks}"[""1']
     (tmp_path / "csv").mkdir()
     (tmp_path / "csv" / "old.csv").write_text("\n".join(lines))
 
@@ -58,7 +61,9 @@ def test_backfill_applies_records_in_export_order_and_can_be_repeated(spark, dat
     table, known = upserted(stored, records, TRADES), {key_of(row, TRADES) for row in stored}
     counts = Counter(key_of(record, TRADES) for record in records)
     expected = [
-        row | {"was_stored": key in known, "records": counts[key]} for row in table if (key := key_of(row, TRADES)) in counts
+        row | {"was_stored": key in known, "records": counts[key]}
+        for row in table
+        if (key := key_of(row, TRADES)) in counts
     ]
 
     assert_same_rows(jobs.backfill_from_exports(spark, data_dir, store_dir=tmp_path), expected)

@@ -57,7 +57,8 @@ def test_market_communities(spark, data_dir):
     assert sorted(row["slug"] for row in rows) == sorted(slugs)
     assert_good_communities(arcs, community)
     sizes = Counter(community.values())
-    assert all((row["strength"], row["community_size"]) == (graph[row["slug"]].total(), sizes[row["community"]]) for row in rows)
+    for row in rows:
+        assert (row["strength"], row["community_size"]) == (graph[row["slug"]].total(), sizes[row["community"]])
 
 
 SHAPES = {

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spyhop import jobs
-from spyhop.sources.keyed_table import KeyedTable, Layout
+from spyhop.sources.keyed_table import COMPACTION_SETTING, KeyedTable, Layout
 from spyhop.sources.versions import Versions
 from tests.support.rows import at, values_of
 
@@ -28,8 +28,9 @@ def amounts(spark):
 
 
 @pytest.fixture
-def table(spark, tmp_path, amounts):
-    balances = KeyedTable(spark, tmp_path / "store", BALANCES, compact_after=3)
+def table(spark, tmp_path, amounts, sql_settings):
+    sql_settings({COMPACTION_SETTING: "3"})
+    balances = KeyedTable(spark, tmp_path / "store", BALANCES)
     balances.create(amounts({0: 10, 1: 20}))
     return balances
 

@@ -112,7 +112,9 @@ def test_refresh_lists_the_stored_markets_whose_figures_changed(spark, data_dir,
     for old in load(data_dir, "markets"):
         new = after[naive_feed.key_of(old, MARKETS)]
         figures = {
-            f"{age}_{name}": row[name] for name in ("volume_num", "liquidity") for age, row in (("old", old), ("new", new))
+            f"{age}_{name}": row[name]
+            for name in ("volume_num", "liquidity")
+            for age, row in (("old", old), ("new", new))
         }
         if (old["volume_num"], old["liquidity"]) != (new["volume_num"], new["liquidity"]):
             expected.append({name: old[name] for name in (*MARKETS.keys, "market_slug")} | figures)

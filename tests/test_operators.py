@@ -64,7 +64,8 @@ def test_percentiles_are_exact(spark, any_heat, groups, quantile):
     table = spark.createDataFrame(rows, "key int, value decimal(28,12)")
     found = exact_percentiles(table, ["key"], "value", {"chosen": float(quantile), "median": 0.5}).orderBy("key")
     assert values_of(found, "value_count", "chosen", "median") == [
-        (len(values), naive_feed.percentile(values, quantile), naive_feed.percentile(values, "0.5")) for values in groups
+        (len(values), naive_feed.percentile(values, quantile), naive_feed.percentile(values, "0.5"))
+        for values in groups
     ]
 
 
@@ -129,13 +130,11 @@ def test_lookup_matches_null_keys_only_on_request(spark, match_nulls, found):
     assert dict(values_of(joined, "key", "label")) == {1: "for one", None: found}
 
 
+hashes, sides, sizes = st.sampled_from("abc"), st.sampled_from(["BUY", "SELL", None]), st.none() | st.integers(1, 9)
+
+
 @a_few_examples
-@given(
-    st.lists(
-        st.tuples(st.sampled_from("abc"), st.sampled_from(["BUY", "SELL", None]), st.none() | st.integers(1, 9), st.booleans()),
-        min_size=6,
-    )
-)
+@given(st.lists(st.tuples(hashes, sides, sizes, st.booleans()), min_size=6))
 def test_folding_in_parts_and_repeatedly_equals_applying_in_order(spark, sent):
     records = arrow_table(
         "trades",
@@ -174,7 +173,8 @@ def test_two_huge_crowds_are_never_paired_up(spark):
     crowds = spark.range(100_000).selectExpr("id AS party", "explode(array(1, 2)) AS venue")
     visits = crowds.union(spark.range(2).selectExpr("id", "3"))
     found = repeated_encounters(visits, visits, "venue", [], 3)
-    assert sorted(values_of(found, "left", "right", "venue")) == [(a, 1 - a, venue) for a in (0, 1) for venue in (1, 2, 3)]
+    expected = [(party, 1 - party, venue) for party in (0, 1) for venue in (1, 2, 3)]
+    assert sorted(values_of(found, "left", "right", "venue")) == expected
 
 
 @pytest.mark.parametrize("threshold", [0.2, 0.5, 0.75, 1])
@@ -182,7 +182,8 @@ def test_similar_sets_misses_nothing(spark, threshold):
     rng = random.Random(3)
     themes = [rng.sample(range(150), rng.choice([2, 6, 12, 60])) for _ in range(10)]
     sets = [
-        {member for member in rng.choice(themes) if rng.random() < keep} | {-1} for keep in rng.choices([0.5, 0.8, 1], k=120)
+        {member for member in rng.choice(themes) if rng.random() < keep} | {-1}
+        for keep in rng.choices([0.5, 0.8, 1], k=120)
     ]
     expected = [
         (a, b, len(sets[a]), len(sets[b]), len(sets[a] & sets[b]))

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from spyhop import jobs
 from spyhop.entities import ENTITIES, TRADES
-from spyhop.sources.keyed_table import KeyedTable
+from spyhop.sources.keyed_table import COMPACTION_SETTING, KeyedTable
 from spyhop.sources.tables import Store
 from tests.support import naive_feed
 from tests.support.naive_feed import key_of, value_of
@@ -44,8 +44,9 @@ def deliver(spark, tmp_path):
 
 
 @pytest.fixture
-def deliver_roughly(deliver, monkeypatch):
-    """Deliver a table in three shuffled parts. The second batch crashes once, after it has written."""
+def deliver_roughly(deliver, monkeypatch, sql_settings):
+    """Deliver a table in three shuffled parts. The second batch crashes once, after it has written and compacted."""
+    sql_settings({COMPACTION_SETTING: "2"})
     append = KeyedTable.append
 
     def append_and_crash(*arguments):

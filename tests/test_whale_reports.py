@@ -32,7 +32,8 @@ def test_whale_trades(spark, tmp_path):
     markets = [market(market_slug=slug) for slug in [*{row["slug"] for row in trades}, "listed twice"]]
     data_dir = write_tables(tmp_path, trades=trades + worth("unlisted", 10, 20), markets=markets)
 
-    found = values_of(jobs.whale_trades(spark, data_dir, **PERIOD), "market_slug", "trade_value", "market_whale_threshold")
+    report = jobs.whale_trades(spark, data_dir, **PERIOD)
+    found = values_of(report, "market_slug", "trade_value", "market_whale_threshold")
 
     assert found[0] == ("at the end", 20, 19)
     assert found[-1] == ("at the start", 20, 19)
@@ -64,7 +65,12 @@ def test_whale_positions_come_largest_share_first(spark, tmp_path, percent, whal
 
     found = jobs.whale_positions(spark, data_dir, min_share_percent=percent, **PERIOD)
 
-    ranking = [("w1", "rain", "BUY", 60), ("w1", "coin", "BUY", 30), ("w2", "coin", "BUY", 10), ("w1", "coin", "SELL", 5)]
+    ranking = [
+        ("w1", "rain", "BUY", 60),
+        ("w1", "coin", "BUY", 30),
+        ("w2", "coin", "BUY", 10),
+        ("w1", "coin", "SELL", 5),
+    ]
     assert values_of(found, "proxy_wallet", "market_slug", "side", "position_market_share_percent") == ranking[:whales]
 
 

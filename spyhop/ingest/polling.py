@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from itertools import count
 from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from spyhop.defaults import PAGE_SIZE, POLL_SECONDS
 from spyhop.folders import Folder, output_location
 from spyhop.functions.trades import TRADE_KEY, TRADE_ORDER
 from spyhop.operators.joins import join_lookup
-from spyhop.operators.lineage import materialize, materialize_counted
+from spyhop.operators.lineage import materialize
 from spyhop.operators.ranking import with_row_number
 from spyhop.sources.feed_services import REQUEST_KEY, FeedService, best_pages, http_service, recorded_service
 from spyhop.sources.pages import PAGE_COLUMNS, POLL_KEY, distinct_pages, with_record_count, with_records
@@ -125,10 +126,14 @@ def poll_feeds(
     A wave asks each unfinished poll for its next pages, at most `widest_wave` of them. Failed pages are landed
     too, and a poll is left interrupted after failing `attempts` times in a row at the same offset.
     """
-    polls, remaining = materialize_counted(starts.withColumn("failures", F.lit(0)))
+    polls = materialize(starts.withColumn("failures", F.lit(0)))
     width = min(_WAVE_GROWTH, widest_wave)
-    while remaining:
-        logger.info("asking %d polls for up to %d pages each", remaining, width)
+    for wave in count():
+        if polls.isEmpty():
+            return
+        if wave:
+            sleep(pause_seconds)
+        logger.info("fetching wave %d, with %d request(s) per poll", wave, width)
         span = width * PAGE_SIZE
         offsets = f"explode(sequence(page_offset, page_offset + {span - PAGE_SIZE}, {PAGE_SIZE})) AS page_offset"
         # Written at once, so that no later step fetches a page again and sees different content.
@@ -138,14 +143,12 @@ def poll_feeds(
         reached.select(*PAGE_COLUMNS, "body").write.mode("append").parquet(landing_dir)
 
         failures = f"CASE stop_offset - page_offset WHEN 0 THEN failures + 1 WHEN {span} THEN 0 ELSE 1 END"
-        polls, remaining = materialize_counted(
+        polls = materialize(
             polls.join(stops.where("NOT complete"), list(POLL_KEY))
             .selectExpr(*POLL_KEY, "stop_offset AS page_offset", f"{failures} AS failures")
             .where(F.col("failures") < attempts)
         )
         width = min(width * _WAVE_GROWTH, widest_wave)
-        if remaining:
-            sleep(pause_seconds)
 
 
 def _from_the_start(pages: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from spyhop.folders import output_location
 from spyhop.functions.times import DAY, as_utc
 from spyhop.functions.trades import DATED, QUOTE
 from spyhop.operators.joins import join_lookup
-from spyhop.operators.lineage import materialize_measured
+from spyhop.operators.lineage import materialize
 from spyhop.plans.connections import latest_verdicts
 from spyhop.plans.prices import last_prices
 from spyhop.plans.surveillance import SHARP_RISE, with_later_price
@@ -81,7 +81,7 @@ def with_labels(wallets: DataFrame, reviews: DataFrame, cutoff: datetime) -> Dat
     )
 
 
-def fit_classifier(examples: DataFrame, example_count: int) -> LogisticRegressionModel:
+def fit_classifier(examples: DataFrame) -> LogisticRegressionModel:
     """A ridge-penalised logistic regression of `label` on the `FEATURES`."""
     # One blank example of each kind is a weak prior, and lets the fit succeed when one verdict was never given.
     prior = examples.sparkSession.range(2).selectExpr(
@@ -91,7 +91,7 @@ def fit_classifier(examples: DataFrame, example_count: int) -> LogisticRegressio
     training = (
         examples.select(*prior.columns)
         .union(prior)
-        .repartition(ceil((example_count + 1) / _EXAMPLES_PER_TASK), "proxy_wallet")
+        .repartition(ceil((examples.count() + 1) / _EXAMPLES_PER_TASK), "proxy_wallet")
         .sortWithinPartitions("proxy_wallet", "label")
         .select(F.col("label").cast("double"), array_to_vector(F.array(*FEATURES)).alias("features"))
     )
@@ -126,9 +126,9 @@ def insider_classifier(
     The model is saved as `insider_model` in `output_dir`, and its quality on the later verdicts as the table
     `insider_model_quality`.
     """
-    labelled = with_labels(wallet_features(read_trades(spark, data_dir)), read_reviews(spark, data_dir), cutoff)
-    wallets, counts = materialize_measured(labelled, training=F.count_if(F.expr("split = 'train'")))
-    model = fit_classifier(wallets.where("split = 'train'"), counts["training"])
+    features = wallet_features(read_trades(spark, data_dir))
+    wallets = materialize(with_labels(features, read_reviews(spark, data_dir), cutoff))
+    model = fit_classifier(wallets.where("split = 'train'"))
     scored = with_scores(wallets, model)
 
     location = output_location(spark, output_dir)

@@ -4,13 +4,13 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spyhop.concurrency import run_together
 from spyhop.functions.money import total
 from spyhop.functions.trades import trade_value
-from spyhop.operators.lineage import materialize_measured
+from spyhop.operators.lineage import materialize, measure
 from spyhop.sources.tables import read_trades
 
 _TRAITS = {
@@ -28,11 +28,7 @@ _CENTER_TOLERANCE = 0.01
 
 def segment_wallets(trades: DataFrame, segments: int = 5) -> DataFrame:
     """Per wallet: its activity, stake, breadth and buying habit, and its `segment` among wallets like it."""
-    summaries = {
-        name: F.expr(f"struct(avg({trait}) AS mean, IF(min({trait}) < max({trait}), stddev_pop({trait}), 0) AS spread)")
-        for name, trait in _TRAITS.items()
-    }
-    wallets, moments = materialize_measured(
+    wallets = materialize(
         trades.where("size > 0 AND price > 0")
         .groupBy("proxy_wallet")
         .agg(
@@ -40,14 +36,14 @@ def segment_wallets(trades: DataFrame, segments: int = 5) -> DataFrame:
             total(trade_value()).cast("double").alias("traded_value"),
             F.count_distinct("condition_id").alias("markets"),
             F.expr("count_if(side = 'BUY') / count(*) AS buy_share"),
-        ),
-        **summaries,
+        )
     )
+    moments = measure(wallets, **{name: _moments(F.expr(trait)) for name, trait in _TRAITS.items()})
     # A trait that all wallets share would be 0 for each of them, and adds nothing to any distance.
     standardized = [
         (F.expr(trait) - moments[name]["mean"]) / moments[name]["spread"]
         for name, trait in _TRAITS.items()
-        if moments[name]["spread"]
+        if moments[name]["varies"]
     ]
     if not standardized:
         return wallets.withColumn("segment", F.lit(0))
@@ -58,6 +54,11 @@ def segment_wallets(trades: DataFrame, segments: int = 5) -> DataFrame:
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
 
+def _moments(trait: Column) -> Column:
+    varies = F.min(trait) < F.max(trait)
+    return F.struct(F.avg(trait).alias("mean"), F.stddev_pop(trait).alias("spread"), varies.alias("varies"))
+
+
 def wallet_segments(spark: SparkSession, data_dir: str, *, segments: int = 5) -> DataFrame:
     """Sort wallets into five kinds of trader by activity, stake, breadth and buying habit."""
     return segment_wallets(read_trades(spark, data_dir), segments)

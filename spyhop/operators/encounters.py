@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spyhop.operators.joins import join_lookup
-from spyhop.operators.lineage import materialize, materialize_measured
+from spyhop.operators.lineage import materialize
 
 # A spot is crowded when both sides have more parties there than this. It affects speed, never results.
 CROWD_SIZE = 32
 
+_PAIRS_PER_TASK = 1_000_000
+
 _PAIR = ("left", "right")
 
 
@@ -47,12 +49,13 @@ def repeated_encounters(
         .where("lefts > 0 AND rights > 0 AND is_shared")
         .selectExpr(*spot, "rights", f"least(lefts, rights) > {crowd_size} AS is_crowded")
     )
-    visits, found = materialize_measured(join_lookup(visits, attendance, spot), crowded=F.count_if("is_crowded"))
+    visits = materialize(join_lookup(visits, attendance, spot))
+    crowds = visits.where("is_crowded")
 
     encounters = _pair_up(visits.where("NOT is_crowded"), spot)
-    if found["crowded"]:
-        encounters, crowds = materialize(encounters), visits.where("is_crowded")
-        searched = _pair_up(_outside_worst_venues(crowds, venue, min_venues), spot)
+    if not crowds.isEmpty():
+        encounters = materialize(encounters)
+        searched = _pair_up(_in_blocks(_outside_worst_venues(crowds, venue, min_venues), spot), [*spot, "block"])
         candidates = encounters.select(*_PAIR).union(searched.select(*_PAIR)).distinct()
         encounters = materialize(encounters.unionByName(_look_up(candidates, crowds, spot)))
 
@@ -86,6 +89,18 @@ def _outside_worst_venues(crowds: DataFrame, venue: str, min_venues: int) -> Dat
     return join_lookup(crowds, searched, ["is_left", "party", venue], "semi")
 
 
+def _in_blocks(visits: DataFrame, spot: Sequence[str]) -> DataFrame:
+    """Salt spots by the pairs they will yield: a right party goes to one block, and a left party to all of them."""
+    visits = materialize(visits)
+    blocks = visits.groupBy(*spot).agg(
+        F.expr(f"ceil(double(count_if(is_left)) * count_if(NOT is_left) / {_PAIRS_PER_TASK}) AS blocks")
+    )
+    block = F.expr("explode(IF(is_left, sequence(0, blocks - 1), array(pmod(xxhash64(party), blocks))))")
+    salted = join_lookup(visits, blocks.where("blocks > 0"), spot).withColumn("block", block)
+    # A fixed number of partitions, since Spark would size them by the visits and not by the pairs.
+    return salted.repartition(int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions")), *spot, "block")
+
+
 def _look_up(candidates: DataFrame, crowds: DataFrame, spot: Sequence[str]) -> DataFrame:
     """The crowded spots that each pair shares, found by going through the visits of its less active party."""
     for side in _PAIR:

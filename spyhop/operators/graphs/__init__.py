@@ -1 +1 @@
-"""Iterative graph algorithms as joins and aggregates. Each step is written to shared storage before the next."""
+"""Iterative graph algorithms as joins and aggregates. Their state is written to shared storage as they go."""

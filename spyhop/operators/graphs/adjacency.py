@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spyhop.operators.joins import join_lookup
-from spyhop.operators.lineage import materialize_counted
+from spyhop.operators.lineage import materialize
 
 ARCS_PER_TASK = 4_000_000
 
@@ -21,13 +21,14 @@ class Adjacency:
     Blocks that are lost with an executor are rebuilt from the written table.
     """
 
-    def __init__(self, arcs: DataFrame, arc_count: int, arcs_per_task: int = ARCS_PER_TASK):
+    def __init__(self, arcs: DataFrame, arcs_per_task: int = ARCS_PER_TASK):
+        arc_count = arcs.count()
         self._hubs = None
         self._keys = ["src"]
         if arc_count > arcs_per_task:
             shards = arcs.groupBy("src").agg(F.ceil(F.count("*") / arcs_per_task).alias("_shards"))
-            hubs, hub_count = materialize_counted(shards.where("_shards > 1"))
-            if hub_count:
+            hubs = materialize(shards.where("_shards > 1"))
+            if not hubs.isEmpty():
                 self._hubs, self._keys = hubs, ["src", "_shard"]
                 arcs = self._with_shard(arcs, "pmod(xxhash64(dst), _shards)")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spyhop.operators.graphs.adjacency import Adjacency
 from spyhop.operators.graphs.components import connected_components
 from spyhop.operators.joins import join_lookup
-from spyhop.operators.lineage import materialize, materialize_measured
+from spyhop.operators.lineage import materialize, measure
 
 logger = logging.getLogger(__name__)
 
@@ -31,22 +31,20 @@ def find_communities(nodes: DataFrame, arcs: DataFrame) -> DataFrame:
     move in turn. Every community is connected and is named after its smallest node. Scores are whole numbers
     and chance is a hash, so the same graph always gives the same communities.
     """
-    links, graph = _merge_parallel(arcs.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight"))
-    if not graph["arcs"]:
-        return nodes.withColumn("community", F.col("node"))
-
-    all_links, total_weight = links, graph["weight"]
+    links = all_links = _merge_parallel(arcs.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight"))
     strengths = materialize(links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength")))
+    (total_weight,) = measure(strengths, weight=F.sum("strength"))
+
     placement = strengths.selectExpr("node", "node AS community")
-    while graph["arcs"]:
-        with Adjacency(links, graph["arcs"]) as adjacency:
+    while not links.isEmpty():
+        with Adjacency(links) as adjacency:
             level, gain = _move_nodes(adjacency, strengths, total_weight)
-        logger.info("a level of %d arcs added %.4f to modularity", graph["arcs"], gain)
+        logger.info("another level added %.4f to modularity", gain)
         placement = _relabel(placement, level, "community")
         if gain < MIN_GAIN:
             break
         strengths = level.groupBy(F.col("community").alias("node")).agg(F.sum("strength").alias("strength"))
-        links, graph = _merge_parallel(_relabel(_relabel(links, level, "src"), level, "dst"))
+        links = _merge_parallel(_relabel(_relabel(links, level, "src"), level, "dst"))
 
     # A community falls apart when the node that held it together leaves. Splitting it can only add modularity.
     placement = materialize(placement)
@@ -55,9 +53,8 @@ def find_communities(nodes: DataFrame, arcs: DataFrame) -> DataFrame:
     return connected_components(nodes, inside).withColumnRenamed("component", "community")
 
 
-def _merge_parallel(arcs: DataFrame) -> tuple[DataFrame, dict]:
-    merged = arcs.where("src != dst").groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-    return materialize_measured(merged, arcs=F.count("*"), weight=F.sum("weight"))
+def _merge_parallel(arcs: DataFrame) -> DataFrame:
+    return materialize(arcs.where("src != dst").groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
 
 
 def _relabel(rows: DataFrame, placement: DataFrame, column: str) -> DataFrame:
@@ -71,9 +68,8 @@ def _move_nodes(adjacency: Adjacency, strengths: DataFrame, total_weight: int) -
     placement = strengths.withColumn("community", F.col("node"))
     best, best_gain, retries = None, 0.0, 0
     for step in count():
-        weighed, scores = materialize_measured(
-            _weigh_options(adjacency, placement, total_weight), held=F.sum("held"), offered=F.sum("offered")
-        )
+        weighed = materialize(_weigh_options(adjacency, placement, total_weight))
+        scores = measure(weighed, held=F.sum("held"), offered=F.sum("offered"))
         gain = float(scores["held"]) / total_weight**2
         headroom = 2 * float(scores["offered"] - scores["held"]) / total_weight**2
         stalled = best is not None and gain < best_gain + MIN_GAIN

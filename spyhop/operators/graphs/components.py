@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spyhop.operators.joins import join_lookup
-from spyhop.operators.lineage import materialize, materialize_counted
+from spyhop.operators.lineage import materialize
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -13,16 +13,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     In each step every node joins the foremost node of its neighbourhood, and the graph shrinks to the edges
     between those leaders. The number of steps grows with the logarithm of a component's size, not its diameter.
     """
-    edges, remaining = materialize_counted(_simplified(edges))
+    edges = materialize(_simplified(edges))
     steps = []
-    while remaining:
+    while not edges.isEmpty():
         foremost = F.least(_priority("src", len(steps)), _priority("dst", len(steps)))
         offers = edges.select(F.explode(F.array("src", "dst")).alias("node"), foremost.alias("offer"))
         leaders = materialize(offers.groupBy("node").agg(F.min("offer")["node"].alias("leader")))
         for end in ("src", "dst"):
             moved = join_lookup(edges, leaders.withColumnRenamed("node", end), end)
             edges = moved.withColumn(end, F.col("leader")).drop("leader")
-        edges, remaining = materialize_counted(_simplified(edges))
+        edges = materialize(_simplified(edges))
         steps.append(leaders)
     if not steps:
         return nodes.withColumn("component", F.col("node"))

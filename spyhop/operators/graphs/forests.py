@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spyhop.operators.joins import join_lookup
-from spyhop.operators.lineage import materialize_measured
+from spyhop.operators.lineage import materialize
 
 _AMOUNT = "decimal(37,6)"
 
@@ -27,13 +27,14 @@ def resolve_forest(nodes: DataFrame) -> DataFrame:
         f"cast(coalesce(amount, 0) AS {_AMOUNT}) AS amount",
     )
 
-    stride, climbing = 1, None
+    stride, climbed_before = 1, None
     while True:
-        state, counts = materialize_measured(state, climbing=F.count_if(F.col("steps") == stride))
+        state = materialize(state)
+        climbing = state.where(F.col("steps") == stride).count()
         # Depths have no gaps. If a step brought no node to its root, none will, and the rest are in cycles.
-        if counts["climbing"] in (0, climbing):
+        if climbing in (0, climbed_before):
             break
-        state, stride, climbing = _double_stride(state, stride), stride * 2, counts["climbing"]
+        state, stride, climbed_before = _double_stride(state, stride), stride * 2, climbing
 
     resolved = {"root": "top", "depth": "int(steps)", "descendants": "members - 1", "tree_amount": "amount"}
     return state.selectExpr(

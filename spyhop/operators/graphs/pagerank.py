@@ -5,25 +5,46 @@ from pyspark.sql import functions as F
 
 from spyhop.operators.graphs.adjacency import Adjacency
 from spyhop.operators.joins import join_lookup
-from spyhop.operators.lineage import materialize_counted, materialize_measured
+from spyhop.operators.lineage import materialize
+
+# An extra node that holds the part of the score which all real nodes have in common.
+_EVERYONE = -1
+
+_STEPS_PER_WRITE = 5
 
 
 def pagerank(nodes: DataFrame, arcs: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each `node`'s `score` after a fixed number of steps from a uniform start, over (`src`, `dst`, `weight`).
 
-    In a step every node passes `damping` of its score along its arcs, in proportion to their weights.
-    Whatever is not passed on, including the whole score of nodes without arcs, is spread evenly over all nodes.
+    Nodes are non-negative integers. In a step every node passes `damping` of its score along its arcs, in
+    proportion to their weights. Whatever is not passed on, including the whole score of nodes without arcs, is
+    spread evenly over all nodes. That even part travels through the graph as a node of its own, so a step is
+    one join and one aggregate, with no total to collect in between.
     """
-    nodes, node_count = materialize_counted(nodes.select("node", F.lit(0.0).alias("received")))
+    node_count = max(nodes.count(), 1)
+
+    def common_part(amount: float) -> DataFrame:
+        return nodes.sparkSession.range(_EVERYONE, 0, 1, 1).toDF("node").withColumn("held", F.lit(amount / node_count))
+
+    state, restart = common_part(1), common_part(1 - damping)
+    with Adjacency(_transitions(nodes, arcs, node_count, damping)) as adjacency:
+        for step in range(1, iterations + 1):
+            passed = adjacency.send(state).selectExpr("dst AS node", "held * share AS held")
+            state = passed.union(restart).groupBy("node").agg(F.sum("held").alias("held"))
+            if step % _STEPS_PER_WRITE == 0 or step == iterations:
+                state = materialize(state)
+
+    common = state.where(F.col("node") == _EVERYONE).first()["held"]
+    return nodes.join(state, "node", "left").select("node", (F.coalesce("held", F.lit(0)) + common).alias("score"))
+
+
+def _transitions(nodes: DataFrame, arcs: DataFrame, node_count: int, damping: float) -> DataFrame:
+    """The `share` of what `src` holds that reaches `dst` in one step."""
     outflow = arcs.groupBy("src").agg(F.sum("weight").alias("outflow"))
-    share = F.expr("weight / outflow") * damping
-    shares = join_lookup(arcs, outflow, "src").select("src", "dst", share.alias("share"))
-
-    scores = nodes.select("node", F.lit(1 / max(node_count, 1)).alias("score"))
-    with Adjacency(*materialize_counted(shares)) as adjacency:
-        for _ in range(iterations if node_count else 0):
-            passed = adjacency.send(scores).selectExpr("dst AS node", "score * share AS received")
-            inflow = passed.union(nodes).groupBy("node").agg(F.sum("received").alias("received"))
-            inflow, totals = materialize_measured(inflow, passed=F.sum("received"))
-            scores = inflow.select("node", (F.col("received") + (1 - totals["passed"]) / node_count).alias("score"))
-    return scores
+    along_arcs = join_lookup(arcs, outflow, "src").select("src", "dst", F.expr("weight / outflow") * damping)
+    dead_ends = nodes.selectExpr("node AS src").join(outflow, "src", "anti")
+    to_everyone = dead_ends.select("src", F.lit(_EVERYONE), F.lit(damping / node_count))
+    own = materialize(along_arcs.union(to_everyone).toDF("src", "dst", "share"))
+    # Every node holds the common part, so it moves along all arcs at once.
+    common = own.groupBy("dst").agg(F.sum("share").alias("share")).withColumn("src", F.lit(_EVERYONE))
+    return own.unionByName(materialize(common))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spyhop.operators.joins import join_lookup
-from spyhop.operators.lineage import materialize, materialize_counted
+from spyhop.operators.lineage import materialize
 
 
 def nearest_sources(sources: DataFrame, memberships: DataFrame) -> DataFrame:
@@ -18,13 +18,13 @@ def nearest_sources(sources: DataFrame, memberships: DataFrame) -> DataFrame:
     shared = memberships.groupBy("group").agg(F.expr("min(node) != max(node) AS is_shared")).where("is_shared")
     memberships = materialize(join_lookup(memberships, shared, "group", "semi").distinct())
 
-    frontier, size = materialize_counted(sources.selectExpr("node", "0 AS hops", "node AS source").distinct())
+    frontier = materialize(sources.selectExpr("node", "0 AS hops", "node AS source").distinct())
     levels = [frontier]
-    while size:
+    while not frontier.isEmpty():
         groups = join_lookup(memberships, frontier, "node").groupBy("group").agg(F.min("source").alias("source"))
         offers = join_lookup(memberships, groups, "group").select("node", F.lit(len(levels)).alias("hops"), "source")
         # Links go both ways, so a neighbour of the frontier that is not new lies in one of the last two levels.
-        frontier, size = materialize_counted(
+        frontier = materialize(
             reduce(DataFrame.union, levels[-2:], offers)
             .groupBy("node")
             .agg(F.min("hops").alias("hops"), F.min("source").alias("source"))

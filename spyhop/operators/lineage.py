@@ -1,7 +1,6 @@
 """Intermediate results written to shared storage, so that they outlive any executor."""
 
-from pyspark.sql import Column, DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Row
 
 from spyhop.folders import Folder
 
@@ -21,14 +20,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_and_read(rows, f"{Folder.scratch(rows.sparkSession, 'step').location}/rows")
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """`materialize`, also computing aggregates over all rows in the same pass."""
-    observation = Observation()
-    written = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
-    return written, observation.get
-
-
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """`materialize`, also returning the number of rows."""
-    written, measured = materialize_measured(rows, rows_written=F.count("*"))
-    return written, measured["rows_written"]
+def measure(rows: DataFrame, **aggregates: Column) -> Row:
+    """Named aggregates over all of `rows`, as one row."""
+    return rows.agg(*(value.alias(name) for name, value in aggregates.items())).first()

@@ -23,6 +23,9 @@ STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording a call site for every column expression makes building a wide plan take seconds.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and micro-batches repeat the same few hundred plan fragments. These two keep them compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

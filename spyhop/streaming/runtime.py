@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,7 +117,7 @@ class ResultTable:
     def read(self, partitions: set[str] | None = None) -> DataFrame:
         return self.table.read(partitions).select(*self._fields.names)
 
-    def read_since(self, partition: str | None) -> DataFrame:
-        """The rows of one partition and all later ones; none without a partition."""
-        is_recent = F.col(self.table.layout.partition_name) >= F.lit(partition).cast("date")
+    def read_since(self, first_day: date | None) -> DataFrame:
+        """The rows of the partitions from `first_day` on; none without a day."""
+        is_recent = F.col(self.table.layout.partition_name) >= F.lit(first_day)
         return self.table.scan().where(is_recent).select(*self._fields.names)

@@ -8,7 +8,7 @@ from spyhop.functions.money import TOTAL_TYPE, as_doubles, exact, total
 from spyhop.functions.times import MINUTE, plus_seconds, time_bucket, utc_date
 from spyhop.functions.trades import DATED, POSITION_KEY, PRICED, trade_value
 from spyhop.operators.joins import rows_with_keys, rows_without_keys
-from spyhop.operators.lineage import materialize_measured
+from spyhop.operators.lineage import materialize, measure
 from spyhop.plans.whale_positions import exceeds_share, market_share_percent, pair_with_markets, sum_positions
 from spyhop.sources.tables import Store, read_markets
 from spyhop.streaming.runtime import ResultTable, run_aggregate, run_stream, trade_stream
@@ -141,10 +141,10 @@ def stream_order_bursts(
     bursts = ResultTable(store, "order_bursts", _BURST_SCHEMA, _BURST_KEY, "burst_end", "day")
 
     def update_bursts(trades: DataFrame, batch_id: int) -> None:
-        earliest_day = F.min(utc_date(plus_seconds("burst_start", -gap_seconds))).cast("string")
-        fragments, reach = materialize_measured(burst_fragments(trades, gap_seconds), day=earliest_day)
+        fragments = materialize(burst_fragments(trades, gap_seconds))
         # A burst that ended more than the gap before every new trade cannot change.
-        nearby = rows_with_keys(bursts.read_since(reach["day"]), fragments, POSITION_KEY)
+        (earliest_day,) = measure(fragments, day=F.min(utc_date(plus_seconds("burst_start", -gap_seconds))))
+        nearby = rows_with_keys(bursts.read_since(earliest_day), fragments, POSITION_KEY)
         joined = join_fragments(nearby.unionByName(fragments), gap_seconds)
         absorbed = rows_without_keys(nearby, joined, _BURST_KEY).withColumn("trades", F.lit(0))
         bursts.update(joined.unionByName(absorbed), F.expr("trades > 0"), batch_id)

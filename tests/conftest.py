@@ -29,6 +29,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             # A zone with daylight saving and a half-hour offset, so that any dependence on it shows.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

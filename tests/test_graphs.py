@@ -102,7 +102,7 @@ def test_deep_chain_next_to_a_long_cycle(spark):
 def test_hub_of_a_graph_too_large_to_broadcast_is_cut_into_shards(spark, sql_settings):
     sql_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     arcs = spark.range(1000).selectExpr("IF(id < 900, 0, id) AS src", "id AS dst")
-    with Adjacency(arcs, 1000, arcs_per_task=50) as adjacency:
+    with Adjacency(arcs, arcs_per_task=50) as adjacency:
         sent = adjacency.send(spark.range(1000).selectExpr("id AS node", "-id AS state"))
         rows = values_of(sent.selectExpr("*", "spark_partition_id() AS task"), "dst", "src", "state", "task")
     assert sorted(dst for dst, *_ in rows) == list(range(1000))

@@ -94,6 +94,7 @@ class Entity:
         return replace(self, table=table, fields=tuple(self.field(name) for name in (*self.keys, *columns)))
 
 
+# The columns of each table in stored order, with the keys and defaults that the feeds use.
 TRADES = Entity(
     feed="trades",
     table="trades",

@@ -44,7 +44,7 @@ def paged_feed_scan(
         f"record_count IS NOT NULL AND page_offset BETWEEN 0 AND stop_offset AND page_offset % {page_size} = 0"
     )
 
-    records = with_records(distinct_pages(pages.join(read, "page_id", "semi"))).selectExpr(
+    records = with_records(distinct_pages(pages).join(read, "page_id", "semi")).selectExpr(
         *PAGE_COLUMNS, "posexplode(transform(records, record -> to_json(record))) AS (record_pos, record)"
     )
     records.write.parquet(table_path(output_location(spark, output_dir), "feed_records"))

@@ -1,23 +1,23 @@
 """Intermediate results written to shared storage, so that they outlive any executor."""
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from spyhop.folders import Folder
 
 
-def write_and_read(rows: DataFrame, location: str) -> DataFrame:
+def write_and_read(rows: DataFrame, location: str, reader: SparkSession | None = None) -> DataFrame:
     """Write `rows` as a new Parquet table and return a scan of it. An existing table is never replaced."""
     rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(location)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and cut their lineage.
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once and cut their lineage. They are read back in the session `reader`, or else their own.
 
     A written table is preferred to `checkpoint()` because it tells the planner its true size and lets later
     steps read only the columns they need.
     """
-    return write_and_read(rows, f"{Folder.scratch(rows.sparkSession, 'step').location}/rows")
+    return write_and_read(rows, f"{Folder.scratch(rows.sparkSession, 'step').location}/rows", reader)
 
 
 def measure(rows: DataFrame, **aggregates: Column) -> Row:

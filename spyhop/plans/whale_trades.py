@@ -15,7 +15,7 @@ from spyhop.functions.money import as_doubles, ratio, total
 from spyhop.functions.times import utc_date
 from spyhop.functions.trades import DATED, PRICED, TRADE_KEY, in_period, signed, trade_value
 from spyhop.ingest.records import accepted_records, screen_feed
-from spyhop.operators.joins import join_lookup
+from spyhop.operators.joins import join_lookup, rows_with_keys, rows_without_keys
 from spyhop.operators.lineage import materialize
 from spyhop.operators.percentiles import exact_percentiles
 from spyhop.operators.ranking import with_descending_rank
@@ -164,16 +164,27 @@ def whale_trades_trailing(
     return whales_against_recent_days(read_trades(spark, data_dir), days, quantile)
 
 
-def compare_whale_status(old: DataFrame, new: DataFrame, quantile: float = WHALE_QUANTILE) -> DataFrame:
-    """The trades that are whales in exactly one of two states of the table. `new` holds every key of `old`."""
+def values_around_load(trades: DataFrame, records: DataFrame) -> DataFrame:
+    """Every trade's slug with its `old_value` and `new_value`, before and after `records` are upserted."""
 
-    def thresholds(trades: DataFrame, name: str) -> DataFrame:
-        return whale_thresholds(trades, quantile).selectExpr("slug", f"market_whale_threshold AS {name}")
+    def values(rows: DataFrame, *names: str) -> DataFrame:
+        return rows.select(*TRADE_KEY, "slug", *(trade_value().alias(name) for name in names))
 
-    both_thresholds = thresholds(old, "old_threshold").join(thresholds(new, "new_threshold"), "slug", "full")
-    both_values = new.select(*TRADE_KEY, "slug", trade_value().alias("new_value")).join(
-        old.select(*TRADE_KEY, trade_value().alias("old_value")), list(TRADE_KEY), "left"
+    affected = rows_with_keys(trades, records, TRADE_KEY).select(*TRADE_KEY, "slug", "size", "price")
+    loaded = values(upsert(affected, records, TRADES), "new_value").join(
+        values(affected, "old_value").drop("slug"), list(TRADE_KEY), "left"
     )
+    return loaded.unionByName(values(rows_without_keys(trades, records, TRADE_KEY), "new_value", "old_value"))
+
+
+def compare_whale_status(trades: DataFrame, records: DataFrame, quantile: float = WHALE_QUANTILE) -> DataFrame:
+    """The trades that are whales either before or after `records` are upserted, but not both."""
+    both_values = materialize(values_around_load(trades, records))
+    old, new = (
+        exact_percentiles(both_values, ["slug"], f"{age}_value", {f"{age}_threshold": quantile})
+        for age in ("old", "new")
+    )
+    both_thresholds = materialize(old.join(new, "slug", "full").drop("value_count"))
     figures = ("old_value", "new_value", "old_threshold", "new_threshold")
     changed = (
         join_lookup(both_values, both_thresholds, "slug")
@@ -189,8 +200,7 @@ def whale_status_changes(
 ) -> DataFrame:
     """List the trades that gain or lose whale status through a load, since new trades move old thresholds."""
     records = accepted_records(screen_feed(read_pages(spark, data_dir, pages_dir), TRADES), TRADES)
-    old = read_trades(spark, data_dir).select(*TRADE_KEY, "slug", "size", "price")
-    return compare_whale_status(old, materialize(upsert(old, records, TRADES)), quantile)
+    return compare_whale_status(read_trades(spark, data_dir), records, quantile)
 
 
 def whales_with_liquidity(trades: DataFrame, events: DataFrame, quantile: float = WHALE_QUANTILE) -> DataFrame:

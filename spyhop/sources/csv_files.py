@@ -51,6 +51,7 @@ class CsvLayout:
 
 TRADE_FILES = CsvLayout(TRADES, "trade_exports", tuple(TRADES.columns))
 
+# The fields of a market export in file order, which is not the order of the table.
 MARKET_FILES = CsvLayout(
     MARKETS,
     "market_exports",

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from spyhop.defaults import POLL_SECONDS
 from spyhop.entities import TRADES
-from spyhop.folders import scratch_scope
+from spyhop.folders import Folder, scratch_scope
 from spyhop.operators.lineage import materialize
 from spyhop.sources.keyed_table import Layout
 from spyhop.sources.tables import PAGE_SCHEMA, Store, pages_path, table_path
@@ -40,11 +40,13 @@ def trade_stream(spark: SparkSession, data_dir: str, trades_dir: str | None = No
 
 
 def _file_stream(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    # The file source refuses a path that is a single file, but accepts a pattern that matches one.
-    parent, slash, name = location.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    # By default it would also skip files that are a week older than the newest it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(f"{parent}{slash}{{{name}}}")
+    if Folder(spark, location).is_file():
+        # The file source refuses a path that is a single file, but accepts a pattern that matches one.
+        parent, slash, name = location.rpartition("/")
+        location = f"{parent}{slash}{{{name}}}"
+    # By default, files that are a week older than the newest one seen would be skipped.
+    options = {"maxBytesPerTrigger": MAX_BATCH_BYTES, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options).parquet(location)
 
 
 def run_stream(stream: DataFrame, store: Store, name: str, apply_batch: BatchAction, follow: bool) -> None:
@@ -74,8 +76,7 @@ def run_aggregate(aggregate: DataFrame, store: Store, name: str, apply_changes:
     """
 
     def apply_written(changed: DataFrame, batch_id: int) -> None:
-        written = materialize(changed)
-        apply_changes(store.spark.read.schema(written.schema).parquet(*written.inputFiles()), batch_id)
+        apply_changes(materialize(changed, reader=store.spark), batch_id)
 
     run_stream(aggregate, store, name, apply_written, follow)
 

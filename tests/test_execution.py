@@ -3,6 +3,7 @@
 import re
 from contextlib import redirect_stdout
 from io import StringIO
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,6 +66,12 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark, tmp_path
     assert files and all(path.startswith(tmp_path.as_uri()) for path in files)
 
 
+def test_cluster_gets_no_machine_local_scratch_space():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        Folder.scratch(SimpleNamespace(conf={}, sparkContext=context), "test")
+
+
 def test_scratch_scope_removes_only_what_was_made_inside_it(spark):
     before = Folder.scratch(spark, "test")
     with scratch_scope():

@@ -6,7 +6,7 @@ from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from spyhop import jobs
 from spyhop.entities import ENTITIES, TRADES
@@ -144,6 +144,17 @@ def test_position_leaves_the_list_when_it_falls_back(deliver, tmp_path):
     assert [volumes_after(size) for size in (30, -10)] == [[15], []]
 
 
+def test_aggregate_state_lives_on_disk_without_changing_the_session(spark, tmp_path):
+    jobs.stream_arbitrage_windows(spark, write_tables(tmp_path, trades=[trade()]), store_dir=tmp_path)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoints/arbitrage_windows/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_missing_landing_folder_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        jobs.stream_hourly_volume(spark, tmp_path)
+
+
 def test_late_trade_joins_two_bursts_across_midnight(deliver, tmp_path):
     midnight = 12 * 3600
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spyhop.functions.money import as_doubles, exact
-from spyhop.functions.times import MINUTE, plus_seconds
+from spyhop.functions.times import MINUTE, plus_seconds, time_bucket
 from spyhop.functions.trades import DATED, TRADE_KEY
 from spyhop.operators.joins import join_lookup
 from spyhop.operators.timelines import join_as_of
@@ -49,11 +49,15 @@ def past_gaps(trades: DataFrame, min_gap: float = 0.02, within_seconds: int = MI
     quotes = trades.where(f"price IS NOT NULL AND {DATED} AND outcome_index IN (0, 1)").select(
         *TRADE_KEY, "outcome_index", "price"
     )
-    probes = quotes.withColumn("wanted_index", 1 - F.col("outcome_index"))
-    history = quotes.withColumnRenamed("outcome_index", "wanted_index")
+    # Only recent trades matter, so a busy market falls apart into time slots that overlap a little.
+    slot_seconds = 10 * max(within_seconds, 1)
+    slot = time_bucket("trade_time", slot_seconds)
+    slots_reached = F.sequence(slot, time_bucket(plus_seconds("trade_time", within_seconds), slot_seconds))
+    probes = quotes.withColumns({"wanted_index": 1 - F.col("outcome_index"), "slot": slot})
+    history = quotes.withColumnRenamed("outcome_index", "wanted_index").withColumn("slot", F.explode(slots_reached))
     state = ["trade_time", "transaction_hash", "proxy_wallet", "price"]
     gaps = (
-        join_as_of(probes, history, ["condition_id", "wanted_index"], F.col("trade_time"), state, "other")
+        join_as_of(probes, history, ["slot", "condition_id", "wanted_index"], F.col("trade_time"), state, "other")
         .selectExpr(
             *quotes.columns,
             "other.trade_time AS other_time",

@@ -38,6 +38,26 @@ class Folder:
         """Create the empty file `name`. It must not exist yet."""
         self._files.create(self._path.suffix(f"/{name}"), False).close()
 
+    def write(self, name: str, content: bytes) -> None:
+        """Create or replace the small file `name`."""
+        stream = self._files.create(self._path.suffix(f"/{name}"), True)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+    def read(self, name: str) -> bytes:
+        """The content of the small file `name`."""
+        stream = self._files.open(self._path.suffix(f"/{name}"))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def uri(self) -> str:
+        """The location with its file system spelled out."""
+        return self._files.makeQualified(self._path).toString()
+
     def find(self, pattern: str) -> list[list[str]]:
         """The paths below this folder that match a glob, sorted, each as a list of its parts."""
         depth = pattern.count("/") + 1

@@ -65,12 +65,16 @@ class Folder:
         return sorted(match.getPath().toString().split("/")[-depth:] for match in matches)
 
     @classmethod
-    def scratch(cls, spark: SparkSession, purpose: str) -> "Folder":
-        """A new folder that every executor can reach. It lasts until the application or its `scratch_scope` ends."""
+    def scratch(cls, spark: SparkSession, purpose: str, scoped: bool = True) -> "Folder":
+        """A new folder that every executor can reach.
+
+        It lasts until the application ends or, if `scoped`, until the `scratch_scope` around the call does.
+        """
         folder = cls(spark, f"{_shared_root(spark)}/spyhop-{purpose}-{uuid.uuid4().hex}")
         folder.make()
         folder._files.deleteOnExit(folder._path)
-        _made_in_scope.get([]).append(folder)
+        if scoped:
+            _made_in_scope.get([]).append(folder)
         return folder
 
 

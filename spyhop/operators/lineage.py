@@ -20,6 +20,6 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return write_and_read(rows, f"{Folder.scratch(rows.sparkSession, 'step').location}/rows", reader)
 
 
-def measure(rows: DataFrame, **aggregates: Column) -> Row:
+def measure(rows: DataFrame, /, **aggregates: Column) -> Row:
     """Named aggregates over all of `rows`, as one row."""
     return rows.agg(*(value.alias(name) for name, value in aggregates.items())).first()

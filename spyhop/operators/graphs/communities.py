@@ -13,23 +13,20 @@ from spyhop.operators.lineage import materialize, measure
 
 logger = logging.getLogger(__name__)
 
-# A step or level that adds less modularity than this is not worth another pass over the graph.
-MIN_GAIN = 0.01
+# A level is contracted once a step adds less than this part of what the level has gained. The next one carries on.
+_LEAST_GROWTH = 0.02
 
 # All nodes move at once, so two neighbours could swap places forever. Moves towards the heavier community
 # are therefore all made, and of the others only this part.
 _DOWNHILL_CHANCE = 0.4
 
-# How often a level that gains nothing is tried again with half as many moves.
-_RETRIES = 2
-
 
 def find_communities(nodes: DataFrame, arcs: DataFrame) -> DataFrame:
     """`nodes` with a `community` of high modularity, taking (`src`, `dst`, integer `weight`) arcs as undirected.
 
     Nodes move to the neighbouring community that suits them best, then communities are merged into nodes and
-    move in turn. Every community is connected and is named after its smallest node. Scores are whole numbers
-    and chance is a hash, so the same graph always gives the same communities.
+    move in turn, until a level merges nothing. Every community is connected and is named after its smallest node.
+    Scores are whole numbers and chance is a hash, so the same graph always gives the same communities.
     """
     links = all_links = _merge_parallel(arcs.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight"))
     strengths = materialize(links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength")))
@@ -40,9 +37,9 @@ def find_communities(nodes: DataFrame, arcs: DataFrame) -> DataFrame:
         with Adjacency(links) as adjacency:
             level, gain = _move_nodes(adjacency, strengths, total_weight)
         logger.info("another level added %.4f to modularity", gain)
-        placement = _relabel(placement, level, "community")
-        if gain < MIN_GAIN:
+        if gain <= 0:
             break
+        placement = _relabel(placement, level, "community")
         strengths = level.groupBy(F.col("community").alias("node")).agg(F.sum("strength").alias("strength"))
         links = _merge_parallel(_relabel(_relabel(links, level, "src"), level, "dst"))
 
@@ -66,26 +63,23 @@ def _relabel(rows: DataFrame, placement: DataFrame, column: str) -> DataFrame:
 def _move_nodes(adjacency: Adjacency, strengths: DataFrame, total_weight: int) -> tuple[DataFrame, float]:
     """The best placement found from every node standing alone, and the modularity that it adds."""
     placement = strengths.withColumn("community", F.col("node"))
-    best, best_gain, retries = None, 0.0, 0
+    best, best_held, retries = None, 0, 0
     for step in count():
         weighed = materialize(_weigh_options(adjacency, placement, total_weight))
-        scores = measure(weighed, held=F.sum("held"), offered=F.sum("offered"))
-        gain = float(scores["held"]) / total_weight**2
-        headroom = 2 * float(scores["offered"] - scores["held"]) / total_weight**2
-        stalled = best is not None and gain < best_gain + MIN_GAIN
-        if best is None or gain > best_gain:
-            best, best_gain = weighed, gain
-            if headroom < MIN_GAIN:
-                break
-        if stalled:
-            retries += 1
-            if best_gain >= MIN_GAIN or retries > _RETRIES:
-                break
-
+        keenest = F.max(F.struct(F.expr("offered - held AS gain"), "node"))
+        scores = measure(weighed, held=F.sum("held"), keenest=keenest)
+        stalled = best is not None and float(scores.held) <= float(best_held) * (1 + _LEAST_GROWTH)
+        if best is None or scores.held > best_held:
+            best, best_held, sure_move = weighed, scores.held, scores.keenest
+        if sure_move.gain <= 0 or (stalled and best_held > 0):
+            return best, float(best_held) / total_weight**2
+
+        # Moves that undo each other are tried again with half as many, down to the one that gains most for sure.
+        retries += stalled
         chance = f"IF(uphill, 1, {_DOWNHILL_CHANCE if step else 0}) / {2**retries}"
-        moves = f"pmod(xxhash64({step}, node), 1000) < 1000 * {chance}"
-        placement = best.selectExpr("node", "strength", f"IF({moves}, target, community) AS community")
-    return best, best_gain
+        moves = F.expr(f"pmod(xxhash64({step}, node), 1000) + 1 <= 1000 * {chance}") | (F.col("node") == sure_move.node)
+        community = F.when(moves, F.col("target")).otherwise(F.col("community"))
+        placement = best.select("node", "strength", community.alias("community"))
 
 
 def _weigh_options(adjacency: Adjacency, placement: DataFrame, total_weight: int) -> DataFrame:

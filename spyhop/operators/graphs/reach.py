@@ -1,34 +1,42 @@
 """Breadth-first search from many sources at once, through groups that nodes share."""
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spyhop.folders import Folder
 from spyhop.operators.joins import join_lookup
-from spyhop.operators.lineage import materialize
+from spyhop.operators.lineage import materialize, write_and_read
 
 
 def nearest_sources(sources: DataFrame, memberships: DataFrame) -> DataFrame:
     """Per reachable `node`: the fewest `hops` to any of `sources`, and the smallest `source` at that distance.
 
     Two nodes are one hop apart if `memberships` (`node`, `group`) puts them in the same group. The search goes
-    from node to group to node, so a group of any size costs one row per member and never its pairs.
+    from node to group to node, so a group of any size costs one row per member and never its pairs. Groups
+    that it has passed through are dropped as it goes.
     """
     shared = memberships.groupBy("group").agg(F.expr("min(node) != max(node) AS is_shared")).where("is_shared")
     memberships = materialize(join_lookup(memberships, shared, "group", "semi").distinct())
 
-    frontier = materialize(sources.selectExpr("node", "0 AS hops", "node AS source").distinct())
-    levels = [frontier]
-    while not frontier.isEmpty():
-        groups = join_lookup(memberships, frontier, "node").groupBy("group").agg(F.min("source").alias("source"))
-        offers = join_lookup(memberships, groups, "group").select("node", F.lit(len(levels)).alias("hops"), "source")
+    reached = Folder.scratch(sources.sparkSession, "levels").location
+    recent = [write_and_read(sources.selectExpr("node", "0 AS hops", "node AS source").distinct(), f"{reached}/0")]
+    all_levels = sources.sparkSession.read.schema(recent[0].schema).option("recursiveFileLookup", True)
+    for hops in count(1):
+        if recent[-1].isEmpty():
+            return all_levels.parquet(reached)
+        if hops >= 4 and hops.bit_count() == 1:
+            passed = join_lookup(memberships, all_levels.parquet(reached).where(F.col("hops") < hops - 1), "node")
+            memberships = materialize(join_lookup(memberships, passed.select("group").distinct(), "group", "anti"))
+        groups = join_lookup(memberships, recent[-1], "node").groupBy("group").agg(F.min("source").alias("source"))
+        offers = join_lookup(memberships, groups, "group").select("node", F.lit(hops).alias("hops"), "source")
         # Links go both ways, so a neighbour of the frontier that is not new lies in one of the last two levels.
-        frontier = materialize(
-            reduce(DataFrame.union, levels[-2:], offers)
+        frontier = (
+            reduce(DataFrame.union, recent, offers)
             .groupBy("node")
             .agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
-            .where(F.col("hops") == len(levels))
+            .where(F.col("hops") == hops)
         )
-        levels.append(frontier)
-    return reduce(DataFrame.union, levels)
+        recent = [recent[-1], write_and_read(frontier, f"{reached}/{hops}")]

@@ -1,5 +1,6 @@
 """Graph algorithms and the jobs built on them, against textbook versions and on awkward shapes."""
 
+import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -10,6 +11,7 @@ from spyhop.operators.graphs.adjacency import Adjacency
 from spyhop.operators.graphs.communities import find_communities
 from spyhop.operators.graphs.components import connected_components
 from spyhop.operators.graphs.forests import resolve_forest
+from spyhop.operators.graphs.reach import nearest_sources
 from tests.support import naive_graphs
 from tests.support.rows import assert_same_rows, load, rows_of, sql_rows, trade, values_of, write_tables
 
@@ -77,6 +79,22 @@ def test_communities_of_regular_shapes(spark, shape):
     assert community[99] == 99
 
 
+@pytest.mark.parametrize(("size", "inside", "between"), [(150, 1, 0), (60, 0.8, 0.1)], ids=["cliques", "planted groups"])
+def test_communities_of_dense_graphs(spark, size, inside, between):
+    chance = random.Random(1)
+    pairs = [(a, b) for a, b in combinations(range(300), 2) if chance.random() < (between, inside)[a // size == b // size]]
+    links = [(*pair, 1) for pair in (*pairs, (0, 299))]
+    found = find_communities(spark.range(300).toDF("node"), spark.createDataFrame(links, "src long, dst long, weight long"))
+    assert_good_communities(links, dict(values_of(found, "node", "community")))
+
+
+def test_long_chain_of_shared_groups_is_read_back_in_one_scan(spark):
+    memberships = spark.range(12).selectExpr("id AS node", "explode(array(id, id + 1)) AS group")
+    found = nearest_sources(spark.range(1).toDF("node"), memberships)
+    assert sorted(values_of(found, "node", "hops", "source")) == [(node, node, 0) for node in range(12)]
+    assert "Union" not in found._jdf.queryExecution().toString()
+
+
 def test_communities_do_not_depend_on_partitioning(spark, awkward_dir, sql_settings):
     first = rows_of(jobs.slug_network_communities(spark, awkward_dir))
     sql_settings({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"})

@@ -14,6 +14,7 @@ CROWD_SIZE = 32
 _PAIRS_PER_TASK = 1_000_000
 
 _PAIR = ("left", "right")
+_OVERLAP = "left_since <= right_until AND right_since <= left_until"
 
 
 def repeated_encounters(
@@ -23,11 +24,14 @@ def repeated_encounters(
     detail: Sequence[str],
     min_venues: int,
     crowd_size: int = CROWD_SIZE,
+    once: bool = False,
 ) -> DataFrame:
     """Every encounter of two different parties who encounter each other in at least `min_venues` venues.
 
     Both inputs list which `party` was at which spot, where a spot is a `venue` together with `detail` columns.
+    If they have the numbers `since` and `until`, two parties meet only where those spans overlap, ends included.
     The result has one row per `left` party, `right` party and spot that they share. It is exact.
+    With `once`, which suits two equal inputs, only pairs with `left` before `right` are formed.
 
     Uncrowded spots are paired directly, which yields at most `crowd_size` pairs per visit. For crowded ones,
     all venues are ranked by how many pairs they would yield. A pair that shares `min_venues` crowded venues
@@ -35,27 +39,30 @@ def repeated_encounters(
     left out of the search. The pairs found anywhere are then looked up in the crowds, one by one.
     """
     spot = [venue, *detail]
-    sides = left.select("party", *spot, F.lit(True).alias("is_left")).union(
-        right.select("party", *spot, F.lit(False).alias("is_left"))
-    )
-    visits = sides.dropna().distinct()
+    sides = left.withColumn("is_left", F.lit(True)).unionByName(right.withColumn("is_left", F.lit(False)))
+    if "since" not in sides.columns:
+        sides = sides.withColumns({"since": F.lit(0), "until": F.lit(0)})
+    spans = (F.min("since").alias("since"), F.max("until").alias("until"))
+    visits = sides.dropna(subset=["party", *spot]).groupBy("party", *spot, "is_left").agg(*spans)
     attendance = (
         visits.groupBy(*spot)
         .agg(
             F.count_if("is_left").alias("lefts"),
             F.count_if(~F.col("is_left")).alias("rights"),
             F.expr("min(party) != max(party) AS is_shared"),
+            F.expr("greatest(min(IF(is_left, since, NULL)), min(IF(is_left, NULL, since))) AS both_since"),
+            F.expr("least(max(IF(is_left, until, NULL)), max(IF(is_left, NULL, until))) AS both_until"),
         )
-        .where("lefts > 0 AND rights > 0 AND is_shared")
-        .selectExpr(*spot, "rights", f"least(lefts, rights) > {crowd_size} AS is_crowded")
+        .where("lefts > 0 AND rights > 0 AND is_shared AND both_since <= both_until")
+        .selectExpr(*spot, "rights", "both_since", "both_until", f"least(lefts, rights) > {crowd_size} AS is_crowded")
     )
-    visits = materialize(join_lookup(visits, attendance, spot))
+    visits = materialize(join_lookup(visits, attendance, spot).where("since <= both_until AND both_since <= until"))
     crowds = visits.where("is_crowded")
 
-    encounters = _pair_up(visits.where("NOT is_crowded"), spot)
+    encounters = _pair_up(visits.where("NOT is_crowded"), spot, once)
     if not crowds.isEmpty():
         encounters = materialize(encounters)
-        searched = _pair_up(_in_blocks(_outside_worst_venues(crowds, venue, min_venues), spot), [*spot, "block"])
+        searched = _pair_up(_in_blocks(_outside_worst_venues(crowds, venue, min_venues), spot), [*spot, "block"], once)
         candidates = encounters.select(*_PAIR).union(searched.select(*_PAIR)).distinct()
         encounters = materialize(encounters.unionByName(_look_up(candidates, crowds, spot)))
 
@@ -64,12 +71,13 @@ def repeated_encounters(
 
 
 def _side(visits: DataFrame, side: str, spot: Sequence[str]) -> DataFrame:
-    return visits.where(F.col("is_left") == (side == "left")).select(F.col("party").alias(side), *spot)
+    own = visits.where(F.col("is_left") == (side == "left"))
+    return own.selectExpr(f"party AS `{side}`", *spot, f"since AS {side}_since", f"until AS {side}_until")
 
 
-def _pair_up(visits: DataFrame, spot: Sequence[str]) -> DataFrame:
+def _pair_up(visits: DataFrame, spot: Sequence[str], once: bool) -> DataFrame:
     paired = join_lookup(_side(visits, "right", spot), _side(visits, "left", spot), spot)
-    return paired.where(F.col("left") != F.col("right")).select(*_PAIR, *spot)
+    return paired.where(f"`left` {'<' if once else '!='} `right`").where(_OVERLAP).select(*_PAIR, *spot)
 
 
 def _outside_worst_venues(crowds: DataFrame, venue: str, min_venues: int) -> DataFrame:
@@ -110,7 +118,7 @@ def _look_up(candidates: DataFrame, crowds: DataFrame, spot: Sequence[str]) -> D
 
     def starting_from(side: str, other: str, pairs: DataFrame) -> DataFrame:
         possible = join_lookup(pairs, _side(crowds, side, spot), side)
-        return possible.join(_side(crowds, other, spot), [other, *spot], "semi").select(*_PAIR, *spot)
+        return possible.join(_side(crowds, other, spot), [other, *spot]).where(_OVERLAP).select(*_PAIR, *spot)
 
     from_left = starting_from("left", "right", candidates.where("left_visits <= right_visits"))
     return from_left.union(starting_from("right", "left", candidates.where("left_visits > right_visits")))

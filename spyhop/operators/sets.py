@@ -10,6 +10,9 @@ from spyhop.operators.joins import join_lookup
 from spyhop.operators.lineage import materialize
 from spyhop.operators.ranking import with_group_row_number
 
+# The owners of one member are paired in slices of about this many.
+_OWNERS_PER_SLICE = 1_000
+
 
 def group_identical_sets(memberships: DataFrame, owner: str, member: Sequence[str]) -> DataFrame:
     """Per owner: its set's `size`, how many owners have that same set (`copies`), and the smallest of them.
@@ -69,19 +72,31 @@ def _witnesses(size: str, threshold: Fraction) -> str:
 def _candidates(placed: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of a `small` and a `large` set that share enough of their rarest members.
 
-    If two sets share k members, the first w of those lie within the first (size - k + w) places of each.
+    If two sets share k members, the first w of those lie within the first (size - k + w) places of each. A set
+    takes part only if enough of its members occur elsewhere to match the smallest set on the same member.
     """
-
-    def prefixes(side: str, least_shared: Fraction) -> DataFrame:
-        last_place = f"size - {_ceil_times(least_shared, 'size')} + {_witnesses('size', threshold)}"
-        return placed.where(f"place <= {last_place}").selectExpr(
-            "member", f"owner AS {side}", f"size AS {side}_size", f"place AS {side}_place"
+    shareable = placed.groupBy("owner").agg(F.count("*").alias("shareable"))
+    in_prefix = f"place <= size - {_ceil_times(threshold, 'size')} + {_witnesses('size', threshold)}"
+    entries = join_lookup(placed.where(in_prefix), shareable, "owner")
+    members = entries.groupBy("member").agg(
+        F.min("size").alias("least_size"), F.ceil(F.count("*") / _OWNERS_PER_SLICE).alias("slices")
+    )
+    least_needed = _ceil_times(threshold / (1 + threshold), "size + least_size")
+    entries = materialize(join_lookup(entries, members, "member").where(f"shareable >= {least_needed}"))
+
+    def prefixes(side: str, least_shared: Fraction, salt: str) -> DataFrame:
+        needed = _ceil_times(least_shared, "size")
+        in_reach = f"shareable >= {needed} AND place <= size - {needed} + {_witnesses('size', threshold)}"
+        return entries.where(in_reach).selectExpr(
+            "member", f"{salt} AS salt", f"owner AS {side}", f"size AS {side}_size", f"place AS {side}_place"
         )
 
+    large = prefixes("large", threshold, "pmod(xxhash64(owner), slices)")
+    small = prefixes("small", 2 * threshold / (1 + threshold), "explode(sequence(0, slices - 1))")
     witnesses = _witnesses("small_size", threshold)
     slack = f"{witnesses} - {_needed(threshold)}"
     return (
-        join_lookup(prefixes("large", threshold), prefixes("small", 2 * threshold / (1 + threshold)), "member")
+        join_lookup(large, small, ["member", "salt"])
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
         .where(f"small_size >= {_needed(threshold)}")
         .where(f"small_place <= small_size + {slack} AND large_place <= large_size + {slack}")

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spyhop.functions.times import MINUTE, plus_seconds, seconds_between, time_bucket
+from spyhop.functions.times import MICROS_PER_SECOND, MINUTE, plus_seconds, seconds_between, time_bucket
 from spyhop.functions.trades import DATED
 from spyhop.operators.encounters import repeated_encounters
-from spyhop.operators.graphs.components import connected_components
 from spyhop.operators.graphs.reach import nearest_sources
 from spyhop.operators.joins import join_lookup
 from spyhop.operators.lineage import materialize
-from spyhop.operators.sets import group_identical_sets
+from spyhop.operators.lockstep import lockstep_groups
 from spyhop.plans.whale_trades import keep_whales, whale_thresholds
 from spyhop.sources.tables import read_reviews, read_trades
 
@@ -40,8 +39,15 @@ def find_followers(trades: DataFrame, within_seconds: int = MINUTE, min_markets:
 
     spot, pair = (*_BET, "slot"), ("leader_wallet", "follower_wallet")
     encounters = repeated_encounters(
-        leads.withColumnRenamed("leader_wallet", "party"),
-        copies.withColumnRenamed("follower_wallet", "party"),
+        leads.selectExpr(
+            "leader_wallet AS party",
+            *spot,
+            "unix_micros(trade_time) + 1 AS since",
+            f"unix_micros(trade_time) + {within_seconds * MICROS_PER_SECOND} AS until",
+        ),
+        copies.selectExpr(
+            "follower_wallet AS party", *spot, "unix_micros(copied_at) AS since", "unix_micros(copied_at) AS until"
+        ),
         venue=spot[0],
         detail=spot[1:],
         min_venues=min_markets,
@@ -76,43 +82,12 @@ def find_rings(trades: DataFrame, min_markets: int = MIN_MARKETS) -> DataFrame:
     """Per linked wallet, its ring: all wallets that a chain of links connects it to.
 
     Two wallets are linked if they traded the same token and side at the same instant in `min_markets` markets.
-    Wallets with exactly the same shared moments, such as a fleet run by one script, are handled as one.
     """
     visits = trades.where(f"asset IS NOT NULL AND side IS NOT NULL AND {DATED}").selectExpr(
         "proxy_wallet AS party", *_MOMENT
     )
-    shared = visits.groupBy(*_MOMENT).agg(F.expr("min(party) != max(party) AS is_shared")).where("is_shared")
-    visits = materialize(join_lookup(visits, shared, _MOMENT, "semi").distinct())
-    eligible = visits.groupBy("party").agg(F.count_distinct("condition_id").alias("markets"))
-    wallets = materialize(
-        group_identical_sets(visits, "party", _MOMENT).join(
-            eligible.where(F.col("markets") >= min_markets), "party", "semi"
-        )
-    )
-
-    fleets = wallets.where("party = representative").select("party", "copies")
-    fleet_visits = join_lookup(visits, fleets, "party", "semi")
-    encounters = repeated_encounters(fleet_visits, fleet_visits, _MOMENT[0], _MOMENT[1:], min_markets)
-    links = materialize(encounters.selectExpr("`left` AS src", "`right` AS dst").distinct())
-
-    outside_links = (
-        join_lookup(links, fleets.withColumnRenamed("party", "dst"), "dst")
-        .groupBy(F.col("src").alias("node"))
-        .agg(F.sum("copies").alias("outside_links"))
-    )
-    linked = (
-        fleets.withColumnRenamed("party", "node")
-        .join(outside_links, "node", "left")
-        .withColumn("links", F.expr("copies - 1 + coalesce(outside_links, 0)"))
-        .where("links > 0")
-    )
-    ringed = materialize(connected_components(linked, links))
-    sizes = ringed.groupBy("component").agg(F.sum("copies").alias("ring_size"))
-    rings = join_lookup(ringed, sizes, "component").selectExpr(
-        "node AS representative", "component AS ring_id", "ring_size", "links"
-    )
-    members = wallets.selectExpr("party AS proxy_wallet", "representative")
-    return join_lookup(members, rings, "representative").drop("representative")
+    rings = lockstep_groups(visits, _MOMENT[0], _MOMENT[1:], min_markets)
+    return rings.toDF("proxy_wallet", "ring_id", "ring_size", "links")
 
 
 def wallet_rings(spark: SparkSession, data_dir: str, *, min_markets: int = MIN_MARKETS) -> DataFrame:

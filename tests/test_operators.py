@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from spyhop.entities import TRADES
 from spyhop.operators.encounters import repeated_encounters
 from spyhop.operators.joins import join_lookup
+from spyhop.operators.lockstep import lockstep_groups
 from spyhop.operators.percentiles import exact_percentiles
 from spyhop.operators.ranking import with_descending_rank, with_group_row_number, with_row_number
 from spyhop.operators.sets import similar_sets
 from spyhop.operators.skew import HOT_KEY_SETTING, find_hot_keys
 from spyhop.operators.timelines import join_as_of, with_previous, with_running
 from spyhop.operators.upsert import arrival, as_changes, fold_arrivals
-from tests.support import naive_feed
+from tests.support import naive_feed, naive_graphs
 from tests.support.rows import arrow_table, assert_same_rows, at, rows_of, trade, values_of
 
 a_few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -193,3 +194,36 @@ def test_similar_sets_misses_nothing(spark, threshold):
     memberships = [(owner, member) for owner, members in enumerate(sets) for member in [*members, -1, None]]
     found = similar_sets(spark.createDataFrame(memberships, "owner int, member int"), threshold)
     assert sorted(values_of(found, *found.columns)) == expected
+
+
+def test_sets_that_share_too_few_members_to_be_similar_are_never_paired_up(spark):
+    memberships = spark.range(500_000).selectExpr("id DIV 10 AS owner", "IF(id % 10 < 6, id % 10, id + 10) AS member")
+    assert similar_sets(memberships, 0.5).isEmpty()
+
+
+def test_crowds_whose_spans_do_not_overlap_are_never_paired_up(spark):
+    crowds = spark.range(50_000).selectExpr("id AS party", "explode(array(1, 2, 3)) AS venue")
+    leads = crowds.selectExpr("*", "IF(party = 0, 5, 11) AS since", "70 AS until")
+    copies = crowds.selectExpr("*", "IF(party = 1, 5, 4) AS since", "IF(party = 1, 10, 4) AS until")
+    assert values_of(repeated_encounters(leads, copies, "venue", [], 3), "left", "right") == [(0, 1)] * 3
+
+
+@pytest.mark.parametrize("crowd_size", [1, 4, 1000])
+def test_lockstep_groups_are_the_same_whatever_counts_as_a_crowd(spark, crowd_size):
+    rng = random.Random(4)
+    habits = [{(rng.randrange(6), rng.randrange(2)) for _ in range(rng.randint(1, 4))} for _ in range(8)]
+    spots = [rng.choice(habits) | {(rng.randrange(8), rng.randrange(2, 9)) for _ in range(2)} for _ in range(60)]
+    links = [(a, b, 1) for a, b in combinations(range(60), 2) if len(dict(spots[a] & spots[b])) >= 3]
+    graph = naive_graphs.undirected(links)
+    groups = {party: naive_graphs.reachable(graph, party, set(graph)) for party in graph}
+
+    visits = spark.createDataFrame([(n, *spot) for n, own in enumerate(spots) for spot in own], "party int, venue int, hour int")
+    found = lockstep_groups(visits, "venue", ["hour"], 3, crowd_size)
+    expected = [(party, min(group), len(group), len(graph[party])) for party, group in groups.items()]
+    assert sorted(values_of(found, *found.columns)) == sorted(expected)
+
+
+def test_fleet_whose_members_also_act_alone_is_never_paired_up(spark):
+    visits = spark.range(40_000).selectExpr("id AS party", "explode(array(-1, -2, -3, id DIV 2)) AS venue")
+    found = lockstep_groups(visits, "venue", [], 3).groupBy("group", "size", "links").count()
+    assert values_of(found, *found.columns) == [(0, 40_000, 39_999, 40_000)]

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spyhop.functions.trades import DATED, trade_value
+from spyhop.functions.trades import DATED, TRADE_KEY, trade_value
 from spyhop.operators.joins import join_lookup
 from spyhop.operators.lineage import materialize
 from spyhop.plans.categories import with_category
@@ -20,6 +20,7 @@ from spyhop.sources.tables import read_events, read_markets, read_reviews, read_
 
 MIN_WELL_TIMED_BUYS = 2
 
+_FILED_COLUMNS = (*TRADE_KEY, "timestamp", "slug", "event_slug", "asset", "outcome", "side", "size", "price")
 _ENTRY_COLUMNS = ("section", "occurred_at", "slug", "market_name", "category", "related_wallet", "amount", "detail")
 
 
@@ -41,10 +42,10 @@ def name_suspects(
     verdicts = (
         latest_verdicts(reviews).where("insider").selectExpr("proxy_wallet", "'judged an insider' AS verdict")
     )
-    return (
-        timing.join(verdicts, "proxy_wallet", "full")
-        .join(latest_profiles(trades), "proxy_wallet")
-        .selectExpr("proxy_wallet", "name", "pseudonym", "concat_ws('; ', verdict, timing) AS grounds")
+    suspects = materialize(timing.join(verdicts, "proxy_wallet", "full"))
+    profiles = latest_profiles(join_lookup(trades, suspects, "proxy_wallet", "semi"))
+    return suspects.join(profiles, "proxy_wallet").selectExpr(
+        "proxy_wallet", "name", "pseudonym", "concat_ws('; ', verdict, timing) AS grounds"
     )
 
 
@@ -60,13 +61,13 @@ def assemble_case_files(
     - `evidence`: a whale purchase before a sharp rise, and the gain a day later;
     - `review`: an analyst's verdict, including those in the wallet's favour;
     - `timeline`: a trade and its value;
-    - `linked_wallet`: a counterparty, and the value of the suspect's trades with it;
+    - `linked_wallet`: another wallet in its transactions, and the value of the suspect's trades in those;
     - `profit`: the result on one outcome token at its last price.
     """
     thresholds = whale_thresholds(trades)
     well_timed = materialize(find_well_timed_buys(trades, thresholds))
     suspects = materialize(name_suspects(trades, thresholds, well_timed, reviews, min_well_timed_buys))
-    own_trades = join_lookup(trades, suspects, "proxy_wallet", "semi")
+    own_trades = materialize(join_lookup(trades.select(*_FILED_COLUMNS), suspects, "proxy_wallet", "semi"))
 
     sections = {
         "evidence": well_timed.selectExpr(
@@ -104,25 +105,22 @@ def assemble_case_files(
 
 
 def _counterparties(own_trades: DataFrame, trades: DataFrame) -> DataFrame:
-    """The other wallet of each transaction between two. Larger ones name no one, and are totalled as one entry."""
-    parties = (
-        join_lookup(trades, own_trades.select("transaction_hash"), "transaction_hash", "semi")
-        .groupBy("transaction_hash")
-        .agg(
-            F.count_distinct("proxy_wallet").alias("parties"),
-            F.min("proxy_wallet").alias("first_party"),
-            F.max("proxy_wallet").alias("last_party"),
-        )
-        .where("parties > 1")
+    """One entry per suspect and other wallet with which it shares a transaction, however many take part in that."""
+    dealings = own_trades.groupBy("proxy_wallet", "transaction_hash").agg(
+        F.expr(f"min(trade_time) FILTER (WHERE {DATED}) AS occurred_at"),
+        F.sum(trade_value()).alias("amount"),
+        F.count("*").alias("trades"),
     )
-    other = "IF(parties = 2, IF(proxy_wallet = first_party, last_party, first_party), NULL) AS related_wallet"
+    parties = join_lookup(trades, own_trades.select("transaction_hash"), "transaction_hash", "semi")
+    parties = parties.selectExpr("transaction_hash", "proxy_wallet AS related_wallet").distinct()
     return (
-        join_lookup(own_trades, parties, "transaction_hash")
-        .groupBy("proxy_wallet", F.expr(other))
+        join_lookup(parties, dealings, "transaction_hash")
+        .where("related_wallet != proxy_wallet")
+        .groupBy("proxy_wallet", "related_wallet")
         .agg(
-            F.expr(f"min(trade_time) FILTER (WHERE {DATED}) AS occurred_at"),
-            F.sum(trade_value()).cast("double").alias("amount"),
-            F.expr("concat('trades in shared transactions: ', count(*)) AS detail"),
+            F.min("occurred_at").alias("occurred_at"),
+            F.sum("amount").cast("double").alias("amount"),
+            F.expr("concat('trades in shared transactions: ', sum(trades)) AS detail"),
         )
     )
 

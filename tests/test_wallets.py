@@ -47,6 +47,7 @@ def test_case_file_holds_the_story_of_a_well_timed_wallet(spark, tmp_path):
         trades.append(trade(proxy_wallet="seer", name="Sam", size=1000, price=0.2, transaction_hash=slug, **token))
         trades.append(trade(proxy_wallet="helper", side="SELL", price=0.2, transaction_hash=slug, **token))
         trades.append(trade(proxy_wallet="crowd", price=0.9, trade_time=at(3600), **token))
+    trades.append(trade(proxy_wallet="third party", slug=None, transaction_hash="cup"))
     data_dir = write_tables(
         tmp_path,
         trades=trades,
@@ -65,6 +66,7 @@ def test_case_file_holds_the_story_of_a_well_timed_wallet(spark, tmp_path):
         ("review", None, None): 1,
         ("timeline", 200, None): 2,
         ("linked_wallet", 400, "helper"): 1,
+        ("linked_wallet", 200, "third party"): 1,
         ("profit", 700, None): 2,
     }
     timeline = {(row["market_name"], row["category"], row["detail"]) for row in entries if row["section"] == "timeline"}

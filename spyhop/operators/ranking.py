@@ -15,6 +15,14 @@ Ordering = Sequence[Column | str]
 _PLACE_IN_PARTITION = (1 << 33) - 1
 
 
+def sorted_once(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """`orderBy` for few rows that are dear to compute.
+
+    A sort reads its input twice, first to choose its ranges. After a shuffle, the second read repeats no work.
+    """
+    return rows.repartition(F.xxhash64(*rows.columns)).orderBy(*order)
+
+
 def with_row_number(rows: DataFrame, order: Ordering, name: str) -> DataFrame:
     """Number all rows from 1 in `order`.
 

@@ -15,6 +15,7 @@ from spyhop.functions.money import TOTAL_TYPE, as_doubles, exact, exceeds_percen
 from spyhop.functions.trades import DATED, POSITION_KEY, PRICED, in_period, trade_value
 from spyhop.operators.joins import join_lookup
 from spyhop.operators.lineage import materialize
+from spyhop.operators.ranking import sorted_once
 from spyhop.operators.timelines import with_running
 from spyhop.plans.wallets import latest_profiles
 from spyhop.sources.tables import read_markets, read_trades
@@ -78,7 +79,8 @@ def report_whale_positions(
     """
     positions = sum_positions(in_period(trades, start, end))
     whales = pair_with_markets(positions, markets).where(exceeds_share(exact(min_share_percent)))
-    named = join_lookup(whales, latest_profiles(trades), "proxy_wallet").select(
+    profiles = latest_profiles(join_lookup(trades, whales.select("proxy_wallet"), "proxy_wallet", "semi"))
+    named = join_lookup(whales, profiles, "proxy_wallet").select(
         "proxy_wallet",
         "name",
         "pseudonym",
@@ -90,9 +92,8 @@ def report_whale_positions(
         "total_market_volume",
         market_share_percent(),
     )
-    return as_doubles(named, "user_position_volume", "total_market_volume").orderBy(
-        F.desc("position_market_share_percent"), F.desc("user_position_volume")
-    )
+    shown = as_doubles(named, "user_position_volume", "total_market_volume")
+    return sorted_once(shown, F.desc("position_market_share_percent"), F.desc("user_position_volume"))
 
 
 def whale_positions(

@@ -18,7 +18,7 @@ from spyhop.ingest.records import accepted_records, screen_feed
 from spyhop.operators.joins import join_lookup, rows_with_keys, rows_without_keys
 from spyhop.operators.lineage import materialize
 from spyhop.operators.percentiles import exact_percentiles
-from spyhop.operators.ranking import with_descending_rank
+from spyhop.operators.ranking import sorted_once, with_descending_rank
 from spyhop.operators.timelines import join_as_of
 from spyhop.operators.upsert import upsert
 from spyhop.sources.tables import read_events, read_markets, read_pages, read_trades
@@ -66,7 +66,7 @@ def report_whale_trades(
     named = whales.join(questions, F.expr("slug = market_slug")).select(
         "trade_time", "proxy_wallet", "side", "trade_value", "market_whale_threshold", "market_name", "market_slug"
     )
-    return as_doubles(named, "trade_value", "market_whale_threshold").orderBy(F.desc("trade_time"))
+    return sorted_once(as_doubles(named, "trade_value", "market_whale_threshold"), F.desc("trade_time"))
 
 
 def whale_trades(
@@ -138,12 +138,14 @@ def whale_flow_daily(spark: SparkSession, data_dir: str, *, quantile: float = WH
     return daily_whale_flows(read_trades(spark, data_dir), quantile)
 
 
-def whales_against_recent_days(trades: DataFrame, days: int = 7, quantile: float = WHALE_QUANTILE) -> DataFrame:
-    """Trades above the percentile of their slug's trades on the `days` UTC dates before their own."""
+def whales_against_recent_days(
+    trades: DataFrame, days: int = 7, quantile: float = WHALE_QUANTILE, carried: tuple[str, ...] = ()
+) -> DataFrame:
+    """Trades, with their `carried` columns, above their slug's percentile on the `days` UTC dates before their own."""
     if days < 1:
         raise ValueError(f"the history needs at least one day, not {days}")
     valued = trades.where(f"{PRICED} AND {DATED} AND slug IS NOT NULL").select(
-        *TRADE_KEY, "slug", trade_value().alias("trade_value"), utc_date("trade_time").alias("day")
+        *TRADE_KEY, *carried, "slug", trade_value().alias("trade_value"), utc_date("trade_time").alias("day")
     )
     histories = valued.selectExpr("slug", "trade_value", "day", f"explode(sequence(1, {days})) AS age").withColumn(
         "day", F.date_add("day", "age")
@@ -152,7 +154,7 @@ def whales_against_recent_days(trades: DataFrame, days: int = 7, quantile: float
     whales = (
         join_lookup(valued, thresholds, ["slug", "day"])
         .where("trade_value > trailing_threshold")
-        .selectExpr(*TRADE_KEY, "slug", "trade_value", "trailing_threshold", "value_count AS history_trades")
+        .selectExpr(*TRADE_KEY, "slug", "trade_value", "trailing_threshold", "value_count AS history_trades", *carried)
     )
     return as_doubles(whales, "trade_value", "trailing_threshold")
 

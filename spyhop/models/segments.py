@@ -1,5 +1,6 @@
 """Kinds of trader, found by k-means."""
 
+import logging
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -13,6 +14,8 @@ from spyhop.functions.trades import trade_value
 from spyhop.operators.lineage import materialize, measure
 from spyhop.sources.tables import read_trades
 
+logger = logging.getLogger(__name__)
+
 _TRAITS = {
     "activity": "log1p(trades)",
     "stake": "log1p(traded_value)",
@@ -22,7 +25,7 @@ _TRAITS = {
 
 # A single run can settle in a poor local optimum, so the best of several is kept.
 _SEEDS = (1, 2, 3)
-_MAX_ITERATIONS = 50
+_MAX_ITERATIONS = 300
 _CENTER_TOLERANCE = 0.01
 
 
@@ -51,7 +54,10 @@ def segment_wallets(trades: DataFrame, segments: int = 5) -> DataFrame:
     points = wallets.withColumn("features", array_to_vector(F.array(*standardized)))
     settings = {"k": segments, "maxIter": _MAX_ITERATIONS, "tol": _CENTER_TOLERANCE, "predictionCol": "segment"}
     models = run_together(trades.sparkSession, [partial(KMeans(seed=seed, **settings).fit, points) for seed in _SEEDS])
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= _MAX_ITERATIONS:
+        logger.warning("the segments were still moving after %d iterations", _MAX_ITERATIONS)
+    return best.transform(points).drop("features")
 
 
 def _moments(trait: Column) -> Column:

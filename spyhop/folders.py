@@ -34,9 +34,12 @@ class Folder:
     def make(self) -> None:
         self._files.mkdirs(self._path)
 
-    def mark(self, name: str) -> None:
-        """Create the empty file `name`. It must not exist yet."""
-        self._files.create(self._path.suffix(f"/{name}"), False).close()
+    def create_whole(self, name: str, content: bytes) -> None:
+        """Create the small file `name`, which must not exist yet, so that no reader finds it half written."""
+        draft, target = f"draft-{uuid.uuid4().hex}", self / name
+        self.write(draft, content)
+        if target.exists() or not self._files.rename((self / draft)._path, target._path):
+            raise FileExistsError(target.location)
 
     def write(self, name: str, content: bytes) -> None:
         """Create or replace the small file `name`."""

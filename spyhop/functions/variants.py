@@ -3,11 +3,17 @@
 Like `parsing`, these functions take and return SQL text.
 """
 
+import uuid
+
 _END_MARK = "end of document"
 
-# VARIANT rounds integers of more than 38 digits to doubles, and token ids have up to 78. In valid JSON,
-# a quote that stands between a word character and a colon can only be the end of a key.
-_LONG_INTEGER_MEMBER = r':(?=\s*+-?\d{39})(?<=\w"\s{0,16}:)\s*(-?[1-9]\d++)(?=\s*[,}])'
+# What VARIANT cannot hold exactly is carried as text behind this mark, which no sender can know.
+_RAW = f"raw-{uuid.uuid4().hex}:"
+
+# VARIANT turns a number with over 38 digits, or with an exponent, into a double. Token ids have up to 78 digits.
+_LONG_NUMBER = r"-?(?:[\d.]{39}|[\d.]{16,}+[eE]|[\d.]++[eE][+-]?\d{3})"
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?!\s*:)"
+_UP_TO_LONG_NUMBER = rf"""\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!{_LONG_NUMBER})[\d.eE+-]++)*+)({_JSON_NUMBER})"""
 
 # The VARIANT types of text and of integer literals. Integers turn decimal only beyond the range of a bigint.
 _TEXT_OR_INTEGER = r"^(STRING|BIGINT|DECIMAL\((19|[23]\d),0\))$"
@@ -31,9 +37,21 @@ def part_of(framed: str, sql_type: str, path: str = "") -> str:
     return f"IF({is_valid}, try_variant_get({framed}, '$[0]{path}', '{sql_type}'), NULL)"
 
 
-def quote_long_integers(text: str) -> str:
-    """JSON text in which object members too long for a decimal are quoted, so that they keep every digit."""
-    return f"""regexp_replace({text}, r'{_LONG_INTEGER_MEMBER}', ':"$1"')"""
+def protect_long_numbers(text: str) -> str:
+    """JSON text whose numbers VARIANT can hold with every digit. The readers below undo this."""
+    protected = f"""regexp_replace({text}, r'{_UP_TO_LONG_NUMBER}', '$1"{_RAW}$2"')"""
+    return rf"IF({text} RLIKE r'[\[:,]\s*+{_LONG_NUMBER}' OR {text} RLIKE r'^{_LONG_NUMBER}', {protected}, {text})"
+
+
+def unparsed(text: str) -> str:
+    """A stand-in for valid JSON text that Spark cannot parse. `json_text` gives the text back."""
+    return f"cast(concat('{_RAW}', {text}) AS variant)"
+
+
+def json_text(value: str) -> str:
+    """The value as JSON text, equal as JSON to what was sent."""
+    restored = f"""regexp_replace(to_json({value}), '"{_RAW}([^"]*+)"', '$1')"""
+    return f"""IF(startswith(to_json({value}), '"{_RAW}'), {spelling(value)}, {restored})"""
 
 
 def members(value: str, keys: list[str]) -> str:
@@ -44,24 +62,27 @@ def members(value: str, keys: list[str]) -> str:
 
 def spelling(value: str) -> str:
     """The content of JSON text, the JSON spelling of any other value, and null for JSON null."""
-    return f"cast({value} AS string)"
+    return f"replace(cast({value} AS string), '{_RAW}')"
 
 
 def text_or_digits(value: str) -> str:
     """JSON text as it is and an integer as its digits; null for any other value."""
-    return f"IF(schema_of_variant({value}) RLIKE r'{_TEXT_OR_INTEGER}', {spelling(value)}, NULL)"
+    text = f"cast({value} AS string)"
+    digits = rf"regexp_substr({text}, r'(?<=^{_RAW})-?\d++$')"
+    return f"IF(schema_of_variant({value}) RLIKE r'{_TEXT_OR_INTEGER}', IF({_is_raw(value)}, {digits}, {text}), NULL)"
 
 
 def json_unless_empty(value: str) -> str:
     """The value as JSON text, null if it carries nothing."""
     empty = ", ".join(f"'{text}'" for text in _EMPTY_VALUES)
-    return f"IF(to_json({value}) IN ({empty}), NULL, to_json({value}))"
+    return f"IF(to_json({value}) IN ({empty}), NULL, {json_text(value)})"
 
 
 def json_type(value: str) -> str:
     """One of `null`, `text`, `boolean`, `nested` and `number`."""
     names = "map('VOID', 'null', 'STRING', 'text', 'BOOLEAN', 'boolean', 'ARRAY', 'nested', 'OBJECT', 'nested')"
-    return f"coalesce(try_element_at({names}, substring_index(schema_of_variant({value}), '<', 1)), 'number')"
+    plain = f"coalesce(try_element_at({names}, substring_index(schema_of_variant({value}), '<', 1)), 'number')"
+    return f"IF({_is_raw(value)}, 'number', {plain})"
 
 
 def string_list(text: str) -> str:
@@ -69,3 +90,7 @@ def string_list(text: str) -> str:
     items = part_of(parse_framed(text), "array<variant>")
     only_strings = f"forall({items}, item -> schema_of_variant(item) = 'STRING')"
     return f"IF({only_strings}, cast({items} AS array<string>), array())"
+
+
+def _is_raw(value: str) -> str:
+    return f"startswith(cast({value} AS string), '{_RAW}')"

@@ -13,10 +13,11 @@ from spyhop.concurrency import run_together
 from spyhop.entities import TRADES
 from spyhop.folders import output_location
 from spyhop.operators.joins import rows_with_keys
-from spyhop.operators.lineage import materialize, write_and_read
+from spyhop.operators.lineage import materialize
 from spyhop.operators.upsert import arrival
 from spyhop.sources.csv_files import MARKET_FILES, TRADE_FILES, CsvLayout, read_csv, unpack_archive, write_csv
 from spyhop.sources.keyed_table import Layout
+from spyhop.sources.outputs import refresh_table
 from spyhop.sources.tables import EXPORT_SCHEMA, Store, read_entity, table_path
 
 _REJECT_KEY = ("exported_at", "export_id", "raw")
@@ -102,7 +103,7 @@ def _import(
     store = Store(spark, data_dir, output_dir)
     _quarantine(store, exported)
     intact = exported.where("reason IS NULL").select("export_id", *layout.entity.columns)
-    return write_and_read(intact, table_path(store.location, f"imported_{layout.entity.table}"))
+    return refresh_table(intact, store.location, f"imported_{layout.entity.table}")
 
 
 def _export(spark: SparkSession, data_dir: str, output_dir: str | None, layout: CsvLayout) -> DataFrame:

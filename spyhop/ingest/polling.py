@@ -2,28 +2,26 @@
 
 import logging
 from collections.abc import Mapping
-from itertools import count
 from time import sleep
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spyhop.defaults import PAGE_SIZE, POLL_SECONDS
-from spyhop.folders import Folder, output_location
+from spyhop.folders import Folder, output_location, scratch_scope
+from spyhop.functions import variants
 from spyhop.functions.trades import TRADE_KEY, TRADE_ORDER
 from spyhop.operators.joins import join_lookup
 from spyhop.operators.lineage import materialize
 from spyhop.operators.ranking import with_row_number
-from spyhop.sources.feed_services import REQUEST_KEY, FeedService, best_pages, http_service, recorded_service
-from spyhop.sources.pages import PAGE_COLUMNS, POLL_KEY, distinct_pages, with_record_count, with_records
-from spyhop.sources.tables import PAGE_SCHEMA, read_pages, read_trades, table_path
+from spyhop.sources.feed_services import REQUEST_KEY, FeedService, best_pages, http_service
+from spyhop.sources.outputs import refresh_table
+from spyhop.sources.pages import PAGE_COLUMNS, POLL_KEY, open_pages, parse_pages
+from spyhop.sources.tables import PAGE_SCHEMA, read_pages, read_trades
 
 logger = logging.getLogger(__name__)
 
-# A recording has no rate limit, so each wave asks for this many times more pages than the one before.
-_WAVE_GROWTH = 32
-_WIDEST_REPLAY_WAVE = _WAVE_GROWTH**4
-
 
 def paged_feed_scan(
     spark: SparkSession,
@@ -37,17 +35,16 @@ def paged_feed_scan(
 
     The records read are written to the table `feed_records` in `output_dir`.
     """
-    pages = read_pages(spark, data_dir, pages_dir)
-    answers = materialize(best_pages(with_record_count(pages)))
+    pages = open_pages(read_pages(spark, data_dir, pages_dir), stop_at_end=False)
+    answers = materialize(best_pages(pages))
     stops = materialize(find_stops(answers, _from_the_start(answers), page_size))
     read = join_lookup(answers, stops, POLL_KEY).where(
         f"record_count IS NOT NULL AND page_offset BETWEEN 0 AND stop_offset AND page_offset % {page_size} = 0"
     )
 
-    records = with_records(distinct_pages(pages).join(read, "page_id", "semi")).selectExpr(
-        *PAGE_COLUMNS, "posexplode(transform(records, record -> to_json(record))) AS (record_pos, record)"
-    )
-    records.write.parquet(table_path(output_location(spark, output_dir), "feed_records"))
+    records = pages.join(read, "page_id", "semi").selectExpr(*PAGE_COLUMNS, "posexplode(records) AS (record_pos, record)")
+    records = records.withColumn("record", F.expr(variants.json_text("record")))
+    refresh_table(records, output_location(spark, output_dir), "feed_records")
 
     totals = read.groupBy(*POLL_KEY).agg(F.count("*").alias("pages_read"), F.sum("record_count").alias("records"))
     return stops.join(totals, list(POLL_KEY), "left").selectExpr(
@@ -84,7 +81,7 @@ def live_feed_poll(
     spark: SparkSession,
     data_dir: str,
     *,
-    urls: Mapping[str, str] | None = None,
+    urls: Mapping[str, str],
     pages_dir: str | None = None,
     pause_seconds: float = POLL_SECONDS,
     attempts: int = 3,
@@ -92,63 +89,46 @@ def live_feed_poll(
     """Fetch the feeds page by page into `pages_dir`, resuming after the pages already there, and list them.
 
     `urls` holds a URL template per feed (see `http_service`). Each run finishes a feed's interrupted poll, or
-    else makes one new pass over it. Without `urls`, the polls recorded in `data_dir` are replayed at full speed.
+    else makes one new pass over it.
     """
+    service = http_service(urls)
     landing = Folder(spark, output_location(spark, pages_dir))
     landing.make()
 
     def landed_pages() -> DataFrame:
-        return with_record_count(spark.read.schema(PAGE_SCHEMA).parquet(landing.location))
+        return parse_pages(spark.read.schema(PAGE_SCHEMA).parquet(landing.location), keep_records=False)
 
-    answers = materialize(best_pages(landed_pages()))
-    stops = find_stops(answers, _from_the_start(answers))
+    answers = best_pages(landed_pages())
+    stops = find_stops(answers, _from_the_start(answers)).where(F.col("entity").isin(*urls))
     resumed = stops.where("NOT complete").selectExpr(*POLL_KEY, "stop_offset AS page_offset")
-    if urls:
-        starts = resumed.where(F.col("entity").isin(*urls)).union(_next_polls(stops, list(urls)))
-        poll_feeds(http_service(urls), starts, landing.location, pause_seconds, attempts)
-    else:
-        recording = read_pages(spark, data_dir)
-        starts = resumed.union(_from_the_start(recording).join(stops, list(POLL_KEY), "anti"))
-        poll_feeds(recorded_service(recording), starts, landing.location, widest_wave=_WIDEST_REPLAY_WAVE)
+    poll_feeds(service, resumed.union(_next_polls(stops, list(urls))), landing.location, pause_seconds, attempts)
     return landed_pages().selectExpr(*PAGE_COLUMNS, "record_count", "record_count IS NULL AS failed").distinct()
 
 
-def poll_feeds(
-    service: FeedService,
-    starts: DataFrame,
-    landing_dir: str,
-    pause_seconds: float = 0,
-    attempts: int = 1,
-    widest_wave: int = 1,
-) -> None:
-    """Advance all polls in `starts` together, wave by wave, appending their pages to `landing_dir`.
+def poll_feeds(service: FeedService, starts: DataFrame, landing_dir: str, pause_seconds: float, attempts: int) -> None:
+    """Advance the oldest poll of each feed in `starts` page by page, appending the pages to `landing_dir`.
 
-    A wave asks each unfinished poll for its next pages, at most `widest_wave` of them. Failed pages are landed
-    too, and a poll is left interrupted after failing `attempts` times in a row at the same offset.
+    The service's rate limit allows one request per feed at a time, so only those few are kept track of here.
+    Failed pages are landed too, and a poll is left interrupted after failing `attempts` times in a row.
     """
-    polls = materialize(starts.withColumn("failures", F.lit(0)))
-    width = min(_WAVE_GROWTH, widest_wave)
-    for wave in count():
-        if polls.isEmpty():
-            return
-        if wave:
+    spark = starts.sparkSession
+    oldest = starts.groupBy("entity").agg(F.min(F.struct("poll_id", "page_offset")).alias("start"))
+    polls = {row.entity: row.asDict() for row in oldest.selectExpr("entity", "start.*", "0 AS failures").collect()}
+    while polls:
+        logger.info("fetching %s", list(polls.values()))
+        with scratch_scope():
+            # Written at once, so that no later step fetches a page again and sees different content.
+            fetched = materialize(service(spark.createDataFrame(pa.Table.from_pylist(list(polls.values())))))
+            fetched.write.mode("append").parquet(landing_dir)
+            answers = parse_pages(fetched, keep_records=False).select("entity", "record_count").collect()
+        for feed, records in answers:
+            poll = polls.pop(feed)
+            if records is None and poll["failures"] + 1 < attempts:
+                polls[feed] = poll | {"failures": poll["failures"] + 1}
+            elif records is not None and records >= PAGE_SIZE:
+                polls[feed] = poll | {"failures": 0, "page_offset": poll["page_offset"] + PAGE_SIZE}
+        if polls:
             sleep(pause_seconds)
-        logger.info("fetching wave %d, with %d request(s) per poll", wave, width)
-        span = width * PAGE_SIZE
-        offsets = f"explode(sequence(page_offset, page_offset + {span - PAGE_SIZE}, {PAGE_SIZE})) AS page_offset"
-        # Written at once, so that no later step fetches a page again and sees different content.
-        fetched = materialize(with_record_count(service(polls.selectExpr(*POLL_KEY, offsets))))
-        stops = find_stops(fetched.select(*REQUEST_KEY, "record_count"), polls)
-        reached = join_lookup(fetched, stops, POLL_KEY).where("page_offset <= stop_offset")
-        reached.select(*PAGE_COLUMNS, "body").write.mode("append").parquet(landing_dir)
-
-        failures = f"CASE stop_offset - page_offset WHEN 0 THEN failures + 1 WHEN {span} THEN 0 ELSE 1 END"
-        polls = materialize(
-            polls.join(stops.where("NOT complete"), list(POLL_KEY))
-            .selectExpr(*POLL_KEY, "stop_offset AS page_offset", f"{failures} AS failures")
-            .where(F.col("failures") < attempts)
-        )
-        width = min(width * _WAVE_GROWTH, widest_wave)
 
 
 def _from_the_start(pages: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def check_records(opened_pages: DataFrame, entities: Sequence[Entity]) -> DataFr
     records = opened_pages.selectExpr(
         *PAGE_COLUMNS,
         "status",
-        "IF(status = 'failed', body, NULL) AS failed_body",
+        "failed_body",
         "posexplode_outer(IF(status = 'read', records, NULL)) AS (record_pos, record)",
     )
     routed = records.selectExpr(
@@ -71,7 +71,7 @@ def check_records(opened_pages: DataFrame, entities: Sequence[Entity]) -> DataFr
         "reason",
         f"{per_entity(lambda entity: f'{entity.feed}.{entity.id_column}')} AS record_id",
         f"IF(reason IS NULL, NULL, {per_entity(_context)}) AS context",
-        "IF(reason IS NULL, NULL, coalesce(failed_body, to_json(record))) AS payload",
+        f"IF(reason IS NULL, NULL, coalesce(failed_body, {variants.json_text('record')})) AS payload",
     )
 
 
@@ -132,7 +132,7 @@ def _convert(sent: str, field: Field) -> str:
         return variants.json_unless_empty(sent)
     value = parse_as(variants.spelling(sent), field.sql_type)
     if field.kind == EPOCH:
-        fits = f"schema_of_variant({sent}) != 'STRING' AND {value} BETWEEN {_FIRST_SECOND} AND {_LAST_SECOND}"
+        fits = f"{variants.json_type(sent)} = 'number' AND {value} BETWEEN {_FIRST_SECOND} AND {_LAST_SECOND}"
         return f"IF({fits}, {value}, NULL)"
     return value
 
@@ -161,8 +161,9 @@ def _is_malformed(entity: Entity, field: Field) -> str:
 
 def _reason(entity: Entity) -> str:
     malformed = [_is_malformed(entity, field) for field in entity.fields if field.feed_key and field.kind != JSON]
+    is_unparsed_object = f"startswith({variants.json_text('record')}, '{{')"
     return f"""
-        CASE WHEN {_sent(entity)} IS NULL THEN 'not_object'
+        CASE WHEN {_sent(entity)} IS NULL THEN IF({is_unparsed_object}, 'malformed_value', 'not_object')
              WHEN {" OR ".join(malformed)} THEN 'malformed_value'
              WHEN {" OR ".join(f"{entity.feed}.{key} IS NULL" for key in entity.keys)} THEN 'null_key' END
     """

@@ -12,7 +12,7 @@ from spyhop.ingest.records import accepted_records, page_tallies, pages_of, reje
 from spyhop.operators.joins import join_lookup, rows_with_keys, rows_without_keys
 from spyhop.operators.lineage import materialize
 from spyhop.operators.timelines import with_running
-from spyhop.sources.pages import PAGE_COLUMNS, distinct_pages, open_pages, with_records
+from spyhop.sources.pages import PAGE_COLUMNS, open_pages
 from spyhop.sources.tables import Store, read_entity, read_pages, read_trades
 
 _JSON_TYPES = ("null", "text", "number", "boolean", "nested")
@@ -23,7 +23,7 @@ def unwrap_pages(spark: SparkSession, data_dir: str, *, pages_dir: str | None =
     return (
         open_pages(read_pages(spark, data_dir, pages_dir))
         .selectExpr(*PAGE_COLUMNS, "posexplode(IF(status = 'read', records, NULL)) AS (record_pos, record)")
-        .withColumn("record", F.to_json("record"))
+        .withColumn("record", F.expr(variants.json_text("record")))
     )
 
 
@@ -135,9 +135,8 @@ def classify_conflicts(spark: SparkSession, data_dir: str, *, pages_dir: str | N
 
 def feed_schema_drift(spark: SparkSession, data_dir: str, *, pages_dir: str | None = None) -> DataFrame:
     """Show which keys each feed really sends, with which JSON types, and whether a load reads them."""
-    pages = distinct_pages(pages_of(read_pages(spark, data_dir, pages_dir), *ENTITIES))
     values = (
-        with_records(pages, keep_long_integers=False)
+        open_pages(pages_of(read_pages(spark, data_dir, pages_dir), *ENTITIES), stop_at_end=False)
         .selectExpr("entity", "fetched_at", "explode_outer(records) AS record")
         .selectExpr("entity", "fetched_at", "try_cast(record AS map<string, variant>) AS members")
         .selectExpr("*", "members IS NOT NULL AS is_object")

@@ -25,7 +25,8 @@ from spyhop.plans.connections import latest_verdicts
 from spyhop.plans.prices import last_prices
 from spyhop.plans.surveillance import SHARP_RISE, with_later_price
 from spyhop.plans.whale_trades import flag_whales, whale_thresholds
-from spyhop.sources.tables import read_reviews, read_trades, table_path
+from spyhop.sources.outputs import current_output, refresh_output, refresh_table
+from spyhop.sources.tables import read_reviews, read_trades
 
 logger = logging.getLogger(__name__)
 
@@ -108,7 +109,7 @@ def held_out_quality(scored: DataFrame) -> DataFrame:
     """One row: the number of test wallets and insiders, and the area under their ROC curve if there are both kinds."""
     tested = scored.where("split = 'test'").withColumn("target", F.col("label").cast("double"))
     wallets, insiders = tested.agg(F.count("*"), F.count_if("label")).first()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="target")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="target", numBins=0)
     area = evaluator.evaluate(tested) if 0 < insiders < wallets else None
     logger.info("area under the ROC curve on %d test wallets: %s", wallets, area)
     return scored.sparkSession.range(1).select(
@@ -132,12 +133,12 @@ def insider_classifier(
     scored = with_scores(wallets, model)
 
     location = output_location(spark, output_dir)
-    save_model = partial(model.save, f"{location}/insider_model")
-    quality_table = table_path(location, "insider_model_quality")
-    run_together(spark, [save_model, lambda: held_out_quality(scored).write.parquet(quality_table)])
+    save_model = partial(refresh_output, spark, location, "insider_model", model.save)
+    run_together(spark, [save_model, lambda: refresh_table(held_out_quality(scored), location, "insider_model_quality")])
     return scored
 
 
 def score_wallets(spark: SparkSession, data_dir: str, *, model_dir: str) -> DataFrame:
-    """Score every wallet, new ones included, with a model that `insider_classifier` saved."""
-    return with_scores(wallet_features(read_trades(spark, data_dir)), LogisticRegressionModel.load(str(model_dir)))
+    """Score every wallet, new ones included, with the model that `insider_classifier` last saved in `model_dir`."""
+    saved = current_output(spark, model_dir, "insider_model") or str(model_dir)
+    return with_scores(wallet_features(read_trades(spark, data_dir)), LogisticRegressionModel.load(saved))

@@ -81,6 +81,25 @@ def upsert(stored: DataFrame, records: DataFrame, entity: Entity, run_time: date
     return untouched.unionByName(as_settled(merged).select(*stored.columns))
 
 
+def effects_of(stored: DataFrame, records: DataFrame, entity: Entity, run_time: datetime | None = None) -> DataFrame:
+    """The keys whose row `upsert` would add (`is_new`) or alter. Only keys and overwritten columns are read."""
+    overwritten = [*entity.mutable, *([entity.touched] if entity.touched else [])]
+    changes = as_changes(records, run_time)
+    if entity.touched:
+        changes = changes.withColumn(entity.touched, F.col("loaded_at"))
+    columns = [*entity.keys, F.struct(*overwritten).alias("terms"), "last_arrival"]
+    _, affected = _split_by_changes(stored, records, entity.keys)
+    return (
+        as_settled(affected)
+        .select(*columns)
+        .unionByName(changes.select(*columns))
+        .groupBy(*entity.keys)
+        .agg(F.expr("max(terms) FILTER (WHERE last_arrival IS NULL) AS old"), F.expr("max_by(terms, last_arrival) AS new"))
+        .where("new IS NOT NULL AND NOT old <=> new")
+        .select(*entity.keys, F.col("old").isNull().alias("is_new"))
+    )
+
+
 def _split_by_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The stored rows that certainly have no change, and the others.
 

@@ -10,12 +10,13 @@ from spyhop.folders import output_location
 from spyhop.functions.money import total
 from spyhop.functions.trades import PRICED, TRADE_KEY, last_trade, trade_value
 from spyhop.operators.joins import join_lookup
-from spyhop.operators.lineage import write_and_read
 from spyhop.operators.ranking import with_group_row_number, with_row_number
-from spyhop.sources.tables import read_events, read_markets, read_trades, table_path
+from spyhop.sources.outputs import refresh_table
+from spyhop.sources.tables import read_events, read_markets, read_trades
 
 UNKNOWN = "unknown"
 EXCLUDED_CATEGORIES = ("crypto", "sports")
+KEPT_TRADE_COLUMNS = (*TRADE_KEY, "slug", "event_slug", "category")
 
 
 def with_category(rows: DataFrame, events: DataFrame) -> DataFrame:
@@ -44,8 +45,7 @@ def exclude_crypto_sports(
     """Write a `trades` table without the excluded categories, and list the trades that it keeps."""
     trades = read_trades(spark, data_dir).select(*TRADES.columns)
     kept = drop_categories(trades, read_events(spark, data_dir), excluded)
-    location = table_path(output_location(spark, output_dir), TRADES.table)
-    return write_and_read(kept, location).select(*TRADE_KEY, "slug", "event_slug", "category")
+    return refresh_table(kept, output_location(spark, output_dir), TRADES.table).select(*KEPT_TRADE_COLUMNS)
 
 
 def rank_markets(markets: DataFrame, trades: DataFrame, events: DataFrame) -> DataFrame:

@@ -11,13 +11,30 @@ from spyhop.functions.trades import PRICED, trade_value
 from spyhop.ingest.records import check_records, pages_of
 from spyhop.operators.graphs.forests import resolve_forest
 from spyhop.operators.joins import join_lookup
-from spyhop.operators.lineage import materialize, write_and_read
+from spyhop.operators.lineage import materialize
 from spyhop.operators.timelines import unchanged_periods, with_previous, with_running
 from spyhop.operators.upsert import arrival
+from spyhop.sources.outputs import refresh_table
 from spyhop.sources.pages import open_pages
-from spyhop.sources.tables import read_events, read_pages, read_tags, read_trades, table_path
+from spyhop.sources.tables import read_events, read_pages, read_tags, read_trades
 
 STATUS_FLAGS = ("active", "closed", "archived", "featured")
+MAIN_EVENT_COLUMNS = (
+    "id",
+    "slug",
+    "title",
+    "category",
+    "active",
+    "closed",
+    "archived",
+    "end_date",
+    "liquidity",
+    "volume",
+    "open_interest",
+    "first_seen",
+    "last_seen",
+    "snapshots",
+)
 
 
 def current_snapshots(events: DataFrame) -> DataFrame:
@@ -37,23 +54,8 @@ def current_snapshots(events: DataFrame) -> DataFrame:
 
 def latest_event_snapshots(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Reduce the snapshots to the table `current_events`, one row per event, and return its main columns."""
-    location = table_path(output_location(spark, output_dir), "current_events")
-    return write_and_read(current_snapshots(read_events(spark, data_dir)), location).select(
-        "id",
-        "slug",
-        "title",
-        "category",
-        "active",
-        "closed",
-        "archived",
-        "end_date",
-        "liquidity",
-        "volume",
-        "open_interest",
-        "first_seen",
-        "last_seen",
-        "snapshots",
-    )
+    current = current_snapshots(read_events(spark, data_dir))
+    return refresh_table(current, output_location(spark, output_dir), "current_events").select(*MAIN_EVENT_COLUMNS)
 
 
 def status_periods(events: DataFrame) -> DataFrame:

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from spyhop.defaults import PAGE_SIZE
 from spyhop.entities import FEEDS, entities_of
-from spyhop.operators.lineage import materialize
-from spyhop.sources.pages import POLL_KEY, distinct_pages, with_record_count
+from spyhop.sources.pages import POLL_KEY
 from spyhop.sources.tables import PAGE_SCHEMA
 
 REQUEST_KEY = (*POLL_KEY, "page_offset")
@@ -59,17 +58,6 @@ def http_service(urls: Mapping[str, str], timeout_seconds: float = 30) -> FeedSe
     return answer
 
 
-def recorded_service(pages: DataFrame) -> FeedService:
-    """Answers from pages fetched earlier, for replaying another collector's landing folder."""
-    index = materialize(best_pages(with_record_count(pages)))
-
-    def answer(requests: DataFrame) -> DataFrame:
-        chosen = index.join(requests, list(REQUEST_KEY), "semi")
-        return distinct_pages(pages.join(chosen, "page_id", "semi"))
-
-    return answer
-
-
 def best_pages(counted_pages: DataFrame) -> DataFrame:
     """Per request, `page_id` and `record_count` of its newest unfailed page, or else of its newest failed one."""
     preference = F.struct(F.col("record_count").isNotNull(), "fetched_at", "page_id", "record_count")

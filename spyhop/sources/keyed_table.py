@@ -1,10 +1,11 @@
 """An updatable table on plain Parquet, following the append, reconcile and compact pattern.
 
-A batch job rewrites the partitions that it touches. A stream appends its changes, which are folded in when the
-table is read, until a compaction settles them. A table has one writer at a time.
+A batch job adds new rows as new files and rewrites the partitions in which it changes one.
+A stream appends its changes, which are folded in when the table is read, until a compaction settles them.
+A table has one writer at a time.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,15 @@ from pyspark.sql import functions as F
 from spyhop.folders import Folder
 from spyhop.functions.times import is_on_dates, utc_date
 from spyhop.operators.upsert import Fold, merge_changes
-from spyhop.sources.versions import Versions, partition_value
+from spyhop.sources.versions import Versions, version_number
 
 # How many appends trigger a compaction. More of them make writing cheaper and reading dearer.
 COMPACTION_SETTING = "spark.spyhop.compactAfter"
 _DEFAULT_COMPACT_AFTER = 100
 
+# How far each source of changes has come, such as a stream's checkpoint with the number of its batch.
+Progress = Mapping[str, int]
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -44,30 +48,54 @@ class KeyedTable:
         self.layout = layout
         self._spark = spark
         self._folder = Folder(spark, f"{store_dir}/{layout.name}")
+        self._held: Versions | None = None
         self._compact_after = int(spark.conf.get(COMPACTION_SETTING, str(_DEFAULT_COMPACT_AFTER)))
 
     def exists(self) -> bool:
-        return bool(Versions(self._folder).committed)
+        return self.version() > 0
+
+    def version(self) -> int:
+        """The number of writes so far."""
+        return self._versions().number
+
+    def progress(self) -> Progress:
+        """How far the sources of the appended changes have come."""
+        return self._versions().progress
+
+    def hold(self) -> int:
+        """From now on read the table as it stands now, whatever others write, and return that version."""
+        self._held = Versions(self._folder)
+        return self._held.number
 
     def scan(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows with their partition column, from all partitions or only the given ones."""
-        versions = Versions(self._folder)
-        settled = versions.partitions()
-        if partitions is not None:
-            settled = {name: folder for name, folder in settled.items() if name in partitions}
-        if not versions.pending_changes():
-            return self._read_folders(settled.values())
+        versions = self._versions()
+        settled = {name for name in versions.partitions if partitions is None or name in partitions}
 
-        changes = self._read_folders(versions.pending_changes())
+        def read_settled(names: set[str]) -> DataFrame:
+            return self._read_folders([folder for name in sorted(names) for folder in versions.partitions[name]])
+
+        if not versions.changes:
+            return read_settled(settled)
+        changes = self._read_folders(versions.changes)
         if partitions is not None:
             changes = changes.where(is_on_dates(F.col(self.layout.partition_name), partitions))
         if not settled:
             return self._fold(changes)
 
         changed = self.partitions_of(changes)
-        stale = self._read_folders([folder for name, folder in settled.items() if name in changed])
-        current = self._read_folders([folder for name, folder in settled.items() if name not in changed])
-        return current.unionByName(merge_changes(stale, changes, self.layout.keys, self._fold))
+        merged = merge_changes(read_settled(settled & changed), changes, self.layout.keys, self._fold)
+        return read_settled(settled - changed).unionByName(merged)
+
+    def written_since(self, version: int) -> DataFrame:
+        """Rows that hold the key of everything added or changed after `version`, and perhaps other keys too."""
+        versions = self._versions()
+        settled = [folder for folders in versions.partitions.values() for folder in folders]
+        rows, changes = (
+            self._read_folders([folder for folder in folders if version_number(folder) > version])
+            for folders in (settled, versions.changes)
+        )
+        return rows.unionByName(changes)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """`scan` without the partition column."""
@@ -82,41 +110,51 @@ class KeyedTable:
         """Write the table's first rows, whose keys must be distinct."""
         if self.exists():
             raise FileExistsError(f"{self._folder.location} already holds a table")
-        self._write_partitions(rows, set())
+        self.replace(rows)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows`, whose keys must be distinct, the whole table."""
+        self._write_partitions(rows, self._versions().partitions)
 
     def rewrite(self, partitions: Collection[str], update: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace some partitions with `update` of their rows, which must stay within them.
+        """Replace some partitions with `update` of their rows. Rows that fall into others are added there.
 
-        Partitions with pending changes are rewritten along with them, which settles those changes.
+        Partitions with pending changes or with many additions are rewritten along with them, which settles those.
         """
-        partitions = set(partitions)
-        if pending := Versions(self._folder).pending_changes():
-            partitions |= self.partitions_of(self._read_folders(pending))
-        if partitions or pending:
-            self._write_partitions(update(self.read(partitions)), partitions)
+        versions = self._versions()
+        partitions = {*partitions, *self._unsettled(versions, self._compact_after)}
+        self._write_partitions(update(self.read(partitions)), partitions)
 
     def merge(self, changes: DataFrame) -> None:
         """Fold `changes` in at once, by rewriting the partitions that they touch."""
         keys, fold = self.layout.keys, self.layout.fold
-        if self.exists():
-            self.rewrite(self.partitions_of(changes), lambda rows: merge_changes(rows, changes, keys, fold))
-        else:
+        if not self.exists():
             self.create(fold(changes))
+        elif touched := self.partitions_of(changes):
+            self.rewrite(touched, lambda rows: merge_changes(rows, changes, keys, fold))
 
-    def append(self, changes: DataFrame, label: str) -> None:
-        """Add `changes` without reading the table, unless a write with this `label` already succeeded."""
-        versions = Versions(self._folder)
-        if versions.has_changes(label):
+    def append(self, changes: DataFrame, progress: Progress) -> None:
+        """Add `changes` without reading the table, unless it already holds those up to this `progress`."""
+        versions = self._versions()
+        if all(versions.progress.get(source, -1) >= number for source, number in progress.items()):
             return
-        target = versions.begin(label)
-        self._with_partition(changes).write.parquet(target.location)
-        versions.commit(target)
-        if len(versions.pending_changes()) + 1 >= self._compact_after:
-            self.compact()
+        target = versions.begin("changes")
+        self._with_partition(changes).write.parquet((self._folder / target).location)
+        versions.commit(versions.partitions, [*versions.changes, target], {**versions.progress, **progress})
+        if len(versions.changes) + 1 >= self._compact_after:
+            self.rewrite((), lambda rows: rows)
 
     def compact(self) -> None:
-        """Settle all appended changes, so that reading is a plain scan again."""
-        self.rewrite((), lambda rows: rows)
+        """Settle all appended changes and added files, so that reading is a plain scan of one folder per partition."""
+        if unsettled := self._unsettled(self._versions(), 2):
+            self._write_partitions(self.read(unsettled), unsettled)
+
+    def _versions(self) -> Versions:
+        return self._held or Versions(self._folder)
+
+    def _unsettled(self, versions: Versions, many_folders: int) -> set[str]:
+        scattered = {name for name, folders in versions.partitions.items() if len(folders) >= max(many_folders, 2)}
+        return scattered | (self.partitions_of(self._read_folders(versions.changes)) if versions.changes else set())
 
     def _fold(self, rows: DataFrame) -> DataFrame:
         return self._with_partition(self.layout.fold(rows.drop(self.layout.partition_name)))
@@ -132,15 +170,17 @@ class KeyedTable:
         paths = [f"{self._folder.location}/{folder}" for folder in folders]
         return self._spark.read.schema(schema).option("basePath", self._folder.location).parquet(*paths).drop("version")
 
-    def _write_partitions(self, rows: DataFrame, replaced: set[str]) -> None:
-        name, target = self.layout.partition_name, Versions(self._folder).begin()
+    def _write_partitions(self, rows: DataFrame, replaced: Collection[str]) -> None:
+        versions, name = self._versions(), self.layout.partition_name
+        version = versions.begin("rows")
+        target = self._folder / version
         # Rebalancing gives a quiet day one file and spreads a busy day over as many tasks as it needs.
         self._with_partition(rows).hint("rebalance", name).write.partitionBy(name).parquet(target.location)
-        if replaced:
-            # A partition that lost all its rows needs an empty folder, or its previous version would show again.
-            for emptied in replaced - {partition_value(folder) for (folder,) in target.find(f"{name}=*")}:
-                (target / f"{name}={emptied}").make()
-        Versions.commit(target)
+        partitions = {day: folders for day, folders in versions.partitions.items() if day not in replaced}
+        for (folder,) in target.find(f"{name}=*"):
+            day = folder.partition("=")[2]
+            partitions[day] = [*partitions.get(day, []), f"{version}/{folder}"]
+        versions.commit(partitions, [], versions.progress)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

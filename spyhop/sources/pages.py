@@ -4,72 +4,110 @@ A body is a JSON array of records, or an object with that array under `data`. An
 page of no records. Anything else is a failed page, which has no records and never ends a poll.
 """
 
+import json
+import re
 from functools import partial
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spyhop.defaults import PAGE_SIZE
 from spyhop.functions import variants
 from spyhop.operators.joins import join_lookup
+from spyhop.operators.lineage import materialize
+from spyhop.session import temporary_settings
 
 POLL_KEY = ("entity", "poll_id")
 PAGE_COLUMNS = ("page_id", *POLL_KEY, "page_offset", "fetched_at")
 
+# The last of a repeated key counts. Spark has no option for that on the function, only on the session.
+_REPEATED_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
-def distinct_pages(pages: DataFrame) -> DataFrame:
-    """Each page once, however often it landed."""
-    return pages.dropDuplicates(["page_id"])
+# Spark refuses even valid JSON that has a key of over 50,000 characters, a far longer text, or over 1,000 levels.
+_MAY_EXCEED_PARSER = r"octet_length(failed_body) > 50000 OR regexp_count(failed_body, r'[\[{]') > 990"
 
 
-def with_records(pages: DataFrame, *, keep_long_integers: bool = True) -> DataFrame:
-    """Add `records`, the page's JSON values as an array of VARIANT, null for a failed page.
+def parse_pages(pages: DataFrame, *, keep_records: bool = True) -> DataFrame:
+    """Parse every body once, and keep the outcome on shared storage.
 
-    Integers too long for VARIANT become text, unless `keep_long_integers` is off because only types matter.
+    Besides the page's columns, a row has a number of its own (`landing`), the `records` as an array of VARIANT
+    and their `record_count`, which are null for a failed page, and that page's `failed_body`. A record that is
+    beyond the limits of Spark's parser is kept as raw text (see `variants.unparsed`) and affects no other.
     """
-    return _with_elements(pages, variants.quote_long_integers("body") if keep_long_integers else "body", "variant")
-
-
-def with_record_count(pages: DataFrame) -> DataFrame:
-    """Add `record_count`, null for a failed page."""
-    # Read as booleans, the records all come out null, which counts them without copying them.
-    return _with_elements(pages, "body", "boolean").withColumn("record_count", F.array_size("records")).drop("records")
-
-
-def _with_elements(pages: DataFrame, body: str, element_type: str) -> DataFrame:
-    # The last of a repeated key counts. Spark has no option for that on the function, only on the session.
-    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    part = partial(variants.part_of, "_document")
-    array_type = f"array<{element_type}>"
-    lacks_data = f"{part('struct<any: boolean>')} IS NOT NULL AND {part('variant', '.data')} IS NULL"
-    records = f"coalesce({part(array_type)}, {part(array_type, '.data')}, IF({lacks_data}, array(), NULL))"
-    parsed = pages.withColumn("_document", F.expr(variants.parse_framed(body)))
-    return parsed.withColumn("records", F.expr(records)).drop("_document")
-
-
-def poll_ends(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Per poll, `end_offset`: the smallest offset of an unfailed page that is not full, null without one."""
-    short_offset = F.when(F.col("record_count") < page_size, F.col("page_offset"))
-    return with_record_count(pages).groupBy(*POLL_KEY).agg(F.min(short_offset).alias("end_offset"))
+    columns = [*PAGE_COLUMNS, "landing", "array_size(records) AS record_count"]
+    columns += ["IF(records IS NULL, body, NULL) AS failed_body", *(["records"] if keep_records else [])]
+    with temporary_settings(pages.sparkSession, _REPEATED_KEYS):
+        numbered = pages.withColumn("landing", F.monotonically_increasing_id())
+        parsed = materialize(_parse_whole(numbered).selectExpr(*columns))
+        refused = parsed.where(_MAY_EXCEED_PARSER).withColumnRenamed("failed_body", "body")
+        if refused.isEmpty():
+            return parsed
+        rescued = materialize(_parse_by_record(refused).selectExpr(*columns))
+    return parsed.where(f"({_MAY_EXCEED_PARSER}) IS NOT TRUE").unionByName(rescued)
 
 
 def open_pages(pages: DataFrame, *, stop_at_end: bool = True, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Each page once, with its `records` and a `status` of `failed`, `past_end` or `read`.
+    """Each page once, parsed, with a `status` of `failed`, `past_end` or `read`.
 
-    A stream has no end, so it passes `stop_at_end=False` and no page is `past_end`.
+    A poll ends at the smallest offset of an unfailed page that is not full. A stream has no end, so it passes
+    `stop_at_end=False`. Copies and ends are found on the narrow columns, and only the exceptions are joined back.
     """
-    unique = distinct_pages(pages)
+    parsed = parse_pages(pages)
+    heads = parsed.select("landing", "page_id", *POLL_KEY, "page_offset", "record_count")
+    repeated = heads.groupBy("page_id").agg(F.min("landing").alias("first"), F.count("*").alias("n")).where("n > 1")
+    exceptions = join_lookup(heads, repeated, "page_id").where("landing > first").selectExpr("landing", "'copy' AS fate")
     if stop_at_end:
-        # Ends are matched to page ids first, so that the bodies are shuffled once and never by poll.
-        beyond = (
-            join_lookup(pages.drop("body"), poll_ends(pages, page_size), POLL_KEY)
-            .where("page_offset > end_offset")
-            .select("page_id", F.lit("past_end").alias("status"))
-            .distinct()
-        )
-        unique = unique.join(beyond, "page_id", "left")
-    else:
-        unique = unique.withColumn("status", F.lit("read"))
-    return with_records(unique).withColumn(
-        "status", F.expr("IF(records IS NULL, 'failed', coalesce(status, 'read'))")
+        ends = heads.where(F.col("record_count") < page_size).groupBy(*POLL_KEY).agg(F.min("page_offset").alias("last"))
+        beyond = join_lookup(heads, ends, POLL_KEY).where("page_offset > last").selectExpr("landing", "'past_end'")
+        exceptions = exceptions.union(beyond).groupBy("landing").agg(F.min("fate").alias("fate"))
+    return (
+        parsed.join(materialize(exceptions), "landing", "left")
+        .where("fate IS DISTINCT FROM 'copy'")
+        .withColumn("status", F.expr("IF(record_count IS NULL, 'failed', coalesce(fate, 'read'))"))
+        .drop("landing", "fate")
     )
+
+
+def _parse_whole(pages: DataFrame) -> DataFrame:
+    part = partial(variants.part_of, "document")
+    lacks_data = f"{part('struct<any: boolean>')} IS NOT NULL AND {part('variant', '.data')} IS NULL"
+    records = f"coalesce({part('array<variant>')}, {part('array<variant>', '.data')}, IF({lacks_data}, array(), NULL))"
+    document = variants.parse_framed(variants.protect_long_numbers("body"))
+    return pages.withColumn("document", F.expr(document)).withColumn("records", F.expr(records))
+
+
+def _parse_by_record(pages: DataFrame) -> DataFrame:
+    record = f"coalesce(try_parse_json({variants.protect_long_numbers('text')}), {variants.unparsed('text')})"
+    return pages.withColumn("texts", _record_texts("body")).withColumn("records", F.expr(f"transform(texts, text -> {record})"))
+
+
+def _record_texts(body: str) -> Column:
+    """The text of each record of a page, or null for a failed page, by a parser that has no limits on size."""
+
+    def parts(text: str) -> list[str]:
+        """The items of a valid array, or in turns the keys and values of a valid object."""
+        found, depth, start = [], 0, 0
+        for token in re.finditer(r'"(?:[^"\\]++|\\.)*+"|([\[{])|([\]}])|([,:])', text):
+            if depth == 1 and token.lastindex in (2, 3):
+                found.append(text[start : token.start()].strip())
+            depth += (token.lastindex == 1) - (token.lastindex == 2)
+            if depth == 1 and token.lastindex in (1, 3):
+                start = token.end()
+        return list(filter(None, found))
+
+    def split(text: str) -> list[str] | None:
+        try:
+            # Numbers stay text, and int() refuses NaN and Infinity, which are not JSON.
+            document = json.loads(text, parse_int=str, parse_float=str, parse_constant=int)
+        except (ValueError, RecursionError):
+            return None
+        if isinstance(document, dict):
+            members = parts(text)
+            text = dict(zip(map(json.loads, members[::2]), members[1::2], strict=True)).get("data", "[]")
+        return parts(text) if text.lstrip().startswith("[") else None
+
+    def split_all(bodies: pa.Array) -> pa.Array:
+        return pa.array(map(split, bodies.to_pylist()), pa.list_(pa.string()))
+
+    return F.arrow_udf(split_all, "array<string>")(body)

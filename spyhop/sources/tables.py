@@ -12,21 +12,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spyhop.entities import EVENTS, MARKETS, TAGS, TRADES, Entity
 from spyhop.folders import Folder, output_location
-from spyhop.operators.upsert import ARRIVAL_MARKS, as_settled, fold_arrivals, upsert
+from spyhop.operators.joins import rows_with_keys
+from spyhop.operators.lineage import materialize
+from spyhop.operators.upsert import ARRIVAL_MARKS, as_settled, effects_of, fold_arrivals, upsert
 from spyhop.sources.keyed_table import KeyedTable, Layout, no_rows
-from spyhop.sources.versions import Versions
+from spyhop.sources.outputs import current_output, refresh_table
 
 PAGE_SCHEMA = (
     "page_id bigint, entity string, poll_id bigint, page_offset bigint, fetched_at timestamp, body string"
 )
 REVIEW_SCHEMA = "review_id bigint, proxy_wallet string, reviewed_at timestamp, insider boolean"
 EXPORT_SCHEMA = "export_id bigint, exported_at timestamp, content string"
+RESULT_SCHEMA = "result_id bigint, condition_id string, winning_asset string, resolved_at timestamp"
+POST_SCHEMA = "post_id bigint, posted_at timestamp, author string, slug string, outcome string, text string"
+SENTIMENT_WORD_SCHEMA = "word string, weight int"
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+    """The folder's plain table of that name or, without one, the current version that a job has written there."""
+    plain = table_path(data_dir, name)
+    written = None if Folder(spark, plain).exists() else current_output(spark, data_dir, name)
+    return spark.read.schema(schema).parquet(written or plain)
+
+
 def pages_path(data_dir: str, pages_dir: str | None = None) -> str:
     """Where feed pages land: `pages_dir` if given, and otherwise the data folder's `feed_pages` table."""
     return str(pages_dir) if pages_dir else table_path(data_dir, "feed_pages")
@@ -50,7 +62,7 @@ def read_entity(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame
     table = KeyedTable(spark, data_dir, entity_layout(entity))
     if table.exists():
         return table.scan().drop(*ARRIVAL_MARKS)
-    return spark.read.schema(entity.schema).parquet(table_path(data_dir, entity.table))
+    return read_table(spark, data_dir, entity.table, entity.schema)
 
 
 def read_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +82,11 @@ def read_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(REVIEW_SCHEMA).parquet(table_path(data_dir, "wallet_reviews"))
+    return read_table(spark, data_dir, "wallet_reviews", REVIEW_SCHEMA)
+
+
+def read_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "market_results", RESULT_SCHEMA)
 
 
 def read_pages(spark: SparkSession, data_dir: str, pages_dir: str | None = None) -> DataFrame:
@@ -105,25 +121,28 @@ class Store:
         return table.read().select(*entity.columns) if table.exists() else self._starting_rows(entity)
 
     def upsert(self, entity: Entity, records: DataFrame, run_time: datetime | None = None) -> None:
-        """Apply records, which carry an `arrival` column, rewriting only the partitions that they touch."""
+        """Apply records, which carry an `arrival` column, at the cost of what they change.
+
+        A record that alters nothing is dropped, new keys are added as new files, and only the partitions that hold
+        a corrected row are rewritten.
+        """
         table = self.table(entity_layout(entity))
-        apply = partial(upsert, records=records, entity=entity, run_time=run_time)
-        if table.exists():
-            table.rewrite(table.partitions_of(records), apply)
-        else:
-            table.create(as_settled(apply(self._starting_rows(entity))))
+        if not table.exists():
+            table.create(as_settled(upsert(self._starting_rows(entity), records, entity, run_time)))
+            return
+        effects = materialize(effects_of(table.read(table.partitions_of(records)), records, entity, run_time))
+        if not effects.isEmpty():
+            apply = partial(upsert, records=rows_with_keys(records, effects, entity.keys), entity=entity, run_time=run_time)
+            table.rewrite(table.partitions_of(effects.where("NOT is_new")), apply)
 
     def written_once(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """A table that is computed on first use, and stays the same for every later run on this store."""
-        folder = Folder(self.spark, self.location) / name
-        if not Versions(folder).committed:
-            version = Versions(folder).begin()
-            compute().write.parquet(version.location)
-            Versions.commit(version)
-        return self.spark.read.parquet((folder / Versions(folder).committed[0]).location)
+        written = current_output(self.spark, self.location, name)
+        return self.spark.read.parquet(written) if written else refresh_table(compute(), self.location, name)
 
     def _starting_rows(self, entity: Entity) -> DataFrame:
         is_plain = Folder(self.spark, table_path(self.data_dir, entity.table)).exists()
-        if is_plain or KeyedTable(self.spark, self.data_dir, entity_layout(entity)).exists():
+        is_keyed = KeyedTable(self.spark, self.data_dir, entity_layout(entity)).exists()
+        if is_plain or is_keyed or current_output(self.spark, self.data_dir, entity.table):
             return read_entity(self.spark, self.data_dir, entity).select(*entity.columns)
         return no_rows(self.spark, entity.schema)

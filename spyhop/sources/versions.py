@@ -1,66 +1,74 @@
 """The folders of an updatable table.
 
-Every write goes to a new folder, and counts only once a marker file stands in it:
+Every write goes to a new folder, and counts only once a numbered file lists it among the table's current folders:
 
-    trades/version=00000001-rows/trade_date=2025-03-30/    whole partitions
-    trades/version=00000001-rows/trade_date=2025-03-31/
-    trades/version=00000002-rows/trade_date=2025-03-31/    supersedes the same day in version 1
-    trades/version=00000003-changes-17/                    changes that no rewrite has settled yet
+    trades/version=00000001-rows-5f0c/trade_date=2025-03-31/    rows by partition
+    trades/version=00000002-changes-a41e/                       changes that no rewrite has settled yet
+    trades/_commits/2.json
 
-So a job may stop at any point without losing or doubling rows, readers are never disturbed, and nothing is ever
-overwritten. Paths here are relative to the table's folder.
+So a job may stop at any point without losing or doubling rows, readers are never disturbed, no data is ever
+overwritten, and opening a table costs the same however many writes it has seen. Paths here are relative to the table.
 """
 
-from collections.abc import Collection
+import json
+import uuid
+from collections.abc import Mapping
+from contextlib import suppress
+
+from py4j.protocol import Py4JJavaError
 
 from spyhop.folders import Folder
 
-_COMMITTED = "_COMMITTED"
+_HINT = "newest"
 
 
 class Versions:
-    """The committed writes of a table, as they stood when this object was made."""
-
-    def __init__(self, table: Folder):
-        self._table = table
-        self.committed = [version for version, _ in table.find(f"version=*/{_COMMITTED}")]
-        self._rewrites = [version for version in self.committed if version.endswith("-rows")]
+    """A table as it stood when this object was made.
 
-    def pending_changes(self) -> list[str]:
-        """The appended changes that no later rewrite has settled."""
-        last_rewrite = max(self._rewrites, default="")
-        return [version for version in self.committed if version > last_rewrite]
+    `partitions` holds the folders of each partition, `changes` the unsettled ones, and `progress` how far each
+    source of changes has come.
+    """
 
-    def has_changes(self, label: str) -> bool:
-        return any(version.endswith(f"-changes-{label}") for version in self.committed)
-
-    def partitions(self) -> dict[str, str]:
-        """The newest folder of each partition."""
-        return {partition_value(folder): folder for folder in self._partition_folders(set(self._rewrites))}
+    def __init__(self, table: Folder):
+        self._table, self._commits = table, table / "_commits"
+        self.number = self._newest_number()
+        listed = json.loads(self._commits.read(f"{self.number}.json")) if self.number else {}
+        self.partitions: dict[str, list[str]] = listed.get("partitions", {})
+        self.changes: list[str] = listed.get("changes", [])
+        self.progress: dict[str, int] = listed.get("progress", {})
+
+    def begin(self, kind: str) -> str:
+        """A new folder for the next write."""
+        return f"version={self.number + 1:08d}-{kind}-{uuid.uuid4().hex[:8]}"
+
+    def commit(self, partitions: Mapping[str, list[str]], changes: list[str], progress: Mapping[str, int]) -> None:
+        """Make these folders the table. It fails if another writer got there first."""
+        listed = {"partitions": partitions, "changes": changes, "progress": progress}
+        self._commits.create_whole(f"{self.number + 1}.json", json.dumps(listed).encode())
+        self._commits.write(_HINT, str(self.number + 1).encode())
 
     def obsolete(self) -> list[str]:
-        """Superseded folders and the remains of failed writes."""
-        current = set(self.partitions().values())
-        # The newest changes stay even when settled, since their label tells a restarted stream what is done.
-        newest_changes = sorted(set(self.committed) - set(self._rewrites))[-1:]
-        needed = {folder.split("/")[0] for folder in current}
-        needed |= {*self._rewrites[-1:], *self.pending_changes(), *newest_changes}
-        whole_versions = [version for (version,) in self._table.find("version=*") if version not in needed]
-        return whole_versions + [folder for folder in self._partition_folders(needed) if folder not in current]
-
-    def begin(self, changes_label: str | None = None) -> Folder:
-        """The folder for the next write: appended changes if it has a label, and otherwise whole partitions."""
-        taken = [int(partition_value(version).split("-")[0]) for (version,) in self._table.find("version=*")]
-        kind = "rows" if changes_label is None else f"changes-{changes_label}"
-        return self._table / f"version={max(taken, default=0) + 1:08d}-{kind}"
-
-    @staticmethod
-    def commit(version: Folder) -> None:
-        version.mark(_COMMITTED)
-
-    def _partition_folders(self, versions: Collection[str]) -> list[str]:
-        return ["/".join(parts) for parts in self._table.find("version=*-rows/*=*") if parts[0] in versions]
-
-
-def partition_value(folder: str) -> str:
-    return folder.rpartition("=")[2]
+        """Superseded folders and commit files, and the remains of failed writes."""
+        current = {folder for folders in self.partitions.values() for folder in folders}
+        needed = {folder.split("/")[0] for folder in (*current, *self.changes)}
+        whole = [version for (version,) in self._table.find("version=*") if version not in needed]
+        parts = {"/".join(path) for path in self._table.find("version=*-rows-*/*=*") if path[0] in needed} - current
+        commits = [f"_commits/{name}" for (name,) in self._commits.find("*.json") if name != f"{self.number}.json"]
+        return whole + sorted(parts) + commits
+
+    def _newest_number(self) -> int:
+        """The hint spares a listing, but may lag behind or be caught half written."""
+        number = 0
+        if not self._commits.exists():
+            return number
+        with suppress(Py4JJavaError, ValueError):
+            number = int(self._commits.read(_HINT))
+        if not (self._commits / f"{number}.json").exists():
+            return max((int(name.removesuffix(".json")) for (name,) in self._commits.find("*.json")), default=0)
+        while (self._commits / f"{number + 1}.json").exists():
+            number += 1
+        return number
+
+
+def version_number(folder: str) -> int:
+    return int(folder.removeprefix("version=").partition("-")[0])

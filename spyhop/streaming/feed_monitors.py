@@ -13,6 +13,7 @@ from spyhop.operators.joins import rows_with_keys, rows_without_keys
 from spyhop.operators.lineage import materialize
 from spyhop.operators.upsert import as_changes
 from spyhop.plans.whale_trades import keep_whales, whale_thresholds
+from spyhop.sources.keyed_table import Progress
 from spyhop.sources.tables import Store, entity_layout, read_trades
 from spyhop.streaming.runtime import ResultTable, page_stream, run_stream
 
@@ -45,7 +46,7 @@ def stream_whale_alerts(
     stored = read_trades(spark, data_dir)
     thresholds = store.written_once(f"alert_thresholds_{quantile}", lambda: whale_thresholds(stored, quantile))
 
-    def raise_alerts(pages: DataFrame, batch_id: int) -> None:
+    def raise_alerts(pages: DataFrame, batch: Progress) -> None:
         records = accepted_records(screen_feed(pages, TRADES, stop_at_end=False), TRADES)
         whales = materialize(
             keep_whales(records, thresholds)
@@ -59,7 +60,7 @@ def stream_whale_alerts(
         known = rows_with_keys(on_days(stored, days), whales, TRADE_KEY)
         raised = rows_with_keys(alerts.read(days), whales, _ALERT_KEY)
         fresh = rows_without_keys(rows_without_keys(whales, known, TRADE_KEY), raised, _ALERT_KEY)
-        alerts.update(fresh, F.lit(True), batch_id)
+        alerts.update(fresh, F.lit(True), batch)
 
     run_stream(page_stream(spark, data_dir, pages_dir), store, "whale_alerts", raise_alerts, follow)
     return alerts.read()
@@ -76,31 +77,31 @@ def stream_hourly_volume(
     """Keep hourly volume per market current from the feed alone, counting each trade once, as last corrected.
 
     A correction can lower an hour's largest trade, and a late first delivery can move a trade to another slug.
-    Neither can be undone in a running total, so each batch recomputes the hours that it touches.
+    Neither can be undone in a running total, so each batch recomputes the hours that it touches, and writes
+    the rows that come out different.
     """
     store = Store(spark, data_dir, store_dir)
     trades = store.table(entity_layout(_FEED_TRADES))
     hourly = ResultTable(store, "hourly_volume", _HOUR_SCHEMA, _HOUR_KEY, "hour_start", "day")
     hour_start = floor_time("trade_time", HOUR).alias("hour_start")
 
-    def update_hours(pages: DataFrame, batch_id: int) -> None:
+    def update_hours(pages: DataFrame, batch: Progress) -> None:
         records = accepted_records(screen_feed(pages, TRADES, stop_at_end=False), TRADES)
-        trades.append(as_changes(records.select(*_FEED_TRADES.columns, "arrival")), str(batch_id))
+        trades.append(as_changes(records.select(*_FEED_TRADES.columns, "arrival")), batch)
 
         days = trades.partitions_of(records)
         values = trades.read(days).where("slug IS NOT NULL").select("slug", hour_start, trade_value().alias("value"))
-        # Rows listed so far join in without a value, so that one with no trade left is retired.
-        candidates = values.unionByName(hourly.read(days).select(*_HOUR_KEY), allowMissingColumns=True)
+        hours = materialize(records.select(hour_start).distinct())
         totals = (
-            rows_with_keys(candidates, records.select(hour_start).distinct(), ["hour_start"])
+            rows_with_keys(values.where("value IS NOT NULL"), hours, ["hour_start"])
             .groupBy(*_HOUR_KEY)
             .agg(
-                F.count("value").alias("trades"),
+                F.count("*").alias("trades"),
                 total("value").alias("traded_value"),
                 F.max("value").alias("largest_value"),
             )
         )
-        hourly.update(totals, F.expr("trades > 0"), batch_id)
+        hourly.replace(rows_with_keys(hourly.read(days), hours, ["hour_start"]), totals, batch)
 
     run_stream(page_stream(spark, data_dir, pages_dir), store, "hourly_volume", update_hours, follow)
     return hourly.read()

@@ -2,9 +2,10 @@
 
 A micro-batch only appends its own records, marked with their place in arrival order, and never reads the table.
 The marks decide what is first and last, so a page that lands days late or twice still has its proper effect.
+For the same reason, a stream that has lost its checkpoint can simply load everything again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial, reduce
 
@@ -17,7 +18,7 @@ from spyhop.entities import ENTITIES, TRADES, Entity
 from spyhop.ingest.loading import QUARANTINE, summarize_load
 from spyhop.ingest.records import accepted_records, page_tallies, pages_of, rejects, screen_pages
 from spyhop.operators.upsert import as_changes
-from spyhop.sources.keyed_table import Layout
+from spyhop.sources.keyed_table import Layout, Progress
 from spyhop.sources.tables import Store
 from spyhop.streaming.runtime import page_stream, run_stream
 
@@ -35,18 +36,24 @@ PAGE_LOG = Layout(
 
 
 def stream_into_store(
-    pages: DataFrame, store: Store, entities: Sequence[Entity], run_time: datetime | None, follow: bool
+    pages: DataFrame,
+    store: Store,
+    entities: Sequence[Entity],
+    run_time: datetime | None,
+    follow: bool,
+    after_batch: Callable[[], object] = lambda: None,
 ) -> None:
     """Keep the tables of `entities`, the quarantine and the page log current from a stream of pages."""
     name = "load_" + "_".join(entity.feed for entity in entities)
     tables = run_together(store.spark, [partial(store.entity_table, entity) for entity in entities])
 
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
-        screened = screen_pages(batch, entities, stop_at_end=False)
+    def load_batch(landed: DataFrame, batch: Progress) -> None:
+        screened = screen_pages(landed, entities, stop_at_end=False)
         changes = [(store.table(QUARANTINE), rejects(screened)), (store.table(PAGE_LOG), page_tallies(screened))]
         for entity, table in zip(entities, tables, strict=True):
             changes.append((table, as_changes(accepted_records(screened, entity), run_time)))
-        run_together(store.spark, [partial(table.append, rows, f"{name}.{batch_id}") for table, rows in changes])
+        run_together(store.spark, [partial(table.append, rows, batch) for table, rows in changes])
+        after_batch()
 
     run_stream(pages, store, name, load_batch, follow)
 

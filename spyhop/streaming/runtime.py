@@ -1,19 +1,20 @@
 """What the streaming jobs share: file sources, the micro-batch loop, and tables of their latest results."""
 
+import json
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from datetime import date
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from spyhop.defaults import POLL_SECONDS
 from spyhop.entities import TRADES
 from spyhop.folders import Folder, scratch_scope
 from spyhop.operators.lineage import materialize
-from spyhop.sources.keyed_table import Layout
+from spyhop.session import temporary_settings
+from spyhop.sources.keyed_table import Layout, Progress
 from spyhop.sources.tables import PAGE_SCHEMA, Store, pages_path, table_path
 
 logger = logging.getLogger(__name__)
@@ -27,7 +28,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-BatchAction = Callable[[DataFrame, int], None]
+_POLLING = {"processingTime": f"{POLL_SECONDS:g} seconds"}
+
+BatchAction = Callable[[DataFrame, Progress], None]
 
 
 def page_stream(spark: SparkSession, data_dir: str, pages_dir: str | None = None) -> DataFrame:
@@ -50,21 +53,37 @@ def _file_stream(spark: SparkSession, location: str, schema: str) -> DataFrame:
 
 
 def run_stream(stream: DataFrame, store: Store, name: str, apply_batch: BatchAction, follow: bool) -> None:
-    """Hand each micro-batch to `apply_batch`, which may see a batch again after a restart."""
+    """Hand each micro-batch to `apply_batch`, which may see a batch again after a restart.
+
+    A batch is named by its checkpoint's id and its number, since a new checkpoint counts from 0 again.
+    """
+    checkpoint = Folder(store.spark, f"{store.location}/checkpoints/{name}")
 
-    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+    def apply_and_tidy(batch: DataFrame, number: int) -> None:
         with scratch_scope():
-            apply_batch(batch, batch_id)
-        logger.info("%s applied batch %d", name, batch_id)
+            apply_batch(batch, {json.loads(checkpoint.read("metadata"))["id"]: number})
+        logger.info("%s applied batch %d", name, number)
 
-    trigger = {"processingTime": f"{POLL_SECONDS:g} seconds"} if follow else {"availableNow": True}
+    trigger = _POLLING if follow else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_and_tidy).trigger(**trigger)
-    with _state_on_disk(store.spark):
-        query = writer.option("checkpointLocation", f"{store.location}/checkpoints/{name}").start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    # State that no watermark trims would outgrow the heap. A query copies these settings when it starts.
+    with temporary_settings(store.spark, {} if store.spark.conf.get(_STATE_PROVIDER, None) else _STATE_ON_DISK):
+        query = writer.option("checkpointLocation", checkpoint.location).start()
+    _wait_for(query)
+
+
+def run_repeatedly(spark: SparkSession, refresh: Callable[[], None], follow: bool) -> None:
+    """Call `refresh`, which keeps track of its own progress, once or, with `follow`, until the job is stopped."""
+
+    def refresh_and_tidy(*_) -> None:
+        with scratch_scope():
+            refresh()
+
+    if follow:
+        ticks = spark.readStream.format("rate").load().writeStream.foreachBatch(refresh_and_tidy).trigger(**_POLLING)
+        _wait_for(ticks.option("checkpointLocation", Folder.scratch(spark, "ticks").location).start())
+    else:
+        refresh_and_tidy()
 
 
 def run_aggregate(aggregate: DataFrame, store: Store, name: str, apply_changes: BatchAction, follow: bool) -> None:
@@ -75,23 +94,17 @@ def run_aggregate(aggregate: DataFrame, store: Store, name: str, apply_changes:
     because Spark turns adaptive execution off in that of a stateful stream, and with it the splitting of hot keys.
     """
 
-    def apply_written(changed: DataFrame, batch_id: int) -> None:
-        apply_changes(materialize(changed, reader=store.spark), batch_id)
+    def apply_written(changed: DataFrame, batch: Progress) -> None:
+        apply_changes(materialize(changed, reader=store.spark), batch)
 
     run_stream(aggregate, store, name, apply_written, follow)
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State that no watermark trims would outgrow the heap. A query copies these settings when it starts."""
-    unset = [] if spark.conf.get(_STATE_PROVIDER, None) else list(_STATE_ON_DISK)
-    for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
+def _wait_for(query: StreamingQuery) -> None:
     try:
-        yield
+        query.awaitTermination()
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        query.stop()
 
 
 class ResultTable:
@@ -102,23 +115,33 @@ class ResultTable:
 
     def __init__(self, store: Store, name: str, schema: str, keys: tuple[str, ...], time_column: str, unit: str):
         def latest(rows: DataFrame) -> DataFrame:
-            newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rows.columns), "batch_id").alias("newest"))
+            newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rows.columns), "revision").alias("newest"))
             return newest.select("newest.*").where("is_listed")
 
-        stored_schema = f"{schema}, is_listed boolean, batch_id bigint"
+        stored_schema = f"{schema}, is_listed boolean, revision bigint"
         self.table = store.table(Layout(name, stored_schema, keys, latest, time_column, unit, unit))
         self._fields = StructType.fromDDL(schema)
 
-    def update(self, rows: DataFrame, is_listed: Column, batch_id: int) -> None:
+    def update(self, rows: DataFrame, is_listed: Column, batch: Progress) -> None:
         """Write one row per affected key, once per batch. Those that are not `is_listed` leave the table."""
-        columns = (F.col(field.name).cast(field.dataType) for field in self._fields)
-        marks = (is_listed.alias("is_listed"), F.lit(batch_id).cast("long").alias("batch_id"))
-        self.table.append(rows.select(*columns, *marks), str(batch_id))
+        if self.table.progress().keys() - batch.keys():
+            raise RuntimeError(
+                f"{self.table.layout.name} was written from another checkpoint or source, and would count trades "
+                "twice; restore that checkpoint or choose a new store_dir"
+            )
+        marks = (is_listed.alias("is_listed"), F.lit(self.table.version()).cast("long").alias("revision"))
+        self.table.append(rows.select(*self._typed_columns(), *marks), batch)
+
+    def replace(self, listed: DataFrame, rows: DataFrame, batch: Progress) -> None:
+        """Let `rows` take the place of some `listed` ones. Only the differences are written."""
+        key = F.struct(*self.table.layout.keys).alias("key")
+        old = listed.select(key, F.struct(*self._typed_columns()).alias("old"))
+        new = rows.select(key, F.struct(*self._typed_columns()).alias("new"))
+        differences = old.join(new, "key", "full").where("NOT old <=> new").selectExpr("coalesce(new, old) AS row", "new")
+        self.update(differences.select("row.*", "new"), F.col("new").isNotNull(), batch)
 
     def read(self, partitions: set[str] | None = None) -> DataFrame:
         return self.table.read(partitions).select(*self._fields.names)
 
-    def read_since(self, first_day: date | None) -> DataFrame:
-        """The rows of the partitions from `first_day` on; none without a day."""
-        is_recent = F.col(self.table.layout.partition_name) >= F.lit(first_day)
-        return self.table.scan().where(is_recent).select(*self._fields.names)
+    def _typed_columns(self) -> list[Column]:
+        return [F.col(field.name).cast(field.dataType).alias(field.name) for field in self._fields]

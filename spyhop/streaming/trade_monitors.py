@@ -1,36 +1,27 @@
-"""Monitors on a stream of clean trades, read from `trades_dir` (by default the `trades` table in `data_dir`)."""
+"""Monitors on trades, from one of two sources.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+If `data_dir` is a store, they follow the trades table that its loads write. Otherwise, or if `trades_dir` is given,
+they read a folder to which Parquet files of clean trades are only ever added.
+"""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spyhop.defaults import WHALE_SHARE_PERCENT
-from spyhop.functions.money import TOTAL_TYPE, as_doubles, exact, total
-from spyhop.functions.times import MINUTE, plus_seconds, time_bucket, utc_date
-from spyhop.functions.trades import DATED, POSITION_KEY, PRICED, trade_value
-from spyhop.operators.joins import rows_with_keys, rows_without_keys
-from spyhop.operators.lineage import materialize, measure
+from spyhop.entities import TRADES
+from spyhop.functions.money import exact
+from spyhop.functions.times import plus_seconds
+from spyhop.functions.trades import POSITION_KEY
+from spyhop.operators.joins import rows_with_keys
+from spyhop.operators.lineage import materialize
 from spyhop.plans.whale_positions import exceeds_share, market_share_percent, pair_with_markets, sum_positions
-from spyhop.sources.tables import Store, read_markets
-from spyhop.streaming.runtime import ResultTable, run_aggregate, run_stream, trade_stream
-
-_WHALE_KEY = ("proxy_wallet", "market_id", "market_created_at", "side", "outcome")
-_WHALE_SCHEMA = (
-    "proxy_wallet string, market_id string, market_created_at timestamp, side string, outcome string, "
-    "market_slug string, user_position_volume double, position_market_share_percent double, trades bigint, "
-    "last_trade_time timestamp"
-)
-
-_WINDOW_KEY = ("condition_id", "window_start")
-_WINDOW_SCHEMA = (
-    "condition_id string, window_start timestamp, low_price_0 decimal(9,6), low_price_1 decimal(9,6), "
-    "shares_0 double, shares_1 double, gap double"
-)
-
-_BURST_KEY = (*POSITION_KEY, "burst_end")
-_BURST_SCHEMA = (
-    "proxy_wallet string, slug string, side string, outcome string, burst_start timestamp, burst_end timestamp, "
-    f"trades bigint, burst_value {TOTAL_TYPE}, largest_value {TOTAL_TYPE}"
-)
+from spyhop.sources.keyed_table import Progress
+from spyhop.sources.tables import Store, entity_layout, read_markets
+from spyhop.streaming import findings
+from spyhop.streaming.runtime import run_aggregate, run_repeatedly, run_stream, trade_stream
+from spyhop.streaming.table_monitors import refresh_bursts, refresh_positions, refresh_windows
 
 
 def stream_whale_positions(
@@ -44,15 +35,17 @@ def stream_whale_positions(
 ) -> DataFrame:
     """Keep a live list of the positions above a share of their market's volume. One that falls back is removed."""
     store = Store(spark, data_dir, store_dir)
-    whales = ResultTable(store, "whale_positions", _WHALE_SCHEMA, _WHALE_KEY, "market_created_at", "month")
-    markets = read_markets(spark, data_dir)
+    whales = findings.position_table(store)
 
-    def update_positions(changed: DataFrame, batch_id: int) -> None:
-        paired = pair_with_markets(changed, markets).select("*", market_share_percent())
-        whales.update(paired, exceeds_share(exact(min_share_percent)), batch_id)
+    def update_positions(changed: DataFrame, batch: Progress) -> None:
+        paired = pair_with_markets(changed, read_markets(spark, data_dir)).select("*", market_share_percent())
+        whales.update(paired, exceeds_share(exact(min_share_percent)), batch)
 
-    positions = sum_positions(trade_stream(spark, data_dir, trades_dir).where("slug IS NOT NULL"))
-    run_aggregate(positions, store, "whale_positions", update_positions, follow)
+    if source := _loaded_store(spark, data_dir, trades_dir):
+        run_repeatedly(spark, partial(refresh_positions, source, whales, min_share_percent), follow)
+    else:
+        positions = sum_positions(trade_stream(spark, data_dir, trades_dir).where("slug IS NOT NULL"))
+        run_aggregate(positions, store, "whale_positions", update_positions, follow)
     return whales.read()
 
 
@@ -60,94 +53,58 @@ def stream_arbitrage_windows(
     spark: SparkSession,
     data_dir: str,
     *,
-    window_seconds: int = 5 * MINUTE,
+    window_seconds: int = findings.WINDOW_SECONDS,
     trades_dir: str | None = None,
     store_dir: str | None = None,
     follow: bool = False,
 ) -> DataFrame:
     """Watch for five-minute windows in which both outcomes of a market were bought for less than the payout."""
     store = Store(spark, data_dir, store_dir)
-    gaps = ResultTable(store, "arbitrage_windows", _WINDOW_SCHEMA, _WINDOW_KEY, "window_start", "day")
-    windows = (
-        trade_stream(spark, data_dir, trades_dir)
-        .where(f"side = 'BUY' AND outcome_index IN (0, 1) AND {DATED} AND size > 0 AND price > 0")
-        .groupBy("condition_id", F.window("trade_time", f"{window_seconds} seconds"))
-        .agg(
-            *(F.expr(f"min(IF(outcome_index = {index}, price, NULL)) AS low_price_{index}") for index in (0, 1)),
-            *(F.expr(f"sum(IF(outcome_index = {index}, size, NULL)) AS shares_{index}") for index in (0, 1)),
-        )
-        .selectExpr("*", "window.start AS window_start", "1 - low_price_0 - low_price_1 AS gap")
-    )
-
-    def update_gaps(changed: DataFrame, batch_id: int) -> None:
+    gaps = findings.window_table(store)
+
+    def update_gaps(changed: DataFrame, batch: Progress) -> None:
         # The lowest prices only ever fall, so a gap that has opened stays open.
-        gaps.update(changed.where("gap > 0"), F.lit(True), batch_id)
+        gaps.update(changed.where("gap > 0"), F.lit(True), batch)
 
-    run_aggregate(windows, store, "arbitrage_windows", update_gaps, follow)
+    if source := _loaded_store(spark, data_dir, trades_dir):
+        run_repeatedly(spark, partial(refresh_windows, source, gaps, window_seconds), follow)
+    else:
+        windows = findings.price_windows(trade_stream(spark, data_dir, trades_dir), window_seconds)
+        run_aggregate(windows, store, "arbitrage_windows", update_gaps, follow)
     return gaps.read()
 
 
-def burst_fragments(trades: DataFrame, gap_seconds: int) -> DataFrame:
-    """Trades totalled per position and time slot. A slot is as long as the gap, so it never holds two bursts."""
-    return (
-        trades.where(f"slug IS NOT NULL AND {PRICED} AND {DATED}")
-        .groupBy(*POSITION_KEY, time_bucket("trade_time", gap_seconds).alias("slot"))
-        .agg(
-            F.min("trade_time").alias("burst_start"),
-            F.max("trade_time").alias("burst_end"),
-            F.count("*").alias("trades"),
-            total(trade_value()).alias("burst_value"),
-            F.max(trade_value()).alias("largest_value"),
-        )
-        .drop("slot")
-    )
-
-
-def join_fragments(fragments: DataFrame, gap_seconds: int) -> DataFrame:
-    """Join each position's fragments, or earlier bursts, wherever they are at most the gap apart."""
-    # A position has a row or two per slot at most, so the busiest is bounded by the calendar.
-    in_order = Window.partitionBy(*POSITION_KEY).orderBy("burst_start", "burst_end")
-    covered_until = F.max("burst_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        fragments.withColumn("after_pause", F.col("burst_start") > plus_seconds(covered_until, gap_seconds))
-        .withColumn("burst", F.count_if("after_pause").over(in_order))
-        .groupBy(*POSITION_KEY, "burst")
-        .agg(
-            F.min("burst_start").alias("burst_start"),
-            F.max("burst_end").alias("burst_end"),
-            F.sum("trades").alias("trades"),
-            total("burst_value").alias("burst_value"),
-            F.max("largest_value").alias("largest_value"),
-        )
-        .drop("burst")
-    )
-
-
 def stream_order_bursts(
     spark: SparkSession,
     data_dir: str,
     *,
-    gap_seconds: int = 30 * MINUTE,
+    gap_seconds: int = findings.BURST_GAP_SECONDS,
     trades_dir: str | None = None,
     store_dir: str | None = None,
     follow: bool = False,
 ) -> DataFrame:
     """Spot whales who split a large order, by joining a position's closely spaced trades into bursts.
 
-    Spark's session windows need a watermark or else rewrite all sessions in every batch. The table is therefore
-    the state: it also keeps single trades, which a late one may yet turn into a burst.
+    Spark's session windows need a watermark or else rewrite all sessions in every batch. On a folder of files, the
+    table is therefore the state: it also keeps single trades, which a late one may yet turn into a burst.
     """
     store = Store(spark, data_dir, store_dir)
-    bursts = ResultTable(store, "order_bursts", _BURST_SCHEMA, _BURST_KEY, "burst_end", "day")
-
-    def update_bursts(trades: DataFrame, batch_id: int) -> None:
-        fragments = materialize(burst_fragments(trades, gap_seconds))
-        # A burst that ended more than the gap before every new trade cannot change.
-        (earliest_day,) = measure(fragments, day=F.min(utc_date(plus_seconds("burst_start", -gap_seconds))))
-        nearby = rows_with_keys(bursts.read_since(earliest_day), fragments, POSITION_KEY)
-        joined = join_fragments(nearby.unionByName(fragments), gap_seconds)
-        absorbed = rows_without_keys(nearby, joined, _BURST_KEY).withColumn("trades", F.lit(0))
-        bursts.update(joined.unionByName(absorbed), F.expr("trades > 0"), batch_id)
-
-    run_stream(trade_stream(spark, data_dir, trades_dir), store, "order_bursts", update_bursts, follow)
-    return as_doubles(bursts.read().where("trades >= 2"), "burst_value", "largest_value")
+    bursts = findings.burst_table(store)
+
+    def update_bursts(trades: DataFrame, batch: Progress) -> None:
+        fragments = materialize(findings.burst_fragments(trades, gap_seconds))
+        reach = plus_seconds("burst_start", -gap_seconds), plus_seconds("burst_end", gap_seconds)
+        nearby = rows_with_keys(findings.bursts_around(bursts, fragments, *reach), fragments, POSITION_KEY)
+        joined = findings.join_fragments(nearby.drop("filed_under").unionByName(fragments), gap_seconds)
+        bursts.replace(nearby, joined, batch)
+
+    if source := _loaded_store(spark, data_dir, trades_dir):
+        run_repeatedly(spark, partial(refresh_bursts, source, bursts, gap_seconds), follow)
+    else:
+        run_stream(trade_stream(spark, data_dir, trades_dir), store, "order_bursts", update_bursts, follow)
+    return findings.listed_bursts(bursts)
+
+
+def _loaded_store(spark: SparkSession, data_dir: str, trades_dir: str | None) -> Store | None:
+    source = Store(spark, data_dir, data_dir)
+    return source if not trades_dir and source.table(entity_layout(TRADES)).exists() else None

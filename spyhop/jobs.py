@@ -1,5 +1,6 @@
 """Every job of the library in one namespace. A job takes `(spark, data_dir)` and options, and returns a DataFrame."""
 
+from spyhop.ingest.derived import refresh_derived_tables
 from spyhop.ingest.exports import (
     backfill_from_exports,
     export_markets_csv,
@@ -37,6 +38,7 @@ from spyhop.models.insiders import insider_classifier, score_wallets
 from spyhop.models.pricing import price_calibration_model, price_impact_model
 from spyhop.models.segments import wallet_segments
 from spyhop.plans.arbitrage import arbitrage_gaps, arbitrage_moments, exclusive_group_gaps
+from spyhop.plans.backtest import whale_copy_backtest
 from spyhop.plans.case_files import insider_case_files
 from spyhop.plans.categories import event_rollup, exclude_crypto_sports, market_ranking
 from spyhop.plans.connections import insider_reach, wallet_rings, whale_followers
@@ -57,7 +59,7 @@ from spyhop.plans.network import (
 )
 from spyhop.plans.prices import daily_prices_filled, price_candles
 from spyhop.plans.quality import ingest_lag, market_outcome_tokens, trade_link_audit, volume_reconciliation
-from spyhop.plans.sentiment import social_sentiment
+from spyhop.plans.sentiment import market_sentiment
 from spyhop.plans.surveillance import fresh_wallet_bets, volume_spikes, wash_round_trips, whale_buys_before_moves
 from spyhop.plans.wallets import (
     latest_wallet_profiles,
@@ -85,6 +87,7 @@ from spyhop.plans.whale_trades import (
 )
 from spyhop.streaming.feed_monitors import stream_hourly_volume, stream_whale_alerts
 from spyhop.streaming.loading import stream_ingest_all_feeds, stream_ingest_trades
+from spyhop.streaming.table_monitors import stream_load_and_monitor
 from spyhop.streaming.trade_monitors import stream_arbitrage_windows, stream_order_bursts, stream_whale_positions
 
 __all__ = [
@@ -128,6 +131,7 @@ __all__ = [
     "market_concentration",
     "market_outcome_tokens",
     "market_ranking",
+    "market_sentiment",
     "market_thresholds",
     "normalize_events",
     "normalize_markets",
@@ -141,6 +145,7 @@ __all__ = [
     "price_impact_model",
     "quarantine_rejects",
     "realized_profit_fifo",
+    "refresh_derived_tables",
     "refresh_market_volumes",
     "score_wallets",
     "similar_markets",
@@ -148,11 +153,11 @@ __all__ = [
     "slug_network_components",
     "slug_network_edges",
     "slug_network_rank",
-    "social_sentiment",
     "stream_arbitrage_windows",
     "stream_hourly_volume",
     "stream_ingest_all_feeds",
     "stream_ingest_trades",
+    "stream_load_and_monitor",
     "stream_order_bursts",
     "stream_whale_alerts",
     "stream_whale_positions",
@@ -171,6 +176,7 @@ __all__ = [
     "wallet_win_rates",
     "wash_round_trips",
     "whale_buys_before_moves",
+    "whale_copy_backtest",
     "whale_flow_daily",
     "whale_followers",
     "whale_leaderboard",

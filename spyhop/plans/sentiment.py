@@ -1,75 +1,77 @@
 """The mood of social-media posts about each outcome, set against what its price did."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spyhop.functions.times import utc_date
+from spyhop.operators.joins import join_lookup
 from spyhop.plans.prices import daily_closes
-from spyhop.sources.tables import read_trades
+from spyhop.sources.tables import POST_SCHEMA, SENTIMENT_WORD_SCHEMA, read_markets, read_table, read_trades
 
-POST_SCHEMA = "posted_at timestamp, slug string, outcome string, text string"
+# English words that turn the meaning of the next word around, and those that may stand in between.
+NEGATIONS = ("cannot", "hardly", "never", "not", r"\p{L}+n['’]t")
+INTENSIFIERS = ("quite", "really", "so", "that", "too", "very")
 
-# English words with which a post backs an outcome, doubts it, or turns the meaning of such a word around.
-BACKING_WORDS = (
-    *("ahead", "bargain", "bullish", "buying", "certain", "cheap", "confident", "favorite", "favourite"),
-    *("inevitable", "leading", "likely", "strong", "surging", "underpriced", "undervalued", "win", "winning", "wins"),
-)
-DOUBTING_WORDS = (
-    *("bearish", "behind", "collapsing", "doomed", "doubt", "doubtful", "dumping", "hopeless", "impossible"),
-    *("lose", "loses", "losing", "overpriced", "overvalued", "selling", "trailing", "unlikely", "weak"),
+# A link or a handle, which says nothing, or else a word with the negation before it.
+_PHRASE = (
+    rf"(?U)https?://\S+|@\w+|(\b(?:{'|'.join(NEGATIONS)})[\s-]+(?:(?:{'|'.join(INTENSIFIERS)})\s+)?)?(\w+)"
 )
-NEGATIONS = ("cannot", "hardly", "never", "no", "not", r"\p{L}+n['’]t")
 
 _OUTCOME = ("slug", "outcome")
 
 
-def post_sentiment(text: str) -> Column:
-    """From -1 (only doubt) to 1 (only backing) over the whole text, and null if it takes no side.
+def score_posts(posts: DataFrame, words: DataFrame) -> DataFrame:
+    """Each post once, with `score`: the sum of the weights of its `words`, or null if it has none of them.
 
-    A negation flips a word that follows it directly or after one other word, as in "not very likely".
+    Whole words count, in any case. A negation flips the word that follows it, as in "not very likely".
     """
-
-    def mentions(words: Sequence[str], lead_in: str = "") -> Column:
-        return F.regexp_count(text, F.lit(rf"(?iU)\b{lead_in}(?:{'|'.join(words)})\b"))
-
-    negated = rf"(?:{'|'.join(NEGATIONS)})\s+(?:\p{{L}}+\s+)??"
-    backing, doubting = mentions(BACKING_WORDS), mentions(DOUBTING_WORDS)
-    flipped = mentions(BACKING_WORDS, negated) - mentions(DOUBTING_WORDS, negated)
-    return F.try_divide(backing - doubting - 2 * flipped, backing + doubting)
+    parts = (F.regexp_extract_all(F.lower("text"), F.lit(_PHRASE), group) for group in (1, 2))
+    described = ["post_id", "posted_at", "author", *_OUTCOME]
+    phrases = posts.dropDuplicates(["post_id"]).select(
+        *described, F.inline_outer(F.arrays_zip(*parts)).alias("negation", "word")
+    )
+    weights = words.groupBy("word").agg(F.avg("weight").alias("weight"))
+    weighed = join_lookup(phrases, weights, "word", "left")
+    return weighed.groupBy(*described).agg(F.expr("sum(IF(negation = '', weight, -weight)) AS score"))
 
 
-def sentiment_against_prices(posts: DataFrame, trades: DataFrame) -> DataFrame:
-    """Per slug, outcome and UTC day with posts: their mean `sentiment`, and the price change of that day and the next.
+def sentiment_against_prices(posts: DataFrame, words: DataFrame, trades: DataFrame, markets: DataFrame) -> DataFrame:
+    """Per slug, outcome and UTC day with posts: their `sentiment`, and the price change of that day and the next.
 
+    The sentiment is the mean over authors of their mean score, so that posting often does not weigh more.
     `mood_foretold_move` tells whether the next day's change had the sign of the sentiment; it is null if either
-    is zero or unknown.
+    is zero or unknown. Posts without a time, slug or outcome are left out.
     """
     moods = (
-        posts.dropna(subset=["posted_at", *_OUTCOME])
-        .select(*_OUTCOME, utc_date("posted_at").alias("day"), post_sentiment("text").alias("score"))
-        .groupBy(*_OUTCOME, "day")
+        score_posts(posts.dropna(subset=["posted_at", *_OUTCOME]), words)
+        .groupBy(*_OUTCOME, utc_date("posted_at").alias("day"), "author")
         .agg(
             F.count("*").alias("posts"),
             F.count_if(F.expr("score > 0")).alias("backing_posts"),
             F.count_if(F.expr("score < 0")).alias("doubting_posts"),
-            F.avg("score").alias("sentiment"),
+            F.avg("score").alias("mood"),
+        )
+        .groupBy(*_OUTCOME, "day")
+        .agg(
+            F.count("author").alias("authors"),
+            *(F.sum(name).alias(name) for name in ("posts", "backing_posts", "doubting_posts")),
+            F.round(F.avg("mood"), 9).alias("sentiment"),
         )
     )
     next_change = F.lead("price_change").over(Window.partitionBy(*_OUTCOME).orderBy("price_date"))
     prices = daily_closes(trades, _OUTCOME).select(
         *_OUTCOME, F.col("price_date").alias("day"), "close_price", "price_change", next_change.alias("next_change")
     )
-    return moods.join(prices, [*_OUTCOME, "day"], "left").withColumn(
+    questions = markets.groupBy(F.col("market_slug").alias("slug")).agg(
+        F.expr("max_by(question, (created_at, market_id)) AS market_name")
+    )
+    return join_lookup(moods.join(prices, [*_OUTCOME, "day"], "left"), questions, "slug", "left").withColumn(
         "mood_foretold_move", F.expr("nullif(sentiment * next_change, 0) > 0")
     )
 
 
-def social_sentiment(spark: SparkSession, data_dir: str, *, posts_dir: str) -> DataFrame:
-    """Score the sentiment of posts per market, outcome and day, and set it against price moves.
-
-    No feed carries posts. `posts_dir` is a Parquet table of `posted_at`, `slug`, `outcome` and `text`.
-    """
-    posts = spark.read.schema(POST_SCHEMA).parquet(str(posts_dir))
-    return sentiment_against_prices(posts, read_trades(spark, data_dir))
+def market_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the table `posts` by the table `sentiment_words`, per market, outcome and day, against price moves."""
+    posts = read_table(spark, data_dir, "posts", POST_SCHEMA)
+    words = read_table(spark, data_dir, "sentiment_words", SENTIMENT_WORD_SCHEMA)
+    return sentiment_against_prices(posts, words, read_trades(spark, data_dir), read_markets(spark, data_dir))

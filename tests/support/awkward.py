@@ -80,9 +80,18 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         feed_pages=_pages(rng, trades),
         trade_exports=_exports(rng, trades, TRADE_FILES),
         market_exports=_exports(rng, markets, MARKET_FILES),
+        market_results=_results(rng, trades),
     )
 
 
+def _results(rng: random.Random, trades: list[dict]) -> list[dict]:
+    return [
+        {"result_id": n, "condition_id": row["condition_id"] if n else None}
+        | {"winning_asset": rng.choice([row["asset"], row["asset"], None]), "resolved_at": rng.choice(_ANCHORS[2:])}
+        for n, row in enumerate(rng.sample(trades, 8))
+    ]
+
+
 def _time(rng: random.Random) -> datetime:
     return rng.choice(_ANCHORS) + timedelta(seconds=rng.choice(_GAPS))
 

@@ -12,10 +12,18 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from spyhop.entities import ENTITIES, EVENTS, JSON
-from spyhop.sources.tables import EXPORT_SCHEMA, PAGE_SCHEMA, REVIEW_SCHEMA
+from spyhop.sources.outputs import current_output
+from spyhop.sources.tables import (
+    EXPORT_SCHEMA,
+    PAGE_SCHEMA,
+    POST_SCHEMA,
+    RESULT_SCHEMA,
+    REVIEW_SCHEMA,
+    SENTIMENT_WORD_SCHEMA,
+)
 
 NOON = datetime(2025, 3, 1, 12, tzinfo=UTC)
 
@@ -24,6 +32,9 @@ SCHEMAS = {entity.table: entity.schema for entity in ENTITIES} | {
     "wallet_reviews": REVIEW_SCHEMA,
     "trade_exports": EXPORT_SCHEMA,
     "market_exports": EXPORT_SCHEMA,
+    "market_results": RESULT_SCHEMA,
+    "posts": POST_SCHEMA,
+    "sentiment_words": SENTIMENT_WORD_SCHEMA,
 }
 SQL_FILES = {path.stem: path for path in sorted(Path(str(files("spyhop"))).glob("*/sql/*.sql"))}
 
@@ -109,7 +120,10 @@ def land(folder: Path, name: str, rows: list[dict]) -> str:
 
 
 def load(data_dir: str, name: str) -> list[dict]:
-    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+    """A plain table, or the current version of one that a job wrote."""
+    plain = Path(data_dir, f"{name}.parquet")
+    location = plain if plain.exists() else current_output(SparkSession.active(), data_dir, name)
+    return pq.read_table(location, partitioning=None).to_pylist()
 
 
 def rows_of(result: DataFrame) -> list[dict]:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spyhop import jobs
+from spyhop.folders import Folder
 from spyhop.sources.keyed_table import COMPACTION_SETTING, KeyedTable, Layout
 from spyhop.sources.versions import Versions
 from tests.support.rows import at, values_of
@@ -39,23 +40,23 @@ def contents(rows):
     return values_of(rows.orderBy("time"), "amount")
 
 
-def test_appended_changes_show_at_once_and_a_replayed_label_is_ignored(table, amounts):
+def test_appended_changes_show_at_once_and_a_replayed_batch_is_ignored(table, amounts):
     for _ in range(2):
-        table.append(amounts({1: 1, 2: 5}), "batch.1")
+        table.append(amounts({1: 1, 2: 5}), {"stream": 1})
     assert contents(table.read()) == [10, 21, 5]
     assert contents(table.read({"2025-03-02"})) == [21]
     assert contents(table.read(set())) == []
 
 
 def test_enough_appends_are_compacted_into_a_plain_scan(table, amounts):
-    for label in "abcc":
-        table.append(amounts({1: 1}), label)
+    for batch in (0, 1, 2, 2):
+        table.append(amounts({1: 1}), {"stream": batch})
     assert contents(table.read()) == [10, 23]
     assert not [path for path in table.read().inputFiles() if "-changes-" in path]
 
 
 def test_merge_settles_pending_changes_in_other_partitions_too(table, amounts):
-    table.append(amounts({0: 1}), "a")
+    table.append(amounts({0: 1}), {"stream": 0})
     table.merge(amounts({1: 2}))
     assert contents(table.read()) == [11, 22]
 
@@ -66,7 +67,7 @@ def test_emptied_partition_stays_empty(table, amounts):
 
 
 def test_write_that_fails_before_its_commit_leaves_no_trace(table, amounts, monkeypatch):
-    def crash(version):
+    def crash(*_):
         raise ConnectionError("stopped for the test")
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
@@ -89,13 +90,33 @@ def test_table_cannot_be_created_twice(table, amounts):
 
 
 def test_store_reads_the_same_without_its_obsolete_folders(spark, tmp_path, table, amounts):
-    for label in "abcd":
-        table.append(amounts({1: 1}), label)
+    for batch in range(4):
+        table.append(amounts({1: 1}), {"stream": batch})
     obsolete = set(map(Path, values_of(jobs.compact_store(spark, tmp_path / "store"), "obsolete_folder")))
-    assert len(obsolete) == 4 and all(folder.exists() for folder in obsolete)
+    assert sum(map(Path.is_dir, obsolete)) == 4 and all(path.exists() for path in obsolete)
 
     def skip_obsolete(parent, names):
         return [name for name in names if Path(parent, name) in obsolete]
 
     shutil.copytree(tmp_path / "store", tmp_path / "trimmed", ignore=skip_obsolete)
     assert contents(KeyedTable(spark, tmp_path / "trimmed", BALANCES).read()) == [10, 24]
+
+
+def test_appending_and_reading_list_no_earlier_versions(table, amounts, monkeypatch):
+    monkeypatch.delattr(Folder, "find")
+    table.append(amounts({1: 1}), {"stream": 0})
+    assert contents(table.read()) == [10, 21]
+
+
+@pytest.mark.parametrize("hint", [b"", b"1", b"99"])
+def test_newest_version_is_found_despite_a_wrong_hint(spark, tmp_path, table, amounts, hint):
+    table.append(amounts({1: 1}), {"stream": 0})
+    Folder(spark, tmp_path / "store/balances/_commits").write("newest", hint)
+    assert table.version() == 2
+
+
+def test_second_writer_of_the_same_version_fails(spark, tmp_path):
+    first, second = (Versions(Folder(spark, tmp_path)) for _ in range(2))
+    first.commit({}, [], {})
+    with pytest.raises(FileExistsError):
+        second.commit({}, [], {})

@@ -147,3 +147,16 @@ def test_load_and_report_equals_the_report_on_loaded_tables(spark, data_dir, tmp
     loaded_dir = write_tables(tmp_path, trades=loaded(data_dir, TRADES), markets=loaded(data_dir, MARKETS))
     expected = report(spark, loaded_dir, start=datetime(2025, 3, 25), end=datetime(2025, 4, 15), **options)
     assert_same_rows(combined(spark, data_dir), rows_of(expected))
+
+
+def test_redelivery_writes_nothing_and_a_late_trade_only_adds_a_file(spark, tmp_path):
+    def files_after(**keys):
+        pages_dir = land(tmp_path / "pages", "feed_pages", [page([trade_record(**keys)])])
+        return set(jobs.ingest_trades(spark, tmp_path, pages_dir=pages_dir, store_dir=tmp_path).inputFiles())
+
+    first = files_after()
+    assert files_after(side="SELL") == first
+    (added,) = files_after(transactionHash="late") ^ first
+    assert values_of(spark.read.parquet(added), "transaction_hash") == ["late"]
+    assert not files_after(size=7) & {*first, added}
+    assert sorted(values_of(read_trades(spark, tmp_path), "transaction_hash", "size")) == [("late", 1), ("tx", 7)]

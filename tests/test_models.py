@@ -15,6 +15,7 @@ from tests.support.rows import assert_same_rows, load, market, rows_of, trade, v
 
 def test_classifier_ranks_held_out_insiders_high_and_can_be_reloaded(spark, samples, tmp_path):
     data_dir = str(samples / "sf0.1")
+    jobs.insider_classifier(spark, samples / "sf0.001", output_dir=tmp_path)
     scored = rows_of(jobs.insider_classifier(spark, data_dir, output_dir=tmp_path))
 
     insiders, others = (
@@ -27,10 +28,10 @@ def test_classifier_ranks_held_out_insiders_high_and_can_be_reloaded(spark, samp
         {
             "test_wallets": len(insiders) + len(others),
             "test_insiders": len(insiders),
-            "roc_auc": pytest.approx(area, abs=0.001),
+            "roc_auc": pytest.approx(area, abs=1e-9),
         }
     ]
-    rescored = jobs.score_wallets(spark, data_dir, model_dir=tmp_path / "insider_model")
+    rescored = jobs.score_wallets(spark, data_dir, model_dir=tmp_path)
     assert_same_rows(rescored, [{"proxy_wallet": row["proxy_wallet"], "score": row["score"]} for row in scored])
 
 

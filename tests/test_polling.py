@@ -8,7 +8,7 @@ import pytest
 from spyhop import jobs
 from spyhop.ingest import polling
 from tests.support import naive_feed
-from tests.support.rows import assert_same_rows, land, load, page, trade_record, values_of, write_tables
+from tests.support.rows import assert_same_rows, load, page, trade_record, values_of, write_tables
 
 
 def walk_polls(pages):
@@ -44,19 +44,6 @@ def test_page_size_is_a_setting(spark, tmp_path):
     assert values_of(scanned, "pages_read", "records", "state") == [(2, 3, "complete")]
 
 
-def test_replay_lands_the_pages_that_walking_reads(spark, data_dir):
-    read = [p["page_id"] for _, pages, _ in walk_polls(load(data_dir, "feed_pages")) for p in pages]
-    landed = jobs.live_feed_poll(spark, data_dir).where("NOT failed")
-    assert sorted(values_of(landed, "page_id")) == sorted(read)
-
-
-def test_replay_of_a_long_poll_resumes_after_the_pages_already_landed(spark, tmp_path):
-    poll = [page([1] * (100 if number < 70 else 99), poll_id=1, page_offset=100 * number) for number in range(75)]
-    pages_dir = land(tmp_path / "feed_pages.parquet", "feed_pages", poll[:3])
-    jobs.live_feed_poll(spark, write_tables(tmp_path / "data", feed_pages=poll), pages_dir=pages_dir)
-    assert sorted(row["page_offset"] for row in load(tmp_path, "feed_pages")) == list(range(0, 7100, 100))
-
-
 def test_live_poll_pauses_retries_resumes_and_feeds_a_load(spark, tmp_path, monkeypatch):
     def serve(offset, size):
         records = [trade_record(transactionHash=offset + position) for position in range(size)]

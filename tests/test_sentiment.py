@@ -1,44 +1,65 @@
-"""Scoring posts and setting them against prices. All posts here are made up for the tests."""
+"""Scoring posts and setting them against prices. All posts written out here are made up for the tests."""
 
 from datetime import date
+from statistics import mean
 
 import pytest
 
 from spyhop import jobs
-from spyhop.plans.sentiment import POST_SCHEMA, post_sentiment
-from tests.support.rows import at, trade, values_of, write_tables
+from spyhop.plans.sentiment import score_posts
+from tests.support.rows import arrow_table, at, load, market, rows_of, trade, values_of, write_tables
+
+WEIGHTS = {"bullish": 2, "likely": 1, "cheap": 1, "надёжно": 2, "unlikely": -1, "lose": -2, "doomed": -3}
+WORDS = [{"word": word, "weight": weight} for word, weight in WEIGHTS.items()]
 
 SCORES = {
-    "BULLISH, buying more": 1,
+    "BULLISH, #cheap": 3,
     "unlikely and overpriced": -1,
     "not very likely": -1,
-    "they won’t lose": 1,
+    "NOT  cheap, not-doomed": 2,
+    "they won’t lose": 2,
     "No. Likely, I think": 1,
-    "cheap and strong, but behind": 1 / 3,
-    "window shopping": None,
-    "filler " * 50_000 + "doomed": -1,
+    "a knot cheap enough": 1,
+    "НАДЁЖНО 🚀": 2,
+    "closed, see https://posts.example/doomed by @cheap": None,
+    "filler " * 50_000 + "doomed": -3,
     "": None,
     None: None,
 }
 
 
-def test_posts_are_scored_over_their_whole_text(spark):
-    posts = spark.createDataFrame([(text,) for text in SCORES], "text string")
-    assert dict(values_of(posts.withColumn("score", post_sentiment("text")), "text", "score")) == SCORES
+def post(number, text, seconds=0, **columns):
+    about = {"author": "a", "slug": "m", "outcome": "Yes"}
+    return {"post_id": number, "posted_at": at(seconds), "text": text} | about | columns
+
+
+def test_posts_are_scored_once_over_their_whole_text(spark):
+    posts = spark.createDataFrame(arrow_table("posts", [post(*numbered) for numbered in enumerate(SCORES)] * 2))
+    scored = score_posts(posts, spark.createDataFrame(arrow_table("sentiment_words", WORDS)))
+    assert values_of(scored.orderBy("post_id"), "score") == list(SCORES.values())
 
 
 def test_mood_is_set_against_the_next_days_move(spark, tmp_path):
     day = 86_400
-    texts = [(0, "bullish"), (0, "nice weather"), (day, "hopeless"), (2 * day, "hopeless"), (9 * day, "cheap")]
-    posts = [(at(seconds), "m", "Yes", text) for seconds, text in texts] + [(at(0), None, "Yes", "weak")]
-    spark.createDataFrame(posts, POST_SCHEMA).write.parquet(f"{tmp_path}/posts")
+    texts = [("bullish", 0), ("bullish", 1), ("nice weather", 2), ("doomed", day), ("doomed", 2 * day), ("cheap", 9 * day)]
+    posts = [post(number, *said) for number, said in enumerate(texts)]
+    posts += [post(10, "unlikely", author="b"), post(11, "doomed", slug=None)]
     trades = [trade(trade_time=at(number * day), price=price) for number, price in ((0, 0.25), (1, 0.5), (3, 0.75))]
+    data_dir = write_tables(tmp_path, trades=trades, posts=posts, sentiment_words=WORDS, markets=[market(question="Q")])
 
-    days = jobs.social_sentiment(spark, write_tables(tmp_path, trades=trades), posts_dir=tmp_path / "posts")
+    days = jobs.market_sentiment(spark, data_dir).where("market_name = 'Q'")
 
     assert values_of(days.orderBy("day"), "day", "posts", "sentiment", "next_change", "mood_foretold_move") == [
-        (date(2025, 3, 1), 2, 1, pytest.approx(0.25), True),
-        (date(2025, 3, 2), 1, -1, 0, None),
-        (date(2025, 3, 3), 1, -1, pytest.approx(0.25), False),
+        (date(2025, 3, 1), 4, 0.5, pytest.approx(0.25), True),
+        (date(2025, 3, 2), 1, -3, 0, None),
+        (date(2025, 3, 3), 1, -3, pytest.approx(0.25), False),
         (date(2025, 3, 10), 1, 1, None, None),
     ]
+
+
+def test_sample_posts_are_all_counted_and_side_with_the_days_move(spark, samples):
+    posts = load(samples / "sf0.1", "posts")
+    days = rows_of(jobs.market_sentiment(spark, samples / "sf0.1"))
+    placed = {row["post_id"] for row in posts if None not in (row["posted_at"], row["slug"], row["outcome"])}
+    assert sum(row["posts"] for row in days) == len(placed)
+    assert mean(row["sentiment"] * row["price_change"] > 0 for row in days if row["sentiment"] and row["price_change"]) > 0.5

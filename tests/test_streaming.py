@@ -1,6 +1,7 @@
 """Streams end with the batch result however their input is split, ordered, repeated or interrupted."""
 
 import random
+import shutil
 import time
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
@@ -186,3 +187,31 @@ def test_following_stream_picks_up_pages_until_it_is_stopped(spark, tmp_path):
             for query in spark.streams.active:
                 query.stop()
     assert values_of(running.result(), "size") == [2]
+
+
+def test_store_without_its_checkpoints_loads_everything_or_fails_loudly(spark, tmp_path):
+    def run(store_dir):
+        options = {"pages_dir": tmp_path / "landing", "store_dir": store_dir}
+        yield jobs.stream_ingest_trades(spark, tmp_path, **options).count()
+        yield jobs.stream_hourly_volume(spark, tmp_path, **options).count()
+
+    land(tmp_path / "landing", "feed_pages", [page([trade_record()])])
+    assert list(run(tmp_path / "store")) == [1, 1]
+    shutil.copytree(tmp_path / "store", tmp_path / "copy", ignore=shutil.ignore_patterns("checkpoints"))
+    land(tmp_path / "landing", "feed_pages", [page([trade_record(transactionHash="other")])])
+
+    on_the_copy = run(tmp_path / "copy")
+    assert next(on_the_copy) == 2
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        next(on_the_copy)
+
+
+def test_late_trade_reads_only_nearby_days_and_finds_a_burst_that_ends_much_later(deliver, tmp_path, monkeypatch):
+    deliver(jobs.stream_order_bursts, tmp_path, "trades", [trade(trade_time=at(1800 * step)) for step in range(480)])
+    read, asked = KeyedTable.read, []
+    monkeypatch.setattr(KeyedTable, "read", lambda table, days=None: asked.append(days) or read(table, days))
+
+    bursts = deliver(jobs.stream_order_bursts, tmp_path, "trades", [trade(trade_time=at(60))])
+
+    assert values_of(bursts, "trades") == [481]
+    assert asked[0] == {"1970-01-01", "2025-03-01", "2025-03-02"}

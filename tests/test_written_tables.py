@@ -1,7 +1,11 @@
-"""Jobs that return only some columns still write whole tables."""
+"""Jobs write whole tables, even where they return only some columns, and can refresh them."""
+
+import pytest
 
 from spyhop import jobs
-from tests.support.rows import assert_same_rows, at, event, load, trade, values_of, write_tables
+from spyhop.entities import EVENTS, TRADES
+from tests.support import naive_feed
+from tests.support.rows import assert_same_rows, at, event, load, rows_of, sql_rows, trade, values_of, write_tables
 
 
 def test_filtered_trades_keep_all_columns_and_can_be_reported_on(spark, tmp_path):
@@ -25,3 +29,55 @@ def test_current_events_hold_the_newest_snapshot_whole(spark, tmp_path):
 
     history = {"first_seen": at(0), "last_seen": at(60), "snapshots": 2}
     assert_same_rows(load(tmp_path, "current_events"), [load(data_dir, "market_events")[1] | history])
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        ("latest_event_snapshots", "current_events"),
+        ("exclude_crypto_sports", "trades"),
+        ("import_trades_csv", "imported_trades"),
+        ("paged_feed_scan", "feed_records"),
+    ],
+)
+def test_second_run_replaces_the_output_of_the_first(spark, awkward_dir, tmp_path, job, table):
+    getattr(jobs, job)(spark, awkward_dir, output_dir=tmp_path)
+    assert load(tmp_path, table)
+    getattr(jobs, job)(spark, write_tables(tmp_path / "empty"), output_dir=tmp_path)
+    assert not load(tmp_path, table)
+
+
+def test_day_store_shows_a_grown_source(spark, tmp_path):
+    for size in (1, 3):
+        data_dir = write_tables(tmp_path / str(size), trades=[trade() for _ in range(size)])
+        assert values_of(jobs.trades_by_day_store(spark, data_dir, store_dir=tmp_path), "trades") == [size]
+
+
+def test_derived_tables_follow_a_load_and_a_second_refresh_changes_nothing(spark, awkward_dir, tmp_path):
+    keys = {"wallet_directory": 1, "price_candles": 2, "latest_event_snapshots": 1, "exclude_crypto_sports": 4}
+    pages = load(awkward_dir, "feed_pages")
+    tables = {
+        entity.table: naive_feed.upserted(load(awkward_dir, entity.table), naive_feed.accepted(pages, entity), entity)
+        for entity in (TRADES, EVENTS)
+    }
+    loaded_dir = write_tables(tmp_path / "loaded", **tables)
+
+    first, second = (rows_of(jobs.refresh_derived_tables(spark, awkward_dir, store_dir=tmp_path)) for _ in range(2))
+
+    assert sorted(row["table_name"] for row in first) == sorted(keys)
+    for name, *counts in (row.values() for row in first):
+        old, new = (
+            {tuple(row.values())[: keys[name]]: row for row in sql_rows(name, folder)} for folder in (awkward_dir, loaded_dir)
+        )
+        changed = sum(old[key] != new[key] for key in old.keys() & new.keys())
+        assert counts == [len(old), len(new), len(new.keys() - old.keys()), len(old.keys() - new.keys()), changed]
+        assert_same_rows(load(tmp_path, name), list(new.values()))
+    assert {(row["added"], row["removed"], row["changed"]) for row in second} == {(0, 0, 0)}
+
+
+def test_backtest_totals_cover_the_won_and_lost_copies(spark, samples, tmp_path):
+    copies = rows_of(jobs.whale_copy_backtest(spark, samples / "sf0.01", output_dir=tmp_path))
+    profits = [row["profit"] for row in copies if row["status"] in ("won", "lost")]
+    wins = sum(profit > 0 for profit in profits)
+    expected = {"stake": len(profits), "profit": sum(profits), "win_share": wins / len(profits)}
+    assert load(tmp_path, "copy_totals") == [pytest.approx(expected)]

@@ -7,7 +7,7 @@ if their prefixes share as many shingles as the less demanding of the two requir
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spyhop.folders import Folder, scratch_scope
@@ -17,7 +17,7 @@ from spyhop.operators.graphs.components import connected_components
 from spyhop.operators.joins import join_lookup
 from spyhop.operators.lineage import materialize, measure, write_and_read
 
-_ENTRY = ("id", "component", "size", "matches", "reach")
+_PAIR = ("id", "other_id", "component", "other_component")
 
 # The entries of one shingle are joined in slices of about this many.
 _ENTRIES_PER_SLICE = 1_000
@@ -78,11 +78,9 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
     """
     with prompt_shuffle_cleanup(documents.sparkSession):
         sets = _sets(documents, similarity)
-        firsts = sets.groupBy("digest").agg(F.min("id").alias("first")).where("digest IS NOT NULL")
-        classed = join_lookup(sets.where("shared IS NOT NULL"), firsts, "digest")
-        distinct = materialize(classed.where("id = first").dropDuplicates(["digest"]))
+        classed, distinct = _classes(sets.where("shared IS NOT NULL"))
         entries = materialize(_contested(_prefix_entries(distinct, similarity.percent)))
-    links = _verified(_all_candidates(entries), distinct, similarity.percent)
+    links = _verified(_all_candidates(entries, distinct), distinct, similarity.percent)
     pairs = links.groupBy(F.least("src", "dst").alias("left_id"), F.greatest("src", "dst").alias("right_id"))
     alone = sets.where("shared IS NULL").selectExpr("id AS doc_id", "id AS class_id")
     classes = classed.selectExpr("id AS doc_id", "first AS class_id").unionByName(alone)
@@ -93,27 +91,42 @@ def _sets(documents: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(ordered_shingle_sets(documents, similarity.words, similarity.percent, similarity.max_matches))
 
 
-def _components(sets: DataFrame, percent: int) -> DataFrame:
-    labels = sets.selectExpr("id", "id AS component").distinct()
+def _classes(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each `id` with the `first` one that has the same set, and each distinct set once, under that id."""
+    firsts = materialize(sets.groupBy("digest").agg(F.min("id").alias("first")))
+    distinct = sets.join(firsts.withColumnRenamed("first", "id"), ["id", "digest"], "semi")
+    classed = join_lookup(sets.select("id", "digest"), firsts, "digest").drop("digest")
+    return classed, materialize(distinct.dropDuplicates(["id", "digest"]))
+
+
+def _components(all_sets: DataFrame, percent: int) -> DataFrame:
+    classed, sets = _classes(all_sets)
+    labels = all_sets.selectExpr("id", "id AS component").distinct()
     entries = _prefix_entries(sets, percent)
+    links = _verified(_hub_candidates(entries), sets, percent).select("src", "dst").union(classed)
     while True:
-        links = materialize(_verified(_hub_candidates(entries), sets, percent))
         labels = materialize(_merged(labels, links))
         entries = materialize(_contested(join_lookup(entries.drop("component"), labels, "id")))
         partners = measure(entries, mean=F.avg(F.when(F.col("leads"), 0).otherwise(F.col("crowd")))).mean
         if not partners:
             return labels
+        if partners > _CROWDED:
+            links = materialize(_verified(_hub_candidates(entries), sets, percent))
         if partners <= _CROWDED or links.isEmpty():
-            return _merged(labels, _verified(_all_candidates(entries), sets, percent))
+            return _merged(labels, _verified(_all_candidates(entries, sets), sets, percent))
+
+
+def _prefix() -> Column:
+    return F.slice("shared", 1, F.col("prefix_length"))
 
 
 def _prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
     """One row per document and shingle (`token`) of its prefix. At first each document is a component of its own.
 
-    If this is among the first matches with a partner, the overlap cannot exceed those and the shingles after it.
-    `reach` is the size of the largest partner for which that is enough.
+    If this is the first match with a partner, the overlap cannot exceed the shingles from here on. `first_reach`
+    is the size of the largest partner for which that is enough, and `reach` the same for any required match.
     """
-    tokens = F.posexplode(F.slice("shared", 1, F.col("prefix_length"))).alias("place", "token")
+    tokens = F.posexplode(_prefix()).alias("place", "token")
     entries = sets.withColumn("n_shared", F.size("shared")).select("id", "size", "matches", "n_shared", tokens)
     return entries.selectExpr(
         "token",
@@ -121,6 +134,7 @@ def _prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
         "id AS component",
         "size",
         "matches",
+        f"(n_shared - place) * {100 + percent}L DIV {percent} - size AS first_reach",
         f"least(n_shared, n_shared - place + matches - 1) * {100 + percent} DIV {percent} - size AS reach",
         "size - n_shared + place AS rarer",
         "false AS leads",
@@ -130,7 +144,8 @@ def _prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
 def _contested(entries: DataFrame) -> DataFrame:
     """The entries that could still link two components, with the `crowd` of entries on their shingle.
 
-    The component with the most entries on a shingle `leads` there. Its entries are never joined with each other.
+    The component with the most entries on a shingle `leads` there, and its entries are never joined with each
+    other. An entry `opens` if it could be the first match of a pair.
     """
     parties = entries.groupBy("token", "component").agg(
         F.count("*").alias("n"), F.min("size").alias("size"), F.max("reach").alias("reach")
@@ -142,44 +157,59 @@ def _contested(entries: DataFrame) -> DataFrame:
         F.min("size").alias("least_size"),
         F.max("reach").alias("most_reach"),
     )
-    open_entries = join_lookup(entries, tokens.where("parties > 1"), "token")
-    open_entries = open_entries.where("reach >= least_size AND size <= most_reach")
-    return open_entries.selectExpr("token", *_ENTRY, "rarer", "crowd", "component = leader AS leads")
+    return (
+        join_lookup(entries.drop("crowd"), tokens.where("parties > 1"), "token")
+        .where("reach >= least_size AND size <= most_reach")
+        .withColumns({"leads": F.expr("component = leader"), "opens": F.expr("first_reach >= least_size")})
+        .drop("parties", "leader", "least_size", "most_reach")
+    )
 
 
 def _hub_candidates(entries: DataFrame) -> DataFrame:
-    """Candidates among each entry and its shingle's hub: the document with the fewest rarer shingles."""
+    """The documents that share enough prefix shingles with a hub, which has the fewest rarer ones on its shingle."""
     priority = F.shiftleft("rarer", 32) + F.pmod(F.xxhash64("id"), F.lit(2**32))
-    hub = (F.min_by(name, priority).alias(f"other_{name}") for name in _ENTRY)
-    return _candidates(join_lookup(entries, entries.where("NOT leads").groupBy("token").agg(*hub), "token"))
+    hub = (F.min_by(name, priority).alias(f"other_{name}") for name in ("id", "component", "size", "matches", "reach"))
+    return (
+        join_lookup(entries, entries.where("NOT leads").groupBy("token").agg(*hub), "token")
+        .where("component != other_component AND size <= other_reach AND other_size <= reach")
+        .groupBy(*_PAIR)
+        .agg((F.count("*") >= F.min(F.least("matches", "other_matches"))).alias("enough"))
+        .where("enough")
+        .select(*_PAIR)
+    )
+
 
+def _all_candidates(entries: DataFrame, sets: DataFrame) -> DataFrame:
+    """All documents of different components that share enough prefix shingles.
 
-def _all_candidates(entries: DataFrame) -> DataFrame:
-    """Candidates among all entries of different components. A crowded shingle is spread over several tasks."""
-    slices = F.ceil(F.col("crowd") / _ENTRIES_PER_SLICE)
+    Pairs are formed only where their first match comes early enough, and a crowded shingle is spread over tasks.
+    """
+    entries, slices = entries.where("opens"), F.ceil(F.col("crowd") / _ENTRIES_PER_SLICE)
     probes = entries.where("NOT leads").withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     others = entries.select(
         "token",
         F.pmod(F.xxhash64("id"), slices).alias("slice"),
-        *(F.col(name).alias(f"other_{name}") for name in (*_ENTRY, "leads")),
+        *(F.col(name).alias(f"other_{name}") for name in ("id", "component", "size", "first_reach", "leads")),
     )
-    return _candidates(probes.join(others, ["token", "slice"]).where("other_leads OR id < other_id"))
+    pairs = (
+        probes.join(others, ["token", "slice"])
+        .where("component != other_component AND (other_leads OR id < other_id)")
+        .where("size <= other_first_reach AND other_size <= first_reach")
+        .select(*_PAIR)
+        .distinct()
+    )
+    both = _with_both(pairs, sets.select("id", "matches", _prefix().alias("prefix")))
+    return both.where("size(array_intersect(prefix, other_prefix)) >= least(matches, other_matches)").select(*_PAIR)
 
 
-def _candidates(meetings: DataFrame) -> DataFrame:
-    """The pairs of documents that meet on enough prefix shingles."""
-    possible = meetings.where("component != other_component AND size <= other_reach AND other_size <= reach")
-    counted = possible.groupBy("id", "other_id", "component", "other_component").agg(
-        (F.count("*") >= F.min(F.least("matches", "other_matches"))).alias("enough")
-    )
-    return counted.where("enough").drop("enough")
+def _with_both(pairs: DataFrame, details: DataFrame) -> DataFrame:
+    other_details = details.toDF(*(f"other_{name}" for name in details.columns))
+    return join_lookup(join_lookup(pairs, details, "id"), other_details, "other_id")
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The components (`src`, `dst`) of the candidates that are similar enough, with their `similarity`."""
-    own = sets.select("id", "size", "shared")
-    other = own.toDF("other_id", "other_size", "other_shared")
-    both = join_lookup(join_lookup(candidates, own, "id"), other, "other_id")
+    both = _with_both(candidates, sets.select("id", "size", "shared"))
     # Exploding a single value keeps the filter below from computing the intersection again.
     counted = both.withColumn("common", F.explode(F.array(F.size(F.array_intersect("shared", "other_shared")))))
     counted = counted.withColumn("total", F.expr("size + other_size - common"))

@@ -4,7 +4,8 @@ The first pass labels each block on its own, by its length, its share of stop wo
 Blocks that this leaves undecided then take the label of their nearest decided neighbours.
 """
 
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from enum import Enum, auto
 from itertools import accumulate
@@ -13,15 +14,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from spyhop.llm.arrays import text_chunks
-from spyhop.llm.html_blocks import Block, read_blocks
+from spyhop.llm.html_blocks import Block, Element, read_blocks
 from spyhop.llm.runtime import with_text_results
 from spyhop.llm.stop_words import STOP_WORDS
 
 # Elements that only give structure to a run of text, and so do not set their content apart from their siblings.
 _TEXT_STRUCTURE = frozenset(
-    "b blockquote dd dl dt em font h1 h2 h3 h4 h5 h6 i li ol p pre span strong table tbody td th thead tr ul".split()
+    "b blockquote dd dl dt em font h1 h2 h3 h4 h5 h6 i li ol p pre span strong ul".split()
 )
 
+# The least share of a page's prose that its story holds. Reader comments can be longer than the story.
+_STORY_SHARE = 0.25
+
 
 class _Label(Enum):
     GOOD = auto()
@@ -64,6 +68,8 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     article = _marked_article(blocks, rules)
     blocks = article or blocks
     labels = [_label_alone(block, rules, bool(article)) for block in blocks]
+    if not article:
+        labels = _confined_to_story(blocks, labels)
     kept = _inherit_labels(blocks, labels, bool(article))
     return "\n".join(block.text for block, keep in zip(blocks, kept) if keep)
 
@@ -101,13 +107,36 @@ def _label_alone(block: Block, rules: BlockRules, in_article: bool) -> _Label:
     if density >= rules.min_stop_word_density:
         return _Label.NEAR_GOOD
     # Without stop words it is no prose, but an article may well hold code, tables or another language.
-    return _Label.UNDECIDED if in_article or block.element.tag in _TEXT_STRUCTURE else _Label.BAD
+    return _Label.UNDECIDED if in_article or block.element.tag in (*_TEXT_STRUCTURE, "td") else _Label.BAD
+
+
+def _confined_to_story(blocks: list[Block], labels: list[_Label]) -> list[_Label]:
+    """Where the markup names nothing, tell the story from other prose, such as comments, by what holds it.
+
+    The story is the first element with several blocks of prose and a fair share of all of it, together with the
+    elements of the same kind beside it. Prose counts as good there, and only there.
+    """
+    prose = [block for block, label in zip(blocks, labels) if label in (_Label.GOOD, _Label.NEAR_GOOD)]
+    lengths, counts = Counter(), Counter()
+    for block, container in zip(prose, _containers(prose)):
+        lengths[container.kin] += len(block.text)
+        counts[container] += 1
+    least = _STORY_SHARE * lengths.total()
+    story = next((one for one, count in counts.items() if count > 1 and lengths[one.kin] >= least), None)
+    if story is None:
+        is_alone = _Label.GOOD not in labels
+        return [_Label.GOOD if is_alone and label is _Label.NEAR_GOOD else label for label in labels]
+
+    def settled(label: _Label, holder: Element) -> _Label:
+        if holder.kin == story.kin:
+            return _Label.GOOD if label is _Label.NEAR_GOOD else label
+        return label if label is _Label.UNDECIDED else _Label.BAD
+
+    return list(map(settled, labels, _closest(blocks, lambda element: element.kin == story.kin)))
 
 
 def _inherit_labels(blocks: list[Block], labels: list[_Label], in_article: bool) -> list[bool]:
     """Which blocks stay. The edge of a marked article counts as a good neighbour, and that of a page as a bad one."""
-    if not in_article and _Label.GOOD not in labels:
-        labels = [_Label.GOOD if label is _Label.NEAR_GOOD else label for label in labels]
     containers = _containers(blocks)
 
     def stays(place: int, before: int | None, after: int | None) -> bool:
@@ -129,12 +158,17 @@ def _carried(places: Iterable[int | None]) -> list[int | None]:
     return list(accumulate(places, lambda last, place: last if place is None else place))
 
 
-def _containers(blocks: list[Block]) -> list:
+def _containers(blocks: list[Block]) -> list[Element]:
     """For each block, the closest element around it that is more than text structure."""
+    return _closest(blocks, lambda element: element.tag not in _TEXT_STRUCTURE)
+
+
+def _closest(blocks: list[Block], fits: Callable[[Element], bool]) -> list[Element]:
+    """For each block, the closest element around it that fits, or else the root. Each element is visited once."""
     known = {}
     for block in blocks:
         path = [block.element]
-        while path[-1] not in known and path[-1].tag in _TEXT_STRUCTURE:
+        while path[-1] not in known and path[-1].parent and not fits(path[-1]):
             path.append(path[-1].parent)
         known.update(dict.fromkeys(path, known.get(path[-1], path[-1])))
     return [known[block.element] for block in blocks]

@@ -45,12 +45,18 @@ class Element:
     tag: str
     parent: "Element | None" = None
     region: "Element | None" = None
+    classes: str = ""
     unseen: bool = False
     linked: bool = False
     furniture: bool = False
     only_header: bool = False
     holds_content: bool = False
 
+    @property
+    def kin(self) -> object:
+        """Equal for the sections of one text: siblings that are `section` elements or have the same classes."""
+        return (self.parent, self.tag, self.classes) if self.classes or self.tag == "section" else self
+
 
 @dataclass(slots=True)
 class Block:
@@ -127,7 +133,7 @@ class _BlockReader(HTMLParser):
     def _open_element(self, tag: str, attributes: dict[str, str]) -> None:
         parent = self._open[-1]
         hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-        element = Element(tag, parent, parent.region)
+        element = Element(tag, parent, parent.region, attributes.get("class", ""))
         element.unseen = parent.unseen or tag in _UNSEEN_TAGS or hidden
         element.linked = parent.linked or (tag == "a" and "href" in attributes)
         if tag in _BLOCK_TAGS:

@@ -41,6 +41,16 @@ PAGES = {
         "<p hidden>h<p><b>&lt;i&gt;<br><br>j</article>",
         ["a&b cdé e", "<i>", "j"],
     ),
+    "story among unnamed prose": (
+        f"<div class='k1'><p>{PROSE}</p></div><div class='k2'><h1>Title</h1></div>"
+        + f"<div class='k3'><p>{PROSE}</p><div><p>Aside.</p></div><p>{PROSE[:93]}</p><p>End.</p></div>" * 2
+        + f"<div class='k4'><h3>Your say</h3>{f'<div><p>Sam</p><p>{PROSE}</p></div>' * 3}</div>",
+        ["Title", *[PROSE, "Aside.", PROSE[:93].strip(), "End."] * 2],
+    ),
+    "table layout": (
+        f"<table><tr><td>Our site<td><p>{PROSE}<p>{PROSE}<p>End.<td>{PROSE}<tr><td>Imprint</table>",
+        [PROSE, PROSE, "End."],
+    ),
     "nothing but links": (LINKS, []),
     "deep nesting": ("<div><b>" * 5000 + PROSE, [PROSE]),
     "huge character number": (f"<article><p>a&#{'9' * 5000};b<![odd]>", ["a�b"]),

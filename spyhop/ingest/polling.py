@@ -42,8 +42,11 @@ def paged_feed_scan(
         f"record_count IS NOT NULL AND page_offset BETWEEN 0 AND stop_offset AND page_offset % {page_size} = 0"
     )
 
-    records = pages.join(read, "page_id", "semi").selectExpr(*PAGE_COLUMNS, "posexplode(records) AS (record_pos, record)")
-    records = records.withColumn("record", F.expr(variants.json_text("record")))
+    records = (
+        pages.join(read, "page_id", "semi")
+        .selectExpr(*PAGE_COLUMNS, "posexplode(records) AS (record_pos, record)")
+        .withColumn("record", F.expr(variants.json_text("record")))
+    )
     refresh_table(records, output_location(spark, output_dir), "feed_records")
 
     totals = read.groupBy(*POLL_KEY).agg(F.count("*").alias("pages_read"), F.sum("record_count").alias("records"))

@@ -134,7 +134,8 @@ def insider_classifier(
 
     location = output_location(spark, output_dir)
     save_model = partial(refresh_output, spark, location, "insider_model", model.save)
-    run_together(spark, [save_model, lambda: refresh_table(held_out_quality(scored), location, "insider_model_quality")])
+    save_quality = partial(refresh_table, held_out_quality(scored), location, "insider_model_quality")
+    run_together(spark, [save_model, save_quality])
     return scored
 
 

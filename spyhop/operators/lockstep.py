@@ -82,13 +82,15 @@ def _links_with_fleets(
         pairs = join_lookup(pairs, members.selectExpr(f"party AS {end}", f"fleet AS {end}_fleet"), end, "left")
     either_way = fleet_links.union(fleet_links.select(*reversed(_FLEET_PAIR)))
     pairs = materialize(join_lookup(pairs, either_way, _FLEET_PAIR, "anti"))
+    fleet_pairs = pairs.select(*_FLEET_PAIR).distinct()
     common = (
-        join_lookup(pairs.select(*_FLEET_PAIR).distinct(), fleet_visits.withColumnRenamed("party", "src_fleet"), "src_fleet")
+        join_lookup(fleet_pairs, fleet_visits.withColumnRenamed("party", "src_fleet"), "src_fleet")
         .join(fleet_visits.withColumnRenamed("party", "dst_fleet"), ["dst_fleet", *spot], "semi")
         .select(*_FLEET_PAIR, venue)
         .distinct()
     )
-    all_meetings = meetings.join(pairs, _PAIR, "semi").union(join_lookup(pairs, common, _FLEET_PAIR).select(*_PAIR, venue))
+    in_crowds = join_lookup(pairs, common, _FLEET_PAIR).select(*_PAIR, venue)
+    all_meetings = meetings.join(pairs, _PAIR, "semi").union(in_crowds)
     own_links = materialize(_often_enough(all_meetings, _PAIR, venue, min_venues))
 
     edges = own_links.union(fleet_links).union(in_linked_fleets.select("party", "fleet"))

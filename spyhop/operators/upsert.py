@@ -94,7 +94,10 @@ def effects_of(stored: DataFrame, records: DataFrame, entity: Entity, run_time:
         .select(*columns)
         .unionByName(changes.select(*columns))
         .groupBy(*entity.keys)
-        .agg(F.expr("max(terms) FILTER (WHERE last_arrival IS NULL) AS old"), F.expr("max_by(terms, last_arrival) AS new"))
+        .agg(
+            F.expr("max(terms) FILTER (WHERE last_arrival IS NULL) AS old"),
+            F.expr("max_by(terms, last_arrival) AS new"),
+        )
         .where("new IS NOT NULL AND NOT old <=> new")
         .select(*entity.keys, F.col("old").isNull().alias("is_new"))
     )

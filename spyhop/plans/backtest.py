@@ -20,9 +20,9 @@ logger = logging.getLogger(__name__)
 
 
 def latest_results(rulings: DataFrame) -> DataFrame:
-    """Per market, `resolved_at` and `winning_asset` of its newest ruling. A market that was called off has no winner."""
+    """Per market, `resolved_at` and `winning_asset` of its newest ruling. One that was called off has no winner."""
     newest = F.max(F.struct("resolved_at", "result_id", "winning_asset")).alias("newest")
-    return rulings.groupBy("condition_id").agg(newest).select("condition_id", "newest.resolved_at", "newest.winning_asset")
+    return rulings.groupBy("condition_id").agg(newest).select("condition_id", "newest.*").drop("result_id")
 
 
 def copy_whales(trades: DataFrame, rulings: DataFrame, days: int = 7, quantile: float = WHALE_QUANTILE) -> DataFrame:
@@ -50,6 +50,7 @@ def copy_whales(trades: DataFrame, rulings: DataFrame, days: int = 7, quantile:
         CASE WHEN entry IS NULL THEN 'unfilled' WHEN resolved_at IS NULL THEN 'open'
              WHEN winning_asset IS NULL THEN 'void' WHEN winning_asset = asset THEN 'won' ELSE 'lost' END
     """
+    profit = "CASE status WHEN 'won' THEN 1 / double(entry.price) - 1 WHEN 'lost' THEN -1 WHEN 'void' THEN 0 END"
     return (
         join_lookup(entered, latest_results(rulings), "condition_id", "left")
         .withColumn("entry", F.expr("IF(entry.trade_time >= resolved_at, NULL, entry)"))
@@ -61,7 +62,7 @@ def copy_whales(trades: DataFrame, rulings: DataFrame, days: int = 7, quantile:
             "entry.trade_time AS entry_time",
             "entry.price AS entry_price",
             "status",
-            "CASE status WHEN 'won' THEN 1 / double(entry.price) - 1 WHEN 'lost' THEN -1 WHEN 'void' THEN 0 END AS profit",
+            f"{profit} AS profit",
         )
     )
 

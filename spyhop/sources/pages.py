@@ -56,7 +56,8 @@ def open_pages(pages: DataFrame, *, stop_at_end: bool = True, page_size: int = P
     parsed = parse_pages(pages)
     heads = parsed.select("landing", "page_id", *POLL_KEY, "page_offset", "record_count")
     repeated = heads.groupBy("page_id").agg(F.min("landing").alias("first"), F.count("*").alias("n")).where("n > 1")
-    exceptions = join_lookup(heads, repeated, "page_id").where("landing > first").selectExpr("landing", "'copy' AS fate")
+    copies = join_lookup(heads, repeated, "page_id").where("landing > first")
+    exceptions = copies.selectExpr("landing", "'copy' AS fate")
     if stop_at_end:
         ends = heads.where(F.col("record_count") < page_size).groupBy(*POLL_KEY).agg(F.min("page_offset").alias("last"))
         beyond = join_lookup(heads, ends, POLL_KEY).where("page_offset > last").selectExpr("landing", "'past_end'")
@@ -79,7 +80,8 @@ def _parse_whole(pages: DataFrame) -> DataFrame:
 
 def _parse_by_record(pages: DataFrame) -> DataFrame:
     record = f"coalesce(try_parse_json({variants.protect_long_numbers('text')}), {variants.unparsed('text')})"
-    return pages.withColumn("texts", _record_texts("body")).withColumn("records", F.expr(f"transform(texts, text -> {record})"))
+    split = pages.withColumn("texts", _record_texts("body"))
+    return split.withColumn("records", F.expr(f"transform(texts, text -> {record})"))
 
 
 def _record_texts(body: str) -> Column:

@@ -132,7 +132,8 @@ class Store:
             return
         effects = materialize(effects_of(table.read(table.partitions_of(records)), records, entity, run_time))
         if not effects.isEmpty():
-            apply = partial(upsert, records=rows_with_keys(records, effects, entity.keys), entity=entity, run_time=run_time)
+            effective = rows_with_keys(records, effects, entity.keys)
+            apply = partial(upsert, records=effective, entity=entity, run_time=run_time)
             table.rewrite(table.partitions_of(effects.where("NOT is_new")), apply)
 
     def written_once(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:

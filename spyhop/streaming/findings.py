@@ -106,11 +106,6 @@ def buckets_between(start: Column | str, end: Column | str, seconds: int) -> Col
     return F.explode(F.transform(numbers, lambda number: F.timestamp_seconds(number * seconds)))
 
 
-def days_of_slot(seconds: int) -> Column:
-    """Generator: the start of each day that the `seconds` from the column `slot` on touch."""
-    return buckets_between("slot", plus_seconds("slot", seconds - 1), DAY)
-
-
 def bursts_around(bursts: ResultTable, spans: DataFrame, start: Column, end: Column) -> DataFrame:
     """The listed bursts of every partition in which one could overlap a row of `spans` from `start` to `end`."""
     days = spans.select(buckets_between(start, plus_seconds(end, DAY), DAY).alias("filed_under"))

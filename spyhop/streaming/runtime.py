@@ -137,8 +137,9 @@ class ResultTable:
         key = F.struct(*self.table.layout.keys).alias("key")
         old = listed.select(key, F.struct(*self._typed_columns()).alias("old"))
         new = rows.select(key, F.struct(*self._typed_columns()).alias("new"))
-        differences = old.join(new, "key", "full").where("NOT old <=> new").selectExpr("coalesce(new, old) AS row", "new")
-        self.update(differences.select("row.*", "new"), F.col("new").isNotNull(), batch)
+        differences = old.join(new, "key", "full").where("NOT old <=> new")
+        latest = differences.withColumn("latest", F.coalesce("new", "old"))
+        self.update(latest.select("latest.*", "new"), F.col("new").isNotNull(), batch)
 
     def read(self, partitions: set[str] | None = None) -> DataFrame:
         return self.table.read(partitions).select(*self._fields.names)

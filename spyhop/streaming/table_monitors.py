@@ -15,7 +15,7 @@ from spyhop.concurrency import run_together
 from spyhop.defaults import RUN_TIME, WHALE_SHARE_PERCENT
 from spyhop.entities import MARKETS, TRADES
 from spyhop.functions.money import exact
-from spyhop.functions.times import floor_time, plus_seconds
+from spyhop.functions.times import DAY, floor_time, plus_seconds
 from spyhop.ingest.records import pages_of
 from spyhop.operators.joins import join_lookup, rows_with_keys
 from spyhop.operators.lineage import materialize
@@ -44,7 +44,8 @@ def refresh_positions(source: Store, whales: ResultTable, min_share_percent: flo
 
     def affected(rows: DataFrame, **market_key: str) -> DataFrame:
         keys = new_markets.selectExpr(*(f"{old} AS {new}" for new, old in market_key.items()), "true AS new_market")
-        marked = join_lookup(join_lookup(rows, wallets, "proxy_wallet", "left"), keys.distinct(), list(market_key), "left")
+        marked = join_lookup(rows, wallets, "proxy_wallet", "left")
+        marked = join_lookup(marked, keys.distinct(), list(market_key), "left")
         return marked.where("new_trades OR new_market").drop("new_trades", "new_market")
 
     paired = pair_with_markets(sum_positions(affected(trades.read(), slug="market_slug")), current_markets)
@@ -61,7 +62,8 @@ def refresh_windows(source: Store, gaps: ResultTable, window_seconds: int) -> No
         return
     window_start = floor_time("trade_time", window_seconds).alias("window_start")
     windows = materialize(_news(trades, seen).select("condition_id", window_start).distinct())
-    days = gaps.table.partitions_of(windows)
+    spanned = findings.buckets_between("window_start", plus_seconds("window_start", window_seconds - 1), DAY)
+    days = trades.partitions_of(windows.select(spanned.alias("trade_time")))
     inside = rows_with_keys(trades.read(days).select("*", window_start), windows, findings.WINDOW_KEY)
     listed = rows_with_keys(gaps.read(days), windows, findings.WINDOW_KEY)
     gaps.replace(listed, findings.price_windows(inside, window_seconds).where("gap > 0"), now)
@@ -88,10 +90,12 @@ def refresh_bursts(source: Store, bursts: ResultTable, gap_seconds: int) -> None
     def touching(some_bursts: DataFrame) -> DataFrame:
         return rows_with_keys(by_slot(some_bursts), near, wallet_slot).drop("slot").distinct()
 
-    listed = materialize(touching(findings.bursts_around(bursts, near, F.col("slot"), plus_seconds("slot", gap_seconds))))
+    whole_slot = F.col("slot"), plus_seconds("slot", gap_seconds - 1)
+    listed = materialize(touching(findings.bursts_around(bursts, near, *whole_slot)))
     slots = materialize(near.union(by_slot(listed).select(*wallet_slot)).distinct())
-    days = trades.partitions_of(slots.select(findings.days_of_slot(gap_seconds).alias("trade_time")))
-    inside = rows_with_keys(trades.read(days).withColumn("slot", floor_time("trade_time", gap_seconds)), slots, wallet_slot)
+    days = trades.partitions_of(slots.select(findings.buckets_between(*whole_slot, DAY).alias("trade_time")))
+    slotted = trades.read(days).withColumn("slot", floor_time("trade_time", gap_seconds))
+    inside = rows_with_keys(slotted, slots, wallet_slot)
     joined = findings.join_fragments(findings.burst_fragments(inside, gap_seconds), gap_seconds)
     bursts.replace(listed, touching(joined.where("trades >= 2")), now)
 

@@ -28,7 +28,8 @@ def test_long_numbers_keep_their_type_and_digits(spark, tmp_path):
         assert (exactly(row["sub_events"]), exactly(row["image_optimized"])) == (exactly(NUMBERS), {"id": int(LONG)})
     unwrapped = values_of(jobs.unwrap_pages(spark, data_dir).orderBy("record_pos"), "record")
     assert list(map(exactly, unwrapped)) == list(map(exactly, sent))
-    kept = values_of(Store(spark, tmp_path, tmp_path).table(QUARANTINE).read().orderBy("page_id", "record_pos"), "payload")
+    quarantine = Store(spark, tmp_path, tmp_path).table(QUARANTINE).read()
+    kept = values_of(quarantine.orderBy("page_id", "record_pos"), "payload")
     assert list(map(exactly, kept[:2])) == list(map(exactly, sent[1:])) and kept[2:] == invalid
     assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
 

@@ -156,7 +156,8 @@ def test_record_becomes_its_row(spark, tmp_path, feed, deliveries):
     records = [{key: values[number] for key, _, *values in columns.values()} for number in range(deliveries)]
     data_dir = write_tables(tmp_path, feed_pages=[page(json.dumps(records, default=datetime.isoformat), entity=feed)])
 
-    (row,) = rows_of(getattr(jobs, f"ingest_{feed}")(spark, data_dir, **({} if feed == "trades" else {"run_time": RUN_TIME})))
+    options = {} if feed == "trades" else {"run_time": RUN_TIME}
+    (row,) = rows_of(getattr(jobs, f"ingest_{feed}")(spark, data_dir, **options))
 
     expected = {
         name: stored(values[deliveries - 1 if rule is UPDATED else 0]) for name, (_, rule, *values) in columns.items()

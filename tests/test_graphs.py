@@ -79,12 +79,14 @@ def test_communities_of_regular_shapes(spark, shape):
     assert community[99] == 99
 
 
-@pytest.mark.parametrize(("size", "inside", "between"), [(150, 1, 0), (60, 0.8, 0.1)], ids=["cliques", "planted groups"])
+@pytest.mark.parametrize(("size", "inside", "between"), [(150, 1, 0), (60, 0.8, 0.1)], ids=["cliques", "planted"])
 def test_communities_of_dense_graphs(spark, size, inside, between):
     chance = random.Random(1)
-    pairs = [(a, b) for a, b in combinations(range(300), 2) if chance.random() < (between, inside)[a // size == b // size]]
+    pairs = combinations(range(300), 2)
+    pairs = [(a, b) for a, b in pairs if chance.random() < (between, inside)[a // size == b // size]]
     links = [(*pair, 1) for pair in (*pairs, (0, 299))]
-    found = find_communities(spark.range(300).toDF("node"), spark.createDataFrame(links, "src long, dst long, weight long"))
+    arcs = spark.createDataFrame(links, "src long, dst long, weight long")
+    found = find_communities(spark.range(300).toDF("node"), arcs)
     assert_good_communities(links, dict(values_of(found, "node", "community")))
 
 

@@ -217,7 +217,8 @@ def test_lockstep_groups_are_the_same_whatever_counts_as_a_crowd(spark, crowd_si
     graph = naive_graphs.undirected(links)
     groups = {party: naive_graphs.reachable(graph, party, set(graph)) for party in graph}
 
-    visits = spark.createDataFrame([(n, *spot) for n, own in enumerate(spots) for spot in own], "party int, venue int, hour int")
+    rows = [(party, *spot) for party, own in enumerate(spots) for spot in own]
+    visits = spark.createDataFrame(rows, "party int, venue int, hour int")
     found = lockstep_groups(visits, "venue", ["hour"], 3, crowd_size)
     expected = [(party, min(group), len(group), len(graph[party])) for party, group in groups.items()]
     assert sorted(values_of(found, *found.columns)) == sorted(expected)

@@ -41,7 +41,7 @@ def test_posts_are_scored_once_over_their_whole_text(spark):
 
 def test_mood_is_set_against_the_next_days_move(spark, tmp_path):
     day = 86_400
-    texts = [("bullish", 0), ("bullish", 1), ("nice weather", 2), ("doomed", day), ("doomed", 2 * day), ("cheap", 9 * day)]
+    texts = [("bullish", 0), ("bullish", 1), ("hello", 2), ("doomed", day), ("doomed", 2 * day), ("cheap", 9 * day)]
     posts = [post(number, *said) for number, said in enumerate(texts)]
     posts += [post(10, "unlikely", author="b"), post(11, "doomed", slug=None)]
     trades = [trade(trade_time=at(number * day), price=price) for number, price in ((0, 0.25), (1, 0.5), (3, 0.75))]
@@ -62,4 +62,5 @@ def test_sample_posts_are_all_counted_and_side_with_the_days_move(spark, samples
     days = rows_of(jobs.market_sentiment(spark, samples / "sf0.1"))
     placed = {row["post_id"] for row in posts if None not in (row["posted_at"], row["slug"], row["outcome"])}
     assert sum(row["posts"] for row in days) == len(placed)
-    assert mean(row["sentiment"] * row["price_change"] > 0 for row in days if row["sentiment"] and row["price_change"]) > 0.5
+    decided = [row for row in days if row["sentiment"] and row["price_change"]]
+    assert mean(row["sentiment"] * row["price_change"] > 0 for row in decided) > 0.5

@@ -80,7 +80,7 @@ def test_monitors_follow_batch_loads(spark, tmp_path):
     data_dir = write_tables(tmp_path, markets=[market(volume_num=1000)])
 
     def findings_after(size, fetched_at):
-        records = [trade_record(transactionHash=index, outcomeIndex=index, size=(10, size)[index], price=0.4) for index in (0, 1)]
+        records = [trade_record(transactionHash=n, outcomeIndex=n, size=(10, size)[n], price=0.4) for n in (0, 1)]
         pages_dir = land(tmp_path / "landing", "feed_pages", [page(records, fetched_at=fetched_at)])
         jobs.ingest_trades(spark, data_dir, pages_dir=pages_dir, store_dir=data_dir)
         return [

@@ -67,7 +67,8 @@ def test_derived_tables_follow_a_load_and_a_second_refresh_changes_nothing(spark
     assert sorted(row["table_name"] for row in first) == sorted(keys)
     for name, *counts in (row.values() for row in first):
         old, new = (
-            {tuple(row.values())[: keys[name]]: row for row in sql_rows(name, folder)} for folder in (awkward_dir, loaded_dir)
+            {tuple(row.values())[: keys[name]]: row for row in sql_rows(name, folder)}
+            for folder in (awkward_dir, loaded_dir)
         )
         changed = sum(old[key] != new[key] for key in old.keys() & new.keys())
         assert counts == [len(old), len(new), len(new.keys() - old.keys()), len(old.keys() - new.keys()), changed]

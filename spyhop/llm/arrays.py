@@ -25,7 +25,7 @@ class Words(NamedTuple):
 
 
 def text_chunks(texts: pa.Array) -> list[slice]:
-    """Consecutive runs of whole texts, each of about `CHUNK_BYTES`, so that working memory does not follow batch size."""
+    """Consecutive runs of whole texts, each of about `CHUNK_BYTES`, which bounds the working memory."""
     starts = run_starts(np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // CHUNK_BYTES)
     return [slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)])]
 

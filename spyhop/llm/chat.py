@@ -131,7 +131,8 @@ def _windows(turns: DataFrame, budget: WindowBudget, tokenizer: Broadcast) -> Da
 
     rendered = F.concat(F.lit(TURN_START), _escaped("role"), F.lit(TEXT_START), _escaped("text"), F.lit(TURN_END))
     ordered = turns.sortWithinPartitions("conv_id", "only_segment", "position")
-    return ordered.select("conv_id", "only_segment", "position", "role", rendered.alias("rendered")).mapInArrow(cut, schema)
+    ordered = ordered.select("conv_id", "only_segment", "position", "role", rendered.alias("rendered"))
+    return ordered.mapInArrow(cut, schema)
 
 
 def _counted(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[_Turn]:

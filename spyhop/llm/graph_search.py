@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours by greedy search in a neighbour graph. All queries advance together, a join per hop."""
+"""Approximate nearest neighbours by greedy search in a neighbour graph. All queries advance together."""
 
 import numpy as np
 import pyarrow as pa
@@ -58,7 +58,9 @@ def _starting_points(index: NeighbourIndex, queries: DataFrame, count: int) -> D
     return queries.withColumn("node", F.explode(F.lit(np.array(fixed, np.int64)))).unionByName(own)
 
 
-def _after_visits(state: DataFrame, visits: DataFrame, graph: DataFrame, beam: int, width: int, blocks: int) -> DataFrame:
+def _after_visits(
+    state: DataFrame, visits: DataFrame, graph: DataFrame, beam: int, width: int, blocks: int
+) -> DataFrame:
     """One hop. A node's vector travels once to each block of queries that visits it."""
     wanted = visits.groupBy(block_of("query_id", blocks).alias("block"), "node")
     visited = join_lookup(wanted.agg(F.collect_set("query_id").alias("visitors")), graph.drop("links"), "node")

@@ -1,6 +1,6 @@
 """A graph of approximate nearest neighbours, built by NN-descent (Dong, Charikar and Li, 2011).
 
-A neighbour of a neighbour is likely a neighbour. Each round joins every node's neighbours and reverse neighbours
+A neighbour of a neighbour is likely a neighbour. Each iteration joins every node's neighbours and reverse neighbours
 with their vectors, compares them with each other, and sends what it finds back to the nodes concerned.
 """
 
@@ -30,7 +30,7 @@ _LISTS = "neighbours array<long>, distances array<float>"
 
 
 class NeighbourIndex(NamedTuple):
-    """`graph` has one row per distinct vector (`node`, `vector`, `links`), and `members` the `node` of each `vec_id`."""
+    """`graph` has a row per distinct vector (`node`, `vector`, `links`), and `members` the `node` of each `vec_id`."""
 
     graph: DataFrame
     members: DataFrame
@@ -39,11 +39,11 @@ class NeighbourIndex(NamedTuple):
 
 
 def build_neighbour_index(
-    vectors: DataFrame, degree: int = 32, max_rounds: int = 12, min_change: float = 0.05
+    vectors: DataFrame, degree: int = 32, max_iterations: int = 12, min_change: float = 0.05
 ) -> NeighbourIndex:
     """Link each of `vectors` (`vec_id`, `embedding`) with about `degree` near ones, by Euclidean distance.
 
-    Rounds end once less than `min_change` of the links are new. A node's `links` also hold up to `degree` nodes
+    Iterations end once less than `min_change` of the links are new. A node's `links` also hold up to `degree` nodes
     that have it as a neighbour, and a few far ones, which keep separate clusters connected. Copies of a vector are
     one node, so that they cannot crowd out everything else.
 
@@ -65,7 +65,7 @@ def build_neighbour_index(
         empty = {"neighbours": F.array().cast("array<long>"), "distances": F.array().cast("array<float>")}
         random_start = _random_neighbourhoods(nodes, max(1, shape.rows // (2 * degree)))
         graph = first = materialize(_improved(nodes.withColumns(empty), random_start, degree, width, blocks))
-        for seed in range(max_rounds):
+        for seed in range(max_iterations):
             new_links = measure(graph, n=F.sum(F.size(F.array_remove("fresh", False)))).n or 0
             if new_links <= min_change * shape.rows * degree:
                 break
@@ -94,7 +94,8 @@ def _single(distances: np.ndarray) -> np.ndarray:
 
 
 def _random_neighbourhoods(nodes: DataFrame, count: int) -> DataFrame:
-    centres = (block_of(F.xxhash64(F.lit(seed), "node"), count) + seed * count for seed in range(_RANDOM_NEIGHBOURHOODS))
+    seeds = range(_RANDOM_NEIGHBOURHOODS)
+    centres = (block_of(F.xxhash64(F.lit(seed), "node"), count) + seed * count for seed in seeds)
     return nodes.select(F.explode(F.array(*centres)).alias("centre"), "node", F.lit(True).alias("fresh"))
 
 
@@ -118,7 +119,7 @@ def _neighbourhoods(graph: DataFrame, degree: int, seed: int) -> DataFrame:
 
 
 def _improved(graph: DataFrame, neighbourhoods: DataFrame, degree: int, width: int, blocks: int) -> DataFrame:
-    """One round. A node's vector travels once to each block of neighbourhoods that it is part of."""
+    """One iteration. A node's vector travels once to each block of neighbourhoods that it is part of."""
     seats = neighbourhoods.groupBy(block_of("centre", blocks).alias("block"), "node")
     seats = seats.agg(F.collect_list(F.struct("centre", "fresh")).alias("seats"))
     radius = F.coalesce(F.get("distances", degree - 1), F.lit(np.inf))

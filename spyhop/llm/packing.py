@@ -63,8 +63,9 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW, depth: int = 3) -> Data
     with prompt_shuffle_cleanup(spark):
         numbered = with_row_number(pieces, ["length", "doc_id", "start"], number)
     place = f"({number} - {slot}.first)"
+    is_its_slot = F.expr(f"length = {slot}.length AND {place} BETWEEN 0 AND {slot}.count - 1")
     # The number of slots depends on the window alone: a few thousand for 2,048 tokens.
-    placed = numbered.join(F.broadcast(slots), F.expr(f"length = {slot}.length AND {place} BETWEEN 0 AND {slot}.count - 1"))
+    placed = numbered.join(F.broadcast(slots), is_its_slot)
     return placed.withColumns(
         {
             "sequence_id": F.expr(f"{slot}.sequence + {place} DIV {slot}.per_sequence"),

@@ -41,9 +41,9 @@ _MAX_BROADCAST_PHRASES = 1_000_000
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """A pattern is trusted once it has `min_support` distinct known identifiers and a confidence of `min_confidence`."""
+    """A pattern is trusted once it has `min_support` distinct known identifiers and reaches `min_confidence`."""
 
-    rounds: int = 4
+    iterations: int = 4
     min_support: int = 3
     min_confidence: float = 0.5
 
@@ -89,7 +89,7 @@ def discover_identifiers(documents: DataFrame, text: str = "text", settings: Boo
     edges = materialize(_telling_edges(documents, text, mentions, settings))
     seeds = edges.where("is_seed").select("value", F.lit(1.0).alias("confidence")).distinct()
     known, count = seeds, 0
-    for _ in range(max(settings.rounds, 1)):
+    for _ in range(max(settings.iterations, 1)):
         patterns = materialize(_trusted_patterns(edges, known, settings))
         reached = join_lookup(edges.where("NOT is_seed"), patterns, _PATTERN)
         confidence = 1 - F.product(1 - F.col("confidence"))

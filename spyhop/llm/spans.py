@@ -74,7 +74,7 @@ def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Co
 
     def scan_runs(runs: Column) -> Column:
         carried = scan(F.transform(runs, lambda run: F.aggregate(run, F.lit(0), combine)), F.lit(0))
-        scanned = F.zip_with(runs, F.slice(carried, 1, F.size(runs)), lambda run, start: F.slice(scan(run, start), 2, _RUN))
-        return F.flatten(scanned)
+        starts = F.slice(carried, 1, F.size(runs))
+        return F.flatten(F.zip_with(runs, starts, lambda run, start: F.slice(scan(run, start), 2, _RUN)))
 
     return let(let(numbers, in_runs), scan_runs)

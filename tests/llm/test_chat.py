@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+from itertools import cycle
 
 import pytest
 from tokenizers import Tokenizer
@@ -24,7 +25,8 @@ def conversations():
     chance = random.Random(1)
 
     def dialogue(turns):
-        return [(("user", "assistant")[n % 2], " ".join(random_words(chance, chance.randint(0, 15)))) for n in range(turns)]
+        texts = [" ".join(random_words(chance, chance.randint(0, 15))) for _ in range(turns)]
+        return list(zip(cycle(("user", "assistant")), texts))
 
     return {
         1: [("system", "Be brief."), *dialogue(95)],

@@ -12,13 +12,14 @@ from spyhop.operators.lineage import materialize
 from tests.support.rows import rows_of
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
-WORDS = {"en": "the of and river stone walks under light".split(), "de": "der die und fluss stein geht unter licht".split()}
+WORDS = {"en": "the of and river stone walks under light", "de": "der die und fluss stein geht unter licht"}
 
 
 def test_decisions_of_every_stage_take_effect(spark):
     chance, labels = random.Random(1), ["en", "en", "en", "de"] * 60
-    texts = [" ".join(chance.choices(WORDS[label], k=60)) for label in labels]
-    texts[1], texts[2], texts[4], texts[5], texts[6] = texts[0], texts[0] + " stone", "12 34", None, texts[6] + " a@b.org"
+    texts = [" ".join(chance.choices(WORDS[label].split(), k=60)) for label in labels]
+    texts[1:3] = texts[0], texts[0] + " stone"
+    texts[4:7] = "12 34", None, texts[6] + " sam@example.org"
     labels[7] = None
     rows = [(n, texts[n], labels[n], "web" if n % 5 else "books", len(texts[n] or "")) for n in range(len(texts))]
     docs, kept = spark.createDataFrame(rows, SCHEMA), {}
@@ -30,8 +31,8 @@ def test_decisions_of_every_stage_take_effect(spark):
 
     assert set(range(len(rows))) - kept["language_id"].keys() == {4, 5} and kept["language_id"][7]["lang"] == "de"
     assert kept["language_id"].keys() - kept["near_duplicates"].keys() == {1, 2}
-    changed = [row for number, row in kept["personal_data"].items() if row != kept["near_duplicates"][number]]
-    assert [(row["doc_id"], row["text"][-8:], row["n_chars"] - len(row["text"])) for row in changed] == [(6, " [EMAIL]", 0)]
+    (changed,) = [row for number, row in kept["personal_data"].items() if row != kept["near_duplicates"][number]]
+    assert (changed["doc_id"], changed["text"][-8:], changed["n_chars"]) == (6, " [EMAIL]", len(changed["text"]))
     assert kept["mixture"].keys() < kept["personal_data"].keys() and 90 < len(kept["mixture"]) < 150
     assert kept["packing"].keys() == kept["mixture"].keys()
 

@@ -35,7 +35,7 @@ def textbook_prediction(text):
         return re.findall(r"[^\W\d_]+", of.lower())
 
     counts = [
-        {name: Counter(part for word in words(sample) for part in features(word, kind)) for name, sample in LABELLED.items()}
+        {name: Counter(part for word in words(LABELLED[name]) for part in features(word, kind)) for name in LABELLED}
         for kind in range(6)
     ]
     totals = dict.fromkeys(LABELLED, 0.0)

@@ -21,7 +21,8 @@ def corpus(spark):
     for number in range(20_000):
         source = chance.choices(["web", "books", None, "spam"], [6, 2, 1, 1])[0]
         lang = "en" if chance.random() < (0.85 if source == "web" else 0.4) else "de"
-        rows.append((number, source, lang, int(chance.random() < (0.3 if lang == "en" else 0.6)), chance.randint(1, 99)))
+        topic = int(chance.random() < (0.3 if lang == "en" else 0.6))
+        rows.append((number, source, lang, topic, chance.randint(1, 99)))
     return spark.createDataFrame(rows, SCHEMA).withColumns(dict.fromkeys(("weight", "probability"), F.lit("extra")))
 
 

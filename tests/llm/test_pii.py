@@ -40,7 +40,8 @@ def redacted(rows):
 
 
 def test_rules_equal_plain_regular_expressions(spark):
-    parts = [*"@. -+_(é😀\n07", "a@b.c", "1.2.3.4", "0255.", "256.", "4111 1111 1111 1111", "+1 (555) 010-0000", "000000"]
+    parts = [*"@. -+_(é😀\n07", "a@b.c", "1.2.3.4", "0255.", "256.", "000000"]
+    parts += ["4111 1111 1111 1111", "+1 (555) 010-0000"]
     chance = random.Random(1)
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 14))) for _ in range(3000)]
     texts += [None, "a@b.c_d@e.f", "😀 x@example.com 10.0.0.1 " * 700]
@@ -64,14 +65,15 @@ def test_patterns_lead_from_seeds_to_new_identifiers_and_on_to_new_patterns(spar
         **{f"😀 chat handle ada_{n}": "😀 chat handle [IDENTIFIER]" for n in range(4)},
         "chat handle 555 0100 123, thanks": "chat handle [IDENTIFIER], thanks",
         "ask ada_1 about it": "ask [IDENTIFIER] about it",
-        **{f"the 10.0.0.{n} of the host at the end of the hall": "the [IP] of the host at the end of the hall" for n in range(5)},
+        **{f"the 10.0.0.{n} of the host of the hall": "the [IP] of the host of the hall" for n in range(5)},
     }
     clean = ["the model X2000 of the year", *(f"version 1.{n}.0" for n in range(9)), "seen near B7777"]
     copies = ["seen near copy@example.com"] * 9
     rows = documents(spark, [*cases, *clean, *copies], clashing=("spans", "value", "text_key"))
 
     assert redacted(rows) == [*cases.values(), *clean, *["seen near [EMAIL]"] * 9]
-    assert set(values_of(discover_identifiers(rows, settings=Bootstrap(rounds=1)).patterns, "phrase")) == {"me", "reach me"}
+    first_pass = discover_identifiers(rows, settings=Bootstrap(iterations=1))
+    assert set(values_of(first_pass.patterns, "phrase")) == {"me", "reach me"}
 
 
 def test_odd_texts_and_overlapping_spans(spark):

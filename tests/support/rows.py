@@ -36,7 +36,11 @@ SCHEMAS = {entity.table: entity.schema for entity in ENTITIES} | {
     "posts": POST_SCHEMA,
     "sentiment_words": SENTIMENT_WORD_SCHEMA,
 }
-SQL_FILES = {path.stem: path for path in sorted(Path(str(files("spyhop"))).glob("*/sql/*.sql"))}
+SQL_FILES = {
+    path.stem: path
+    for package in ("ingest", "models", "plans", "streaming")
+    for path in sorted(Path(str(files("spyhop")), package).glob("sql/*.sql"))
+}
 
 _ARROW_TYPES = {
     "string": pa.string(),

@@ -20,7 +20,7 @@ from spyhop.ingest.loading import (
 )
 from spyhop.ingest.maintenance import compact_store
 from spyhop.ingest.polling import live_feed_poll, ordered_trade_pages, paged_feed_scan
-from spyhop.ingest.publishing import database_roundtrip, trades_by_day_store
+from spyhop.ingest.publishing import database_roundtrip, database_upsert, trades_by_day_store
 from spyhop.ingest.reports import (
     classify_conflicts,
     feed_schema_drift,
@@ -101,6 +101,7 @@ __all__ = [
     "compact_store",
     "daily_prices_filled",
     "database_roundtrip",
+    "database_upsert",
     "event_hierarchy",
     "event_rollup",
     "event_status_history",

@@ -1,12 +1,21 @@
-"""Publishing entity tables to a relational database over JDBC, for dashboards to query."""
+"""Publishing entity tables to a relational database over JDBC, for dashboards to query.
+
+Executors write to a staging table, and one transaction applies that to the real one, so readers never see a table
+emptied or half written. The statements are standard SQL with double-quoted names, as PostgreSQL 15 takes it.
+The JDBC jar must be on the class path of the submitting process too.
+"""
 
 import logging
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spyhop.entities import Entity
+from spyhop.entities import TIMESTAMP, Entity
 from spyhop.folders import Folder
 from spyhop.session import is_local
 
@@ -17,6 +26,9 @@ SETTINGS_PREFIX = "spark.spyhop.jdbc"
 _ROWS_PER_ROUND_TRIP = 2000
 _WRITE_ATTEMPTS = 3
 
+# A table is unique on a digest of its key, since databases differ on case, trailing spaces and long text in an index.
+_KEY_DIGEST = "key_digest"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -39,23 +51,39 @@ class Database:
         connections = int(settings.pop("connections", cls.connections))
         return cls(url, settings, connections)
 
-    def publish(self, rows: DataFrame, entity: Entity) -> None:
-        """Replace the contents of the entity's database table, keeping its indexes and grants.
+    def holds(self, spark: SparkSession, entity: Entity) -> bool:
+        """Whether the entity's table exists."""
+        with closing(self._connect(spark)) as connection:
+            catalog = connection.getMetaData()
+            name = entity.table.upper() if catalog.storesUpperCaseIdentifiers() else entity.table
+            return catalog.getTables(None, connection.getSchema(), name, None).next()
 
-        Each task commits on its own, so an executor lost just after its commit gets its rows written twice.
-        The row count shows that, and the table is then written again.
+    def publish(self, rows: DataFrame, entity: Entity) -> None:
+        """Create the entity's table, unique on its key, or replace its contents and keep its indexes and grants."""
+        spark, table, columns = rows.sparkSession, entity.table, _listed([*entity.columns, _KEY_DIGEST])
+        with self._staged(rows, entity) as staging:
+            creation = [
+                f"CREATE TABLE {table} AS SELECT {columns} FROM {staging} WITH NO DATA",
+                f"CREATE UNIQUE INDEX {table}_key ON {table} ({_listed([_KEY_DIGEST])})",
+            ]
+            preparation = [f"DELETE FROM {table}"] if self.holds(spark, entity) else creation
+            self._transact(spark, *preparation, f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
+
+    def merge(self, changes: DataFrame, entity: Entity) -> None:
+        """Insert the new keys of `changes`, which has one row per key, and overwrite the mutable columns of the rest.
+
+        An overwritten row is stamped with the column `loaded_at`. No other row is written.
         """
-        expected = rows.count()
-        writer = rows.select(*entity.columns).write.options(
-            truncate=True, batchsize=_ROWS_PER_ROUND_TRIP, numPartitions=self.connections
-        )
-        for _ in range(_WRITE_ATTEMPTS):
-            writer.jdbc(self.url, entity.table, "overwrite", self.properties)
-            (written,) = self._query(rows.sparkSession, f"SELECT count(*) AS n FROM {entity.table}").first()
-            if written == expected:
-                return
-            logger.warning("%s holds %d rows instead of %d", entity.table, written, expected)
-        raise RuntimeError(f"could not publish {entity.table} in {_WRITE_ATTEMPTS} attempts")
+        columns = [*entity.columns, _KEY_DIGEST]
+        sources = {name: name for name in entity.mutable} | ({entity.touched: "loaded_at"} if entity.touched else {})
+        assignments = ", ".join(f'"{name}" = sent."{source}"' for name, source in sources.items())
+        with self._staged(changes, entity, "loaded_at") as staging:
+            statement = f"""
+                MERGE INTO {entity.table} kept USING {staging} sent ON kept."{_KEY_DIGEST}" = sent."{_KEY_DIGEST}"
+                WHEN MATCHED THEN UPDATE SET {assignments}
+                WHEN NOT MATCHED THEN INSERT ({_listed(columns)}) VALUES ({_listed(columns, "sent.")})
+            """
+            self._transact(changes.sparkSession, statement)
 
     def read(self, spark: SparkSession, entity: Entity) -> DataFrame:
         """The entity's database table, read in parallel ranges of `created_at`."""
@@ -67,11 +95,58 @@ class Database:
             reader = reader.options(
                 partitionColumn="created_at", lowerBound=low, upperBound=high, numPartitions=self.connections
             )
-        return reader.jdbc(self.url, entity.table, properties=self.properties)
+        return reader.jdbc(self.url, entity.table, properties=self.properties).select(*entity.columns)
 
     def _query(self, spark: SparkSession, sql: str) -> DataFrame:
         return spark.read.jdbc(self.url, f"({sql}) answer", properties=self.properties)
 
+    @contextmanager
+    def _staged(self, rows: DataFrame, entity: Entity, *extra: str) -> Iterator[str]:
+        """The name of a new table that holds `rows` until the block ends.
+
+        Each task commits on its own, so an executor lost just after its commit gets its rows written twice.
+        The row count shows that, and the rows are then staged again.
+        """
+        spark, expected, staging = rows.sparkSession, rows.count(), f"{entity.table}_{uuid.uuid4().hex}"
+        key = (F.unix_micros(name) if entity.field(name).kind == TIMESTAMP else F.col(name) for name in entity.keys)
+        digest = F.sha2(F.to_json(F.array(*(part.cast("string") for part in key))), 256)
+        writer = rows.select(*entity.columns, *extra, digest.alias(_KEY_DIGEST)).write.options(
+            batchsize=_ROWS_PER_ROUND_TRIP,
+            numPartitions=self.connections,
+            createTableColumnTypes=f"{_KEY_DIGEST} CHAR(64)",
+        )
+        for _ in range(_WRITE_ATTEMPTS):
+            writer.jdbc(self.url, staging, properties=self.properties)
+            try:
+                (written,) = self._query(spark, f"SELECT count(*) AS n FROM {staging}").first()
+                if written == expected:
+                    yield staging
+                    return
+            finally:
+                self._transact(spark, f"DROP TABLE {staging}")
+            logger.warning("%s held %d rows instead of %d", staging, written, expected)
+        raise RuntimeError(f"could not stage {entity.table} in {_WRITE_ATTEMPTS} attempts")
+
+    def _transact(self, spark: SparkSession, *statements: str) -> None:
+        with closing(self._connect(spark)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _connect(self, spark: SparkSession) -> JavaObject:
+        properties = spark._jvm.java.util.Properties()
+        for name, value in self.properties.items():
+            properties.setProperty(name, value)
+        return spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+
+
+def _listed(columns: list[str], prefix: str = "") -> str:
+    return ", ".join(f'{prefix}"{name}"' for name in columns)
+
 
 def _embedded_url(spark: SparkSession) -> str:
     if not is_local(spark):

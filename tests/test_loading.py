@@ -8,6 +8,7 @@ import pytest
 from spyhop import defaults, jobs
 from spyhop.entities import ENTITIES, EVENTS, MARKETS, TRADES
 from spyhop.ingest.loading import QUARANTINE
+from spyhop.sources.database import Database
 from spyhop.sources.tables import Store, read_trades
 from tests.support import naive_feed
 from tests.support.rows import (
@@ -160,3 +161,17 @@ def test_redelivery_writes_nothing_and_a_late_trade_only_adds_a_file(spark, tmp_
     assert values_of(spark.read.parquet(added), "transaction_hash") == ["late"]
     assert not files_after(size=7) & {*first, added}
     assert sorted(values_of(read_trades(spark, tmp_path), "transaction_hash", "size")) == [("late", 1), ("tx", 7)]
+
+
+def test_database_upsert_ends_with_the_loaded_tables_and_can_be_repeated(spark, data_dir, sql_settings):
+    sql_settings({"spark.spyhop.jdbc.url": Database.from_session(spark).url})
+    summary = rows_of(jobs.database_upsert(spark, data_dir))
+    for entity in ENTITIES:
+        (row,) = [row for row in summary if row["table_name"] == entity.table]
+        records = naive_feed.accepted(load(data_dir, "feed_pages"), entity)
+        sent = {naive_feed.key_of(record, entity) for record in records}
+        given = {naive_feed.key_of(stored, entity) for stored in load(data_dir, entity.table)}
+        assert (row["inserted_keys"], row["matched_keys"]) == (len(sent - given), len(sent & given))
+        assert row["row_count"] == len(sent | given)
+        assert_same_rows(Database.from_session(spark).read(spark, entity), loaded(data_dir, entity))
+    assert_same_rows(jobs.database_upsert(spark, data_dir), summary)

@@ -68,7 +68,7 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     article = _marked_article(blocks, rules)
     blocks = article or blocks
     labels = [_label_alone(block, rules, bool(article)) for block in blocks]
-    if not article:
+    if not any(block.element.region and block.element.region.tag == "article" for block in article):
         labels = _confined_to_story(blocks, labels)
     kept = _inherit_labels(blocks, labels, bool(article))
     return "\n".join(block.text for block, keep in zip(blocks, kept) if keep)
@@ -111,7 +111,7 @@ def _label_alone(block: Block, rules: BlockRules, in_article: bool) -> _Label:
 
 
 def _confined_to_story(blocks: list[Block], labels: list[_Label]) -> list[_Label]:
-    """Where the markup names nothing, tell the story from other prose, such as comments, by what holds it.
+    """Where no element is an article, tell the story from other prose, such as comments, by what holds it.
 
     The story is the first element with several blocks of prose and a fair share of all of it, together with the
     elements of the same kind beside it. Prose counts as good there, and only there.

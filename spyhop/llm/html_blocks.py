@@ -32,6 +32,7 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Class names such as "has-sidebar" or "tag-cookies" describe an element's layout or subject, not its role.
 _DESCRIPTIVE_NAME = re.compile(r"(?:^|[-_])(?:has|no|with|without)[-_]|^(?:category|tag)-")
+_STORY_NAME = re.compile("article|entry|post|story")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # The standard parser raises on unknown marked sections and on character numbers with thousands of digits.
@@ -157,13 +158,16 @@ class _BlockReader(HTMLParser):
 
     def _settle_furniture(self) -> None:
         """Furniture includes all that is inside it, but never a wrapper of the content or an article's own title."""
+        paragraphs = Counter(element.parent for element in self._elements if element.tag == "p")
         for element in reversed(self._elements):
-            element.parent.holds_content |= element.holds_content
+            heads_a_story = element.tag == "h1" and paragraphs[element.parent] > 1 and not element.parent.furniture
+            element.parent.holds_content |= element.holds_content or heads_a_story
         for element in self._elements:
             parent = element.parent
             if parent.furniture:
                 element.only_header = parent.only_header and (element.only_header or not element.furniture)
-            is_title = element.tag in _HEADINGS and element.only_header and element.region is not None
+            is_title = element.tag in _HEADINGS and element.only_header
+            is_title = is_title and bool(element.region or _STORY_NAME.search(parent.classes))
             element.furniture = (element.furniture or parent.furniture) and not (element.holds_content or is_title)
 
 

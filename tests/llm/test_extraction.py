@@ -47,6 +47,18 @@ PAGES = {
         + f"<div class='k4'><h3>Your say</h3>{f'<div><p>Sam</p><p>{PROSE}</p></div>' * 3}</div>",
         ["Title", *[PROSE, "Aside.", PROSE[:93].strip(), "End."] * 2],
     ),
+    "story in a wrapper named after its sidebar": (
+        f"<div class='content-sidebar-wrap'><div><h1>Title</h1><p>{PROSE}<p>{PROSE}</div></div>",
+        ["Title", PROSE, PROSE],
+    ),
+    "header of a post": (
+        f"<div class='site-header'><h1>Site</h1></div><div class='post-header'><h1>Title</h1></div><p>{PROSE}",
+        ["Title", PROSE],
+    ),
+    "main element with unnamed comments": (
+        f"<main><div><h1>Title</h1><p>{PROSE}<p>{PROSE}</div><div><p>{PROSE}</div></main>",
+        ["Title", PROSE, PROSE],
+    ),
     "table layout": (
         f"<table><tr><td>Our site<td><p>{PROSE}<p>{PROSE}<p>End.<td>{PROSE}<tr><td>Imprint</table>",
         [PROSE, PROSE, "End."],

@@ -72,10 +72,7 @@ def calibrate_mixture(
     for _ in range(max_sweeps):
         cells = cells.withColumn("drawn_before", drawn)
         for key in keys:
-            reached = cells.groupBy(key).agg(F.sum(drawn).alias("reached"))
-            raked = F.col("weight") * F.coalesce(F.try_divide(f"{key}_target", "reached"), F.lit(0.0))
-            cells = join_lookup(cells, reached, key, match_nulls=True)
-            cells = cells.withColumn("weight", F.least(raked, F.col("tokens") * _MAX_RATE)).drop("reached")
+            cells = _raked(cells, key)
         cells = materialize(cells)
         if (measure(cells, moved=F.sum(F.abs(drawn - F.col("drawn_before")))).moved or 0) <= tolerance * budget:
             break
@@ -97,6 +94,17 @@ def sample_mixture(documents: DataFrame, calibration: DataFrame, seed: int = 0)
     return matched.fillna(0.0, ["probability"]).withColumn("sampled", draw < F.col("probability"))
 
 
+def _raked(cells: DataFrame, key: str) -> DataFrame:
+    """Scale the weights to the targets of one dimension. What exhausted cells cannot give is asked of the others."""
+    sums = cells.groupBy(key).agg(
+        F.expr("sum(IF(weight < tokens, weight, 0)) AS open"), F.expr("sum(IF(weight < tokens, 0, tokens)) AS spent")
+    )
+    target = f"{key}_target"
+    factor = f"IF(open > 0 AND {target} > spent, ({target} - spent) / open, try_divide({target}, open + spent))"
+    weight = F.least(F.expr(f"weight * coalesce({factor}, 0)"), F.col("tokens") * _MAX_RATE)
+    return join_lookup(cells, sums, key, match_nulls=True).withColumn("weight", weight).drop("open", "spent")
+
+
 def _target_margin(
     cells: DataFrame, key: str, weights: Mapping[object, float] | None, temperature: float, budget: float
 ) -> DataFrame:

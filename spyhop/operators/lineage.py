@@ -20,6 +20,12 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return write_and_read(rows, f"{Folder.scratch(rows.sparkSession, 'step').location}/rows", reader)
 
 
+def on_all_cores(written: DataFrame) -> DataFrame:
+    """A written table, dealt out anew if it has too few files to give every core a share of the work that follows."""
+    cores = written.sparkSession.sparkContext.defaultParallelism
+    return written.repartition(cores) if len(written._jdf.inputFiles()) < cores else written
+
+
 def measure(rows: DataFrame, /, **aggregates: Column) -> Row:
     """Named aggregates over all of `rows`, as one row."""
     return rows.agg(*(value.alias(name) for name, value in aggregates.items())).first()

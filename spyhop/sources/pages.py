@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spyhop.defaults import PAGE_SIZE
 from spyhop.functions import variants
 from spyhop.operators.joins import join_lookup
-from spyhop.operators.lineage import materialize
+from spyhop.operators.lineage import materialize, on_all_cores
 from spyhop.session import temporary_settings
 
 POLL_KEY = ("entity", "poll_id")
@@ -63,7 +63,8 @@ def open_pages(pages: DataFrame, *, stop_at_end: bool = True, page_size: int = P
         beyond = join_lookup(heads, ends, POLL_KEY).where("page_offset > last").selectExpr("landing", "'past_end'")
         exceptions = exceptions.union(beyond).groupBy("landing").agg(F.min("fate").alias("fate"))
     return (
-        parsed.join(materialize(exceptions), "landing", "left")
+        on_all_cores(parsed)
+        .join(materialize(exceptions), "landing", "left")
         .where("fate IS DISTINCT FROM 'copy'")
         .withColumn("status", F.expr("IF(record_count IS NULL, 'failed', coalesce(fate, 'read'))"))
         .drop("landing", "fate")

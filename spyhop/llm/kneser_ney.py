@@ -1,18 +1,20 @@
 """An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998), counted in Spark without pruning.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end mark per text. Each order is
-counted by one shuffle on the hash of the n-gram, so that even the commonest word or phrase costs one entry per
+counted by a shuffle on the hash of the n-gram, so that even the commonest word or phrase costs one entry per
 sending block. The tasks of one order write their sorted hash arrays and pass on what the next lower order needs.
 """
 
 import json
 import uuid
 from collections.abc import Iterator
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -32,6 +34,7 @@ from spyhop.llm.arrays import (
     unpack_columns,
 )
 from spyhop.llm.hash_arrays import HashArrays, MappedHashArrays
+from spyhop.llm.relays import next_stops, relay_spans
 from spyhop.llm.runtime import block_count, prompt_shuffle_cleanup, ship_library, with_text_results
 from spyhop.operators.lineage import measure
 from spyhop.operators.ranking import with_row_number
@@ -55,6 +58,14 @@ _PACKETS = pa.schema({"shard": pa.int64(), "packet": pa.binary(), "tally": pa.li
 _MANIFEST = "model.json"
 
 
+class _Route(NamedTuple):
+    """One hop from `sender` towards a table of so many `shards`."""
+
+    sender: int
+    shards: int
+    span: int
+
+
 class LanguageModel(NamedTuple):
     """Where a model's arrays lie, with the few numbers that go with them. Lists hold one item per order, from 1."""
 
@@ -185,23 +196,35 @@ def _padded(ids: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.ndarra
 def _count_ngrams(texts: DataFrame, vocabulary: HashArrays, tables: list[HashArrays]) -> list[list[int]]:
     """Write the table of each order, from the top down, and return their tallies."""
     order, schema = len(tables), from_arrow_schema(_PACKETS)
+    spans = [relay_spans(table.shards) for table in tables]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = vocabulary.open()
+        words, route = vocabulary.open(), _Route(TaskContext.get().partitionId(), tables[-1].shards, spans[-1][0])
         for batch in batches:
             for chunk in text_chunks(batch["text"]):
                 hashes, codes, offsets = _tokenize(batch["text"][chunk])
                 ids, places = _padded(words.lookup(hashes)[0][codes], offsets, order)
                 ngrams = [ids[places - back] for back in reversed(range(order))]
-                packets = _deal(ngrams, [np.ones(len(places), np.int64)], tables[-1].shards)
+                packets = _deal(ngrams, [np.ones(len(places), np.int64)], route)
                 yield pa.RecordBatch.from_pylist(list(packets), _PACKETS)
 
+    def relay(packets: DataFrame, length: int, span: int) -> DataFrame:
+        def pass_on(key: tuple, received: pa.Table) -> pa.Table:
+            return _pass_on(received, length, order, _Route(key[0].as_py(), tables[length - 1].shards, span))
+
+        return packets.groupBy("shard").applyInArrow(pass_on, schema)
+
     def reduce(packets: DataFrame, length: int) -> DataFrame:
-        grouped = _every_shard(packets, tables[length - 1]).groupBy("shard")
-        return grouped.applyInArrow(lambda shard: _reduce_shard(shard, length, tables), schema)
+        def write(key: tuple, received: pa.Table) -> pa.Table:
+            lower = max(length - 2, 0)
+            return _write_shard(received, length, tables, _Route(key[0].as_py(), tables[lower].shards, spans[lower][0]))
+
+        return _every_shard(packets, tables[length - 1]).groupBy("shard").applyInArrow(write, schema)
 
     packets = texts.mapInArrow(count, schema)
     for length in range(order, 0, -1):
+        for span in spans[length - 1][1:]:
+            packets = relay(packets, length, span)
         packets = reduce(packets, length)
     sums = packets.agg(*(F.sum(F.col("tally")[place]) for place in range(order * _TALLY_WIDTH))).collect()[0]
     return np.reshape(list(sums), (order, _TALLY_WIDTH)).tolist()
@@ -217,42 +240,52 @@ def _add_up(ngrams: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndar
     return hashes[firsts], [column[firsts] for column in ngrams], sums
 
 
-def _deal(ngrams: list[np.ndarray], counts: list[np.ndarray], shards: int) -> Iterator[dict]:
-    """One packet of summed n-grams per shard. Sorted by first id, they need only the gaps between those."""
+def _deal(ngrams: list[np.ndarray], counts: list[np.ndarray], route: _Route) -> Iterator[dict]:
+    """One packet of summed n-grams per next stop. Sorted by first id, they need only the gaps between those."""
     hashes, ngrams, counts = _add_up(ngrams, counts)
-    for shard, places in places_by_label(hashes % np.uint64(shards)):
+    for stop, places in places_by_label(next_stops(hashes % np.uint64(route.shards), route.sender, route.span)):
         places = places[np.argsort(ngrams[0][places])]
         gaps = np.diff(ngrams[0][places], prepend=0)
-        yield {"shard": shard, "packet": pack_columns([gaps, *(column[places] for column in (*ngrams[1:], *counts))])}
-
+        yield {"shard": stop, "packet": pack_columns([gaps, *(column[places] for column in (*ngrams[1:], *counts))])}
 
-def _received(packets: list[np.ndarray], length: int, width: int) -> tuple[np.ndarray, list, list]:
-    """The sum of those unpacked `packets` that hold n-grams with `width` counts."""
-    fitting = [packet for packet in packets if len(packet) == length + width]
-    columns = list(np.concatenate([np.empty((length + width, 0), np.int64), *fitting], axis=1))
-    return _add_up(columns[:length], columns[length:])
 
-
-def _reduce_shard(received: pa.Table, length: int, tables: list[HashArrays]) -> pa.Table:
-    """Write one shard of the n-grams of one length. Send on their suffixes, their contexts and the tallies so far."""
-    shard, table = received["shard"][0].as_py(), tables[length - 1]
+def _opened(received: pa.Table, length: int) -> Iterator[tuple[list[np.ndarray], list[np.ndarray]]]:
+    """The columns of ids and of counts in some packets: first those of n-grams, then those of contexts."""
     packets = [unpack_columns(packet).view(np.int64) for packet in received["packet"].drop_null().to_pylist()]
     for packet in packets:
         np.cumsum(packet[0], out=packet[0])
-    hashes, ngrams, (counts,) = _received(packets, length, 1)
+    for width in (length + 1, length + _LOWER_WIDTH - 1):
+        fitting = [packet for packet in packets if len(packet) == width]
+        columns = list(np.concatenate([np.empty((width, 0), np.int64), *fitting], axis=1))
+        yield columns[:length], columns[length:]
+
+
+def _tallies(received: pa.Table, order: int) -> np.ndarray:
+    return list_items(received["tally"]).reshape(-1, order, _TALLY_WIDTH).sum(axis=0)
+
+
+def _pass_on(received: pa.Table, length: int, order: int, route: _Route) -> pa.Table:
+    rows = [{"shard": route.sender % route.shards, "tally": _tallies(received, order).ravel()}]
+    for ngrams, counts in _opened(received, length):
+        rows += _deal(ngrams, counts, route)
+    return pa.Table.from_pylist(rows, _PACKETS)
+
+
+def _write_shard(received: pa.Table, length: int, tables: list[HashArrays], onward: _Route) -> pa.Table:
+    """Write one shard of the n-grams of one length. Send on their suffixes, their contexts and the tallies so far."""
+    table = tables[length - 1]
+    (hashes, ngrams, (counts,)), (context_hashes, _, followers) = starmap(_add_up, _opened(received, length))
     if table.width == 1:
-        table.write_shard(shard, hashes, [counts])
+        table.write_shard(onward.sender, hashes, [counts])
     else:
-        context_hashes, _, followers = _received(packets, length, _LOWER_WIDTH - 1)
-        table.write_shard(shard, *_side_by_side(hashes, counts, context_hashes, followers))
+        table.write_shard(onward.sender, *_side_by_side(hashes, counts, context_hashes, followers))
 
-    tallies = list_items(received["tally"]).reshape(-1, len(tables), _TALLY_WIDTH).sum(axis=0)
+    tallies = _tallies(received, len(tables))
     tallies[length - 1] = [*np.bincount(np.minimum(counts, 5), minlength=6)[1:], counts.sum()]
-    shards = tables[max(length - 2, 0)].shards
-    rows = [{"shard": shard % shards, "tally": tallies.ravel()}]
+    rows = [{"shard": onward.sender % onward.shards, "tally": tallies.ravel()}]
     if length > 1:
-        rows += _deal(ngrams[1:], [np.ones_like(counts)], shards)
-        rows += _deal(ngrams[:-1], [counts, counts == 1, counts == 2, counts >= 3], shards)
+        rows += _deal(ngrams[1:], [np.ones_like(counts)], onward)
+        rows += _deal(ngrams[:-1], [counts, counts == 1, counts == 2, counts >= 3], onward)
     return pa.Table.from_pylist(rows, _PACKETS)
 
 

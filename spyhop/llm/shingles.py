@@ -6,6 +6,7 @@ the totals back. However many documents share a shingle, it costs one entry per
 
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +27,11 @@ from spyhop.llm.arrays import (
     text_chunks,
     unpack_columns,
 )
+from spyhop.llm.relays import next_stops, relay_spans
 from spyhop.llm.runtime import block_count, block_of, ship_library
 from spyhop.operators.lineage import measure
 
-_PACKETS = pa.schema({"block": pa.int64(), "bucket": pa.int64(), "packet": pa.binary()})
+_PACKETS = pa.schema({"sender": pa.int64(), "stop": pa.int64(), "packet": pa.binary()})
 _SETS = pa.schema(
     {
         "id": pa.int64(),
@@ -47,6 +49,16 @@ _TEXT_BYTES_PER_BUCKET = 8 << 20
 _VERIFICATION_COST = 0.1
 
 
+class _Counting(NamedTuple):
+    """Shingles are counted in `buckets` ranges of their hash, less its last `spare_bits`.
+
+    Where the remaining bits collide, a rare shingle merely passes for less rare.
+    """
+
+    buckets: int
+    spare_bits: int
+
+
 def ordered_shingle_sets(documents: DataFrame, words: int, percent: int, max_matches: int) -> DataFrame:
     """One row per document (`doc_id`, `text`) with its `id` and the `size` of its set of hashed shingles.
 
@@ -60,22 +72,24 @@ def ordered_shingle_sets(documents: DataFrame, words: int, percent: int, max_mat
     texts = texts.where("id IS NOT NULL")
     text_bytes = measure(texts, size=F.sum(F.octet_length("text") + 100)).size or 0
     buckets = block_count(spark, text_bytes, CHUNK_BYTES // 8, _TEXT_BYTES_PER_BUCKET)
-    # Counting needs only the leading bits of a hash. Where those collide, a rare shingle merely passes for less rare.
-    spare_bits = np.uint64(min(32, max(0, 57 - text_bytes.bit_length())))
+    counting = _Counting(buckets, spare_bits=min(32, max(0, 57 - text_bytes.bit_length())))
+    first_span, *later_spans = relay_spans(buckets)
 
     def count(block: pa.Table) -> pa.Table:
-        return _count_block(block["block"][0].as_py(), list(_shingle_sets(block, words)), spare_bits, buckets)
+        keys = np.sort(np.concatenate(list(_shingle_sets(block, words)))) >> counting.spare_bits
+        starts = run_starts(keys)
+        counts = np.diff(starts, append=len(keys))
+        return _requests(block["block"][0].as_py(), keys[starts], counts, counting, first_span)
 
-    def order(block: pa.Table, totals: pa.Table) -> pa.Table:
+    def order(block: pa.Table, answers: pa.Table) -> pa.Table:
         sets = list(_shingle_sets(block, words))
-        rows = zip(block["id"].to_pylist(), sets, _frequencies(sets, totals, spare_bits))
+        rows = zip(block["id"].to_pylist(), sets, _totals_of([own >> counting.spare_bits for own in sets], answers))
         return pa.Table.from_pylist([_ordered_set(*row, percent, max_matches) for row in rows], _SETS)
 
     blocks = block_count(spark, text_bytes, CHUNK_BYTES // 8, CHUNK_BYTES)
     dealt = texts.withColumn("block", block_of("id", blocks)).groupBy("block")
-    packets = from_arrow_schema(_PACKETS)
-    totals = dealt.applyInArrow(count, packets).groupBy("bucket").applyInArrow(_add_up, packets)
-    return dealt.cogroup(totals.groupBy("block")).applyInArrow(order, from_arrow_schema(_SETS))
+    answers = _answered(dealt.applyInArrow(count, from_arrow_schema(_PACKETS)), counting, later_spans)
+    return dealt.cogroup(answers.groupBy("sender")).applyInArrow(order, from_arrow_schema(_SETS))
 
 
 def choose_matches(frequencies: np.ndarray, overlap: int, max_matches: int) -> int:
@@ -108,34 +122,59 @@ def _shingle_sets(block: pa.Table, words: int) -> Iterator[np.ndarray]:
                 yield np.array([xxhash.xxh3_64_intdigest(hashes[start:end])] if end > start else [], np.uint64)
 
 
-def _count_block(block: int, sets: list[np.ndarray], spare_bits: np.uint64, buckets: int) -> pa.Table:
-    keys = np.sort(np.concatenate(sets)) >> spare_bits
-    starts = run_starts(keys)
-    keys, counts = keys[starts], np.diff(starts, append=len(keys))
-    bucket_of = (keys >> (np.uint64(32) - spare_bits)) * np.uint64(buckets) >> np.uint64(32)
+def _requests(sender: int, keys: np.ndarray, counts: np.ndarray, counting: _Counting, span: int) -> pa.Table:
+    """Ascending keys and their counts, cut into one packet for each stop on the way to their buckets."""
+    stops = next_stops((keys >> (32 - counting.spare_bits)) * counting.buckets >> 32, sender, span)
     packets = []
-    for start, end in pairwise([*run_starts(bucket_of).tolist(), len(keys)]):
+    for start, end in pairwise([*run_starts(stops).tolist(), len(keys)]):
         packet = pack_columns([np.diff(keys[start:end], prepend=np.uint64(0)), counts[start:end]])
-        packets.append({"block": block, "bucket": int(bucket_of[start]), "packet": packet})
+        packets.append({"sender": sender, "stop": int(stops[start]), "packet": packet})
     return pa.Table.from_pylist(packets, _PACKETS)
 
 
-def _add_up(requests: pa.Table) -> pa.Table:
-    """Answer each packet of keys and counts with the totals of those keys over all packets."""
+def _answered(requests: DataFrame, counting: _Counting, later_spans: list[int]) -> DataFrame:
+    """For each packet of keys and counts, one with the totals of those keys over all packets."""
+    stops, schema = requests.groupBy("stop"), from_arrow_schema(_PACKETS)
+
+    def add_up(received: pa.Table) -> pa.Table:
+        keys, counts = _opened(received)
+        places = np.unique(np.concatenate(keys), return_inverse=True)[1]
+        return _answers(received, _cut_like(np.bincount(places, counts).astype(np.int64)[places], keys))
+
+    def pass_on(received: pa.Table) -> pa.Table:
+        keys, counts = _opened(received)
+        distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
+        sums = np.bincount(places, counts).astype(np.int64)
+        return _requests(received["stop"][0].as_py(), distinct, sums, counting, later_spans[0])
+
+    def pass_back(received: pa.Table, answers: pa.Table) -> pa.Table:
+        return _answers(received, _totals_of(_opened(received)[0], answers))
+
+    if not later_spans:
+        return stops.applyInArrow(add_up, schema)
+    onward = _answered(stops.applyInArrow(pass_on, schema), counting, later_spans[1:])
+    return stops.cogroup(onward.groupBy("sender")).applyInArrow(pass_back, schema)
+
+
+def _opened(requests: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
+    """The keys of each packet, and the counts of all."""
     packets = [unpack_columns(packet) for packet in requests["packet"].to_pylist()]
-    places = np.unique(np.concatenate([np.cumsum(gaps) for gaps, _ in packets]), return_inverse=True)[1]
-    totals = np.bincount(places, np.concatenate([counts for _, counts in packets])).astype(np.int64)[places]
-    bounds = offsets_of([packet.shape[1] for packet in packets])
-    answers = [pack_columns([totals[start:end]]) for start, end in pairwise(bounds)]
-    return pa.table([requests["block"], requests["bucket"], answers], schema=_PACKETS)
-
-
-def _frequencies(sets: list[np.ndarray], totals: pa.Table, spare_bits: np.uint64) -> list[np.ndarray]:
-    answers = [unpack_columns(packet)[0] for packet in totals.sort_by("bucket")["packet"].to_pylist()]
-    if not answers:
-        return sets
-    places = np.unique(np.concatenate(sets) >> spare_bits, return_inverse=True)[1]
-    return np.split(np.concatenate(answers)[places], offsets_of([len(own) for own in sets])[1:-1])
+    return [np.cumsum(gaps) for gaps, _ in packets], np.concatenate([counts for _, counts in packets])
+
+
+def _answers(requests: pa.Table, totals: list[np.ndarray]) -> pa.Table:
+    return pa.table([requests["sender"], requests["stop"], [pack_columns([own]) for own in totals]], schema=_PACKETS)
+
+
+def _totals_of(keys: list[np.ndarray], answers: pa.Table) -> list[np.ndarray]:
+    """The totals of some lists of keys, from the answers to a request for all the distinct ones."""
+    totals = [unpack_columns(packet)[0] for packet in answers.sort_by("stop")["packet"].to_pylist()]
+    places = np.unique(np.concatenate(keys), return_inverse=True)[1]
+    return _cut_like(np.concatenate([np.empty(0, np.uint64), *totals])[places], keys)
+
+
+def _cut_like(values: np.ndarray, lists: list[np.ndarray]) -> list[np.ndarray]:
+    return np.split(values, offsets_of([len(own) for own in lists])[1:-1])
 
 
 def _ordered_set(doc_id: int, shingles: np.ndarray, frequencies: np.ndarray, percent: int, max_matches: int) -> dict:

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from spyhop.llm import jaccard, queries
+from spyhop.llm import jaccard, queries, relays, shingles
 from spyhop.llm.jaccard import Similarity, near_duplicate_groups, similar_pairs
 from spyhop.llm.shingles import choose_matches
 from tests.llm.support import documents, random_words, sql_rows, words_of
@@ -96,6 +96,15 @@ def test_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypa
     assert sum(compared) < 20 * len(texts)
 
 
+def test_counting_over_several_hops_gives_the_same_order_and_prefixes(spark, monkeypatch):
+    rows = documents(spark, drifting_texts(5, 10, 100))
+    direct = shingles.ordered_shingle_sets(rows, 5, 75, 8).orderBy("id").collect()
+    monkeypatch.setattr(shingles, "block_count", lambda *_: 11)
+    monkeypatch.setattr(relays, "FAN_OUT", 3)
+    assert relays.relay_spans(11) == [9, 3, 1]
+    assert shingles.ordered_shingle_sets(rows, 5, 75, 8).orderBy("id").collect() == direct
+
+
 def test_repeated_and_missing_ids(spark):
     rows = [(5, "a"), (5, "a"), (5, "b"), (7, "b"), (None, "a"), (-2, "a"), (9, "c")]
     found = groups(spark.createDataFrame(rows, "doc_id int, text string"))

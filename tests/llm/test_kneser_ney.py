@@ -6,7 +6,7 @@ from math import log10
 
 import pytest
 
-from spyhop.llm import kneser_ney, queries
+from spyhop.llm import kneser_ney, queries, relays
 from spyhop.llm.kneser_ney import LanguageModel, discounts, score_documents, train_language_model
 from tests.llm.support import documents, random_words, words_of
 from tests.support.rows import rows_of, values_of
@@ -42,8 +42,9 @@ def textbook_scorer(texts, order):
     return lambda text: sum(log10(probability(ngram)) for ngram in ngrams_of(text, order))
 
 
-@pytest.mark.parametrize("order", [1, 3, 4])
-def test_scores_equal_the_textbook_model(spark, monkeypatch, tmp_path, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 3), (3, 5), (4, 1024)])
+def test_scores_equal_the_textbook_model(spark, monkeypatch, tmp_path, order, fan_out):
+    monkeypatch.setattr(relays, "FAN_OUT", fan_out)
     monkeypatch.setattr(kneser_ney, "_SHARD_SIZES", (1000, 20_000))
     chance = random.Random(order)
     texts = [" ".join(random_words(chance, chance.randint(0, 60))) for _ in range(600)]

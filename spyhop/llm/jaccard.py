@@ -44,7 +44,7 @@ class Similarity:
 
 
 class SimilarPairs(NamedTuple):
-    """`classes` (`doc_id`, `class_id`) of documents with equal sets, and `pairs` (`left_id`, `right_id`, `similarity`)."""
+    """`classes` (`doc_id`, `class_id`) of equal sets, and linked `pairs` (`left_id`, `right_id`, `similarity`)."""
 
     classes: DataFrame
     pairs: DataFrame
@@ -107,7 +107,7 @@ def _components(all_sets: DataFrame, percent: int) -> DataFrame:
     while True:
         labels = materialize(_merged(labels, links))
         entries = materialize(_contested(join_lookup(entries.drop("component"), labels, "id")))
-        partners = measure(entries, mean=F.avg(F.when(F.col("leads"), 0).otherwise(F.col("crowd")))).mean
+        partners = measure(entries, mean=F.expr("avg(IF(opens AND NOT leads, crowd, 0))")).mean
         if not partners:
             return labels
         if partners > _CROWDED:

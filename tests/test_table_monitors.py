@@ -1,6 +1,7 @@
 """Monitors that follow a store give what SQL gives on its final tables, whatever was corrected on the way."""
 
 import random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,6 +10,7 @@ from spyhop import jobs
 from spyhop.entities import MARKETS, TRADES
 from spyhop.sources.tables import Store
 from spyhop.streaming import table_monitors
+from spyhop.streaming.runtime import run_repeatedly
 from tests.support.rows import (
     assert_same_rows,
     at,
@@ -90,3 +92,10 @@ def test_monitors_follow_batch_loads(spark, tmp_path):
 
     assert findings_after(40, at(1)) == [[20], [20], [pytest.approx(0.2)]]
     assert findings_after(None, at(2)) == [[], [], []]
+
+
+def test_following_monitor_refreshes_until_it_is_stopped(spark):
+    refresh = Mock(side_effect=[None, ConnectionError("stopped for the test")])
+    with pytest.raises(StreamingQueryException, match="stopped for the test"):
+        run_repeatedly(spark, refresh, follow=True)
+    assert refresh.call_count == 2

@@ -24,10 +24,14 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
-def text_chunks(texts: pa.Array) -> list[slice]:
-    """Consecutive runs of whole texts, each of about `CHUNK_BYTES`, which bounds the working memory."""
+def text_chunks(texts: pa.Array) -> Iterator[slice]:
+    """Consecutive runs of whole texts, each of about `CHUNK_BYTES`, which bounds the working memory.
+
+    That memory goes back to the system after the last run, so that an idle worker does not sit on it.
+    """
     starts = run_starts(np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // CHUNK_BYTES)
-    return [slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)])]
+    yield from (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:
@@ -98,11 +102,16 @@ def sum_runs(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.where(np.diff(offsets) > 0, sums, 0)
 
 
+def narrowed(numbers: np.ndarray) -> np.ndarray:
+    """Non-negative integers in the smallest type that holds them, which is faster to sort and to pick from."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))), copy=False)
+
+
 def places_by_label(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct non-negative label with the places, ascending, at which it occurs."""
-    narrow = labels.astype(np.min_scalar_type(labels.max(initial=0)))
+    narrow = narrowed(labels)
     order = np.argsort(narrow, kind="stable")
-    for start, end in pairwise([*run_starts(narrow[order]).tolist(), len(order)]):
+    for start, end in pairwise([*run_starts(narrow.take(order)).tolist(), len(order)]):
         yield int(narrow[order[start]]), order[start:end]
 
 

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from spyhop.llm.arrays import text_chunks
 from spyhop.llm.runtime import ship_library
-from spyhop.llm.tokenization import Encoder, load_encoder, share_tokenizer
+from spyhop.llm.tokenization import Encoder, share_tokenizer
 from spyhop.operators.joins import join_lookup
 from spyhop.operators.ranking import with_group_row_number
 from spyhop.operators.skew import by_key_size
@@ -124,7 +124,7 @@ def _windows(turns: DataFrame, budget: WindowBudget, tokenizer: Broadcast) -> Da
     arrow_schema = to_arrow_schema(schema)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = groupby(_counted(batches, load_encoder(tokenizer.value)), lambda turn: (turn.conv_id, turn.only_segment))
+        runs = groupby(_counted(batches, Encoder(tokenizer.value)), lambda turn: (turn.conv_id, turn.only_segment))
         windows = (window for _, run in runs for window in _conversation_windows(run, budget))
         for some in batched(windows, _WINDOWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(some), arrow_schema)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spyhop.llm.arrays import offsets_of, spread, text_chunks
 from spyhop.llm.pack_plan import Pack, plan_packs
 from spyhop.llm.runtime import private_name, prompt_shuffle_cleanup, ship_library
-from spyhop.llm.tokenization import load_encoder, share_tokenizer
+from spyhop.llm.tokenization import Encoder, share_tokenizer
 from spyhop.operators.lineage import materialize
 from spyhop.operators.ranking import with_row_number
 
@@ -33,7 +33,7 @@ def cut_into_pieces(
     tokenizer = share_tokenizer(documents.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_encoder(tokenizer.value)
+        encoder = Encoder(tokenizer.value)
         for batch in batches:
             for chunk in text_chunks(batch["text"]):
                 yield _pieces(batch["doc_id"][chunk], encoder.encode(batch["text"][chunk]), window, end_id)

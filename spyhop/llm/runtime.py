@@ -31,6 +31,8 @@ def ship_library(spark: SparkSession) -> None:
     folder = Folder.scratch(spark, "library", scoped=False)
     folder.write("spyhop-library.zip", content.getvalue())
     spark.sparkContext.addPyFile(f"{folder.uri()}/spyhop-library.zip")
+    # With one allocator for Arrow and NumPy, each can use what the other has freed.
+    spark.sparkContext.environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     _supplied_contexts.add(spark.sparkContext)
 
 

@@ -2,7 +2,6 @@
 
 import json
 import os
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -32,14 +31,8 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     return spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
 
 
-@lru_cache(maxsize=1)
-def load_encoder(definition: str) -> "Encoder":
-    """The encoder for the content of a tokenizer file, built once per worker."""
-    return Encoder(definition)
-
-
 class Encoder:
-    """Gives the ids that `tokenizers` gives with `add_special_tokens=False`.
+    """Gives the ids that `tokenizers` gives for the content of a tokenizer file, with `add_special_tokens=False`.
 
     Byte-level BPE never merges across the space after a word, so a batch is cut there and each distinct word is
     encoded once. Plain words go through `tiktoken` with the same merges, which is several times faster.

@@ -28,9 +28,9 @@ def test_packed_columns_come_back_unchanged(rows):
 def test_chunks_cover_every_text_once(monkeypatch):
     monkeypatch.setattr(arrays, "CHUNK_BYTES", 10)
     texts = pa.array(["", "abc", "x" * 50, "", "abcdef", "abcdef"])
-    chunks = arrays.text_chunks(texts)
+    chunks = list(arrays.text_chunks(texts))
     assert len(chunks) > 1 and pa.concat_arrays([texts[chunk] for chunk in chunks]) == texts
-    assert arrays.text_chunks(texts[:0]) == []
+    assert list(arrays.text_chunks(texts[:0])) == []
 
 
 def test_hash_arrays_find_present_keys_and_no_others(tmp_path):

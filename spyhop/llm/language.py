@@ -69,13 +69,10 @@ def learn_languages(
         )
         features = materialize(features.groupBy("lang", "kind", "key").agg(F.sum("n").alias("n")))
         limit = min(features_per_kind, MAX_MODEL_ENTRIES // max(1, len(languages) * (longest_ngram + 1)))
-        entries = _most_frequent(features, limit).toArrow().sort_by([("key", "ascending"), ("lang", "ascending")])
-
-    keys = entries["key"].to_numpy()
-    starts = run_starts(keys)
-    owners = pc.index_in(entries["lang"], pa.array(languages, pa.string())).to_numpy()
-    gains = entries["gain"].to_numpy().astype(np.float32)
-    return LanguageProfiles(languages, longest_ngram, keys[starts], np.append(starts, len(keys)), owners, gains)
+        profiles = _profiles(_most_frequent(features, limit).toArrow(), languages, longest_ngram)
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+    return profiles
 
 
 def identify_languages(documents: DataFrame, profiles: LanguageProfiles, text: str = "text") -> DataFrame:
@@ -154,6 +151,14 @@ def _most_frequent(features: DataFrame, limit: int) -> DataFrame:
     return kept.select("lang", "key", F.greatest(F.log10(F.expr("n / total")) - _UNSEEN, F.lit(0.0)).alias("gain"))
 
 
+def _profiles(entries: pa.Table, languages: tuple[str, ...], longest_ngram: int) -> LanguageProfiles:
+    keys, owners = entries["key"].to_numpy(), pc.index_in(entries["lang"], pa.array(languages, pa.string())).to_numpy()
+    order = np.lexsort((owners, keys))
+    starts = run_starts(keys[order])
+    offsets, gains = np.append(starts, len(keys)), entries["gain"].to_numpy().astype(np.float32)
+    return LanguageProfiles(languages, longest_ngram, keys[order[starts]], offsets, owners[order], gains[order])
+
+
 def _word_gains(words: pa.Array, profiles: LanguageProfiles) -> np.ndarray:
     """A matrix of languages by words: the mean gain of each word's known features of the first kind that has any."""
     gains = np.zeros((len(profiles.languages), len(words)), np.float32)

@@ -10,16 +10,16 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from spyhop.llm.arrays import hash_rows, list_array, offsets_of, places_by_label
+from spyhop.llm.arrays import hash_rows, list_array, narrowed, offsets_of, places_by_label
 
-_KEYS_PER_SLOT = 32
+_KEYS_PER_SLOT = 16
 
 
 class HashArrays(NamedTuple):
     """A map in the folder `uri`, cut into `shards` files by the remainder of the hash, with `width` counts per key.
 
     A file holds its hashes in order. Their leading bits are implied by a directory of slots and the next 32 are
-    stored, so that about one in 200 million absent keys passes for a present one. Equal rows of counts are
+    stored, so that about one in 400 million absent keys passes for a present one. Equal rows of counts are
     stored once.
     """
 
@@ -36,7 +36,8 @@ class HashArrays(NamedTuple):
         examples = np.empty(len(rows.dictionary), np.int64)
         examples[codes] = np.arange(len(codes))
         directory = offsets_of(np.bincount(slots, minlength=1 << bits))
-        arrays = [remainders, *map(_narrowed, (directory, codes, *(column[examples] for column in counts)))]
+        distinct_rows = np.column_stack([column[examples].astype(np.int64) for column in counts])
+        arrays = [remainders, *map(narrowed, (directory, codes, distinct_rows.ravel()))]
         record = pa.record_batch({str(place): list_array(array, [len(array)]) for place, array in enumerate(arrays)})
 
         files, folder = (LocalFileSystem(), self._mount()) if self._mount() else _remote(self.uri)
@@ -66,16 +67,16 @@ class MappedHashArrays:
         self._mapped: dict[int, list[np.ndarray]] = {}
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
-        """A matrix with one column of counts per hash, all 0 for an absent one."""
-        found = np.zeros((self._width, len(hashes)), np.int64)
+        """A matrix with one column of unsigned counts per hash, all 0 for an absent one."""
+        rows, row_of, count = [np.zeros((1, self._width), np.uint8)], np.zeros(len(hashes), np.int32), 1
         for shard, places in places_by_label(hashes % np.uint64(self._shards)):
-            remainders, directory, codes, *counts = self._arrays(shard)
+            remainders, directory, codes, counts = self._arrays(shard)
             if len(remainders):
-                present, entries = _search(remainders, directory, hashes[places])
-                places, rows = places[present], codes[entries].astype(np.intp)
-                for target, column in zip(found, counts):
-                    target[places] = column[rows]
-        return found
+                present, entries = _search(remainders, directory, hashes.take(places))
+                rows.append(counts.reshape(-1, self._width).take(codes.take(entries), axis=0))
+                row_of[places.take(present)] = np.arange(count, count + len(present), dtype=np.int32)
+                count += len(present)
+        return np.concatenate(rows).take(row_of, axis=0).T
 
     def _arrays(self, shard: int) -> list[np.ndarray]:
         if shard not in self._mapped:
@@ -88,23 +89,20 @@ class MappedHashArrays:
 def _search(remainders: np.ndarray, directory: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which hashes are present and where, by a binary search within the slot of each."""
     slots, wanted = _split(hashes, (len(directory) - 1).bit_length() - 1)
-    first, end = directory[slots].astype(np.int64), directory[slots + 1].astype(np.int64)
+    first, end = directory.take(slots).astype(np.int64), directory[1:].take(slots).astype(np.int64)
     last = np.maximum(end - 1, 0)
     place = np.minimum(first, last)
     for power in reversed(range(int((last - place).max()).bit_length())):
-        probe = np.minimum(place + (1 << power), last)
-        place += (probe - place) * (remainders[probe] <= wanted)
-    present = np.flatnonzero((end > first) & (remainders[place] == wanted))
-    return present, place[present]
+        # Past the end of its slot, a search keeps seeing the slot's last remainder.
+        place += (remainders.take(np.minimum(place + (1 << power), last)) <= wanted) * (1 << power)
+    place = np.minimum(place, last)
+    present = np.flatnonzero((end > first) & (remainders.take(place) == wanted))
+    return present, place.take(present)
 
 
 def _split(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     return (hashes >> np.uint64(64 - bits)).astype(np.int64), (hashes >> np.uint64(32 - bits)).astype(np.uint32)
 
 
-def _narrowed(numbers: np.ndarray) -> np.ndarray:
-    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
-
-
 def _remote(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

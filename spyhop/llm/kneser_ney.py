@@ -25,6 +25,8 @@ from spyhop.llm.arrays import (
     hash_rows,
     hash_strings,
     list_items,
+    narrowed,
+    offsets_of,
     pack_columns,
     places_by_label,
     run_starts,
@@ -203,9 +205,9 @@ def _count_ngrams(texts: DataFrame, vocabulary: HashArrays, tables: list[HashArr
         for batch in batches:
             for chunk in text_chunks(batch["text"]):
                 hashes, codes, offsets = _tokenize(batch["text"][chunk])
-                ids, places = _padded(words.lookup(hashes)[0][codes], offsets, order)
+                ids, places = _padded(words.lookup(hashes)[0].take(codes), offsets, order)
                 ngrams = [ids[places - back] for back in reversed(range(order))]
-                packets = _deal(ngrams, [np.ones(len(places), np.int64)], route)
+                packets = _deal(ngrams, [np.ones(len(places), np.uint8)], route)
                 yield pa.RecordBatch.from_pylist(list(packets), _PACKETS)
 
     def relay(packets: DataFrame, length: int, span: int) -> DataFrame:
@@ -234,19 +236,20 @@ def _add_up(ngrams: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndar
     """The ascending hashes of the distinct n-grams, their columns of ids, and the sums of their columns of counts."""
     hashes = hash_rows(ngrams)
     order = np.argsort(hashes)
-    starts = run_starts(hashes[order])
-    firsts, lasts = order[starts], np.append(starts, len(order))[1:] - 1
-    sums = [np.diff(np.cumsum(column[order], dtype=np.int64)[lasts], prepend=0) for column in counts]
-    return hashes[firsts], [column[firsts] for column in ngrams], sums
+    hashes = hashes.take(order)
+    starts = run_starts(hashes)
+    firsts, bounds = order.take(starts), np.append(starts, len(order))
+    sums = [narrowed(np.diff(offsets_of(column.take(order)).take(bounds))) for column in counts]
+    return hashes.take(starts), [column.take(firsts) for column in ngrams], sums
 
 
 def _deal(ngrams: list[np.ndarray], counts: list[np.ndarray], route: _Route) -> Iterator[dict]:
     """One packet of summed n-grams per next stop. Sorted by first id, they need only the gaps between those."""
     hashes, ngrams, counts = _add_up(ngrams, counts)
     for stop, places in places_by_label(next_stops(hashes % np.uint64(route.shards), route.sender, route.span)):
-        places = places[np.argsort(ngrams[0][places])]
-        gaps = np.diff(ngrams[0][places], prepend=0)
-        yield {"shard": stop, "packet": pack_columns([gaps, *(column[places] for column in (*ngrams[1:], *counts))])}
+        places = places.take(np.argsort(ngrams[0].take(places)))
+        firsts, *others = (column.take(places) for column in (*ngrams, *counts))
+        yield {"shard": stop, "packet": pack_columns([np.diff(firsts.astype(np.int64), prepend=0), *others])}
 
 
 def _opened(received: pa.Table, length: int) -> Iterator[tuple[list[np.ndarray], list[np.ndarray]]]:
@@ -256,7 +259,7 @@ def _opened(received: pa.Table, length: int) -> Iterator[tuple[list[np.ndarray],
         np.cumsum(packet[0], out=packet[0])
     for width in (length + 1, length + _LOWER_WIDTH - 1):
         fitting = [packet for packet in packets if len(packet) == width]
-        columns = list(np.concatenate([np.empty((width, 0), np.int64), *fitting], axis=1))
+        columns = list(map(narrowed, np.concatenate([np.empty((width, 0), np.int64), *fitting], axis=1)))
         yield columns[:length], columns[length:]
 
 
@@ -281,7 +284,7 @@ def _write_shard(received: pa.Table, length: int, tables: list[HashArrays], onwa
         table.write_shard(onward.sender, *_side_by_side(hashes, counts, context_hashes, followers))
 
     tallies = _tallies(received, len(tables))
-    tallies[length - 1] = [*np.bincount(np.minimum(counts, 5), minlength=6)[1:], counts.sum()]
+    tallies[length - 1] = [*np.bincount(narrowed(np.minimum(counts, 5)), minlength=6)[1:], int(counts.sum())]
     rows = [{"shard": onward.sender % onward.shards, "tally": tallies.ravel()}]
     if length > 1:
         rows += _deal(ngrams[1:], [np.ones_like(counts)], onward)
@@ -303,27 +306,27 @@ def _side_by_side(
 def _score(texts: pa.Array, model: LanguageModel, vocabulary: MappedHashArrays, tables: list[MappedHashArrays]) -> dict:
     hashes, codes, offsets = _tokenize(texts)
     ids, frequencies = vocabulary.lookup(hashes)
-    ids, places = _padded(ids[codes], offsets, len(tables))
+    ids, places = _padded(ids.take(codes), offsets, len(tables))
 
-    probabilities = np.full(len(places), 1 / (model.vocabulary_size + 1))
+    probabilities = np.full(len(ids), 1 / (model.vocabulary_size + 1))
     once, twice, *more, total = model.tallies[0]
     followers = np.array([[total], [once], [twice], [sum(more)]])
     hashes = np.zeros(len(ids), np.uint64)
     for table, tally in zip(tables, model.tallies):
         hashes = extend_hashes(np.roll(hashes, 1), ids)
-        found = table.lookup(hashes)
-        counts, discount = found[0, places], np.array([0, *discounts(tally)])
-        freed = sum(amount * number for amount, number in zip(discount[1:], followers[1:]))
-        mass = counts - discount[np.minimum(counts, 3)] + freed * probabilities
+        counts, *as_context = table.lookup(hashes)
+        discount = np.array([0, *discounts(tally)])
+        mass = sum(amount * number for amount, number in zip(discount[1:], followers[1:])) * probabilities
+        mass += counts - discount.take(narrowed(np.minimum(counts, 3)))
         np.divide(mass, followers[0], out=probabilities, where=followers[0] > 0)
-        followers = found[1:].take(places - 1, axis=1)
+        followers = [np.roll(column, 1) for column in as_context]
 
     base = np.log10((frequencies + 0.5) / (model.train_tokens + 0.5 * (model.vocabulary_size + 1)))
-    scores = sum_runs(np.log10(probabilities), offsets)
+    scores = sum_runs(np.log10(probabilities.take(places)), offsets)
     return {
         "n_tokens": np.diff(offsets),
-        "n_known": sum_runs((frequencies > 0)[codes], offsets),
-        "base_score": sum_runs(base[codes], offsets),
+        "n_known": sum_runs((frequencies > 0).take(codes), offsets),
+        "base_score": sum_runs(base.take(codes), offsets),
         "score": scores,
         "perplexity": 10 ** (-scores / np.diff(offsets)),
     }

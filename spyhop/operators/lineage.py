@@ -20,10 +20,10 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return write_and_read(rows, f"{Folder.scratch(rows.sparkSession, 'step').location}/rows", reader)
 
 
-def on_all_cores(written: DataFrame) -> DataFrame:
-    """A written table, dealt out anew if it has too few files to give every core a share of the work that follows."""
-    cores = written.sparkSession.sparkContext.defaultParallelism
-    return written.repartition(cores) if len(written._jdf.inputFiles()) < cores else written
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """A scan of files, dealt out anew if it is so small that half of the cores would idle in the work that follows."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def measure(rows: DataFrame, /, **aggregates: Column) -> Row:

@@ -77,7 +77,8 @@ def report_whale_positions(
 
     Name and pseudonym come from the wallet's newest trade of all time, not of the period.
     """
-    positions = sum_positions(in_period(trades, start, end))
+    # The lookup below filters out null wallets. With that filter here too, both uses share one scan and one shuffle.
+    positions = sum_positions(in_period(trades, start, end).where("proxy_wallet IS NOT NULL"))
     whales = pair_with_markets(positions, markets).where(exceeds_share(exact(min_share_percent)))
     profiles = latest_profiles(join_lookup(trades, whales.select("proxy_wallet"), "proxy_wallet", "semi"))
     named = join_lookup(whales, profiles, "proxy_wallet").select(

@@ -53,7 +53,7 @@ def open_pages(pages: DataFrame, *, stop_at_end: bool = True, page_size: int = P
     A poll ends at the smallest offset of an unfailed page that is not full. A stream has no end, so it passes
     `stop_at_end=False`. Copies and ends are found on the narrow columns, and only the exceptions are joined back.
     """
-    parsed = parse_pages(pages)
+    parsed = parse_pages(on_all_cores(pages))
     heads = parsed.select("landing", "page_id", *POLL_KEY, "page_offset", "record_count")
     repeated = heads.groupBy("page_id").agg(F.min("landing").alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = join_lookup(heads, repeated, "page_id").where("landing > first")
@@ -63,8 +63,7 @@ def open_pages(pages: DataFrame, *, stop_at_end: bool = True, page_size: int = P
         beyond = join_lookup(heads, ends, POLL_KEY).where("page_offset > last").selectExpr("landing", "'past_end'")
         exceptions = exceptions.union(beyond).groupBy("landing").agg(F.min("fate").alias("fate"))
     return (
-        on_all_cores(parsed)
-        .join(materialize(exceptions), "landing", "left")
+        parsed.join(materialize(exceptions), "landing", "left")
         .where("fate IS DISTINCT FROM 'copy'")
         .withColumn("status", F.expr("IF(record_count IS NULL, 'failed', coalesce(fate, 'read'))"))
         .drop("landing", "fate")

@@ -12,7 +12,7 @@ from spyhop import jobs
 from spyhop.entities import MARKETS, TAGS, TRADES
 from spyhop.folders import Folder, scratch_scope
 from spyhop.operators.joins import join_lookup
-from spyhop.operators.lineage import materialize
+from spyhop.operators.lineage import materialize, on_all_cores
 from spyhop.sources import database
 from spyhop.sources.database import Database
 from spyhop.sources.tables import Store, read_tags
@@ -42,6 +42,12 @@ def test_reports_on_a_store_prune_days_and_columns(spark, awkward_dir, tmp_path,
     assert_same_rows(report, sql_rows(name, awkward_dir))
 
 
+def test_whale_positions_read_trades_once_for_sums_and_once_for_names(spark, awkward_dir, sql_settings):
+    sql_settings({"spark.sql.maxMetadataStringLength": "2000"})
+    plan = executed_plan(jobs.whale_positions(spark, awkward_dir))
+    assert len(re.findall(r"FileScan .*/trades\.parquet", plan)) == 2
+
+
 def test_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, sql_settings):
     sql_settings(
         {
@@ -59,6 +65,13 @@ def test_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, sql_s
     assert "skew=true" in executed_plan(above)
 
 
+def test_only_a_scan_too_small_for_the_cores_is_dealt_out(spark):
+    cores = spark.sparkContext.defaultParallelism
+    small, large = (materialize(spark.range(0, 1000, 1, files)) for files in (1, 2 * cores))
+    assert on_all_cores(small).rdd.getNumPartitions() == cores
+    assert on_all_cores(large) is large
+
+
 def test_intermediate_results_go_to_the_configured_shared_folder(spark, tmp_path, sql_settings):
     sql_settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
     sql_settings({"spark.checkpoint.dir": str(tmp_path)})

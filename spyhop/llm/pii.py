@@ -102,7 +102,8 @@ def discover_identifiers(documents: DataFrame, text: str = "text", settings: Boo
 
 
 def _text_key(text: str) -> Column:
-    return F.xxhash64(text)
+    """Among billions of texts some share a 64-bit hash, and would be given each other's spans."""
+    return F.unhex(F.sha2(text, 256))
 
 
 def _words(text: Column) -> Column:

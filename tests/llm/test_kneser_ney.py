@@ -3,9 +3,12 @@
 import random
 from collections import Counter, defaultdict
 from math import log10
+from pathlib import Path
 
 import pytest
+from pyspark import SparkFiles
 
+from spyhop.folders import Folder
 from spyhop.llm import kneser_ney, queries, relays
 from spyhop.llm.kneser_ney import LanguageModel, discounts, score_documents, train_language_model
 from tests.llm.support import documents, random_words, words_of
@@ -74,6 +77,18 @@ def test_word_order_counts_even_with_too_few_counts_for_discounts(spark):
     assert discounts([5, 0, 1, 1]) == discounts([1, 1, 100, 1]) == (0.5, 1, 1.5)
 
 
+def test_model_outside_a_shared_mount_is_copied_to_the_workers(spark, monkeypatch):
+    corpus = documents(spark, ["the cat sat on the mat", "the dog sat", None])
+    mounted = values_of(score_documents(corpus, train_language_model(corpus)), "score")
+
+    # A location without the file scheme is treated like one in an object store.
+    monkeypatch.setattr(Folder, "uri", lambda folder: folder.location.removeprefix("file:"))
+    model = train_language_model(corpus)
+
+    assert values_of(score_documents(corpus, model), "score") == mounted
+    assert all(Path(SparkFiles.get(Path(table.uri).name), "0.arrow").exists() for table in model.ngrams)
+
+
 def test_model_of_no_documents(spark):
     model = train_language_model(documents(spark, []))
     assert values_of(score_documents(documents(spark, ["a b"]), model), "n_known", "score", "base_score") == [(0, 0, 0)]

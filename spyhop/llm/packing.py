@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spyhop.llm.arrays import offsets_of, spread, text_chunks
 from spyhop.llm.pack_plan import Pack, plan_packs
-from spyhop.llm.runtime import private_name, prompt_shuffle_cleanup, ship_library
+from spyhop.llm.runtime import private_name, prompt_shuffle_cleanup, ship_library, small_arrow_batches
 from spyhop.llm.tokenization import Encoder, share_tokenizer
 from spyhop.operators.lineage import materialize
 from spyhop.operators.ranking import with_row_number
@@ -52,7 +52,8 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW, depth: int = 3) -> Data
     unless they bear one of the two new names. No pieces give no rows. A length outside 1 to `window` is an error.
     """
     spark = pieces.sparkSession
-    pieces = materialize(pieces)
+    with small_arrow_batches(spark):
+        pieces = materialize(pieces)
     length = F.when(F.col("length").between(1, window), F.col("length"))
     histogram = dict(pieces.groupBy(length).count().collect())
     if None in histogram:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spyhop.folders import Folder
+from spyhop.llm.arrays import CHUNK_BYTES
 from spyhop.session import temporary_settings
 
 _supplied_contexts = weakref.WeakSet()
@@ -41,6 +42,11 @@ def prompt_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager[None]:
     return temporary_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
+def small_arrow_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Send texts to Python about one chunk at a time in the block. Both ends hold a batch outside the Java heap."""
+    return temporary_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK_BYTES)})
+
+
 def block_count(spark: SparkSession, amount: int, smallest: int, largest: int) -> int:
     """Into how many blocks to cut `amount`: two per core, as long as their size stays between the two limits."""
     return max(ceil(amount / largest), min(2 * spark.sparkContext.defaultParallelism, amount // smallest), 1)

@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spyhop.functions.money import TOTAL_TYPE, as_doubles, total
-from spyhop.functions.times import DAY, MINUTE, plus_seconds, time_bucket
+from spyhop.functions.times import DAY, MINUTE, floor_time, plus_seconds, time_bucket
 from spyhop.functions.trades import DATED, POSITION_KEY, PRICED, trade_value
+from spyhop.operators.joins import split_by_keys
+from spyhop.operators.lineage import materialize
 from spyhop.sources.tables import Store
 from spyhop.streaming.runtime import ResultTable
 
@@ -58,6 +60,24 @@ def price_windows(trades: DataFrame, window_seconds: int) -> DataFrame:
     )
 
 
+def without_lone_trades(trades: DataFrame, gap_seconds: int) -> DataFrame:
+    """`trades` without most of those that have no other of their position within the gap, and so are in no burst.
+
+    Each trade is counted on every day that lies within the gap of it. One that is counted alone on its own day
+    has no neighbour. Only hashes are shuffled for that, and a collision merely keeps a trade.
+    """
+
+    def position_on(day: Column) -> Column:
+        return F.xxhash64(*POSITION_KEY, day).alias("position_day")
+
+    around = (plus_seconds("trade_time", seconds) for seconds in (-gap_seconds, gap_seconds))
+    visits = trades.withColumn("day", buckets_between(*around, DAY)).select(position_on(F.col("day")))
+    shared = materialize(visits.groupBy("position_day").count().where("count > 1").drop("count"))
+    marked = trades.select("*", position_on(floor_time("trade_time", DAY)))
+    _, accompanied = split_by_keys(marked, shared, ["position_day"])
+    return accompanied.drop("position_day")
+
+
 def burst_fragments(trades: DataFrame, gap_seconds: int) -> DataFrame:
     """Trades totalled per position and time slot. A slot is as long as the gap, so it never holds two bursts."""
     return (

@@ -2,6 +2,7 @@
 
 Each refresh looks at what was written since the last one, computes anew the findings that this can affect, and
 writes the difference together with how far it has read. It can be stopped and repeated at any time.
+To the first refresh everything is new, so it computes all findings without looking for the affected ones.
 """
 
 from collections.abc import Mapping
@@ -21,7 +22,7 @@ from spyhop.operators.joins import join_lookup, rows_with_keys
 from spyhop.operators.lineage import materialize
 from spyhop.plans.whale_positions import exceeds_share, market_share_percent, pair_with_markets, sum_positions
 from spyhop.sources.keyed_table import KeyedTable
-from spyhop.sources.tables import Store, entity_layout
+from spyhop.sources.tables import Store
 from spyhop.streaming import findings
 from spyhop.streaming.loading import stream_into_store
 from spyhop.streaming.runtime import ResultTable, page_stream
@@ -30,16 +31,26 @@ _FINDING_COLUMNS = (
     *("monitor", "proxy_wallet", "market_id", "market_created_at", "slug", "side", "outcome"),
     *("burst_start", "burst_end", "condition_id", "window_start", "trades", "amount"),
 )
+_POSITION_COLUMNS = ("slug", "side", "outcome", "size", "price")
 
 
 def refresh_positions(source: Store, whales: ResultTable, min_share_percent: float) -> None:
     """Recompute the positions of the wallets whose trades changed, and all those in markets that changed."""
-    trades, markets = (source.table(entity_layout(entity)) for entity in (TRADES, MARKETS))
+    trades = source.view(TRADES, *_POSITION_COLUMNS)
+    markets = source.view(MARKETS, "market_slug", "question", "volume_num")
     seen, now = _progress(whales, trades, markets)
     if seen == now:
         return
+    current_markets = markets.read() if markets.exists() else source.read(MARKETS)
+
+    def large_positions(rows: DataFrame) -> DataFrame:
+        paired = pair_with_markets(sum_positions(rows), current_markets)
+        return paired.where(exceeds_share(exact(min_share_percent))).select("*", market_share_percent())
+
+    if not any(seen.values()):
+        whales.update(large_positions(trades.read()), F.lit(True), now)
+        return
     wallets = materialize(_news(trades, seen).selectExpr("proxy_wallet", "true AS new_trades").distinct())
-    current_markets = source.read(MARKETS)
     new_markets = materialize(rows_with_keys(current_markets, _news(markets, seen), MARKETS.keys))
 
     def affected(rows: DataFrame, **market_key: str) -> DataFrame:
@@ -48,25 +59,31 @@ def refresh_positions(source: Store, whales: ResultTable, min_share_percent: flo
         marked = join_lookup(marked, keys.distinct(), list(market_key), "left")
         return marked.where("new_trades OR new_market").drop("new_trades", "new_market")
 
-    paired = pair_with_markets(sum_positions(affected(trades.read(), slug="market_slug")), current_markets)
-    large = paired.where(exceeds_share(exact(min_share_percent))).select("*", market_share_percent())
+    large = large_positions(affected(trades.read(), slug="market_slug"))
     of_changed = partial(affected, market_id="market_id", market_created_at="created_at")
     whales.replace(of_changed(whales.read()), of_changed(large), now)
 
 
 def refresh_windows(source: Store, gaps: ResultTable, window_seconds: int) -> None:
     """Recompute the windows in which a trade changed, reading only their days."""
-    trades = source.table(entity_layout(TRADES))
+    trades = source.view(TRADES, "side", "outcome_index", "size", "price", "timestamp")
     seen, now = _progress(gaps, trades)
     if seen == now:
         return
+
+    def gaps_in(rows: DataFrame) -> DataFrame:
+        return findings.price_windows(rows, window_seconds).where("gap > 0")
+
+    if not any(seen.values()):
+        gaps.update(gaps_in(trades.read()), F.lit(True), now)
+        return
     window_start = floor_time("trade_time", window_seconds).alias("window_start")
     windows = materialize(_news(trades, seen).select("condition_id", window_start).distinct())
     spanned = findings.buckets_between("window_start", plus_seconds("window_start", window_seconds - 1), DAY)
     days = trades.partitions_of(windows.select(spanned.alias("trade_time")))
     inside = rows_with_keys(trades.read(days).select("*", window_start), windows, findings.WINDOW_KEY)
     listed = rows_with_keys(gaps.read(days), windows, findings.WINDOW_KEY)
-    gaps.replace(listed, findings.price_windows(inside, window_seconds).where("gap > 0"), now)
+    gaps.replace(listed, gaps_in(inside), now)
 
 
 def refresh_bursts(source: Store, bursts: ResultTable, gap_seconds: int) -> None:
@@ -75,10 +92,17 @@ def refresh_bursts(source: Store, bursts: ResultTable, gap_seconds: int) -> None
     Beyond the slots next to a change, such a burst can only go on as a listed one did. Those slots and the
     extent of the listed bursts that touch them are therefore all that is read.
     """
-    trades = source.table(entity_layout(TRADES))
+    trades = source.view(TRADES, *_POSITION_COLUMNS, "timestamp")
     seen, now = _progress(bursts, trades)
     if seen == now:
         return
+
+    def bursts_in(rows: DataFrame) -> DataFrame:
+        return findings.join_fragments(findings.burst_fragments(rows, gap_seconds), gap_seconds).where("trades >= 2")
+
+    if not any(seen.values()):
+        bursts.update(bursts_in(findings.without_lone_trades(trades.read(), gap_seconds)), F.lit(True), now)
+        return
     wallet_slot = ["proxy_wallet", "slot"]
     around = (plus_seconds("trade_time", seconds) for seconds in (-gap_seconds, gap_seconds))
     near = _news(trades, seen).select("proxy_wallet", findings.buckets_between(*around, gap_seconds).alias("slot"))
@@ -96,8 +120,7 @@ def refresh_bursts(source: Store, bursts: ResultTable, gap_seconds: int) -> None
     days = trades.partitions_of(slots.select(findings.buckets_between(*whole_slot, DAY).alias("trade_time")))
     slotted = trades.read(days).withColumn("slot", floor_time("trade_time", gap_seconds))
     inside = rows_with_keys(slotted, slots, wallet_slot)
-    joined = findings.join_fragments(findings.burst_fragments(inside, gap_seconds), gap_seconds)
-    bursts.replace(listed, touching(joined.where("trades >= 2")), now)
+    bursts.replace(listed, touching(bursts_in(inside)), now)
 
 
 def stream_load_and_monitor(

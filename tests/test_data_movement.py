@@ -79,6 +79,12 @@ def test_only_a_copy_with_full_files_waits_for_compaction(spark, tables, tmp_pat
     assert (len(table.read().inputFiles()), table.read().count()) == (2, rows)
 
 
+def test_streamed_load_does_not_shuffle_untouched_trades(spark, tables, writes):
+    result = jobs.stream_ingest_trades(spark, tables)
+    assert sorted(values_of(result, "size")) == [1] * (STORED - 1) + [100, 200]
+    assert not writes.shuffles(result, "bio")
+
+
 def test_first_refresh_of_the_monitors_looks_up_no_changes(spark, tables, writes):
     result = jobs.stream_load_and_monitor(spark, tables)
     assert sorted(values_of(result, "monitor", "trades")) == [("burst", 1000), ("burst", 1001), ("position", 2001)]

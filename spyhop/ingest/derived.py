@@ -1,16 +1,20 @@
 """Keeping the tables that dashboards read in step with the loads."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spyhop.concurrency import run_together
 from spyhop.defaults import RUN_TIME
 from spyhop.entities import EVENTS, TRADES
+from spyhop.functions.times import HOUR, floor_time
 from spyhop.ingest.loading import load_pages
-from spyhop.ingest.records import pages_of
+from spyhop.ingest.records import accepted_records, pages_of
+from spyhop.operators.joins import split_by_keys
+from spyhop.operators.lineage import materialize
 from spyhop.plans.categories import EXCLUDED_CATEGORIES, KEPT_TRADE_COLUMNS, drop_categories
 from spyhop.plans.events import MAIN_EVENT_COLUMNS, current_snapshots
 from spyhop.plans.prices import hourly_candles
@@ -28,6 +32,8 @@ _DERIVED = {
         lambda trades, events: drop_categories(trades, events, EXCLUDED_CATEGORIES).select(*KEPT_TRADE_COLUMNS),
     ),
 }
+# The tables in which a row sums up the trades of its key, and depends on nothing else.
+_SUMMARIES = ("wallet_directory", "price_candles")
 
 
 def refresh_derived_tables(
@@ -43,25 +49,44 @@ def refresh_derived_tables(
     The tables are named after the jobs `wallet_directory`, `price_candles`, `latest_event_snapshots` and
     `exclude_crypto_sports`. A late trade or a changed category can reach any old row, so each is computed anew
     and replaced in one step. One that the store does not hold yet is first written from the tables before the load.
+    Wallets and candles that were just written in that way are computed again only where the load reaches them.
     """
     store = Store(spark, data_dir, store_dir)
+    locations = {name: current_output(spark, store.location, name) for name in _DERIVED}
 
     def refreshed(name: str) -> DataFrame:
         return refresh_table(_DERIVED[name][1](store.read(TRADES), store.read(EVENTS)), store.location, name)
 
     def standing(name: str) -> DataFrame:
-        location = current_output(spark, store.location, name)
-        return spark.read.parquet(location) if location else refreshed(name)
+        return spark.read.parquet(locations[name]) if locations[name] else refreshed(name)
 
     before = run_together(spark, [partial(standing, name) for name in _DERIVED])
-    load_pages(store, pages_of(read_pages(spark, data_dir, pages_dir), TRADES, EVENTS), [TRADES, EVENTS], run_time)
-    after = run_together(spark, [partial(refreshed, name) for name in _DERIVED])
+    pages = pages_of(read_pages(spark, data_dir, pages_dir), TRADES, EVENTS)
+    records = accepted_records(load_pages(store, pages, [TRADES, EVENTS], run_time), TRADES)
+
+    def caught_up(name: str, rows: DataFrame) -> DataFrame:
+        if locations[name] or name not in _SUMMARIES:
+            return refreshed(name)
+        return refresh_table(_patched(name, rows, store, records), store.location, name)
+
+    after = run_together(spark, [partial(caught_up, *table) for table in zip(_DERIVED, before, strict=True)])
     return reduce(DataFrame.union, map(_count_differences, _DERIVED, before, after))
 
 
+def _patched(name: str, summary: DataFrame, store: Store, records: DataFrame) -> DataFrame:
+    """A `summary` that lacks only the effect of `records`, with the rows that they may reach computed anew."""
+    keys, compute = _DERIVED[name]
+    trades = store.read(TRADES).withColumn("hour_start", floor_time("trade_time", HOUR))
+    # A corrected trade keeps its stored asset, whatever the record says.
+    _, delivered = split_by_keys(trades, records, TRADES.keys)
+    reached = materialize(delivered.select(*keys))
+    (kept, _), (_, needed) = (split_by_keys(rows, reached, keys) for rows in (summary, trades))
+    return kept.unionByName(compute(needed, store.read(EVENTS)))
+
+
 def _count_differences(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
-    key = F.struct(*_DERIVED[name][0]).alias("key")
-    old, new = before.select(key, F.struct("*").alias("old")), after.select(key, F.struct("*").alias("new"))
+    key, row = _digest(_DERIVED[name][0]).alias("key"), _digest(after.columns)
+    old, new = before.select(key, row.alias("old")), after.select(key, row.alias("new"))
     return old.join(new, "key", "full").selectExpr(
         f"'{name}' AS table_name",
         "count(old) AS rows_before",
@@ -70,3 +95,9 @@ def _count_differences(name: str, before: DataFrame, after: DataFrame) -> DataFr
         "count_if(new IS NULL) AS removed",
         "count_if(old != new) AS changed",
     )
+
+
+def _digest(columns: Sequence[str]) -> Column:
+    """128 bits of the SHA-256 of some columns, so that they can be compared without being shuffled."""
+    spelled = F.to_json(F.struct(*columns), {"timestampFormat": "G yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"})
+    return F.unhex(F.substring(F.sha2(spelled, 256), 1, 32))

@@ -10,6 +10,7 @@ from spyhop.folders import output_location
 from spyhop.functions.money import total
 from spyhop.functions.trades import PRICED, TRADE_KEY, last_trade, trade_value
 from spyhop.operators.joins import join_lookup
+from spyhop.operators.lineage import materialize, measure
 from spyhop.operators.ranking import with_group_row_number, with_row_number
 from spyhop.sources.outputs import refresh_table
 from spyhop.sources.tables import read_events, read_markets, read_trades
@@ -18,6 +19,10 @@ UNKNOWN = "unknown"
 EXCLUDED_CATEGORIES = ("crypto", "sports")
 KEPT_TRADE_COLUMNS = (*TRADE_KEY, "slug", "event_slug", "category")
 
+# Categories are broadcast up to this size, since far more rows look them up. A row adds 40 bytes to its text.
+_BROADCAST_BYTES = 64 * 2**20
+_ROW_BYTES = "40 + octet_length(concat_ws('', event_slug, category))"
+
 
 def with_category(rows: DataFrame, events: DataFrame) -> DataFrame:
     """Add the `category` of each row's `event_slug`, trimmed and in lower case.
@@ -27,6 +32,9 @@ def with_category(rows: DataFrame, events: DataFrame) -> DataFrame:
     categories = events.groupBy(F.col("slug").alias("event_slug")).agg(
         F.expr("nullif(lower(trim(max_by(category, (created_at, id)))), '') AS category")
     )
+    categories = materialize(categories)
+    if (measure(categories, size=F.sum(F.expr(_ROW_BYTES))).size or 0) <= _BROADCAST_BYTES:
+        categories = F.broadcast(categories)
     return join_lookup(rows, categories, "event_slug", "left").fillna(UNKNOWN, ["category"])
 
 

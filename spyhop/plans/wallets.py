@@ -32,10 +32,12 @@ def summarize_wallets(trades: DataFrame) -> DataFrame:
         last_trade("name", "pseudonym", "bio").alias("newest"),
         F.expr(f"min(trade_time) FILTER (WHERE {DATED}) AS first_trade_time"),
         F.count("*").alias("trades"),
-        F.count_distinct("condition_id").alias("markets"),
         total(trade_value()).alias("traded_value"),
         F.max(trade_value()).alias("largest_value"),
     )
+    # Within the aggregate above, a distinct count would shuffle a profile for each of a wallet's markets.
+    breadth = trades.groupBy("proxy_wallet").agg(F.count_distinct("condition_id").alias("markets"))
+    activity = join_lookup(activity, breadth, "proxy_wallet", match_nulls=True)
     return as_doubles(activity, "traded_value", "largest_value").selectExpr(
         "proxy_wallet",
         "newest.name",

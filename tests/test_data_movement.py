@@ -9,10 +9,12 @@ from pyspark.sql import DataFrameWriter
 from spyhop import jobs
 from spyhop.entities import TRADES
 from spyhop.functions.times import DAY
+from spyhop.ingest import derived
 from spyhop.operators import joins
+from spyhop.plans.prices import without_idle_tie_breaks
 from spyhop.sources.tables import Store, read_trades
 from spyhop.streaming import findings
-from tests.support.rows import at, event, market, page, trade, trade_record, values_of, write_tables
+from tests.support.rows import at, event, market, page, rows_of, trade, trade_record, values_of, write_tables
 
 STORED = 2000
 
@@ -96,3 +98,34 @@ def test_trades_next_to_each_other_across_midnight_are_not_lone(spark, tmp_path)
     times = [at(DAY / 2 - 1800), at(DAY / 2), at(5 * DAY)]
     trades = read_trades(spark, write_tables(tmp_path, trades=[trade(trade_time=time) for time in times]))
     assert sorted(values_of(findings.without_lone_trades(trades, 1800), "trade_time")) == times[:2]
+
+
+def test_refresh_shuffles_neither_kept_trades_nor_whole_rows_to_compare(spark, tables, writes):
+    result = jobs.refresh_derived_tables(spark, tables)
+    assert sorted(values_of(result, "table_name", "rows_after", "added", "changed")) == [
+        ("exclude_crypto_sports", STORED + 1, 1, 0),
+        ("latest_event_snapshots", 1, 0, 0),
+        ("price_candles", 2, 0, 1),
+        ("wallet_directory", 1, 0, 1),
+    ]
+    assert not writes.shuffles(result, "event_slug", "transaction_hash")
+    assert "sha2" in plan_of(result)
+
+
+def test_comparison_tells_microseconds_and_null_from_empty(spark):
+    before, after = (
+        spark.createDataFrame(rows, "id string, title string, last_seen timestamp")
+        for rows in (
+            [("a", None, at()), ("b", "", at()), (None, "", None)],
+            [("a", "", at()), ("b", "", at(0.000001)), (None, "", None)],
+        )
+    )
+    (counts,) = rows_of(derived._count_differences("latest_event_snapshots", before, after))
+    assert (counts["added"], counts["removed"], counts["changed"]) == (0, 0, 2)
+
+
+def test_ids_are_kept_only_where_they_decide_between_prices(spark, tmp_path):
+    quotes = {"a": (0, 0.1), "b": (0, 0.2), "c": (1, 0.3), "d": (1, 0.3), "e": (2, 0.4)}
+    rows = [trade(transaction_hash=name, trade_time=at(time), price=price) for name, (time, price) in quotes.items()]
+    narrow = without_idle_tie_breaks(read_trades(spark, write_tables(tmp_path, trades=rows)), ["asset"])
+    assert values_of(narrow.orderBy("price"), "transaction_hash") == ["a", "b", None, None, None]

@@ -71,6 +71,12 @@ def test_split_by_keys_loses_no_wanted_row(spark, monkeypatch, max_bitmaps, most
     assert len(possible) - 10_000 < most_foreign
 
 
+def test_load_does_not_shuffle_untouched_trades(spark, tables, writes):
+    result = jobs.ingest_trades(spark, tables)
+    assert sorted(values_of(result, "size")) == [1] * (STORED - 1) + [100, 200]
+    assert not writes.shuffles(result, "bio")
+
+
 @pytest.mark.parametrize(("rows", "files"), [(STORED, 4), (40, 2)])
 def test_only_a_copy_with_full_files_waits_for_compaction(spark, tables, tmp_path, sql_settings, rows, files):
     sql_settings({"spark.sql.files.minPartitionNum": "2"})

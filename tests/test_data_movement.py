@@ -135,3 +135,9 @@ def test_ids_are_kept_only_where_they_decide_between_prices(spark, tmp_path):
     rows = [trade(transaction_hash=name, trade_time=at(time), price=price) for name, (time, price) in quotes.items()]
     narrow = without_idle_tie_breaks(read_trades(spark, write_tables(tmp_path, trades=rows)), ["asset"])
     assert values_of(narrow.orderBy("price"), "transaction_hash") == ["a", "b", None, None, None]
+
+
+def test_position_report_after_a_load_shuffles_no_whole_trades(spark, tables, writes):
+    result = jobs.feed_to_whale_positions(spark, tables, start=at(), end=at())
+    assert values_of(result, "user_position_volume") == [649.5]
+    assert not writes.shuffles(result, "bio")

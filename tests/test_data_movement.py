@@ -141,3 +141,9 @@ def test_position_report_after_a_load_shuffles_no_whole_trades(spark, tables, wr
     result = jobs.feed_to_whale_positions(spark, tables, start=at(), end=at())
     assert values_of(result, "user_position_volume") == [649.5]
     assert not writes.shuffles(result, "bio")
+
+
+def test_trade_report_after_a_load_shuffles_no_whole_trades(spark, tables, writes):
+    result = jobs.feed_to_whale_trades(spark, tables, start=at(), end=at())
+    assert sorted(values_of(result, "trade_value")) == [50, 100]
+    assert not writes.shuffles(result, "bio")

@@ -15,7 +15,7 @@ from spyhop.functions.money import as_doubles, ratio, total
 from spyhop.functions.times import utc_date
 from spyhop.functions.trades import DATED, PRICED, TRADE_KEY, in_period, signed, trade_value
 from spyhop.ingest.records import accepted_records, screen_feed
-from spyhop.operators.joins import join_lookup, rows_with_keys, rows_without_keys
+from spyhop.operators.joins import join_lookup, rows_with_keys, rows_without_keys, split_by_keys
 from spyhop.operators.lineage import materialize
 from spyhop.operators.percentiles import exact_percentiles
 from spyhop.operators.ranking import sorted_once, with_descending_rank
@@ -167,21 +167,26 @@ def whale_trades_trailing(
 
 
 def values_around_load(trades: DataFrame, records: DataFrame) -> DataFrame:
-    """Every trade's slug with its `old_value` and `new_value`, before and after `records` are upserted."""
+    """Every trade's slug with its `old_value` and `new_value`, before and after `records` are upserted.
+
+    Only the trades that a record may touch are shuffled and written out. The others are read where they lie.
+    """
 
     def values(rows: DataFrame, *names: str) -> DataFrame:
         return rows.select(*TRADE_KEY, "slug", *(trade_value().alias(name) for name in names))
 
-    affected = rows_with_keys(trades, records, TRADE_KEY).select(*TRADE_KEY, "slug", "size", "price")
+    absent, possible = split_by_keys(trades.select(*TRADE_KEY, "slug", "size", "price"), records, TRADE_KEY)
+    affected = materialize(rows_with_keys(possible, records, TRADE_KEY))
+    spared = values(rows_without_keys(possible, affected, TRADE_KEY), "new_value", "old_value")
     loaded = values(upsert(affected, records, TRADES), "new_value").join(
         values(affected, "old_value").drop("slug"), list(TRADE_KEY), "left"
     )
-    return loaded.unionByName(values(rows_without_keys(trades, records, TRADE_KEY), "new_value", "old_value"))
+    return materialize(loaded.unionByName(spared)).unionByName(values(absent, "new_value", "old_value"))
 
 
 def compare_whale_status(trades: DataFrame, records: DataFrame, quantile: float = WHALE_QUANTILE) -> DataFrame:
     """The trades that are whales either before or after `records` are upserted, but not both."""
-    both_values = materialize(values_around_load(trades, records))
+    both_values = values_around_load(trades, records)
     old, new = (
         exact_percentiles(both_values, ["slug"], f"{age}_value", {f"{age}_threshold": quantile})
         for age in ("old", "new")

@@ -147,3 +147,9 @@ def test_trade_report_after_a_load_shuffles_no_whole_trades(spark, tables, write
     result = jobs.feed_to_whale_trades(spark, tables, start=at(), end=at())
     assert sorted(values_of(result, "trade_value")) == [50, 100]
     assert not writes.shuffles(result, "bio")
+
+
+def test_status_changes_write_out_only_touched_trades(spark, tables, writes):
+    result = jobs.whale_status_changes(spark, tables)
+    assert sorted(values_of(result, "transaction_hash", "whale_change")) == [("new", "gained"), ("t0", "gained")]
+    assert writes.most_rows < STORED / 10

@@ -89,7 +89,7 @@ def stream_ingest_all_feeds(
     growth = reduce(
         DataFrame.union,
         (
-            store.entity_table(entity)
+            store.view(entity)
             .read()
             .selectExpr(f"'{entity.feed}' AS entity", "count(first_arrival) AS inserted", "count(*) AS table_rows")
             for entity in ENTITIES

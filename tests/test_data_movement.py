@@ -153,3 +153,10 @@ def test_status_changes_write_out_only_touched_trades(spark, tables, writes):
     result = jobs.whale_status_changes(spark, tables)
     assert sorted(values_of(result, "transaction_hash", "whale_change")) == [("new", "gained"), ("t0", "gained")]
     assert writes.most_rows < STORED / 10
+
+
+def test_summary_of_a_streamed_load_reads_only_keys(spark, tables, writes):
+    result = jobs.stream_ingest_all_feeds(spark, tables)
+    assert values_of(result, "inserted", "updated", "table_rows") == [(1, 1, STORED + 1)]
+    assert "bio#" not in plan_of(result)
+    assert not writes.shuffles(result, "bio")

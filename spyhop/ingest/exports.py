@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spyhop.concurrency import run_together
 from spyhop.entities import TRADES
 from spyhop.folders import output_location
-from spyhop.operators.joins import rows_with_keys
+from spyhop.operators.joins import split_by_keys
 from spyhop.operators.lineage import materialize
 from spyhop.operators.upsert import arrival
 from spyhop.sources.csv_files import MARKET_FILES, TRADE_FILES, CsvLayout, read_csv, unpack_archive, write_csv
@@ -62,16 +62,18 @@ def backfill_from_exports(
     records = exported.where("reason IS NULL").withColumn("arrival", arrival("exported_at", "export_id", "place"))
 
     store = Store(spark, data_dir, store_dir)
-    known = rows_with_keys(store.read(TRADES), records, TRADES.keys).selectExpr(*TRADES.keys, "true AS is_stored")
+    _, before = split_by_keys(store.read(TRADES), records, TRADES.keys)
     run_together(spark, [partial(store.upsert, TRADES, records), partial(_quarantine, store, exported)])
+    _, after = split_by_keys(store.read(TRADES), records, TRADES.keys)
 
     history = (
         records.selectExpr(*TRADES.keys, "false AS is_stored")
-        .union(known)
+        .union(before.selectExpr(*TRADES.keys, "true AS is_stored"))
         .groupBy(*TRADES.keys)
         .agg(F.bool_or("is_stored").alias("was_stored"), F.count_if(~F.col("is_stored")).alias("records"))
+        .where("records > 0")
     )
-    return store.read(TRADES).join(history, list(TRADES.keys)).select(*TRADES.columns, "was_stored", "records")
+    return after.join(history, list(TRADES.keys)).select(*TRADES.columns, "was_stored", "records")
 
 
 def export_trades_csv(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from spyhop.functions.times import DAY
 from spyhop.ingest import derived
 from spyhop.operators import joins
 from spyhop.plans.prices import without_idle_tie_breaks
+from spyhop.sources.csv_files import TRADE_FILES, write_csv
 from spyhop.sources.tables import Store, read_trades
 from spyhop.streaming import findings
 from tests.support.rows import at, event, market, page, rows_of, trade, trade_record, values_of, write_tables
@@ -160,3 +161,11 @@ def test_summary_of_a_streamed_load_reads_only_keys(spark, tables, writes):
     assert values_of(result, "inserted", "updated", "table_rows") == [(1, 1, STORED + 1)]
     assert "bio#" not in plan_of(result)
     assert not writes.shuffles(result, "bio")
+
+
+def test_backfill_shuffles_only_exported_trades(spark, tables, tmp_path, writes):
+    write_csv(read_trades(spark, tables).where("transaction_hash = 't0'"), str(tmp_path / "csv"), TRADE_FILES)
+    result = jobs.backfill_from_exports(spark, tables, csv_dir=tmp_path / "csv")
+    assert len(writes.shuffles(result, "bio")) == 1
+    assert plan_of(result).count("BroadcastHashJoin LeftSemi") == 2
+    assert values_of(result, "transaction_hash", "was_stored", "records") == [("t0", True, 1)]

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from spyhop.defaults import WHALE_QUANTILE
 from spyhop.folders import output_location
 from spyhop.functions.trades import DATED, TRADE_KEY, first_trade
-from spyhop.operators.joins import join_lookup
+from spyhop.operators.joins import join_lookup, split_by_keys
 from spyhop.operators.lineage import materialize
 from spyhop.operators.timelines import join_as_of
-from spyhop.plans.prices import TOKEN_KEY
+from spyhop.plans.prices import TOKEN_KEY, without_idle_tie_breaks
 from spyhop.plans.whale_trades import whales_against_recent_days
 from spyhop.sources.outputs import refresh_table
 from spyhop.sources.tables import read_results, read_trades
@@ -37,8 +37,9 @@ def copy_whales(trades: DataFrame, rulings: DataFrame, days: int = 7, quantile:
         *TRADE_KEY, "asset", "price AS whale_price", "unix_micros(greatest(trade_time, created_at)) AS seen"
     )
     signals = materialize(signals)
+    _, offers = split_by_keys(trades.where(f"{DATED} AND price > 0 AND price < 1"), signals, TOKEN_KEY)
     quotes = (
-        join_lookup(trades.where(f"{DATED} AND price > 0 AND price < 1"), signals.select(*TOKEN_KEY), TOKEN_KEY, "semi")
+        without_idle_tie_breaks(offers, TOKEN_KEY)
         .groupBy(*TOKEN_KEY, "trade_time")
         .agg(first_trade("price")["price"].alias("price"))
         .withColumn("countdown", -F.unix_micros("trade_time"))

@@ -169,3 +169,11 @@ def test_backfill_shuffles_only_exported_trades(spark, tables, tmp_path, writes)
     assert len(writes.shuffles(result, "bio")) == 1
     assert plan_of(result).count("BroadcastHashJoin LeftSemi") == 2
     assert values_of(result, "transaction_hash", "was_stored", "records") == [("t0", True, 1)]
+
+
+def test_backtest_shuffles_no_raw_quotes(spark, tmp_path, writes):
+    rows = [trade(), trade(trade_time=at(DAY), size=100)]
+    rows += [trade(trade_time=at(DAY + 1), price=price) for price in (0.25, 0.125, 0.375)]
+    result = jobs.whale_copy_backtest(spark, write_tables(tmp_path, trades=rows))
+    assert values_of(result, "entry_price", "status") == [(0.25, "open")]
+    assert all("trade_value" in names for names in writes.shuffles(result, "transaction_hash", "price"))

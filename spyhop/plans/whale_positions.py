@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spyhop.defaults import REPORT_END, REPORT_START, WHALE_SHARE_PERCENT
 from spyhop.functions.money import TOTAL_TYPE, as_doubles, exact, exceeds_percent, ratio, total
 from spyhop.functions.trades import DATED, POSITION_KEY, PRICED, in_period, trade_value
-from spyhop.operators.joins import join_lookup
+from spyhop.operators.joins import join_lookup, split_by_keys
 from spyhop.operators.lineage import materialize
 from spyhop.operators.ranking import sorted_once
 from spyhop.operators.timelines import with_running
@@ -22,6 +22,9 @@ from spyhop.sources.tables import read_markets, read_trades
 
 SWEPT_PERCENTS = (1, 2, 5, 10, 25, 50)
 
+# A guess that sizes the filter of whale wallets. Results do not depend on it.
+_WHALES_PER_MARKET = 4
+
 
 def sum_positions(trades: DataFrame) -> DataFrame:
     """Per position: the exact `user_position_volume`, `trades` and `last_trade_time`. Also works on a stream."""
@@ -80,8 +83,8 @@ def report_whale_positions(
     # The lookup below filters out null wallets. With that filter here too, both uses share one scan and one shuffle.
     positions = sum_positions(in_period(trades, start, end).where("proxy_wallet IS NOT NULL"))
     whales = pair_with_markets(positions, markets).where(exceeds_share(exact(min_share_percent)))
-    profiles = latest_profiles(join_lookup(trades, whales.select("proxy_wallet"), "proxy_wallet", "semi"))
-    named = join_lookup(whales, profiles, "proxy_wallet").select(
+    _, candidates = split_by_keys(trades, whales, ["proxy_wallet"], _WHALES_PER_MARKET * markets.count())
+    named = join_lookup(whales, latest_profiles(candidates), "proxy_wallet").select(
         "proxy_wallet",
         "name",
         "pseudonym",

@@ -1,19 +1,21 @@
 """Jobs move little of a large trades table, also when no join is small enough for Spark to broadcast it."""
 
 import re
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from spyhop import jobs
-from spyhop.entities import TRADES
+from spyhop.entities import ENTITIES, TRADES
 from spyhop.functions.times import DAY
 from spyhop.ingest import derived
-from spyhop.operators import joins
+from spyhop.operators import joins, upsert
 from spyhop.plans.prices import without_idle_tie_breaks
 from spyhop.sources.csv_files import TRADE_FILES, write_csv
-from spyhop.sources.tables import Store, read_trades
+from spyhop.sources.pages import open_pages, parse_pages
+from spyhop.sources.tables import Store, read_pages, read_trades
 from spyhop.streaming import findings
 from tests.support.rows import at, event, market, page, rows_of, trade, trade_record, values_of, write_tables
 
@@ -61,6 +63,29 @@ def tables(tmp_path):
     return write_tables(tmp_path / "data", trades=stored, feed_pages=[landed], **others)
 
 
+@pytest.fixture
+def mostly_new(tmp_path):
+    """A page of 90 new trades, which also corrects one of those and the only stored one."""
+    sizes = [*((f"new{n}", 2) for n in range(90)), ("new0", 3), ("old", 4)]
+    landed = page([trade_record(transactionHash=name, size=size) for name, size in sizes])
+    return write_tables(tmp_path / "data", trades=[trade(transaction_hash="old")], feed_pages=[landed])
+
+
+@pytest.fixture
+def folded(monkeypatch):
+    """The number of rows that enter each fold, with even small loads searched for repeated keys."""
+    counts, fold = [], upsert.fold_arrivals
+
+    def counted(rows, entity):
+        counts.append(rows.count())
+        return fold(rows, entity)
+
+    monkeypatch.setattr(joins, "_FEW_ROWS", 0, raising=False)
+    monkeypatch.setattr(upsert, "fold_arrivals", counted)
+    monkeypatch.setattr("spyhop.sources.tables.fold_arrivals", counted)
+    return counts
+
+
 @pytest.mark.parametrize(("max_bitmaps", "most_foreign"), [(100, 1_000), (1, 30_000)])
 def test_split_by_keys_loses_no_wanted_row(spark, monkeypatch, max_bitmaps, most_foreign):
     monkeypatch.setattr(joins, "_MAX_BITMAPS", max_bitmaps)
@@ -177,3 +202,82 @@ def test_backtest_shuffles_no_raw_quotes(spark, tmp_path, writes):
     result = jobs.whale_copy_backtest(spark, write_tables(tmp_path, trades=rows))
     assert values_of(result, "entry_price", "status") == [(0.25, "open")]
     assert all("trade_value" in names for names in writes.shuffles(result, "transaction_hash", "price"))
+
+
+def test_copy_of_stored_trades_does_not_sort_them(spark, tables, writes):
+    assert Store(spark, tables).entity_table(TRADES).read().count() == STORED
+    (plan,) = writes.plans
+    assert ") Sort" not in plan
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_copy_over_more_days_than_open_files_keeps_every_trade(spark, tmp_path):
+    one = read_trades(spark, write_tables(tmp_path / "one", trades=[trade()])).drop("trade_time")
+    times = spark.range(24_000).selectExpr(f"timestamp_seconds(id % 40 * {DAY} + id) AS trade_time")
+    times.crossJoin(one).coalesce(1).write.parquet(str(tmp_path / "trades.parquet"))
+    copied = Store(spark, tmp_path).entity_table(TRADES).scan()
+    assert values_of(copied.groupBy("trade_date").count(), "count") == [600] * 40
+    assert ["copied" in file for file in copied.inputFiles()] == [True] * 40
+
+
+def test_parsed_pages_are_kept_compressed_in_small_row_groups(spark, tables):
+    pages = read_pages(spark, tables).drop("page_id").selectExpr("*", "explode(sequence(1L, 600L)) AS page_id")
+    (file,) = parse_pages(pages).inputFiles()
+    written = pq.read_metadata(urlparse(file).path)
+    groups = [written.row_group(number) for number in range(written.num_row_groups)]
+    assert [group.num_rows for group in groups] == [256, 256, 88]
+    assert groups[0].column(0).compression == "ZSTD"
+
+
+def test_streamed_load_folds_only_repeated_keys(spark, mostly_new, folded):
+    assert sorted(values_of(jobs.stream_ingest_trades(spark, mostly_new), "size")) == [2] * 89 + [3, 4]
+    assert folded == [4]
+
+
+def test_pending_changes_read_the_same_when_lone_ones_bypass_the_fold(spark, awkward_dir, tmp_path, monkeypatch):
+    jobs.stream_ingest_all_feeds(spark, awkward_dir, store_dir=tmp_path)
+    store = Store(spark, awkward_dir, tmp_path)
+
+    def contents():
+        return [sorted(store.entity_table(entity).scan().toJSON().collect()) for entity in ENTITIES]
+
+    all_folded = contents()
+    monkeypatch.setattr(joins, "_FEW_ROWS", 0)
+    assert contents() == all_folded
+
+
+def test_load_folds_only_repeated_keys(spark, mostly_new, folded):
+    assert sorted(values_of(jobs.ingest_trades(spark, mostly_new), "size")) == [2] * 89 + [3, 4]
+    assert folded == [4]
+
+
+@pytest.mark.parametrize("load", [jobs.ingest_trades, jobs.ingest_markets])
+def test_load_gives_the_same_table_when_lone_records_bypass_the_fold(spark, awkward_dir, monkeypatch, load):
+    all_folded = sorted(load(spark, awkward_dir).toJSON().collect())
+    monkeypatch.setattr(joins, "_FEW_ROWS", 0)
+    assert sorted(load(spark, awkward_dir).toJSON().collect()) == all_folded
+
+
+def test_position_report_finds_names_without_shuffling_trades(spark, tmp_path, writes):
+    stored = [trade(size=100, name="first"), trade(proxy_wallet="minnow", name="other")]
+    landed = page([trade_record(proxyWallet=stored[0]["proxy_wallet"], timestamp=int(at(DAY).timestamp()), name="new")])
+    tables = write_tables(tmp_path, trades=stored, feed_pages=[landed], markets=[market(volume_num=10)])
+    result = jobs.feed_to_whale_positions(spark, tables, start=at(), end=at())
+    assert not writes.shuffles(result, "transaction_hash", "pseudonym")
+    assert values_of(result, "name", "user_position_volume") == [("new", 50)]
+
+
+def test_ordinary_pages_bypass_the_join_with_copies_and_ends(spark, tmp_path, monkeypatch):
+    pages = [page([trade_record()]) for _ in range(20)]
+    pages += [pages[0], page([trade_record()], poll_id=pages[1]["poll_id"], page_offset=100)]
+    landed = read_pages(spark, write_tables(tmp_path, feed_pages=pages))
+    joined, join = [], type(landed).join
+
+    def counted(rows, other, on, how):
+        if "records" in rows.columns and "fate" in other.columns:
+            joined.append(rows.count())
+        return join(rows, other, on, how)
+
+    monkeypatch.setattr(type(landed), "join", counted)
+    assert sorted(values_of(open_pages(landed), "status")) == ["past_end"] + ["read"] * 20
+    assert joined == [2]

@@ -256,3 +256,12 @@ def test_load_gives_the_same_table_when_lone_records_bypass_the_fold(spark, awkw
     all_folded = sorted(load(spark, awkward_dir).toJSON().collect())
     monkeypatch.setattr(joins, "_FEW_ROWS", 0)
     assert sorted(load(spark, awkward_dir).toJSON().collect()) == all_folded
+
+
+def test_position_report_finds_names_without_shuffling_trades(spark, tmp_path, writes):
+    stored = [trade(size=100, name="first"), trade(proxy_wallet="minnow", name="other")]
+    landed = page([trade_record(proxyWallet=stored[0]["proxy_wallet"], timestamp=int(at(DAY).timestamp()), name="new")])
+    tables = write_tables(tmp_path, trades=stored, feed_pages=[landed], markets=[market(volume_num=10)])
+    result = jobs.feed_to_whale_positions(spark, tables, start=at(), end=at())
+    assert not Writes().shuffles(result, "transaction_hash", "pseudonym")
+    assert values_of(result, "name", "user_position_volume") == [("new", 50)]

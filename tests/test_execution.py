@@ -107,6 +107,17 @@ def test_publishing_fails_rather_than_leave_a_wrong_number_of_rows(spark, awkwar
         Database.from_session(spark).publish(tags, TAGS)
 
 
+@pytest.mark.parametrize("prefix", ["", "file:", "file://"])
+def test_embedded_database_opens_however_its_folder_is_spelled(spark, awkward_dir, tmp_path, sql_settings, prefix):
+    sql_settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    sql_settings({"spark.checkpoint.dir": f"{prefix}{tmp_path}"})
+    embedded = Database.from_session(spark)
+    assert not embedded.holds(spark, TAGS)
+    embedded.publish(read_tags(spark, awkward_dir), TAGS)
+    assert_same_rows(embedded.read(spark, TAGS), load(awkward_dir, "market_tags"))
+    assert len(list(tmp_path.glob("spyhop-database-*/dashboards"))) == 1
+
+
 def test_cluster_gets_no_embedded_database(spark, monkeypatch):
     monkeypatch.setattr(database, "is_local", lambda spark: False)
     with pytest.raises(RuntimeError, match="spark.spyhop.jdbc.url"):
